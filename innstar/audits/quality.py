@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innstar import hotel
-from innstar.operators.frames import labels, union_all
-from innstar.operators.point_in_time import point_in_time_join
+from innstar.operators.frames import union_all
 from innstar.operators.validation import (
     IS_ORPHAN,
     distinct_deliveries,
@@ -27,7 +26,8 @@ from innstar.specs import Fact, Table
 
 def column_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls, negative values and distinct values of every column of the eight feeds."""
-    return profile_columns(spark, FeedFolder(spark, source_dir), hotel.FEEDS)
+    feeds = FeedFolder(spark, source_dir)
+    return union_all(profile_columns(feeds.read(table), table) for table in hotel.FEEDS)
 
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,32 +79,21 @@ def store_typed_lines(
     return stored
 
 
-def profile_columns(spark: SparkSession, source: Source, tables: Sequence[Table]) -> DataFrame:
-    """One row per table and column. Each table is read once, and distinct counts are exact."""
-
-    def cells(table: Table) -> DataFrame:
-        pairs = ", ".join(f"'{table.name}.{name}', string({name})" for name in table.columns)
-        return source.read(table).selectExpr(f"stack({len(table.columns)}, {pairs}) AS (path, text)")
-
-    kinds = {f"{table.name}.{n}": kind for table in tables for n, kind in table.columns.items()}
-    numeric = [p for p, kind in kinds.items() if kind.endswith("int") or kind.startswith("decimal")]
-    negative = F.col("path").isin(numeric) & F.col("text").startswith("-")
-    values = union_all(map(cells, tables)).groupBy("path", "text").agg(F.expr("count(*) AS n"))
-    return (
-        union_all([values, labels(spark, "path", kinds)])
-        .groupBy("path")
-        .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr("sum(if(text IS NULL, n, 0)) AS null_count"),
-            F.sum(F.when(negative, F.col("n"))).alias("negative_count"),
-            F.expr("count(text) AS distinct_count"),
-        )
-        .selectExpr(
-            "split_part(path, '.', 1) AS table_name",
-            "split_part(path, '.', 2) AS column_name",
-            "* EXCEPT (path)",
-        )
-        .fillna(0)
+def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """One row per column, from one pass over the table. Distinct counts are exact."""
+
+    def profile(name: str, kind: str) -> str:
+        is_number = kind.endswith("int") or kind.startswith(("decimal", "double", "float"))
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS row_count,
+            count_if({name} IS NULL) AS null_count,
+            {f"count_if({name} < 0)" if is_number else "0L"} AS negative_count,
+            count(DISTINCT {name}) AS distinct_count)"""
+
+    profiles = ", ".join(profile(name, kind) for name, kind in table.columns.items())
+    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr(
+        f"'{table.name}' AS table_name", "inline(profiles)"
     )
 
 
@@ -135,21 +124,19 @@ def missing_parents(source: Source, facts: Sequence[Fact]) -> DataFrame:
 
 def load_balance(star: FeedStar, fact: Fact) -> DataFrame:
     """One row that puts each of the fact's source rows into the first class that fits."""
-    rows = star.feeds.read(fact)
-    checked = with_reason(rows, fact, {dim.key: star.feeds.read(dim) for dim in fact.dimensions})
-    found = []
+    parents = {dimension.key: star.feeds.read(dimension) for dimension in fact.dimensions}
+    checked = with_reason(star.scan(fact), fact, parents).selectExpr("*", "true AS matched")
     for dimension in fact.dimensions:
-        found.append(f"has_{dimension.key}")
-        versions = star.history(dimension).selectExpr("*", f"true AS {found[-1]}")
-        checked = point_in_time_join(
-            checked, versions, dimension.key, fact.changed_at, found[-1:], "left", probe=rows
+        checked = (
+            star.attach(checked, fact, dimension, ["valid_from"], "left")
+            .withColumn("matched", F.expr("matched AND valid_from IS NOT NULL"))
+            .drop("valid_from")
         )
-    matched = f"({' AND '.join(found) or 'true'}) IS TRUE"
     return checked.selectExpr(
         f"'{fact.name}' AS table_name",
         "count(*) AS source_rows",
         f"count_if({IS_ORPHAN}) AS orphan_rows",
         f"count_if(NOT {IS_ORPHAN}) AS invalid_rows",
-        f"count_if(reason IS NULL AND NOT ({matched})) AS unmatched_rows",
-        f"count_if(reason IS NULL AND {matched}) AS loaded_rows",
+        "count_if(reason IS NULL AND NOT matched) AS unmatched_rows",
+        "count_if(reason IS NULL AND matched) AS loaded_rows",
     )

@@ -87,6 +87,22 @@ def billing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where("total_paid <> expected_paid")
 
 
+def maintenance_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per maintenance type and month, what was posted beside the list prices of the time."""
+    star = FeedStar(FeedFolder(spark, source_dir))
+    expenses = star.feeds.valid(hotel.EXPENSES)
+    return (
+        star.attach(expenses, hotel.EXPENSES, hotel.MAINTENANCE_TYPES, ["type", "current_price"])
+        .groupBy("type", F.expr("trunc(date(created_at), 'month') AS posting_month"))
+        .agg(
+            F.expr("count(*) AS expenses"),
+            F.expr("count_if(amount <> current_price) AS off_list"),
+            money_sum("amount").alias("posted"),
+            money_sum("current_price").alias("listed"),
+        )
+    )
+
+
 def inclusive_end_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per room category if versions included their end, beside what the loads count.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import Load
 from innstar.sources.scratch import scratch_folder
 from innstar.sources.tables import TableSet
-from innstar.specs import HistoryDimension
+from innstar.specs import HistoryDimension, ddl
 
 # What the rows of an opening list are stamped with, and the note that maintenance types get.
 OPENING_TIME = datetime(2024, 1, 1)
@@ -24,6 +26,31 @@ NO_NOTE = "no info"
 
 NAME_COLUMNS = {hotel.ROOMS: "category_name", hotel.MAINTENANCE_TYPES: "type"}
 
+# The room categories and maintenance types of a hotel that has no list of its own, with prices.
+STANDARD_PRICES = {
+    hotel.ROOMS: {
+        "standard": 100,
+        "deluxe": 150,
+        "suite": 250,
+        "executive suite": 400,
+        "family room": 200,
+        "studio": 180,
+        "city view": 300,
+        "mountain view": 280,
+    },
+    hotel.MAINTENANCE_TYPES: {
+        "cosmetic repairs": 200,
+        "floor repairs": 70,
+        "plumbing maintenance": 60,
+        "textile replacement": 50,
+        "cleaning and disinfection": 50,
+        "lock replacement": 25,
+        "appliance replacement": 150,
+        "furniture renovation": 250,
+        "interior design": 70,
+    },
+}
+
 
 def seed_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open a new installation with the names and prices that an existing one started with."""
@@ -54,6 +81,17 @@ def first_offers(changes: DataFrame, dimension: HistoryDimension) -> DataFrame:
     return greatest_per_key(active, [dimension.key], ["age", *dimension.tie_break]).drop("age")
 
 
+def standard_lists(spark: SparkSession) -> dict[HistoryDimension, DataFrame]:
+    """The standard names and prices with newly drawn keys, ready for ``seed``."""
+    return {
+        table: spark.createDataFrame(
+            [(str(uuid.uuid4()), name, Decimal(price)) for name, price in prices.items()],
+            ddl(table.types(table.key, NAME_COLUMNS[table], "current_price")),
+        )
+        for table, prices in STANDARD_PRICES.items()
+    }
+
+
 def seed(
     tables: TableSet, lists: Mapping[HistoryDimension, DataFrame], at: datetime = OPENING_TIME
 ) -> Load:

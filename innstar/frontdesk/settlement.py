@@ -43,6 +43,30 @@ def bill_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return bills
 
 
+def no_show_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The waiting bookings that settling would cancel, with what they are worth at current prices.
+
+    This is the list to go through first. Details are null for a booking that was never entered.
+    """
+    feeds = FeedFolder(spark, source_dir)
+    arrived = feeds.valid(hotel.ARRIVALS).select("booking_id").distinct()
+    absent = (
+        current_states(feeds)
+        .where("status = 'waiting'")
+        .join(arrived, "booking_id", "left_anti")
+        .join(latest_bookings(feeds), "booking_id", "left")
+    )
+    rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
+    return lookup_join(absent, rooms, ["room_category_id"], "left").selectExpr(
+        "booking_id",
+        "guest_id",
+        "checkin_date",
+        "category_name",
+        "expected_length_of_stay",
+        "current_price * expected_length_of_stay AS lost_revenue",
+    )
+
+
 def settle(states: DataFrame, arrivals: DataFrame, at: datetime) -> DataFrame:
     """Check in the waiting bookings that have an arrival, cancel the other waiting ones."""
     arrived = arrivals.select("booking_id").distinct().selectExpr("*", "true AS arrived")

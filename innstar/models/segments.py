@@ -43,16 +43,15 @@ def with_segment(rows: DataFrame, measures: Sequence[str], segments: int) -> Dat
     rows = materialize(rows)
     logs = [f"log1p({name})" for name in measures]
     scales = rows.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
-    if scales[0][0] is None:
+    varying = {
+        f"_axis_{name}": f"({log} - {mean!r}D) / {spread!r}D"
+        for name, log, (mean, spread) in zip(measures, logs, scales)
+        if spread and spread > 1e-12
+    }
+    if not varying:
         return rows.selectExpr("*", "0 AS segment")
-    axes = [f"_axis_{name}" for name in measures]
-    points = rows.selectExpr(
-        "*",
-        *(
-            f"({log} - {mean!r}D) * {1 / spread if spread > 1e-12 else 0.0!r}D AS {axis}"
-            for log, (mean, spread), axis in zip(logs, scales, axes)
-        ),
-    )
+    axes = list(varying)
+    points = rows.withColumns({axis: F.expr(scaled) for axis, scaled in varying.items()})
     distances = (
         " + ".join(f"pow({axis} - {float(at)!r}D, 2)" for axis, at in zip(axes, centre))
         for centre in sorted(_best_model(points, axes, segments).clusterCenters(), key=sum)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innstar.operators.point_in_time import as_of_join
-from innstar.operators.skew import lookup_join
+from innstar.operators.skew import lookup_join, reusable
 from innstar.operators.timeline import Timeline, max_before, sum_before
 from innstar.sources.scratch import materialize
 from innstar.specs import Dimension, Fact
@@ -25,10 +25,13 @@ def delivered_too_early(
         key, f"{dimension.changed_at} AS _changed", f"{dimension.delivered_at} AS _known"
     )
     timeline = Timeline(changes, [key], ["_changed"])
-    distinct = timeline.gather(changes).groupBy(key, "_changed").agg(F.expr("min(_known) AS _known"))
-    numbered = materialize(timeline.scan(distinct, _position=sum_before("1")))
+    first_deliveries = timeline.without_rivals(
+        changes.selectExpr("*", "_changed - _known AS _promptness"), ["_promptness"]
+    )
+    numbered = timeline.scan(first_deliveries, _position=sum_before("1"))
+    numbered = reusable(numbered.select(*changes.columns, "_position"))
     states = numbered.selectExpr(
-        key, f"_changed AS {at}", "struct(_changed, _known, _position) AS _right"
+        key, "_changed AS valid_from", "struct(_changed, _known, _position) AS _right"
     )
     early = materialize(
         as_of_join(events, states, key, at, "_right")

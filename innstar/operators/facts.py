@@ -32,14 +32,9 @@ def key_facts(
     """
     keyed = events
     for dimension in fact.dimensions:
+        versions, taken = histories[dimension.name], [dimension.surrogate_key]
         keyed = point_in_time_join(
-            keyed,
-            histories[dimension.name],
-            dimension.key,
-            fact.changed_at,
-            [dimension.surrogate_key],
-            how="left",
-            probe=events,
+            keyed, versions, dimension.key, fact.changed_at, taken, "left", (events, versions)
         )
     generated = {f"{day}_id": date_key(day) for day in fact.dates}
     if fact.row_id:

@@ -1,4 +1,4 @@
-"""Narrowing a stored table to the keys of a batch, without shuffling the whole table."""
+"""Narrowing a stored table to the keys of a batch, so that a merge need not shuffle all of it."""
 
 from __future__ import annotations
 
@@ -7,33 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innstar.operators.skew import input_bytes, is_small, lookup_join
+from innstar.operators.skew import input_bytes, is_small
+from innstar.sources.scratch import materialize
 
 # A blocked Bloom filter (Putze, Sanders and Singler, 2007): each key sets three bits in one of
-# this many 64-bit words. It lets 0.2% of other keys pass at 10 million keys, 30% at 100 million.
+# this many 64-bit words. It lets 0.3% of other keys pass at 10 million keys, 30% at 100 million.
 FILTER_WORDS = 1 << 22
 # The filter pays off only if the table is this many times the size of the batch.
 FILTER_ADVANTAGE = 8
 
 
-def rows_with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
+def dwarfs(stored: DataFrame, batch: DataFrame) -> bool:
+    """Whether a table is large, and much larger than the batch."""
+    return not is_small(stored) and input_bytes(stored) >= FILTER_ADVANTAGE * input_bytes(batch)
 
-    The keys of a small batch are broadcast. A larger batch broadcasts a Bloom filter of fixed
-    size instead, and only the rows that pass it are shuffled for the exact test.
-    """
-    keys = batch.select(*key).distinct()
-    candidates = stored
-    if not is_small(batch) and input_bytes(batch) * FILTER_ADVANTAGE <= input_bytes(stored):
-        candidates = possible_matches(stored, batch, key)
-    return lookup_join(candidates, keys, key, "left_semi", probe=stored)
+
+def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose key occurs in the batch, and few others if that matters."""
+    return materialize(possible_matches(stored, batch, key)) if dwarfs(stored, batch) else stored
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All stored rows whose key occurs in the batch, and a few others."""
+    """The stored rows that pass a Bloom filter of the batch's keys, in one scan.
+
+    The filter is broadcast; it has at most ``FILTER_WORDS`` rows however large the batch is.
+    """
     hashed = f"xxhash64({', '.join(key)})"
     word = f"pmod({hashed}, {FILTER_WORDS}) AS _word"
     bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52))
-    words = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
+    keys = batch.select(*key).to(stored.select(*key).schema.toNullable())
+    words = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
     tested = stored.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(words), "_word")
     return tested.where("_set & _bits = _bits").select(*stored.columns)

@@ -25,25 +25,26 @@ def as_of_join(
     key: str,
     at: str,
     state: str,
-    probe: DataFrame | None = None,
+    probes: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add to each row the column ``state`` of its key's latest state that is not after it.
 
-    ``states`` has the columns ``key``, ``at`` and ``state``, and one row per key and time. Rows
-    and states are sorted together, in one shuffle, and each state is handed down to the rows
-    that follow it. ``probe`` may name a frame with the keys and times of ``rows`` that is
-    cheaper to sample.
+    ``states`` has the columns ``key``, ``valid_from`` and ``state``, and one row per key and
+    time. Rows and states are sorted together, in one shuffle, and each state is handed down to
+    the rows that follow it. ``probes`` may name two frames with the keys and times of the rows
+    and of the states that are cheaper to sample.
     """
 
-    def interleave(frame: DataFrame) -> DataFrame:
+    def interleave(asking: DataFrame, telling: DataFrame, *payload: str) -> DataFrame:
         # States sort before rows of the same time, and such rows can be told apart by origin.
-        asking = frame.selectExpr("*", "spark_partition_id() AS _turn")
-        telling = states.selectExpr(key, at, state, "-1 AS _turn")
-        return asking.unionByName(telling, allowMissingColumns=True)
-
-    both = interleave(rows)
-    timeline = Timeline(both if probe is None else interleave(probe), [key], [at, "_turn"])
-    scanned = timeline.scan(both, _latest=last_before(state))
+        return asking.selectExpr("*", "spark_partition_id() AS _turn").unionByName(
+            telling.selectExpr(key, f"valid_from AS {at}", *payload, "-1 AS _turn"),
+            allowMissingColumns=True,
+        )
+
+    both = interleave(rows, states, state)
+    probe = interleave(*probes) if probes and not is_small(both) else both
+    scanned = Timeline(probe, [key], [at, "_turn"]).scan(both, _latest=last_before(state))
     return scanned.where("_turn >= 0").selectExpr(*rows.columns, f"_latest AS {state}")
 
 
@@ -54,7 +55,7 @@ def point_in_time_join(
     at: str,
     columns: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probes: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the version of ``key`` that is valid at each row's time ``at``.
 
@@ -62,22 +63,25 @@ def point_in_time_join(
     it ``is_active``; a key's versions must not overlap. Rows without a version are dropped by an
     inner join and get nulls from a left join.
 
-    A short history is broadcast, so that the rows are not shuffled. Any other is sorted in.
+    A short history is broadcast, so that the rows are not shuffled. Any other is sorted in by
+    ``as_of_join``, which is also quicker when there are few rows.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a point-in-time join is inner or left, not {how}")
-    fields = ", ".join(dict.fromkeys(["valid_from", "valid_to", "is_active", *columns]))
-    states = versions.selectExpr(key, f"valid_from AS {at}", f"struct({fields}) AS _version")
-    covers = f"_version.valid_from <= {at} AND (_version.is_active OR {at} < _version.valid_to)"
-    worth_indexing = is_small(versions) and not is_small(rows if probe is None else probe)
-    last_week = _last_week_if_indexable(states, key, at) if worth_indexing else None
+    fields = ", ".join(["if(is_active, NULL, valid_to) AS _end", *columns])
+    states = versions.selectExpr(key, "valid_from", f"struct({fields}) AS _version")
+    covers = f"_version IS NOT NULL AND (_version._end IS NULL OR {at} < _version._end)"
+    worth_indexing = is_small(versions) and not is_small(probes[0] if probes else rows)
+    last_week = _last_week_if_indexable(states, key) if worth_indexing else None
     if last_week is None:
-        joined = as_of_join(rows, states, key, at, "_version", probe)
+        joined = as_of_join(rows, states, key, at, "_version", probes)
     else:
-        weeks = f"sequence({_week(at)}, least({_week('_version.valid_to')}, {last_week}))"
-        index = states.selectExpr(f"{key} AS _key", f"explode({weeks}) AS _week", "_version")
-        in_week = f"{key} = _key AND least({_week(at)}, {last_week}) = _week"
-        joined = rows.join(F.broadcast(index), F.expr(f"{in_week} AND {covers}"), how)
+        weeks = f"sequence({_week('valid_from')}, least({_week('_version._end')}, {last_week}))"
+        index = states.selectExpr(
+            f"{key} AS _key", f"explode({weeks}) AS _week", "valid_from AS _start", "_version"
+        )
+        begun = f"{key} = _key AND least({_week(at)}, {last_week}) = _week AND _start <= {at}"
+        joined = rows.join(F.broadcast(index), F.expr(f"{begun} AND {covers}"), how)
     if how == "inner":
         return joined.where(covers).selectExpr(*rows.columns, *(f"_version.{c}" for c in columns))
     taken = (f"if({covers}, _version.{name}, NULL) AS {name}" for name in columns)
@@ -104,12 +108,12 @@ def _week(time: str) -> str:
     return f"unix_date(date({time})) div 7"
 
 
-def _last_week_if_indexable(states: DataFrame, key: str, at: str) -> int | None:
+def _last_week_if_indexable(states: DataFrame, key: str) -> int | None:
     """The last week in which a version starts, if an index by key and week would be small.
 
     The index has a row for each version and week that it touches, up to that last week.
     """
-    weeks = states.groupBy(key, F.expr(f"{_week(at)} AS _week")).agg(
+    weeks = states.groupBy(key, F.expr(f"{_week('valid_from')} AS _week")).agg(
         F.expr("count(*) AS starts"),
         F.expr(f"max(octet_length(to_json(struct({key}, _version)))) AS width"),
     )

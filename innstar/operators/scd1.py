@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from innstar.operators.key_filter import rows_with_keys
 from innstar.operators.ranking import greatest_per_key
 from innstar.specs import Dimension
 
@@ -25,7 +24,9 @@ def current_rows(changes: DataFrame, dimension: Dimension) -> DataFrame:
     return greatest_per_key(changes, [dimension.key], order).select(*dimension.columns)
 
 
-def overwrite_changes(stored: DataFrame | None, batch: DataFrame, dimension: Dimension) -> DataFrame:
+def overwrite_changes(
+    stored: DataFrame | None, batch: DataFrame, dimension: Dimension
+) -> DataFrame:
     """The rows that a batch writes to the dimension, with the ``action`` 'inserted' or 'updated'.
 
     Keys whose attributes stay the same are left out, and no key is ever deleted.
@@ -34,7 +35,7 @@ def overwrite_changes(stored: DataFrame | None, batch: DataFrame, dimension: Dim
     latest = last_delivered(batch, dimension).select(key, *dimension.attributes)
     if stored is None:
         return latest.selectExpr("*", "'inserted' AS action")
-    before = rows_with_keys(stored, batch, [key]).selectExpr(key, f"{attributes} AS _before")
+    before = stored.selectExpr(key, f"{attributes} AS _before")
     return (
         latest.join(before, key, "left")
         .where(f"NOT (_before <=> {attributes})")
@@ -42,13 +43,15 @@ def overwrite_changes(stored: DataFrame | None, batch: DataFrame, dimension: Dim
     )
 
 
-def newer_rows(stored: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
+def newer_rows(stored: DataFrame | None, batch: DataFrame, dimension: Dimension) -> DataFrame:
     """The batch's last delivered row of each key, where it was delivered after the stored one.
 
     Unlike ``overwrite_changes`` this lets batches come in any order, at the price of storing
     both times with each key.
     """
     key, place = dimension.key, f"struct({', '.join(delivery_order(dimension))})"
-    before = rows_with_keys(stored, batch, [key]).selectExpr(key, f"{place} AS _before")
-    contenders = last_delivered(batch, dimension).join(before, key, "left")
+    latest = last_delivered(batch, dimension)
+    if stored is None:
+        return latest
+    contenders = latest.join(stored.selectExpr(key, f"{place} AS _before"), key, "left")
     return contenders.where(f"_before IS NULL OR {place} > _before").drop("_before")

@@ -13,11 +13,12 @@ change time, each does one of these things:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innstar.functions.clock import clock_text
-from innstar.operators.key_filter import rows_with_keys
 from innstar.operators.keys import surrogate_key
 from innstar.operators.ranking import greatest_per_key
 from innstar.operators.timeline import Fold, Timeline, first_after, last_before, sum_before
@@ -32,14 +33,14 @@ STARTS_VERSION = "action IN ('opened', 'changed')"
 def build_history(changes: DataFrame, dimension: HistoryDimension) -> DataFrame:
     """One row per version: key, attributes, ``valid_from``, ``valid_to`` and ``is_active``."""
     timeline = Timeline(changes, [dimension.key], [dimension.changed_at])
-    traced = _trace(timeline, _without_rivals(timeline, changes, dimension), dimension)
+    traced = _trace(timeline, timeline.without_rivals(changes, dimension.tie_break), dimension)
     return traced.where(STARTS_VERSION).select(dimension.key, *dimension.attributes, *VALIDITY)
 
 
 def explain_changes(changes: DataFrame, dimension: HistoryDimension) -> DataFrame:
     """Each change with its ``version_number`` in the key, ``action`` and ``changed_columns``."""
     timeline = Timeline(changes, [dimension.key], [dimension.changed_at])
-    events = _without_rivals(timeline, changes, dimension)
+    events = timeline.without_rivals(changes, dimension.tie_break)
     differing = ", ".join(f"if({n} <=> _previous.{n}, NULL, '{n}')" for n in dimension.attributes)
     return _trace(timeline, events, dimension, _earlier=sum_before("1")).selectExpr(
         dimension.key,
@@ -61,14 +62,11 @@ def merge_changes(
     'late' before it, and 'ended' after a final delete.
     """
     key, at, sk = dimension.key, dimension.changed_at, dimension.surrogate_key
-    batch = batch.select(*dimension.schema)
-    timeline = Timeline(batch.selectExpr(key, at, "false AS _stored"), [key], [at, "_stored"])
-    events = _without_rivals(timeline, batch, dimension).selectExpr(
-        "*", "false AS _stored", f"bigint(NULL) AS {sk}"
-    )
+    events = batch.selectExpr(*dimension.schema, "false AS _stored", f"bigint(NULL) AS {sk}")
+    timeline = Timeline(events, [key], [at, "_stored"])
     if stored is not None:
-        last_changes = _last_changes(rows_with_keys(stored, batch, [key]), dimension)
-        events = events.unionByName(last_changes, allowMissingColumns=True)
+        events = events.unionByName(_last_changes(stored, dimension), allowMissingColumns=True)
+    events = timeline.without_rivals(events, dimension.tie_break)
     against_stored = f"""
         WHEN _stored THEN if({_active(dimension)}, 'kept', 'closed')
         WHEN {at} = _stored_at THEN 'replayed'
@@ -90,37 +88,28 @@ def merge_changes(
 
 
 def restate_changes(
-    stored: DataFrame, batch: DataFrame, dimension: HistoryDimension, last_key: int = 0
+    stored: DataFrame | None, batch: DataFrame, dimension: HistoryDimension, last_key: int = 0
 ) -> DataFrame:
     """What a batch writes to a history in which late changes take their rightful place.
 
     Such a history stores every change with its ``action``, not only those that start a version,
     because a late row can turn either kind into the other. A change keeps its surrogate key
-    through that. Only the batch's keys are judged again, and only rows that differ are returned.
+    through that. ``stored`` needs only the batch's keys, and only rows that differ are returned.
     """
     key, at, sk = dimension.key, dimension.changed_at, dimension.surrogate_key
-    outcome = f"struct({', '.join(dimension.tie_break)}, action, valid_to, is_active)"
-    known = rows_with_keys(stored, batch, [key]).selectExpr(
-        *dimension.schema, sk, f"{outcome} AS _outcome"
-    )
-    both = batch.select(*dimension.schema).unionByName(known, allowMissingColumns=True)
-    timeline = Timeline(both, [key], [at])
-    events = (
-        timeline.gather(both)
-        .groupBy(key, at)
-        .agg(
-            F.expr(f"max(struct({', '.join(dimension.tie_break)})) AS _winner"),
-            F.expr(f"max({sk}) AS {sk}"),
-            F.expr("max(_outcome) AS _outcome"),
-        )
-        .select(key, at, "_winner.*", sk, "_outcome")
-    )
-    return (
-        _trace(timeline, events, dimension)
-        .where(f"NOT (_outcome <=> {outcome})")
-        .withColumn(sk, _kept_or_new_key(sk, dimension, last_key))
-        .select(sk, *dimension.schema, *VALIDITY, "action")
-    )
+    events = batch.select(*dimension.schema)
+    if stored is not None:
+        events = events.union(stored.select(*dimension.schema))
+    timeline = Timeline(events, [key], [at])
+    judged = _trace(timeline, timeline.without_rivals(events, dimension.tie_break), dimension)
+    if stored is None:
+        judged = judged.selectExpr("*", f"bigint(NULL) AS {sk}")
+    else:
+        outcome = f"struct({', '.join(dimension.tie_break)}, action, valid_to, is_active)"
+        before = stored.selectExpr(key, at, sk, f"{outcome} AS _before")
+        judged = judged.join(before, [key, at], "left").where(f"NOT (_before <=> {outcome})")
+    keyed = judged.withColumn(sk, _kept_or_new_key(sk, dimension, last_key))
+    return keyed.select(sk, *dimension.schema, *VALIDITY, "action")
 
 
 def show_versions(
@@ -142,14 +131,6 @@ def _kept_or_new_key(sk: str, dimension: HistoryDimension, last_key: int) -> Col
     return F.coalesce(sk, surrogate_key([dimension.key, dimension.changed_at], last_key))
 
 
-def _without_rivals(
-    timeline: Timeline, changes: DataFrame, dimension: HistoryDimension
-) -> DataFrame:
-    """One row per key and change time."""
-    gathered = timeline.gather(changes.select(*dimension.schema))
-    return greatest_per_key(gathered, [dimension.key, dimension.changed_at], dimension.tie_break)
-
-
 def _last_changes(versions: DataFrame, dimension: HistoryDimension) -> DataFrame:
     """Each key's last stored change as a source row: the start of its version, or its delete."""
     flag = [f"is_active AS {dimension.active_flag}"] if dimension.active_flag else []

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from innstar.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from innstar.sources.scratch import materialize
 
 # A slice is a fraction of an average partition, so that a few may land in the same one.
 SLICES_PER_PARTITION = 4
@@ -36,6 +37,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` for being read several times: write them out, unless they are small."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hot keys, and the points at which to cut their rows into slices of about equal size.
@@ -52,35 +58,43 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
+    @property
+    def has_crowded_place(self) -> bool:
+        """Whether more than a slice of rows agree in key and order, so that no cut parts them."""
+        return len(set(self.cuts)) < len(self.cuts)
+
     def contains(self) -> Column:
         """Whether a row's key is hot."""
         hashes = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in self.cuts}))
         return F.expr(f"xxhash64({', '.join(self.key)}) IN ({hashes})")
 
-    def slice_number(self) -> Column:
-        """A number that rises along the order within a hot key, and is 0 for other keys."""
-        place = F.struct(F.xxhash64(*self.key).alias("_hash"), *self.order)
-        return F.when(self.contains(), self._count_cuts(lambda cut: cut <= place)).otherwise(0)
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises along the order within a hot key, and is 0 for other keys.
+
+        It counts the cuts up to the row by binary search. Each step is a projection, because
+        those are compiled, whereas a higher-order function would be interpreted.
+        """
+        cuts, passed = self._cut_array(), F.col(name)
+        place = F.struct(F.xxhash64(*self.key), *self.order).cast(self.cut_type)
+        rows = rows.withColumns({"_place": F.when(self.contains(), place), name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = passed + (1 << bit)
+            reached = F.col("_place") >= F.try_element_at(cuts, further)
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
+        # No filter on the number can be pushed through a generator. One that reached the steps
+        # would have them all substituted into it, and triple in size with each.
+        return rows.drop("_place").withColumn(name, F.explode(F.array(passed)))
 
     def slice_range(self) -> tuple[Column, Column]:
         """The least and the greatest slice number that a hot key's rows can have."""
-        hashed = F.xxhash64(*self.key)
-        return (
-            self._count_cuts(lambda cut: cut["_hash"] < hashed),
-            self._count_cuts(lambda cut: cut["_hash"] <= hashed),
-        )
-
-    def _count_cuts(self, is_before: Callable[[Column], Column]) -> Column:
-        """How many leading cuts meet the condition, by binary search."""
-        text = json.dumps([cut.asDict() for cut in self.cuts], default=str)
-        cuts = F.from_json(F.lit(text), ArrayType(self.cut_type), {"mode": "FAILFAST"})
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        hashes, own = self._cut_array()["_hash"], F.xxhash64(*self.key)
+        first = F.array_position(hashes, own) - 1
+        last = len(self.cuts) + 1 - F.array_position(F.reverse(hashes), own)
+        return first.cast("int"), last.cast("int")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            cut = F.try_element_at(cuts, passed + stride)
-            return F.when(is_before(cut), passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _cut_array(self) -> Column:
+        text = json.dumps([cut.asDict() for cut in self.cuts], default=str)
+        return F.from_json(F.lit(text), ArrayType(self.cut_type), {"mode": "FAILFAST"})
 
     def salt(self, rows: DataFrame, partners: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Add a join column that deals out the hot ``rows`` and copies their ``partners``.
@@ -113,7 +127,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
         sample.unpersist()
     by_key = (list(group) for _, group in groupby(picked, lambda place: place[0]))
     cuts = [cut for group in by_key for cut in group[stride::stride]]
-    return HotKeys(key, order, tuple(cuts), places.schema)
+    return HotKeys(key, order, tuple(cuts), places.schema.toNullable())
 
 
 def lookup_join(

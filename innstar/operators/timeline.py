@@ -8,49 +8,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innstar.operators.ranking import greatest_per_key
 from innstar.operators.skew import find_hot_keys
 
-_EARLIER_ROWS = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_timeline_numbers = count()
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A SQL expression, and how its values are combined over the rows to one side of a row."""
+    """How the values of a SQL expression are combined over the rows to one side of a row.
+
+    The three templates combine values ``{x}``: along a ``{window}``; over a whole slice, in which
+    each row has a ``{place}``; and with the result for the ``{other}`` slices.
+    """
 
     value: str
-    over_rows: str
-    per_slice: str
+    along_window: str
+    over_slice: str
     with_other_slices: str
 
-    def across(self, name: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-        return F.expr(self.over_rows.format(x=name, window=window))
-
 
 def last_before(value: str) -> Fold:
     """The nearest earlier value that is not null."""
-    summary = "max_by({x}, if({x} IS NULL, NULL, {place}))"
-    return Fold(value, "last({x}, true) " + _EARLIER_ROWS, summary, "coalesce({x}, {other})")
+    return Fold(
+        value,
+        "lag({x}) IGNORE NULLS OVER ({window})",
+        "max_by({x}, if({x} IS NULL, NULL, {place}))",
+        "coalesce({x}, {other})",
+    )
 
 
 def first_after(value: str) -> Fold:
     """The nearest later value that is not null."""
-    summary = "min_by({x}, if({x} IS NULL, NULL, {place}))"
-    return Fold(value, "lead({x}) IGNORE NULLS OVER ({window})", summary, "coalesce({x}, {other})")
+    return Fold(
+        value,
+        "lead({x}) IGNORE NULLS OVER ({window})",
+        "min_by({x}, if({x} IS NULL, NULL, {place}))",
+        "coalesce({x}, {other})",
+    )
 
 
 def sum_before(value: str) -> Fold:
     """The sum of all earlier values, 0 if there are none."""
-    return Fold(value, f"coalesce(sum({{x}}) {_EARLIER_ROWS}, 0)", "sum({x})", "{x} + nvl({other}, 0)")
+    return Fold(
+        value,
+        "coalesce(sum({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)",
+        "sum({x})",
+        "{x} + coalesce({other}, 0)",
+    )
 
 
 def max_before(value: str) -> Fold:
     """The greatest earlier value."""
-    return Fold(value, "max({x}) " + _EARLIER_ROWS, "max({x})", "greatest({x}, {other})")
+    return Fold(
+        value,
+        "max({x}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        "max({x})",
+        "greatest({x}, {other})",
+    )
 
 
 class Timeline:
@@ -63,48 +83,80 @@ class Timeline:
         self.key = list(key)
         self.order = list(order)
         self.hot = find_hot_keys(probe, key, order)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition by key if no key is hot, so that later grouping and scans share a shuffle."""
-        return rows if self.hot else rows.repartition(*self.key)
+        self._slice = f"_slice_{next(_timeline_numbers)}"
+        self._partition = [*self.key, self._slice] if self.hot else self.key
+
+    def without_rivals(self, rows: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """Of the rows that share a key and a place in the order, the greatest by ``tie_break``.
+
+        Scans of the result, and of its projections and filters, share one shuffle and one sort.
+        It may have an extra column to that end.
+        """
+        if self.hot.has_crowded_place:
+            return self._sliced(greatest_per_key(rows, [*self.key, *self.order], tie_break))
+        window = _window(self._partition, [*self.order, *tie_break])
+        outdone = " AND ".join(f"lead({name}) OVER ({window}) = {name}" for name in self.order)
+        judged = self._sliced(rows).selectExpr("*", f"{outdone} AS _outdone")
+        return judged.where("_outdone IS NOT TRUE").drop("_outdone")
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column for each fold."""
-        rows = rows.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
-        partition = [*self.key, "_slice"] if self.hot else self.key
-        within = {name: fold.across(name, partition, self.order) for name, fold in folds.items()}
-        if not self.hot:
-            return rows.withColumns(within)
-        rows = rows.withColumn("_slice", self.hot.slice_number())
-        completed = {
-            name: F.expr(fold.with_other_slices.format(x=name, other=f"_others.{name}"))
+        window = _window(self._partition, self.order)
+        within = [
+            f"{fold.along_window.format(x=fold.value, window=window)} AS {name}"
             for name, fold in folds.items()
-        }
+        ]
+        if not self.hot:
+            return rows.selectExpr("*", *within)
+        sliced = self._sliced(rows)
         # One row per slice, and the number of slices has a fixed limit.
-        others = F.broadcast(self._other_slices(rows, folds))
-        scanned = rows.withColumns(within).join(others, partition, "left").withColumns(completed)
-        return scanned.select(*(name for name in rows.columns if name != "_slice"))
+        others = F.broadcast(self._other_slices(sliced, folds))
+        completed = (
+            f"{fold.with_other_slices.format(x=name, other=f'_other_{name}')} AS {name}"
+            for name, fold in folds.items()
+        )
+        joined = sliced.selectExpr("*", *within).join(others, self._partition, "left")
+        return joined.selectExpr(*rows.columns, *completed)
 
-    def _other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if not self.hot or self._slice in rows.columns:
+            return rows
+        return self.hot.with_slice(rows, self._slice)
+
+    def _other_slices(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """For every slice of every hot key, each fold over the key's other slices."""
         place = f"struct({', '.join(self.order)})"
-        contributing = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
+        totals = (
+            f"{fold.over_slice.format(x=name, place=place)} AS {name}"
+            for name, fold in folds.items()
+        )
         summaries = (
-            contributing.where(self.hot.contains())
-            .groupBy(*self.key, F.col("_slice").alias("_own"))
-            .agg(*(F.expr(f.per_slice.format(x=n, place=place)).alias(n) for n, f in folds.items()))
+            sliced.selectExpr("*", *(f"{fold.value} AS {name}" for name, fold in folds.items()))
+            .where(" OR ".join(f"{name} IS NOT NULL" for name in folds))
+            .where(self.hot.contains())
+            .groupBy(*self._partition)
+            .agg(*map(F.expr, totals))
+            .withColumnRenamed(self._slice, "_own")
         )
         # Slices that contribute nothing still need an answer, so the gaps are filled with nulls.
         first, last = self.hot.slice_range()
-        along = f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY _own)"
+        along = _window(self.key, ["_own"])
         covered = F.sequence(
-            F.coalesce(F.expr(f"lag(_own) {along} + 1"), first),
-            F.when(F.expr(f"lead(_own) {along} IS NULL"), last).otherwise(F.col("_own")),
+            F.coalesce(F.expr(f"lag(_own) OVER ({along}) + 1"), first),
+            F.when(F.expr(f"lead(_own) OVER ({along}) IS NULL"), last).otherwise(F.col("_own")),
         )
-        every_slice = (
+        window = _window(self.key, [self._slice])
+        across = (
+            fold.along_window.format(x=f"if({self._slice} = _own, {name}, NULL)", window=window)
+            + f" AS _other_{name}"
+            for name, fold in folds.items()
+        )
+        return (
             summaries.withColumn("_covered", covered)
-            .withColumn("_slice", F.explode("_covered"))
-            .withColumns({name: F.expr(f"if(_slice = _own, {name}, NULL)") for name in folds})
-            .withColumns({n: fold.across(n, self.key, ["_slice"]) for n, fold in folds.items()})
+            .withColumn(self._slice, F.explode("_covered"))
+            .selectExpr(*self._partition, *across)
         )
-        return every_slice.select(*self.key, "_slice", F.struct(*folds).alias("_others"))
+
+
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"

@@ -206,6 +206,12 @@ def scd2_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return show_versions(marked, table, after=["merge_action"])
 
 
+def scd2_set_aside_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the guest history in two runs; return the changes that the second could not apply."""
+    warehouse = loaded_warehouse(spark, source_dir, [hotel.GUESTS], hotel.MID_YEAR)
+    return warehouse.table(hotel.GUESTS).quarantine().drop("run_number")
+
+
 def scd2_row_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number each guest's changes, and say what each does to the history and to which columns."""
     explained = explain_changes(FeedFolder(spark, source_dir).valid(hotel.GUESTS), hotel.GUESTS)
@@ -239,6 +245,26 @@ def load_stay_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(hotel.STAYS).drop("run_number")
 
 
+def retry_unmatched_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recover from a stalled guest feed without losing the bookings that came meanwhile.
+
+    The first run has all bookings but only the guests delivered by the middle of 2025. The second
+    brings the other guests and tries the quarantined bookings again. Returns, for each run, how
+    many bookings it loaded and how many were left waiting.
+    """
+    feeds, bookings = FeedFolder(spark, source_dir), replace(hotel.BOOKINGS, retry_unmatched=True)
+    warehouse = Warehouse(spark, scratch_folder(spark), [*bookings.dimensions, bookings])
+    stalled, prompt = Deliveries(feeds, (hotel.MID_YEAR, None)), Deliveries(feeds)
+    warehouse.merge(hotel.ROOMS, feeds.valid(hotel.ROOMS), run_number=1)
+    for run in (1, 2):
+        warehouse.merge(hotel.GUESTS, stalled.read(hotel.GUESTS, run - 1, run), run)
+        warehouse.merge(bookings, prompt.read(bookings, run - 1, 1), run)
+    logged = warehouse.log.events().where(f"status = 'success' AND table_name = '{bookings.name}'")
+    return logged.selectExpr(
+        "run_number", "records_processed AS loaded_rows", "counts['quarantined'] AS waiting_rows"
+    )
+
+
 def loaded_warehouse(
     spark: SparkSession, source_dir: str, tables: Sequence[Feed], *cutoffs: datetime
 ) -> Warehouse:

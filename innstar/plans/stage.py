@@ -52,13 +52,16 @@ class Stage:
         Dimensions go first and a failure stops the run, so no fact is staged ahead of its
         dimensions. The next run simply takes up each table where it was left.
         """
-        run_number = max(self.log.last_runs(table.name for table in tables)) + 1
+        run_number = max(self.log.last_runs(self.log.table_names()), default=0) + 1
         facts = [table for table in tables if isinstance(table, Fact)]
         dimensions = [table for table in tables if table not in facts]
 
         def span_of(table: Feed) -> Span:
             column = (by_delivery and table.delivered_at) or table.changed_at
-            return Span(column, self.log.last_success(table.name).watermark, until)
+            last = self.log.last_success(table.name)
+            if last.watermark_column not in (None, column):
+                raise ValueError(f"{table.name} has been staged by {last.watermark_column} so far")
+            return Span(column, last.watermark, until)
 
         # Opening a table fixes its list of files. Facts are opened first, so that whatever was
         # delivered to the dimensions before them is part of this run too.
@@ -68,9 +71,8 @@ class Stage:
         def load_one(table: Feed) -> Load:
             return self.append(table, extracts[table], source, run_number, run_time, spans[table])
 
-        return [
-            load for wave in (dimensions, facts) for load in side_by_side(self.spark, load_one, wave)
-        ]
+        loads = side_by_side(self.spark, load_one, dimensions)
+        return loads + side_by_side(self.spark, load_one, facts)
 
     def append(
         self,
@@ -84,12 +86,15 @@ class Stage:
         """Check one batch and append it, quarantining orphans and invalid rows.
 
         The logged count is the number of rows that have their parents, valid or not. If the
-        batch was extracted by a ``span``, the watermark moves to its end.
+        batch was extracted by a ``span``, the watermark moves to its end. Rows from a source that
+        keeps no delivery times count as delivered at ``run_time``.
         """
+        stamps = ["run_time", *(name for name in table.delivery if name not in rows.columns)]
+        stamped = rows.withColumns(dict.fromkeys(stamps, clock_time(run_time)))
 
         def work(load: Load) -> int:
             known = {parent.key: parents.read(parent) for parent in parents_of(table)}
-            checked = with_reason(rows, table, known).withColumn("run_time", clock_time(run_time))
+            checked = with_reason(stamped, table, known)
             newest = f"max({span.column if span else table.changed_at})"
             seen = self.table(table).write(
                 load, checked, orphans=f"count_if({IS_ORPHAN})", newest=newest
@@ -97,6 +102,7 @@ class Stage:
             if span:
                 ends = (span.after, span.until or seen["newest"])
                 load.watermark = max(filter(None, ends), default=None)
+                load.watermark_column = span.column
             load.counts["orphans"] = seen["orphans"]
             return seen["accepted"] + seen["quarantined"] - seen["orphans"]
 

@@ -11,10 +11,9 @@ from innstar.functions.calendar import key_date
 from innstar.operators.point_in_time import point_in_time_join
 from innstar.operators.scd1 import last_delivered
 from innstar.operators.scd2 import build_history
-from innstar.operators.skew import is_small, lookup_join
+from innstar.operators.skew import lookup_join
 from innstar.plans.warehouse import Warehouse
 from innstar.sources.feeds import FeedFolder
-from innstar.sources.scratch import materialize
 from innstar.specs import Dimension, Fact, HistoryDimension
 
 
@@ -75,25 +74,35 @@ class FeedStar:
         return latest.select(dimension.key, *dimension.attributes)
 
     def facts(self, fact: Fact, *columns: str) -> DataFrame:
-        rows, scanned = self.feeds.valid(fact), self.scan(fact)
+        rows = self.feeds.valid(fact)
         for dimension, wanted in _owners(fact, columns).items():
-            attributes = [name for name in wanted if name != dimension.key]
-            history = self.history(dimension)
-            rows = point_in_time_join(
-                rows, history, dimension.key, fact.changed_at, attributes, probe=scanned
-            )
+            rows = self.attach(rows, fact, dimension, [c for c in wanted if c != dimension.key])
         return rows.select(*fact.measures, *fact.dates, *columns, fact.changed_at)
 
     def scan(self, fact: Fact) -> DataFrame:
         return self.feeds.read(fact)
 
     def history(self, dimension: HistoryDimension) -> DataFrame:
-        """The versions of a dimension. Large ones are written out, since joins sample them first."""
+        """The versions of a dimension."""
         if dimension not in self._histories:
-            history = build_history(self.feeds.valid(dimension), dimension)
-            self._histories[dimension] = history if is_small(history) else materialize(history)
+            self._histories[dimension] = build_history(self.feeds.valid(dimension), dimension)
         return self._histories[dimension]
 
+    def attach(
+        self,
+        rows: DataFrame,
+        fact: Fact,
+        dimension: HistoryDimension,
+        columns: Sequence[str],
+        how: str = "inner",
+    ) -> DataFrame:
+        """Join rows of a fact to their versions. Hot keys are looked for in the raw feeds."""
+        changes = self.feeds.read(dimension).withColumnRenamed(dimension.changed_at, "valid_from")
+        versions, probes = self.history(dimension), (self.scan(fact), changes)
+        return point_in_time_join(
+            rows, versions, dimension.key, fact.changed_at, columns, how, probes
+        )
+
 
 def _owners(fact: Fact, columns: Sequence[str]) -> dict[HistoryDimension, list[str]]:
     """Each of the fact's dimensions with the columns that it is the first to offer."""

@@ -14,7 +14,7 @@ from innstar.plans.stage import Batches
 from innstar.session import side_by_side
 from innstar.sources.load_log import Load, LoadLog
 from innstar.sources.tables import AppendTable, KeyedTable, TableSet
-from innstar.specs import Fact, Feed, HistoryDimension, OverwrittenDimension
+from innstar.specs import Fact, Feed, HistoryDimension, OverwrittenDimension, parents_of
 
 LAYER = "dwh"
 CALENDAR_TABLE = "date_dim"
@@ -30,6 +30,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.tables = {table.name: table for table in tables}
+        if missing := {p.name for t in tables for p in parents_of(t)} - self.tables.keys():
+            raise ValueError(f"the facts need the dimensions {sorted(missing)}")
         self.log = log or LoadLog(spark, root, LAYER)
         self._calendar = TableSet(spark, root, CALENDAR_TABLE, LAYER)
 
@@ -40,15 +42,16 @@ class Warehouse:
         one, or ``until_run``. What the stage commits meanwhile waits for the next load, so no
         batch is skipped and no fact gets ahead of its dimensions.
 
-        If the last run did not finish, this call finishes it, up to the same stage run.
+        If some tables lack the last run, because it failed or they are new, this call gives them
+        that run, up to the same stage run.
         """
-        run_number = self.last_run() + 1
         done = [self.log.last_success(name) for name in self.tables]
-        if begun := [load.source_run for load in done if load.run_number == run_number]:
-            horizon = max(begun)
+        newest = max(done, key=lambda load: load.run_number)
+        if any(load.run_number < newest.run_number for load in done):
+            run_number, horizon = newest.run_number, newest.source_run
         else:
-            complete = stage.last_run(list(self.tables.values()))
-            horizon = complete if until_run is None else min(until_run, complete)
+            run_number, horizon = newest.run_number + 1, stage.last_run(list(self.tables.values()))
+            horizon = horizon if until_run is None else min(until_run, horizon)
         consumed = {load.table_name: load.source_run for load in done}
 
         def load_one(table: Feed) -> Load:
@@ -83,11 +86,12 @@ class Warehouse:
 
     def read(self, table: Feed, until_run: int | None = None) -> DataFrame:
         """A table as it is now, or as it was after a run. A history has one row per version."""
-        table = self.tables[table.name]
-        rows = self.table(table).read(until_run=until_run)
-        if isinstance(table, HistoryDimension) and table.restate:
-            return rows.where(scd2.STARTS_VERSION)
-        return rows
+        return self._shown(table, self.table(table).read(until_run=until_run))
+
+    def unmatched(self, fact: Fact) -> DataFrame:
+        """The quarantined facts that no later run has loaded."""
+        retried = self.log.last_success(fact.name).retry_run
+        return self.table(fact).quarantine().where(f"run_number >= {retried}")
 
     def last_run(self) -> int:
         """The newest run that all tables have finished."""
@@ -113,20 +117,26 @@ class Warehouse:
         columns = {sk: "bigint"} | (table.schema if table.restate else described) | scd2.VALIDITY
         return KeyedTable(self.log, table.name, columns | noted, [sk], table.schema)
 
+    def _shown(self, table: Feed, stored: DataFrame) -> DataFrame:
+        """Leave out the changes of a restated history that start no version."""
+        table = self.tables[table.name]
+        restated = isinstance(table, HistoryDimension) and table.restate
+        return stored.where(scd2.STARTS_VERSION) if restated else stored
+
     def _overwrite(self, dimension: OverwrittenDimension, batch: DataFrame, load: Load) -> int:
         """Counts the keys inserted or updated."""
         target = self.table(dimension)
-        stored = target.read() if load.change_runs else None
-        return target.write(load, overwrite_changes(stored, batch, dimension))["accepted"]
+        changes = overwrite_changes(target.read_for(batch, dimension.key), batch, dimension)
+        return target.write(load, changes)["accepted"]
 
     def _merge_history(self, dimension: HistoryDimension, batch: DataFrame, load: Load) -> int:
         """Counts versions opened plus versions closed; for a restated history, rows written."""
         target = self.table(dimension)
+        stored = target.read_for(batch, dimension.key)
         if dimension.restate:
-            changes = scd2.restate_changes(target.read(), batch, dimension, load.last_key)
+            changes = scd2.restate_changes(stored, batch, dimension, load.last_key)
             count = "count(*)"
         else:
-            stored = target.read() if load.change_runs else None
             changes = scd2.merge_changes(stored, batch, dimension, load.last_key)
             count = "count_if(action = 'added') + count_if(reason IS NULL AND NOT is_active)"
         seen = target.write(load, changes, processed=count, top=f"max({dimension.surrogate_key})")
@@ -135,7 +145,15 @@ class Warehouse:
 
     def _append_facts(self, fact: Fact, batch: DataFrame, load: Load) -> int:
         """Counts the facts that found their versions."""
-        histories = {dimension.name: self.read(dimension) for dimension in fact.dimensions}
+        if fact.retry_unmatched:
+            batch = batch.union(self.unmatched(fact).select(*fact.schema))
+            load.retry_run = load.run_number
+
+        def versions(dimension: HistoryDimension) -> DataFrame:
+            stored = self.table(dimension).read_for(batch, dimension.key)
+            return self.read(dimension) if stored is None else self._shown(dimension, stored)
+
+        histories = {dimension.name: versions(dimension) for dimension in fact.dimensions}
         keyed = key_facts(batch, fact, histories, load.last_key)
         seen = self.table(fact).write(load, keyed, top=f"max({fact.row_id or 0})")
         load.last_key = max(load.last_key, seen["top"] or 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innstar import hotel
 from innstar.bookings import delivered_states, latest_bookings
 from innstar.functions.clock import micros_between
-from innstar.operators.ranking import greatest_per_key, number_rows
+from innstar.operators.ranking import number_rows
 from innstar.operators.skew import lookup_join
 from innstar.operators.timeline import Timeline, last_before
 from innstar.plans.star import FeedStar
@@ -75,8 +75,8 @@ def transitions(changes: DataFrame, dimension: Dimension, column: str) -> DataFr
     """
     key, at = dimension.key, dimension.changed_at
     timeline = Timeline(changes, [key], [at])
-    states = greatest_per_key(timeline.gather(changes), [key, at], dimension.tie_break)
-    compared = timeline.scan(states.select(key, at, column), previous=last_before(column))
+    states = timeline.without_rivals(changes, dimension.tie_break)
+    compared = timeline.scan(states, previous=last_before(column))
     spells = compared.where(f"NOT (previous <=> {column})")
     return (
         timeline.scan(spells, since=last_before(at))

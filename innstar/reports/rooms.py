@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from innstar import hotel
 from innstar.bookings import stays_with_booking
+from innstar.functions.calendar import date_key
 from innstar.functions.numbers import money_sum
 from innstar.marts.views import HotelViews
 from innstar.operators.frames import union_all
@@ -31,6 +32,11 @@ def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return occupancy_by_day(HotelViews.over_feeds(spark, source_dir))
 
 
+def calendar_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension with each day's check-ins, check-outs, revenue and expenses."""
+    return activity_by_day(HotelViews.over_feeds(spark, source_dir))
+
+
 def revenue_expense_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, maintenance cost and margin per room category by month, quarter, year and in all."""
     return margin_by_period(HotelViews.over_feeds(spark, source_dir))
@@ -87,6 +93,28 @@ def occupancy_by_day(views: HotelViews) -> DataFrame:
     )
 
 
+def activity_by_day(views: HotelViews) -> DataFrame:
+    """One row per calendar day with all its attributes, so that dashboards can cut by any of them.
+
+    Check-ins and check-outs are the planned ones of stays. Days without activity have zeros.
+    """
+    both_ends = "stack(2, checkin_date, stays, 0L, checkout_date, 0L, stays)"
+    events = union_all(
+        [
+            views.stays.selectExpr(f"{both_ends} AS (date, came, went)"),
+            views.revenue.selectExpr("date", "amount AS earned"),
+            views.expenses.selectExpr("date", "amount AS spent"),
+        ]
+    )
+    totals = events.groupBy(date_key("date").alias("date_id")).agg(
+        F.expr("sum(came) AS checkins"),
+        F.expr("sum(went) AS checkouts"),
+        money_sum("earned").alias("revenue"),
+        money_sum("spent").alias("expenses"),
+    )
+    return views.calendar.table(events.sparkSession).join(totals, "date_id", "left").fillna(0)
+
+
 def margin_by_period(views: HotelViews) -> DataFrame:
     """One row per room category and period, named like '2024-03', '2024-Q1', '2024' or 'all'."""
     earned = views.revenue.selectExpr("category_name", "date", "amount AS earned")

@@ -42,6 +42,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and marts repeat the same generated code, far more of it than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

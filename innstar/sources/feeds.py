@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.functions.clock import Span
+from innstar.sources.files import Folder
 from innstar.specs import Feed, Table, ddl
 
 
@@ -42,6 +43,8 @@ class FeedFolder:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order of their arrival."""
+        if not Folder(self.spark, self.path).has(f"{table.name}.parquet"):
+            raise FileNotFoundError(f"{self.path} has no {table.name}.parquet")
         reader = self.spark.readStream.schema(ddl(table.schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,18 +10,25 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._locate(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The visible entries of a subfolder in order; none if it does not exist."""
-        location = self._locate(subfolder)
-        if not self._system.exists(location):
+        entries = self._system.listStatus(self._locate(subfolder)) if self.has(subfolder) else []
+        if not len(entries):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(location))
+        # Fetched as one text, '{path,path}', since a call into the JVM for each entry is slow.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

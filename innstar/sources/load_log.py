@@ -49,7 +49,10 @@ class Load:
     # The fields below are handed on from the table's last success.
     # How far the source has been read: a time for the stage, a run number for later layers.
     watermark: datetime | None = None
+    watermark_column: str | None = None
     source_run: int = 0
+    # The last run that tried the quarantined rows again.
+    retry_run: int = 0
     # The greatest surrogate key or row id given out.
     last_key: int = 0
     # For keyed tables: the run that wrote the last snapshot, and the runs that changed it since.
@@ -139,6 +142,10 @@ class LoadLog:
         name = self._entry(table_name, "success", *max(successes.items()))
         return Load.from_json(self._folder.read_text(name))
 
+    def table_names(self) -> list[str]:
+        """The tables that have entries."""
+        return self._folder.names()
+
     def last_runs(self, table_names: Iterable[str]) -> list[int]:
         """Each table's newest successful run, 0 for none."""
         return [max(self.successes(name), default=0) for name in table_names]
@@ -149,7 +156,7 @@ class LoadLog:
 
     def events(self) -> DataFrame:
         """Every entry of the layer, those of failed and unfinished attempts included."""
-        if not self._folder.names():
+        if not self.table_names():
             return self.spark.createDataFrame([], EVENT_SCHEMA)
         reader = self.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
         return reader.json(self._folder.path)

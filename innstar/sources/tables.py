@@ -6,25 +6,44 @@ loads go on, and any earlier run can still be read.
 
 from __future__ import annotations
 
+import queue
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from innstar.operators.frames import labels, union_all
+from innstar.operators.key_filter import dwarfs, possible_matches
 from innstar.operators.ranking import greatest_per_key
 from innstar.session import MAX_CHANGE_BATCHES, side_by_side
 from innstar.sources.load_log import Load, LoadLog
+from innstar.sources.scratch import materialize
 from innstar.specs import ddl
 
 # Tables by name, each given as rows or as a function that returns them.
 Members = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
+COUNTS_TIMEOUT_SECONDS = 600
+
 
 def _batch_path(table_path: str, run_number: int, attempt: str) -> str:
     return f"{table_path}/run_number={run_number}/attempt={attempt}"
 
 
+def _observed(observation: Observation) -> dict:
+    """The counts of a finished write.
+
+    They come by an event that an overloaded application may drop, so the wait has a limit.
+    """
+    counts: queue.SimpleQueue[dict] = queue.SimpleQueue()
+    threading.Thread(target=lambda: counts.put(dict(observation.get)), daemon=True).start()
+    try:
+        return counts.get(timeout=COUNTS_TIMEOUT_SECONDS)
+    except queue.Empty:
+        raise TimeoutError("Spark did not report the counts of a finished write") from None
+
+
 class BatchTable:
     """A folder with one batch per run, each split into accepted and quarantined rows."""
 
@@ -43,7 +62,11 @@ class BatchTable:
 
     def store(self, run_number: int, rows: Callable[[], DataFrame]) -> Load:
         """Compute and write a run's rows, and log their number, unless the run is there already."""
-        return self.log.run(self.name, run_number, lambda load: self.write(load, rows())["accepted"])
+
+        def work(load: Load) -> int:
+            return self.write(load, rows())["accepted"]
+
+        return self.log.run(self.name, run_number, work)
 
     def write(self, load: Load, rows: DataFrame, **counts: str) -> dict:
         """Write the attempt's batch in one pass; rows that have a ``reason`` are quarantined.
@@ -57,12 +80,14 @@ class BatchTable:
         observation = Observation()
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in counts.items()))
         evidence = [name for name in self._quarantined if name not in self.columns]
-        rows.selectExpr(
+        batch = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()),
             *(f"if(reason IS NULL, NULL, `{name}`) AS `{name}`" for name in evidence),
-            "if(reason IS NULL, 'accepted', 'quarantined') AS part",
-        ).write.partitionBy("part").parquet(_batch_path(self.path, load.run_number, load.attempt))
-        observed = dict(observation.get)
+            "reason IS NOT NULL AS quarantined",
+        )
+        path = _batch_path(self.path, load.run_number, load.attempt)
+        batch.write.partitionBy("quarantined").parquet(path)
+        observed = _observed(observation)
         load.counts = {name: observed[name] for name in ("accepted", "quarantined")}
         return observed
 
@@ -70,7 +95,7 @@ class BatchTable:
         """Accepted and quarantined rows together, by default those of all successful runs."""
         if attempts is None:
             attempts = self.log.successes(self.name)
-        folders = {"run_number": "int", "attempt": "string", "part": "string"}
+        folders = {"run_number": "int", "attempt": "string", "quarantined": "boolean"}
         reader = self.log.spark.read.schema(ddl(self._quarantined | self.columns | folders))
         if attempts:
             reader = reader.option("basePath", self.path)
@@ -78,10 +103,10 @@ class BatchTable:
 
     def quarantine(self) -> DataFrame:
         """The rows that were turned away, with their ``reason`` and ``run_number``."""
-        return self.batches().where("part = 'quarantined'").select(*self._quarantined, "run_number")
+        return self.batches().where("quarantined").select(*self._quarantined, "run_number")
 
     def _accepted(self, attempts: Mapping[int, str]) -> DataFrame:
-        rows = self.batches(attempts).where("part = 'accepted'")
+        rows = self.batches(attempts).where("NOT quarantined")
         return rows.select(*self.columns, "run_number")
 
 
@@ -124,23 +149,30 @@ class KeyedTable(BatchTable):
 
     def read(self, until_run: int | None = None) -> DataFrame:
         """One row per key, with the ``run_number`` that last changed it."""
-        last = self.log.last_success(self.name, until_run)
-        attempts = self.log.successes(self.name, last.run_number)
-        if last.snapshot_run:
-            path = self._snapshot_path(last.snapshot_run, attempts[last.snapshot_run])
-            schema = ddl(self.columns | {"run_number": "int"})
-            base, later = self.log.spark.read.schema(schema).parquet(path), last.change_runs
-        else:
-            base = self._accepted({run: attempts[run] for run in last.change_runs[:1]})
-            later = last.change_runs[1:]
+        base, later = self._layers(until_run)
         if not later:
             return base
-        changes = self._accepted({run: attempts[run] for run in later})
+        changes = self._accepted(later)
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         if len(later) > 1:
             changes = greatest_per_key(changes, self.key, ["run_number"])
         return changes.unionByName(untouched)
 
+    def read_for(self, batch: DataFrame, column: str) -> DataFrame | None:
+        """At least the rows that share a value of ``column`` with the batch.
+
+        The column must be one that never changes in a row. A table that dwarfs the batch is
+        scanned once, and only the matching rows are shuffled. An empty table gives None.
+        """
+        if not self.log.last_success(self.name).change_runs:
+            return None
+        base, later = self._layers()
+        written = base.union(self._accepted(later))
+        if not dwarfs(written, batch):
+            return self.read()
+        matches = possible_matches(written, batch, [column])
+        return materialize(greatest_per_key(matches, self.key, ["run_number"]))
+
     def added_up(self, increments: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """The new rows of the keys in ``increments``, for a table of running totals.
 
@@ -158,6 +190,17 @@ class KeyedTable(BatchTable):
             .where("_touched")
         )
 
+    def _layers(self, until_run: int | None = None) -> tuple[DataFrame, dict[int, str]]:
+        """The last snapshot, or else the first batch, and the attempts that lie on top of it."""
+        last = self.log.last_success(self.name, until_run)
+        attempts = self.log.successes(self.name, last.run_number)
+        changes = [(run, attempts[run]) for run in last.change_runs]
+        if not last.snapshot_run:
+            return self._accepted(dict(changes[:1])), dict(changes[1:])
+        path = self._snapshot_path(last.snapshot_run, attempts[last.snapshot_run])
+        schema = ddl(self.columns | {"run_number": "int"})
+        return self.log.spark.read.schema(schema).parquet(path), dict(changes)
+
     def _snapshot_path(self, run_number: int, attempt: str) -> str:
         return f"{self.path}/snapshots/{run_number}-{attempt}"
 
@@ -187,7 +230,7 @@ class TableSet:
             observation = Observation()
             counted = rows.observe(observation, F.expr("count(*) AS written"))
             counted.write.parquet(f"{folder}/member={name}")
-            return observation.get["written"]
+            return _observed(observation)["written"]
 
         load.counts = dict(zip(tables, side_by_side(self.log.spark, write_one, tables)))
         return sum(load.counts.values())

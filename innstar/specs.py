@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 # Columns that the loads add to stored tables, and that a source table therefore cannot have.
 RESERVED_COLUMNS = frozenset(
-    "action attempt is_active part reason run_number run_time valid_from valid_to".split()
+    "action attempt is_active quarantined reason run_number run_time valid_from valid_to".split()
 )
 
 
@@ -146,12 +146,14 @@ class Fact(Feed):
 
     In the warehouse each of ``dates`` becomes a ``<name>_id`` number, the key of each of
     ``dimensions`` becomes the surrogate key of the version that was valid at ``changed_at``,
-    and ``row_id``, if named, gives every row a number of its own.
+    and ``row_id``, if named, gives every row a number of its own. An event without a version is
+    quarantined for good, unless ``retry_unmatched`` has each later run try it again.
     """
 
     dimensions: tuple[HistoryDimension, ...] = ()
     dates: tuple[str, ...] = ()
     row_id: str | None = None
+    retry_unmatched: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()

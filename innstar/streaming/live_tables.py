@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innstar import hotel
 from innstar.operators.frames import union_all
-from innstar.operators.key_filter import rows_with_keys
+from innstar.operators.key_filter import narrowed
 from innstar.operators.skew import many_to_many_join
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
@@ -94,7 +94,7 @@ class StayBookingStream(StreamJob):
         self.table.store(run_number, lambda: self._new_pairs(run_number))
 
     def _unseen(self, side: Fact, arrived: DataFrame) -> DataFrame:
-        known = rows_with_keys(self.seen[side].read(), arrived, ["booking_id"])
+        known = narrowed(self.seen[side].read(), arrived, ["booking_id"])
         return arrived.distinct().join(known, list(side.columns), "left_anti")
 
     def _new_pairs(self, run_number: int) -> DataFrame:
@@ -109,7 +109,7 @@ class StayBookingStream(StreamJob):
                 key,
             )
             for booked, billed in (
-                (rows_with_keys(bookings.read(), new_stays, key), new_stays),
-                (new_bookings, rows_with_keys(earlier_stays, new_bookings, key)),
+                (narrowed(bookings.read(), new_stays, key), new_stays),
+                (new_bookings, narrowed(earlier_stays, new_bookings, key)),
             )
         )

@@ -80,7 +80,10 @@ class LatestStateStream(StreamJob):
         return self.feeds.stream(self.dimension, files_per_batch).where(self.dimension.is_valid)
 
     def apply(self, batch: DataFrame, run_number: int) -> None:
-        self.table.store(run_number, lambda: newer_rows(self.table.read(), batch, self.dimension))
+        def changes() -> DataFrame:
+            return newer_rows(self.table.read_for(batch, self.dimension.key), batch, self.dimension)
+
+        self.table.store(run_number, changes)
 
 
 class HistoryStream(StreamJob):
