@@ -95,5 +95,6 @@ def late_dimension_rekey(spark: SparkSession, source_dir: str) -> DataFrame:
     A load at the time of delivery tied them to an outdated guest version, or to none.
     """
     feeds = FeedFolder(spark, source_dir)
-    bookings = feeds.valid(hotel.BOOKINGS).select("booking_id", "guest_id", "created_at", "load_dttm")
+    shown = ["booking_id", "guest_id", "created_at", "load_dttm"]
+    bookings = feeds.valid(hotel.BOOKINGS).select(*shown)
     return delivered_too_early(bookings, hotel.BOOKINGS, feeds.valid(hotel.GUESTS), hotel.GUESTS)

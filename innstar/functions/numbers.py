@@ -14,7 +14,7 @@ def money_sum(amount: str) -> Column:
 def rounded_ratio(numerator: str, denominator: str, digits: int, places: int) -> Column:
     """A quotient as ``decimal(digits, places)``, rounded half away from zero; null for x / 0.
 
-    Decimal division rounds by itself, and rounding twice can tip a near tie the wrong way.
+    A decimal quotient is rounded already, and rounding twice can tip a near tie the wrong way.
     Integer division cuts the quotient off one place further out instead, which cannot.
     """
     scale = 10 ** (places + 1)

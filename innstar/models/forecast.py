@@ -59,7 +59,9 @@ def forecast_demand(bookings: DataFrame, history: Calendar, horizon_days: int) -
             "*", f"sum({weight} * covering) {category} / sum({weight} * shape) {category} AS level"
         )
         .where(f"NOT {known} AND level > 0")
-        .selectExpr("room_category_id", "full_date", "covering AS actual", "level * shape AS forecast")
+        .selectExpr(
+            "room_category_id", "full_date", "covering AS actual", "level * shape AS forecast"
+        )
     )
 
 

@@ -70,7 +70,8 @@ def _best_model(points: DataFrame, axes: Sequence[str], segments: int) -> KMeans
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01).fit(weighted)
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+        return k_means.fit(weighted)
 
     models = side_by_side(points.sparkSession, fit, range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)

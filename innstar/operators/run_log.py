@@ -19,7 +19,8 @@ def runs(events: DataFrame) -> DataFrame:
 
     A failure outweighs a success, and a run with neither is still 'started'.
     """
-    ending = "struct(status = 'failed' AS failed, status, end_time, records_processed, error_message)"
+    details = "status, end_time, records_processed, error_message"
+    ending = f"struct(status = 'failed' AS failed, {details})"
     outcomes = events.groupBy(*TABLE, "start_time").agg(
         F.expr(f"max(if(status IN ('success', 'failed'), {ending}, NULL)) AS outcome")
     )

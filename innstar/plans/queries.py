@@ -141,7 +141,8 @@ def concurrent_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     times = (feeds.read(table).select(table.delivered_at) for table in hotel.FEEDS)
     newest = union_all(times).agg({"load_dttm": "max"}).first()[0] or hotel.RUN_TIME
     backlog, *hours = (newest - timedelta(hours=ago) for ago in (3, 2, 1, 0))
-    stage.load(replace(feeds, delivered_by=backlog), hotel.FEEDS, backlog, backlog, by_delivery=True)
+    so_far = replace(feeds, delivered_by=backlog)
+    stage.load(so_far, hotel.FEEDS, run_time=backlog, until=backlog, by_delivery=True)
     load_while_staging(feeds, stage, warehouse, hours)
 
     staged = stage.log.events().where("status = 'success'")

@@ -139,7 +139,5 @@ class Deliveries:
     def read(self, table: Feed, after_run: int, until_run: int) -> DataFrame:
         if after_run >= until_run:
             return self.feeds.read(table).where("false")
-        bounds = (None, *self.cutoffs)
-        return self.feeds.valid(
-            table, Span(table.delivered_at or table.changed_at, bounds[after_run], bounds[until_run])
-        )
+        column, bounds = table.delivered_at or table.changed_at, (None, *self.cutoffs)
+        return self.feeds.valid(table, Span(column, bounds[after_run], bounds[until_run]))

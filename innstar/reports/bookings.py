@@ -54,7 +54,7 @@ def departure_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cancellation_by_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The share of settled bookings that were cancelled, by room category and weeks booked ahead."""
+    """The share of settled bookings that were cancelled, by room category and weeks ahead."""
     feeds = FeedFolder(spark, source_dir)
     star = FeedStar(feeds)
     settled = delivered_states(feeds).where("status IN ('checked_in', 'cancelled')")

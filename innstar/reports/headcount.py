@@ -34,7 +34,8 @@ class GuestSketches:
 
     def __init__(self, spark: SparkSession, root: str):
         columns = {"month": "date", "bookings": "bigint", "sketch": "binary"}
-        self.table = KeyedTable(LoadLog(spark, root, "reports"), "guest_sketches", columns, ["month"])
+        log = LoadLog(spark, root, "reports")
+        self.table = KeyedTable(log, "guest_sketches", columns, ["month"])
 
     def add(self, bookings: DataFrame, run_number: int) -> Load:
         """Merge a batch of bookings into the sketches of the months in which they were made."""
@@ -47,7 +48,7 @@ class GuestSketches:
         return self.table.store(run_number, lambda: self.table.added_up(new, totals))
 
     def estimates(self) -> DataFrame:
-        """One row per ``period``, named like '2024-03', '2024' or 'all', from the sketches alone."""
+        """One row per ``period``, such as '2024-03', '2024' or 'all', from the sketches alone."""
         periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
         return (
             self.table.read()

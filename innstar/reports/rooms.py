@@ -43,7 +43,7 @@ def revenue_expense_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_bill_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The median and upper quantiles of the bills of each room category, from mergeable sketches."""
+    """The median and upper quantiles of each room category's bills, from mergeable sketches."""
     fractions = [percent / 100 for percent in BILL_PERCENTS]
     return (
         stays_with_booking(FeedFolder(spark, source_dir), "room_category_id")

@@ -74,7 +74,9 @@ class StayBookingStream(StreamJob):
 
     def __init__(self, feeds: FeedFolder, root: str):
         log = LoadLog(feeds.spark, root, LAYER)
-        self.seen = {side: AppendTable(log, f"seen_{side.name}", side.columns) for side in self.SIDES}
+        self.seen = {
+            side: AppendTable(log, f"seen_{side.name}", side.columns) for side in self.SIDES
+        }
         super().__init__(feeds, AppendTable(log, "stay_booking_pairs", self.PAIR))
 
     def source(self, files_per_batch: int | None) -> DataFrame:

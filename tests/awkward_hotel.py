@@ -86,6 +86,7 @@ BY_TYPE = {
     "boolean": [True, False],
 }
 
+TEXT_ROOMS = [" r0", "", "r1", "r2", None]
 TEXT_DAYS = [
     *["2024-02-29", " 2024-03-01 ", "0001-01-01", "9999-12-31", "1582-10-10"] * 4,
     *["2023-02-29", "0000-01-01", "2024-3-1", "2024-03", "2024-03-01\n", "\t2024-03-01"],
@@ -130,7 +131,8 @@ def random_rows(table: Table, count: int, seed: int, dirt: float = 0.015) -> lis
         redrawn = {name for name, kind in table.schema.items() if kind == hotel.TIME}
         redrawn = {name for name in sorted(redrawn) if rng.random() < 0.6}
         redrawn.update(rng.sample(list(table.schema), rng.randrange(2)))
-        rows.append({n: copied[n] if copied and n not in redrawn else value(n) for n in table.schema})
+        kept = copied.keys() - redrawn
+        rows.append({name: copied[name] if name in kept else value(name) for name in table.schema})
     return [tuple(row.values()) for row in rows]
 
 
@@ -141,7 +143,7 @@ def write_awkward_hotel(folder: Path, seed: int = 0) -> None:
     arrivals = random_rows(hotel.ARRIVALS, 120, seed)
     tables[hotel.ARRIVALS] = [(number, *row[1:]) for number, row in enumerate(arrivals, -3)]
     tables[hotel.REVENUE_TEXT] = [
-        (line, *map(rng.choice, ([" r0", "", "r1", "r2", None], TEXT_DAYS, TEXT_AMOUNTS, TEXT_TIMES)))
+        (line, *map(rng.choice, (TEXT_ROOMS, TEXT_DAYS, TEXT_AMOUNTS, TEXT_TIMES)))
         for line in range(600)
     ]
     tables[hotel.CHANGE_REQUESTS] = [_request(rng, number) for number in range(240)]

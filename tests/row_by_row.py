@@ -1,4 +1,4 @@
-"""The loads in plain Python, one row at a time: slow, obvious, and sharing no logic with Spark's."""
+"""The loads in plain Python, one row at a time: slow, obvious, and independent of Spark."""
 
 from __future__ import annotations
 

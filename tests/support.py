@@ -121,8 +121,8 @@ def with_hot_third(spark: SparkSession, rows: int = 30_000) -> DataFrame:
 def greatest_task_share(spark: SparkSession, build: Callable[[], DataFrame]) -> float:
     """The share of a result that the busiest of 32 tasks produces."""
     with settings(spark, {"spark.sql.shuffle.partitions": "32", **WITHOUT_COALESCING}):
-        tasks = Counter(row[-1] for row in build().selectExpr("*", "spark_partition_id()").collect())
-    return max(tasks.values()) / tasks.total()
+        rows = build().selectExpr("*", "spark_partition_id()").collect()
+    return max(Counter(row[-1] for row in rows).values()) / len(rows)
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -108,7 +108,8 @@ def test_batches_in_any_order_match_the_row_by_row_model(spark, root, at_either_
         rows = random_changes(400, seed=run)
         load = warehouse.merge(things, frame(spark, things, rows), run)
         assert load.records_processed == model.merge(as_dicts(things, rows))
-        earlier, keys = keys, set(warehouse.read(things).select("sk", "key", "valid_from").collect())
+        stored = warehouse.read(things).select("sk", "key", "valid_from")
+        earlier, keys = keys, set(stored.collect())
         assert earlier <= keys
     assert bag(versions(warehouse)) == bag(model.rows())
     assert bag(warehouse.table(things).quarantine().drop("run_number")) == bag(model.set_aside)
@@ -129,7 +130,8 @@ def test_a_restated_history_equals_one_load_of_all_rows(spark, root, at_either_s
     warehouse, model, keys = Warehouse(spark, root, [things]), History(things), set()
     for run in (1, 2, 3):
         warehouse.merge(things, frame(spark, things, rows[run - 1 :: 3]), run)
-        earlier, keys = keys, set(warehouse.table(things).read().select("sk", "key", "at").collect())
+        stored = warehouse.table(things).read().select("sk", "key", "at")
+        earlier, keys = keys, set(stored.collect())
         assert earlier <= keys
     model.merge(as_dicts(things, rows))
     assert bag(versions(warehouse)) == bag(model.rows())

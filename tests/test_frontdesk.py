@@ -46,7 +46,8 @@ def test_the_standard_lists_open_a_new_hotel(spark, root):
 def test_an_exact_and_even_share_of_waiting_bookings_is_chosen(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rows = sample_exact_share(spark, folder).collect()
-    waiting = "SELECT booking_id, expected_length_of_stay FROM current_states WHERE status = 'waiting'"
+    waiting = """
+        SELECT booking_id, expected_length_of_stay FROM current_states WHERE status = 'waiting'"""
     assert bag(row[:2] for row in rows) == bag(ask(folder, waiting))
     assert sum(row.chosen for row in rows) == round(0.8 * len(rows))
     groups = defaultdict(list)

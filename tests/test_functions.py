@@ -95,7 +95,8 @@ def test_ratios_round_exactly_half_away_from_zero(spark, pairs):
     def expected(n, d):
         return Decimal(int(Fraction(abs(n), d) * 100 + Fraction(1, 2))).copy_sign(n) / 100
 
-    ratios = frame(spark, {"n": "bigint", "d": "bigint"}, pairs).select(rounded_ratio("n", "d", 20, 2))
+    rows = frame(spark, {"n": "bigint", "d": "bigint"}, pairs)
+    ratios = rows.select(rounded_ratio("n", "d", 20, 2))
     assert [row[0] for row in ratios.collect()] == [expected(*pair) for pair in pairs]
 
 

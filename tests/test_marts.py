@@ -56,7 +56,8 @@ def test_a_refresh_reports_the_rows_of_every_mart(spark, mini):
 
 def test_a_run_without_new_input_changes_no_data(spark, mini):
     source, root = mini
-    warehouse, before = Warehouse(spark, root, hotel.FEEDS), bag(headline_figures(Marts(spark, root)))
+    warehouse = Warehouse(spark, root, hotel.FEEDS)
+    before = bag(headline_figures(Marts(spark, root)))
     assert bag(load_and_publish(spark, source, root, hotel.RUN_TIME, hotel.AGES_AS_OF)) == before
     for log in (Stage(spark, root).log, warehouse.log):
         loads = [log.last_success(table.name) for table in hotel.FEEDS]

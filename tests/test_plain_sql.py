@@ -57,7 +57,13 @@ def test_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["column_quality_profile", "departure_list", "fact_load_balance", "source_to_marts", "stage_backlog"],
+    [
+        "column_quality_profile",
+        "departure_list",
+        "fact_load_balance",
+        "source_to_marts",
+        "stage_backlog",
+    ],
 )
 def test_on_empty_tables(spark, feeds, name):
     assert_matches_sql(QUERIES[name](spark, feeds.path), feeds.path, plain_sql(QUERIES[name]))

@@ -40,7 +40,8 @@ def test_guest_estimates_are_close(spark, folder):
 
 
 def test_sketches_can_be_added_to(spark, sample_dir, root):
-    bookings, sketches = FeedFolder(spark, sample_dir).valid(hotel.BOOKINGS), GuestSketches(spark, root)
+    bookings = FeedFolder(spark, sample_dir).valid(hotel.BOOKINGS)
+    sketches = GuestSketches(spark, root)
     for run in (1, 2, 2):
         sketches.add(bookings.where(f"(booking_id < '8') = {run == 1}"), run)
     assert_close_to_exact_counts(sketches.estimates(), sample_dir)
@@ -48,7 +49,9 @@ def test_sketches_can_be_added_to(spark, sample_dir, root):
 
 def test_bill_quantiles_have_the_right_rank(spark, folder):
     bills = defaultdict(list)
-    paid = "SELECT room_category_id, total_paid FROM valid_stays JOIN latest_bookings USING (booking_id)"
+    paid = """
+        SELECT room_category_id, total_paid
+        FROM valid_stays JOIN latest_bookings USING (booking_id)"""
     for room, amount in ask(folder, paid):
         bills[room].append(amount)
     rows = approx_bill_quantiles(spark, folder).collect()

@@ -104,8 +104,8 @@ def test_a_salted_lookup_refuses_what_it_would_get_wrong(spark, as_if_large):
 
 
 def test_keys_may_be_hot_on_either_side_or_both(spark, as_if_large):
-    left = spark.range(300).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 ELSE id END k", "id l")
-    right = spark.range(300).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 6 ELSE id END k", "id r")
+    left = spark.range(300).selectExpr("array(2, 3, id, id)[int(id % 4)] AS k", "id AS l")
+    right = spark.range(300).selectExpr("array(2, 6, id, id)[int(id % 4)] AS k", "id AS r")
     assert bag(many_to_many_join(left, right, ["k"])) == bag(left.join(right, "k"))
 
 

@@ -58,7 +58,8 @@ def test_a_description_can_add_rules(spark):
 
 def test_checks_and_time_bounds_reach_the_scan(feeds):
     rows = feeds.valid(hotel.REVENUE, Span("created_at", day(1)))
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head().verboseStringWithOperatorId()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scan = leaves.head().verboseStringWithOperatorId()
     assert "GreaterThan(created_at" in scan and "GreaterThanOrEqual(amount" in scan
     assert "load_dttm" not in physical_plan(rows.select("amount"))
 
@@ -86,7 +87,8 @@ def test_only_going_by_delivery_catches_late_rows(spark, feeds, root, by_deliver
     deliver(feeds.path, hotel.REVENUE, [posting(1, 2), posting(2, 1, delivered=3), posting(3, 3)])
     stage = Stage(spark, root)
     for cutoff in (day(2), None, None):
-        stage.load(replace(feeds, delivered_by=cutoff), [hotel.REVENUE], day(9), cutoff, by_delivery)
+        source = replace(feeds, delivered_by=cutoff)
+        stage.load(source, [hotel.REVENUE], day(9), cutoff, by_delivery)
     assert amounts(stage.read(hotel.REVENUE)) == staged
     with pytest.raises(ValueError, match="has been staged by"):
         stage.load(feeds, [hotel.REVENUE], day(9), by_delivery=not by_delivery)

@@ -128,7 +128,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_jobs_side_by_side_all_end_before_an_error_is_raised(spark):
+    def count_to(n):
+        ended.append(spark.range(n).count() or fail())
+
     ended = []
     with pytest.raises(OSError):
-        side_by_side(spark, lambda n: ended.append(spark.range(n).count()) if n else fail(), range(4))
+        side_by_side(spark, count_to, range(4))
     assert sorted(ended) == [1, 2, 3]

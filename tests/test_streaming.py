@@ -57,13 +57,13 @@ def drain_with_stops(make_job, monkeypatch):
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_stopped_and_resumed_streams_apply_each_row_once(spark, awkward_dir, root, monkeypatch, query):
+def test_resumed_streams_apply_each_row_once(spark, awkward_dir, root, monkeypatch, query):
     make_job, show = JOBS[query]
     job = drain_with_stops(lambda: make_job(FeedFolder(spark, awkward_dir), root), monkeypatch)
     assert_matches_sql(show(job.read()), awkward_dir, plain_sql(query))
 
 
-def test_a_stopped_and_resumed_fact_stream_loads_each_fact_once(spark, awkward_dir, root, monkeypatch):
+def test_a_resumed_fact_stream_loads_each_fact_once(spark, awkward_dir, root, monkeypatch):
     feeds = FeedFolder(spark, awkward_dir)
     job = drain_with_stops(lambda: loads.FactStream(feeds, root, hotel.BOOKINGS), monkeypatch)
     loaded = job.star().facts(hotel.BOOKINGS, "nationality", "current_price")

@@ -75,7 +75,8 @@ def test_every_method_finds_the_valid_version(spark, how, overrides, is_broadcas
 def test_a_burst_of_versions_is_sorted_rather_than_searched(spark):
     burst = [("a", n, day(n / 1000), day((n + 1) / 1000), False) for n in range(500)]
     events = of_unknown_size(frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(0.25))]))
-    joined = point_in_time_join(events, frame(spark, VERSION_COLUMNS, burst), "key", "at", ["state"])
+    history = frame(spark, VERSION_COLUMNS, burst)
+    joined = point_in_time_join(events, history, "key", "at", ["state"])
     assert "Window" in physical_plan(joined)
     assert joined.first().state == 250
 
@@ -94,8 +95,9 @@ def test_identical_events_of_a_hot_key_are_spread(spark, as_if_large):
 def test_with_inclusive_ends_a_change_matches_twice(spark):
     history = [("a", 1, day(1), day(3), False), ("a", 2, day(3), OPEN, True)]
     events = frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(n)) for n in (0, 2, 3)])
-    joined = inclusive_end_join(events, frame(spark, VERSION_COLUMNS, history), "key", "at", ["state"])
-    assert bag(joined.drop("key")) == bag([(day(2), 1, False), (day(3), 1, True), (day(3), 2, False)])
+    versions = frame(spark, VERSION_COLUMNS, history)
+    joined = inclusive_end_join(events, versions, "key", "at", ["state"]).drop("key")
+    assert bag(joined) == bag([(day(2), 1, False), (day(3), 1, True), (day(3), 2, False)])
 
 
 def test_early_deliveries_match_trying_every_change(spark, at_either_size):

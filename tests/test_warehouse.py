@@ -113,7 +113,8 @@ def test_a_restarted_load_ends_as_if_undisturbed(spark, folder):
 
 def test_the_log_keeps_interrupted_attempts_and_one_success(spark, feeds, root):
     load_with_interruptions(spark, root, TABLES, Deliveries(feeds))
-    events = Warehouse(spark, root, TABLES).log.events().select("table_name", "run_number", "status")
+    log = Warehouse(spark, root, TABLES).log
+    events = log.events().select("table_name", "run_number", "status")
     statuses = ["started", "started", "success"]
     assert bag(events) == bag((table.name, 1, status) for table in TABLES for status in statuses)
 
@@ -124,7 +125,8 @@ def test_a_restart_does_not_let_facts_overtake_their_dimension(spark, feeds, roo
     stage, warehouse = Stage(spark, root), Warehouse(spark, root, TABLES)
     stage.load(feeds, TABLES, day(2), day(2))
     with pytest.raises(Interrupted):
-        Warehouse(spark, root, TABLES, InterruptingLog(spark, root, "dwh", "revenue_fact")).load(stage)
+        dying = InterruptingLog(spark, root, "dwh", "revenue_fact")
+        Warehouse(spark, root, TABLES, dying).load(stage)
     assert StoredStar(warehouse).dimension(hotel.ROOMS).isEmpty()
     stage.load(feeds, TABLES, day(4), day(4))
     loads = warehouse.catch_up(stage) + warehouse.catch_up(stage)
@@ -201,7 +203,8 @@ def test_integrity_checks_notice_damage(spark, feeds, root):
         copied = warehouse.read(table).drop("room_category_sk")
         source = feeds.read(table).where("false")
         damage = copied.selectExpr("*", f"{key} AS room_category_sk")
-        warehouse.table(table).store(2, lambda: damage.unionByName(source, allowMissingColumns=True))
+        damage = damage.unionByName(source, allowMissingColumns=True)
+        warehouse.table(table).store(2, lambda: damage)
     assert bag(check_integrity(warehouse)) == bag(
         [
             ("room_category_dim", "room_category_sk:unique", 2, 0),
