@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from innstar import hotel
 from innstar.bookings import delivered_states, latest_bookings
 from innstar.functions.clock import clock_time
 from innstar.operators.frames import union_all
+from innstar.operators.skew import lookup_join
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.scratch import materialize, scratch_folder
 
@@ -24,10 +25,11 @@ TRAITS = {
     "purpose": "lower(trim(visit_purpose))",
     "room": "room_category_id",
 }
+TEXT_TRAITS = ("purpose", "room")
 # Text is hashed into this many features, so unseen values need no vocabulary.
-HASHED_FEATURES = 1 << 12
-# Pulls the effect of rare values towards none, about as much as this many contrary bookings.
-PRIOR_STRENGTH = 10.0
+HASHED_FEATURES = 4096
+# A text with fewer bookings than this says too little to get an effect of its own.
+MIN_BOOKINGS_PER_TEXT = 20
 
 
 def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,13 +58,13 @@ def train(bookings: DataFrame, states: DataFrame, model_path: str) -> None:
     blanks = bookings.sparkSession.range(2, numPartitions=1).selectExpr(
         "double(id) AS label", "0.5D AS weight"
     )
-    examples = materialize(union_all([counted, blanks]))
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=PRIOR_STRENGTH / examples.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        tol=1e-5,
-    )
+    examples = stored = materialize(union_all([counted, blanks]))
+    for trait in TEXT_TRAITS:
+        usage = stored.groupBy(trait).agg(F.expr("sum(weight) AS uses"))
+        if_common = F.expr(f"if(uses >= {MIN_BOOKINGS_PER_TEXT}, {trait}, NULL)")
+        examples = lookup_join(examples, usage, [trait], "left", probe=stored)
+        examples = examples.withColumn(trait, if_common).drop("uses")
+    regression = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-5)
     regression.fit(_with_features(examples)).save(model_path)
 
 
@@ -81,12 +83,10 @@ def _with_traits(bookings: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    scaled = rows.selectExpr(
-        "*", "ln(1 + lead) AS log_lead", "lead / 90 AS quarters", "nights / 7 AS weeks"
-    )
     hasher = FeatureHasher(
-        inputCols=["log_lead", "quarters", "weeks", "purpose", "room"],
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
+        inputCols=list(TEXT_TRAITS), outputCol="texts", numFeatures=HASHED_FEATURES
     )
-    return hasher.transform(scaled)
+    numbers = {"log_lead": "ln(1 + lead)", "quarters": "lead / 90", "weeks": "nights / 7"}
+    scaled = rows.withColumns({name: F.expr(f"nvl({x}, 0)") for name, x in numbers.items()})
+    assembler = VectorAssembler(inputCols=[*numbers, "texts"], outputCol="features")
+    return assembler.transform(hasher.transform(scaled))

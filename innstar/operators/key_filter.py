@@ -1,4 +1,8 @@
-"""Narrowing a stored table to the keys of a batch, so that a merge need not shuffle all of it."""
+"""Narrowing a large table to the keys of a batch, so that a join need not shuffle all of it.
+
+The keys go into a blocked Bloom filter (Putze, Sanders and Singler, 2007), in which each sets three
+bits of one 64-bit word. The filter has a size limit, so it can be broadcast where the keys cannot.
+"""
 
 from __future__ import annotations
 
@@ -7,35 +11,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innstar.operators.skew import input_bytes, is_small
+from innstar.operators.skew import is_small
+from innstar.session import KEY_FILTER_WORDS
 from innstar.sources.scratch import materialize
 
-# A blocked Bloom filter (Putze, Sanders and Singler, 2007): each key sets three bits in one of
-# this many 64-bit words. It lets 0.3% of other keys pass at 10 million keys, 30% at 100 million.
-FILTER_WORDS = 1 << 22
-# The filter pays off only if the table is this many times the size of the batch.
-FILTER_ADVANTAGE = 8
-
-
-def dwarfs(stored: DataFrame, batch: DataFrame) -> bool:
-    """Whether a table is large, and much larger than the batch."""
-    return not is_small(stored) and input_bytes(stored) >= FILTER_ADVANTAGE * input_bytes(batch)
-
-
-def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least the stored rows whose key occurs in the batch, and few others if that matters."""
-    return materialize(possible_matches(stored, batch, key)) if dwarfs(stored, batch) else stored
+# With 4 keys per word under 1% of other keys pass. With 32, half do, and filtering is not worth it.
+KEYS_PER_WORD = 4
+MAX_KEYS_PER_WORD = 32
+# Nor is it, unless the table has this many times the rows of the batch.
+MIN_ADVANTAGE = 8
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that pass a Bloom filter of the batch's keys, in one scan.
+def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the table's rows whose key occurs in the batch.
 
-    The filter is broadcast; it has at most ``FILTER_WORDS`` rows however large the batch is.
+    Where narrowing would not pay, the result is ``table`` itself.
     """
+    if is_small(table):
+        return table
+    keys, most_words = batch.count(), KEY_FILTER_WORDS.of(table.sparkSession)
+    if keys > most_words * MAX_KEYS_PER_WORD or keys * MIN_ADVANTAGE > table.count():
+        return table
+    words = min(keys // KEYS_PER_WORD + 1024, most_words)
+    return materialize(possible_matches(table, batch, key, words))
+
+
+def possible_matches(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], words: int
+) -> DataFrame:
+    """The table's rows that pass a Bloom filter of the batch's keys, found without a shuffle."""
     hashed = f"xxhash64({', '.join(key)})"
-    word = f"pmod({hashed}, {FILTER_WORDS}) AS _word"
+    word = f"pmod({hashed}, {words}) AS _word"
     bits = " | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52))
-    keys = batch.select(*key).to(stored.select(*key).schema.toNullable())
-    words = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
-    tested = stored.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(words), "_word")
-    return tested.where("_set & _bits = _bits").select(*stored.columns)
+    keys = batch.select(*key).to(table.select(*key).schema.toNullable())
+    bloom = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
+    tested = table.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(bloom), "_word")
+    return tested.where("_set & _bits = _bits").select(*table.columns)

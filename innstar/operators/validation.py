@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innstar.functions.text import parse_strictly
+from innstar.operators.key_filter import narrowed
 from innstar.operators.skew import lookup_join
 from innstar.specs import Feed, Table
 
@@ -25,7 +26,8 @@ def with_reason(
     """
     checked, checks = rows, {}
     for key, parent in (parents or {}).items():
-        known = parent.select(key).distinct().selectExpr(key, f"true AS _known_{key}")
+        keys = narrowed(parent.select(key), rows, [key]).distinct()
+        known = keys.selectExpr(key, f"true AS _known_{key}")
         checked = lookup_join(checked, known, [key], "left", probe=rows)
         checks[f"{key}:orphan"] = f"_known_{key} IS NOT NULL"
     checks |= table.checks

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.functions.clock import Span, clock_time
+from innstar.operators.skew import repeatable
 from innstar.operators.validation import IS_ORPHAN, with_reason
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder, Source
@@ -93,8 +94,9 @@ class Stage:
         stamped = rows.withColumns(dict.fromkeys(stamps, clock_time(run_time)))
 
         def work(load: Load) -> int:
-            known = {parent.key: parents.read(parent) for parent in parents_of(table)}
-            checked = with_reason(stamped, table, known)
+            # The parent check reads its inputs several times, and a database is asked only once.
+            known = {p.key: repeatable(parents.read(p).select(p.key)) for p in parents_of(table)}
+            checked = with_reason(repeatable(stamped) if known else stamped, table, known)
             newest = f"max({span.column if span else table.changed_at})"
             seen = self.table(table).write(
                 load, checked, orphans=f"count_if({IS_ORPHAN})", newest=newest

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,8 @@ SMALL_INPUT_BYTES = Setting("spark.innstar.smallInputBytes", 10 * 1024 * 1024)
 BROADCAST_INDEX_BYTES = Setting("spark.innstar.broadcastIndexBytes", 32 * 1024 * 1024)
 # A hot key is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Setting("spark.innstar.minSliceRows", 50_000)
+# The most 64-bit words in the Bloom filter that narrows a stored table to the keys of a batch.
+KEY_FILTER_WORDS = Setting("spark.innstar.keyFilterWords", 8 * 1024 * 1024)
 # A keyed table is rewritten in full once this many batches of changes lie on top of it.
 MAX_CHANGE_BATCHES = Setting("spark.innstar.maxChangeBatches", 16)
 # How many independent Spark jobs are submitted at the same time.
@@ -65,5 +68,8 @@ def side_by_side(
     If jobs fail, the first error is raised once all of them have ended.
     """
     with ThreadPoolExecutor(PARALLEL_JOBS.of(spark)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in running]

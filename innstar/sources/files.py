@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,10 +52,17 @@ class Folder:
         if not self._system.rename(draft, self._locate(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def create_temporary(self, name: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        location = self._locate(name)
-        if self._system.exists(location) or not self._system.mkdirs(location):
-            raise OSError(f"could not make a new folder {self.path}/{name}")
-        self._system.deleteOnExit(location)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a name of its own, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/innstar-{uuid.uuid4().hex}")
+        if self.has("") or not self._system.mkdirs(self._locate("")):
+            raise OSError(f"could not make a new folder {self.path}")
+        self._system.deleteOnExit(self._locate(""))
+
+    def remove(self) -> None:
+        """Remove it now."""
+        if self._system.delete(self._locate(""), True):
+            self._system.cancelDeleteOnExit(self._locate(""))

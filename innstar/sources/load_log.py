@@ -19,6 +19,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.sources.files import Folder
+from innstar.sources.scratch import short_lived_tables
 
 logger = logging.getLogger(__name__)
 
@@ -91,7 +92,10 @@ class LoadLog:
         """
         previous = self.last_success(table_name)
         if run_number <= previous.run_number:
-            return self.last_success(table_name, run_number)
+            done = self.last_success(table_name, run_number)
+            if done.run_number != run_number:
+                raise ValueError(f"{table_name} is already beyond run {run_number}")
+            return done
         load = replace(
             previous,
             run_number=run_number,
@@ -106,7 +110,8 @@ class LoadLog:
         failure = replace(load, status="failed", records_processed=0)
         self.record(load)
         try:
-            load.records_processed = work(load)
+            with short_lived_tables():
+                load.records_processed = work(load)
             if self.last_run([table_name]) != previous.run_number:
                 raise RuntimeError(f"another job loaded {table_name} in the meantime")
         except Exception as error:

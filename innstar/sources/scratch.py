@@ -1,17 +1,21 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is written there outlives any executor, and is removed when the application ends.
+What is written there outlives any executor, and is removed by the end of the application.
 """
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innstar.sources.files import Folder
+from innstar.sources.files import TemporaryFolder
+
+_made_by_job: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_by_job", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder within the shared one."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"innstar-{uuid.uuid4().hex}")
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +39,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives lost executors, and it gives the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark)
+    if (made := _made_by_job.get()) is not None:
+        made.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, so that streams stay tidy."""
+    made: list[TemporaryFolder] = []
+    token = _made_by_job.set(made)
+    try:
+        yield
+    finally:
+        _made_by_job.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))

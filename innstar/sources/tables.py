@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from innstar.operators.frames import labels, union_all
-from innstar.operators.key_filter import dwarfs, possible_matches
+from innstar.operators.key_filter import narrowed
 from innstar.operators.ranking import greatest_per_key
 from innstar.session import MAX_CHANGE_BATCHES, side_by_side
 from innstar.sources.load_log import Load, LoadLog
-from innstar.sources.scratch import materialize
 from innstar.specs import ddl
 
 # Tables by name, each given as rows or as a function that returns them.
@@ -149,14 +148,7 @@ class KeyedTable(BatchTable):
 
     def read(self, until_run: int | None = None) -> DataFrame:
         """One row per key, with the ``run_number`` that last changed it."""
-        base, later = self._layers(until_run)
-        if not later:
-            return base
-        changes = self._accepted(later)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(later) > 1:
-            changes = greatest_per_key(changes, self.key, ["run_number"])
-        return changes.unionByName(untouched)
+        return self._overlaid(*self._layers(self.log.last_success(self.name, until_run)))
 
     def read_for(self, batch: DataFrame, column: str) -> DataFrame | None:
         """At least the rows that share a value of ``column`` with the batch.
@@ -164,14 +156,15 @@ class KeyedTable(BatchTable):
         The column must be one that never changes in a row. A table that dwarfs the batch is
         scanned once, and only the matching rows are shuffled. An empty table gives None.
         """
-        if not self.log.last_success(self.name).change_runs:
+        last = self.log.last_success(self.name)
+        if not last.change_runs:
             return None
-        base, later = self._layers()
-        written = base.union(self._accepted(later))
-        if not dwarfs(written, batch):
-            return self.read()
-        matches = possible_matches(written, batch, [column])
-        return materialize(greatest_per_key(matches, self.key, ["run_number"]))
+        base, later = self._layers(last)
+        written = base.union(self._accepted(later)) if later else base
+        matches = narrowed(written, batch, [column])
+        if matches is written:
+            return self._overlaid(base, later)
+        return greatest_per_key(matches, self.key, ["run_number"]) if later else matches
 
     def added_up(self, increments: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """The new rows of the keys in ``increments``, for a table of running totals.
@@ -190,9 +183,17 @@ class KeyedTable(BatchTable):
             .where("_touched")
         )
 
-    def _layers(self, until_run: int | None = None) -> tuple[DataFrame, dict[int, str]]:
+    def _overlaid(self, base: DataFrame, later: Mapping[int, str]) -> DataFrame:
+        if not later:
+            return base
+        changes = self._accepted(later)
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        if len(later) > 1:
+            changes = greatest_per_key(changes, self.key, ["run_number"])
+        return changes.unionByName(untouched)
+
+    def _layers(self, last: Load) -> tuple[DataFrame, dict[int, str]]:
         """The last snapshot, or else the first batch, and the attempts that lie on top of it."""
-        last = self.log.last_success(self.name, until_run)
         attempts = self.log.successes(self.name, last.run_number)
         changes = [(run, attempts[run]) for run in last.change_runs]
         if not last.snapshot_run:

@@ -111,9 +111,11 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, as_if_large):
 
 def test_the_key_filter_keeps_every_match_and_little_else(spark):
     stored, batch = spark.range(200_000), spark.range(0, 400_000, 100).selectExpr("int(id) AS id")
-    passed = {row.id for row in possible_matches(stored, batch, ["id"]).collect()}
+    passed = {row.id for row in possible_matches(stored, batch, ["id"], 1 << 22).collect()}
     assert passed >= set(range(0, 200_000, 100))
     assert len(passed) < 2010
+    crowded = {row.id for row in possible_matches(stored, batch, ["id"], 1000).collect()}
+    assert crowded >= set(range(0, 200_000, 100)) and len(crowded) < 2000 + 0.01 * 200_000
 
 
 def test_the_greatest_row_wins_with_ties_going_left_to_right(spark):

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +10,7 @@ from innstar.operators.run_log import runs
 from innstar.plans.drills import Interrupted, InterruptingLog
 from innstar.session import MAX_CHANGE_BATCHES, side_by_side
 from innstar.sources.load_log import LoadLog
-from innstar.sources.scratch import scratch_folder, shared_folder
+from innstar.sources.scratch import materialize, scratch_folder, shared_folder
 from innstar.sources.tables import AppendTable, KeyedTable, TableSet
 from tests.support import bag, day, frame, settings
 
@@ -60,6 +61,13 @@ def test_only_a_success_moves_the_watermark(spark, root):
     assert log.run("things", 1, fail).watermark == day(1)
 
 
+def test_a_run_cannot_be_slipped_in_behind_a_later_one(spark, root):
+    log = LoadLog(spark, root, "dwh")
+    log.run("things", 3, lambda load: 0)
+    with pytest.raises(ValueError, match="beyond run 2"):
+        log.run("things", 2, lambda load: 0)
+
+
 def test_the_slower_of_two_writers_fails(spark, root):
     log = LoadLog(spark, root, "dwh")
     with pytest.raises(RuntimeError, match="another job"):
@@ -119,6 +127,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_load_removes_its_own_intermediate_tables_and_no_others(spark, root):
+    def work(load):
+        made.extend(side_by_side(spark, lambda n: materialize(spark.range(n)).inputFiles(), [1, 2]))
+        return 0
+
+    made, earlier = [], materialize(spark.range(3))
+    LoadLog(spark, root, "dwh").run("things", 1, work)
+    assert not any(Path(urlparse(files[0]).path).exists() for files in made)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
