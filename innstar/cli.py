@@ -34,8 +34,7 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check and stage new rows from a feed folder or a JDBC URL."""
     target = Stage(spark, args.root)
     if args.source.startswith("jdbc:"):
-        options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        database = Database(spark, args.source, options, args.namespace)
+        database = _database(spark, args.source, args)
         _report(target.load(database, hotel.FEEDS, args.run_time, args.until or args.run_time))
     else:
         feeds = FeedFolder(spark, args.source)
@@ -56,6 +55,11 @@ def marts(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(headline_figures(target))
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the published marts to a database, replacing their earlier rows all at once."""
+    Marts(spark, args.root).export(_database(spark, args.target, args))
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each table's last successful load, the failures since, and what is in quarantine."""
     layers = [Stage(spark, args.root), Warehouse(spark, args.root, hotel.FEEDS)]
@@ -77,10 +81,11 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 ARGUMENTS = {
     "source": {"help": "where the source tables are"},
     "root": {"help": "the folder that holds stage, warehouse, marts and logs"},
+    "target": {"help": "a JDBC URL"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp of staged rows (default: now)"},
     "--until": {"type": datetime.fromisoformat, "help": "leave later rows to the next run"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken"},
-    "--namespace": {"help": "the database schema that holds the source tables"},
+    "--namespace": {"help": "the database schema that holds the tables"},
     "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as the login"},
 }
 COMMANDS = {
@@ -88,6 +93,7 @@ COMMANDS = {
     stage: ["source", "root", "--run-time", "--until", "--namespace", "--jdbc-options"],
     warehouse: ["root"],
     marts: ["root", "--as-of"],
+    export: ["root", "target", "--namespace", "--jdbc-options"],
     status: ["root"],
     check: ["root"],
 }
@@ -107,6 +113,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    return Database(spark, url, options, args.namespace)
+
+
 def _report(loads: Sequence[Load]) -> None:
     for load in loads:
         print(f"run {load.run_number} {load.table_name}: {load.records_processed} {load.counts}")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innstar.operators.point_in_time import as_of_join
-from innstar.operators.skew import lookup_join, reusable
+from innstar.operators.skew import lookup_join
 from innstar.operators.timeline import Timeline, max_before, sum_before
 from innstar.sources.scratch import materialize
+from innstar.sources.sizes import reusable
 from innstar.specs import Dimension, Fact
 
 

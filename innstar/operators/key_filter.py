@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innstar.operators.skew import is_small
 from innstar.session import KEY_FILTER_WORDS
 from innstar.sources.scratch import materialize
+from innstar.sources.sizes import is_small
 
 # With 4 keys per word under 1% of other keys pass. With 32, half do, and filtering is not worth it.
 KEYS_PER_WORD = 4

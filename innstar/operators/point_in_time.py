@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innstar.operators.skew import is_small, lookup_join
+from innstar.operators.skew import lookup_join
 from innstar.operators.timeline import Timeline, last_before
 from innstar.session import BROADCAST_INDEX_BYTES
+from innstar.sources.sizes import is_small
 
 # With more versions of one key starting in one week, sorting beats searching the week.
 MAX_VERSIONS_PER_WEEK = 128

@@ -17,38 +17,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from innstar.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
-from innstar.sources.scratch import materialize
+from innstar.session import MIN_SLICE_ROWS
+from innstar.sources.sizes import is_small
 
 # A slice is a fraction of an average partition, so that a few may land in the same one.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 10_000
 SAMPLED_ROWS_PER_SLICE = 20
 
-# The size that Spark assumes for a database table or any other input that it cannot measure.
-UNKNOWN_SIZE = 2**63 - 1
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` is computed from. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from is known to fit one task."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
-
-
-def repeatable(rows: DataFrame) -> DataFrame:
-    """Rows that stay the same when read again: a copy, unless they come from files."""
-    return rows if input_bytes(rows) < UNKNOWN_SIZE else materialize(rows)
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for being read several times: write them out, unless they are small."""
-    return rows if is_small(rows) else materialize(rows)
-
 
 @dataclass(frozen=True)
 class HotKeys:

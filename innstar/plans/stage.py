@@ -10,11 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.functions.clock import Span, clock_time
-from innstar.operators.skew import repeatable
 from innstar.operators.validation import IS_ORPHAN, with_reason
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder, Source
 from innstar.sources.load_log import Load, LoadLog
+from innstar.sources.sizes import repeatable
 from innstar.sources.tables import AppendTable
 from innstar.specs import Fact, Feed, parents_of
 

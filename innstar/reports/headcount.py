@@ -10,7 +10,8 @@ from innstar.operators.components import component_roots
 from innstar.operators.skew import lookup_join
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import Load, LoadLog
-from innstar.sources.scratch import scratch_folder
+from innstar.sources.scratch import materialize, scratch_folder
+from innstar.sources.sizes import reusable
 from innstar.sources.tables import KeyedTable
 
 # A sketch has 2 ** 15 registers: 32 KiB, for a standard error of 0.6%.
@@ -65,27 +66,36 @@ def resolve_persons(guests: DataFrame) -> DataFrame:
     """Each ``guest_id`` with the least id of its person (``person_id``) and their ``id_count``.
 
     Ids are linked if they ever shared first name, surname and date of birth, ignoring case and
-    outer spaces. Links chain, so a person is followed through changes of surname. Each id is
-    tied only to the least id of an identity, never to all of them.
+    outer spaces. Links chain, so a person is followed through changes of surname.
+
+    An identity is represented by its least id, so no pairs of ids are formed. Only ids with
+    several shared identities make chains, and only those go through the iterative search.
     """
+    members = materialize(_shared_identities(guests))
+    anchors = members.groupBy("guest_id").agg(F.expr("min(least_id) AS node"))
+    roots = component_roots(lookup_join(members, anchors, ["guest_id"]).select("least_id", "node"))
+    rooted = lookup_join(anchors, roots, ["node"], "left")
+    persons = reusable(rooted.selectExpr("guest_id", "nvl(root, node) AS person_id"))
+    sizes = persons.groupBy("person_id").agg(F.expr("count(*) AS id_count"))
+    linked = lookup_join(persons, sizes, ["person_id"])
+    everyone = guests.select("guest_id").distinct().join(linked, "guest_id", "left")
+    return everyone.selectExpr(
+        "guest_id", "nvl(person_id, guest_id) AS person_id", "nvl(id_count, 1) AS id_count"
+    )
+
+
+def _shared_identities(guests: DataFrame) -> DataFrame:
+    """Each ``guest_id`` with the ``least_id`` of every identity that it shares with another."""
     identity = ["first_name", "last_name", "date_of_birth"]
-    named = guests.selectExpr(
+    named = guests.where("trim(first_name) <> '' AND trim(last_name) <> ''").selectExpr(
         "guest_id",
         "lower(trim(first_name)) AS first_name",
         "lower(trim(last_name)) AS last_name",
         "date_of_birth",
-    ).where("first_name <> '' AND last_name <> ''")
+    )
     shared = (
         named.groupBy(*identity)
         .agg(F.expr("min(guest_id) AS least_id"), F.expr("max(guest_id) AS greatest_id"))
         .where("least_id < greatest_id")
     )
-    roots = component_roots(lookup_join(named, shared, identity).select("guest_id", "least_id"))
-    sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS id_count"))
-    linked = lookup_join(roots, sizes, ["root"]).unionByName(sizes.selectExpr("*", "root AS node"))
-    return (
-        guests.select("guest_id")
-        .distinct()
-        .join(linked.withColumnRenamed("node", "guest_id"), "guest_id", "left")
-        .selectExpr("guest_id", "nvl(root, guest_id) AS person_id", "nvl(id_count, 1) AS id_count")
-    )
+    return lookup_join(named, shared, identity).select("guest_id", "least_id").distinct()

@@ -240,6 +240,12 @@ class TableSet:
         """A table as of the newest release."""
         return self.log.spark.read.parquet(f"{self._releases()[-1]}/member={table}")
 
+    def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables from one release, even if another is published meanwhile."""
+        spark, release = self.log.spark, self._releases()[-1]
+        paths = [f"{release}/member={table}" for table in tables]
+        return dict(zip(tables, side_by_side(spark, lambda path: spark.read.parquet(path), paths)))
+
     def read_appended(self, table: str) -> DataFrame:
         """A table's rows from all releases."""
         return self.log.spark.read.parquet(*(f"{at}/member={table}" for at in self._releases()))

@@ -1,12 +1,14 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from innstar.session import build_session
 from innstar.sources.feeds import FeedFolder
+from innstar.sources.jdbc import Database
 from tests.awkward_hotel import ALL_TABLES, write_awkward_hotel
 from tests.support import AS_IF_LARGE, WITHOUT_COALESCING, deliver, settings
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",
@@ -61,6 +64,13 @@ def root(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An empty Derby database. It runs inside Spark's own JVM and needs no server."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

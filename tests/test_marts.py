@@ -11,6 +11,7 @@ from innstar.plans.end_to_end import headline_figures, load_and_publish
 from innstar.plans.queries import loaded_warehouse
 from innstar.plans.stage import Stage
 from innstar.plans.warehouse import Warehouse
+from innstar.specs import Table
 from tests import mini_hotel
 from tests.support import assert_matches_sql, bag
 
@@ -90,6 +91,13 @@ def test_the_monthly_mart_catches_up_and_adds_no_run_twice(spark, mini, root):
     )
 
 
+def test_exported_marts_equal_the_published_ones(spark, mini, database):
+    cli.main(["export", mini[1], database.url])
+    for name, published in Marts(spark, mini[1]).tables.read_together(list(MARTS)).items():
+        exported = database.read(Table(name=name, columns=dict(published.dtypes)))
+        assert bag(exported) == bag(published)
+
+
 def test_status_and_check_commands(spark, mini, capsys):
     cli.main(["status", mini[1]])
     assert "maintenance_expense_fact" in capsys.readouterr().out

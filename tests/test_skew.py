@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from innstar import hotel
 from innstar.operators.key_filter import possible_matches
 from innstar.operators.ranking import greatest_per_key, number_rows, top_per_group
-from innstar.operators.skew import (
-    MAX_SLICES,
-    find_hot_keys,
-    is_small,
-    lookup_join,
-    many_to_many_join,
-)
+from innstar.operators.skew import MAX_SLICES, find_hot_keys, lookup_join, many_to_many_join
 from innstar.operators.timeline import Timeline, first_after, last_before, max_before, sum_before
 from innstar.sources.feeds import FeedFolder
+from innstar.sources.sizes import is_small
 from tests.awkward_hotel import skewed
 from tests.support import bag, frame, greatest_task_share, physical_plan, with_hot_third
 

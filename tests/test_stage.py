@@ -2,7 +2,6 @@
 
 from collections import Counter
 from dataclasses import replace
-from decimal import Decimal
 
 import pytest
 
@@ -15,22 +14,9 @@ from innstar.plans.stage import Stage
 from innstar.sources.load_log import LoadLog
 from innstar.specs import parents_of
 from tests import row_by_row
+from tests.postings import TABLES, amounts, posting, room
 from tests.support import bag, day, deliver, frame, physical_plan
 
-TABLES = [hotel.ROOMS, hotel.REVENUE]
-
-
-def room(key, at, active=True):
-    return key, "suite", Decimal(100), active, day(at), day(at)
-
-
-def posting(amount, created, delivered=None, key="r1"):
-    return key, day(1).date(), Decimal(amount), created and day(created), day(delivered or created)
-
-
-def amounts(rows):
-    return sorted(int(row.amount) for row in rows.collect())
-
 
 @pytest.mark.parametrize(
     "mistake",

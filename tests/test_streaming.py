@@ -12,8 +12,8 @@ from innstar.plans.drills import Interrupted
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import LoadLog
 from innstar.streaming import live_tables, loads
+from tests.postings import amounts, posting, room
 from tests.support import ask, assert_matches_sql, bag, deliver
-from tests.test_stage import amounts, posting, room
 
 # For each query: how to make its job, and how the query shows the job's table.
 JOBS = {

@@ -11,9 +11,9 @@ from innstar.plans.drills import Interrupted, InterruptingLog, load_with_interru
 from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.star import StoredStar
 from innstar.plans.warehouse import Warehouse
+from tests.postings import TABLES, amounts, posting, room
 from tests.row_by_row import OPEN, History, ModelWarehouse, pick, read, valid
 from tests.support import bag, day, deliver
-from tests.test_stage import TABLES, amounts, posting, room
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
