@@ -41,10 +41,13 @@ def fact_load_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(load_balance(star, fact) for fact in hotel.FACTS)
 
 
-def rejected_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_rows_report(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the distinct invalid stays, with every rule they break and how often they came."""
+    root = root or scratch_folder(spark)
     report = rejected_rows(FeedFolder(spark, source_dir).read(hotel.STAYS), hotel.STAYS)
-    return replace_table(report, scratch_folder(spark), "stay_fact_quarantine")
+    return replace_table(report, root, "stay_fact_quarantine")
 
 
 def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,11 +55,14 @@ def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_deliveries(FeedFolder(spark, source_dir).read(hotel.BOOKINGS), hotel.BOOKINGS)
 
 
-def validate_text_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_text_rows(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_number: int = 1
+) -> DataFrame:
     """Type the revenue postings that come as text, and name the faulty fields of the others."""
+    root = root or scratch_folder(spark)
     lines = FeedFolder(spark, source_dir).read(hotel.REVENUE_TEXT)
-    log = LoadLog(spark, scratch_folder(spark), "stage")
-    stored = store_typed_lines(log, lines, "line_id", hotel.REVENUE, run_number=1)
+    log = LoadLog(spark, root, "stage")
+    stored = store_typed_lines(log, lines, "line_id", hotel.REVENUE, run_number)
     return stored.batches().selectExpr(
         "line_id", "reason IS NULL AS is_valid", "nvl(reason, '') AS faults", *hotel.REVENUE.columns
     )
@@ -125,10 +131,12 @@ def missing_parents(source: Source, facts: Sequence[Fact]) -> DataFrame:
 def load_balance(star: FeedStar, fact: Fact) -> DataFrame:
     """One row that puts each of the fact's source rows into the first class that fits."""
     parents = {dimension.key: star.feeds.read(dimension) for dimension in fact.dimensions}
-    checked = with_reason(star.scan(fact), fact, parents).selectExpr("*", "true AS matched")
+    rows = star.scan(fact)
+    checked = with_reason(rows, fact, parents).selectExpr("*", "true AS matched")
     for dimension in fact.dimensions:
         checked = (
-            star.attach(checked, fact, dimension, ["valid_from"], "left")
+            star.versions(dimension)
+            .attach_to(checked, fact.changed_at, ["valid_from"], "left", probe=rows)
             .withColumn("matched", F.expr("matched AND valid_from IS NOT NULL"))
             .drop("valid_from")
         )

@@ -9,7 +9,6 @@ from innstar import hotel
 from innstar.bookings import delivered_states, stays_with_booking
 from innstar.functions.numbers import money_sum
 from innstar.operators.frames import union_all
-from innstar.operators.point_in_time import inclusive_end_join, point_in_time_join
 from innstar.plans.star import FeedStar
 from innstar.sources.feeds import FeedFolder
 
@@ -69,13 +68,9 @@ def stay_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
 def billing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stays whose bill is not the nightly price at billing time times the billed nights."""
     feeds = FeedFolder(spark, source_dir)
-    priced = point_in_time_join(
-        stays_with_booking(feeds, "room_category_id"),
-        FeedStar(feeds).history(LIST_PRICES),
-        "room_category_id",
-        "created_at",
-        ["current_price"],
-    )
+    stays = stays_with_booking(feeds, "room_category_id")
+    prices = FeedStar(feeds).versions(LIST_PRICES)
+    priced = prices.attach_to(stays, "created_at", ["current_price"])
     return priced.selectExpr(
         "booking_id",
         "created_at",
@@ -92,7 +87,8 @@ def maintenance_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     star = FeedStar(FeedFolder(spark, source_dir))
     expenses = star.feeds.valid(hotel.EXPENSES)
     return (
-        star.attach(expenses, hotel.EXPENSES, hotel.MAINTENANCE_TYPES, ["type", "current_price"])
+        star.versions(hotel.MAINTENANCE_TYPES)
+        .attach_to(expenses, "created_at", ["type", "current_price"])
         .groupBy("type", F.expr("trunc(date(created_at), 'month') AS posting_month"))
         .agg(
             F.expr("count(*) AS expenses"),
@@ -115,9 +111,9 @@ def inclusive_end_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("room_category_id", "created_at")
         .agg(F.expr("count(*) AS postings"), F.expr("sum(amount) AS amount"))
     )
-    rooms = FeedStar(feeds).history(hotel.ROOMS)
+    rooms = FeedStar(feeds).versions(hotel.ROOMS)
     return (
-        inclusive_end_join(instants, rooms, "room_category_id", "created_at")
+        rooms.attach_with_ends(instants, "created_at", [])
         .groupBy("room_category_id")
         .agg(
             F.expr("sum(postings) AS inclusive_rows"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innstar import hotel
 from innstar.audits.integrity import check_integrity, count_faults
+from innstar.catalog import ready_made_queries
 from innstar.marts.refresh import Marts
 from innstar.operators.frames import union_all
 from innstar.operators.run_log import stalled_runs
@@ -78,10 +80,33 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(1)
 
 
+def queries(spark: SparkSession | None, args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a feed folder, and show or save its result."""
+    function = ready_made_queries().get(args.name)
+    if function is None:
+        raise SystemExit(f"there is no query named {args.name}; see 'innstar queries'")
+    if args.root and "root" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} keeps no lasting tables, so it takes no --root")
+    result = function(spark, args.source, **({"root": args.root} if args.root else {}))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 ARGUMENTS = {
+    "name": {"help": "the name of the query"},
     "source": {"help": "where the source tables are"},
     "root": {"help": "the folder that holds stage, warehouse, marts and logs"},
     "target": {"help": "a JDBC URL"},
+    "--root": {"help": "keep the tables that the query stores in this folder"},
+    "--output": {"help": "save the whole result as Parquet in this new folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp of staged rows (default: now)"},
     "--until": {"type": datetime.fromisoformat, "help": "leave later rows to the next run"},
     "--as-of": {"type": date.fromisoformat, "help": "the day on which ages are taken"},
@@ -96,6 +121,8 @@ COMMANDS = {
     export: ["root", "target", "--namespace", "--jdbc-options"],
     status: ["root"],
     check: ["root"],
+    queries: [],
+    query: ["name", "source", "--root", "--output"],
 }
 
 
@@ -110,7 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("innstar").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(), args)
+    spark = None if args.job is queries else SparkSession.getActiveSession() or build_session()
+    args.job(spark, args)
 
 
 def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:

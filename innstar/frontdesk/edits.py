@@ -1,5 +1,7 @@
 """Applying change requests to guests and prices."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,24 @@ GUEST_EDITS = ("last_name", "country_of_residence")
 PRICE_FLOORS = {hotel.ROOMS: 80, hotel.MAINTENANCE_TYPES: None}
 
 
-def patch_guest_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+def patch_guest_attributes(
+    spark: SparkSession, source_dir: str, root: str | None = None, at: datetime = hotel.RUN_TIME
+) -> DataFrame:
     """Store the guest table with the requested surnames and countries of active guests."""
+    root = root or scratch_folder(spark)
     feeds, guests = FeedFolder(spark, source_dir), hotel.GUESTS
     current = current_rows(feeds.valid(guests), guests)
     patched = patch_attributes(
-        current, requests_for(feeds, guests), guests, GUEST_EDITS, REQUEST_ORDER, hotel.RUN_TIME
+        current, requests_for(feeds, guests), guests, GUEST_EDITS, REQUEST_ORDER, at
     )
-    return replace_table(patched, scratch_folder(spark), guests.name)
+    return replace_table(patched, root, guests.name)
 
 
-def adjust_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def adjust_prices(
+    spark: SparkSession, source_dir: str, root: str | None = None, at: datetime = hotel.RUN_TIME
+) -> DataFrame:
     """Store both price tables with the requested changes; return old and new prices."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
     adjusted = {
         table.name: add_deltas(
@@ -39,12 +47,12 @@ def adjust_prices(spark: SparkSession, source_dir: str) -> DataFrame:
             column="current_price",
             delta="price_delta",
             order=REQUEST_ORDER,
-            at=hotel.RUN_TIME,
+            at=at,
             floor=floor,
         )
         for table, floor in PRICE_FLOORS.items()
     }
-    prices = TableSet(spark, scratch_folder(spark), "prices")
+    prices = TableSet(spark, root, "prices")
     prices.publish(adjusted)
     return union_all(
         prices.read(table.name).selectExpr(

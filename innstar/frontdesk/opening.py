@@ -52,10 +52,11 @@ STANDARD_PRICES = {
 }
 
 
-def seed_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+def seed_dimensions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Open a new installation with the names and prices that an existing one started with."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
-    tables = TableSet(spark, scratch_folder(spark), "opening_lists")
+    tables = TableSet(spark, root, "opening_lists")
     seed(tables, {table: first_offers(feeds.valid(table), table) for table in NAME_COLUMNS})
     listed = union_all(
         tables.read(table.name).selectExpr(

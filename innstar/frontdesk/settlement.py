@@ -25,21 +25,31 @@ BILLED_NIGHTS = (
 )
 
 
-def settle_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def settle_bookings(
+    spark: SparkSession, source_dir: str, root: str | None = None, at: datetime = hotel.RUN_TIME
+) -> DataFrame:
     """Store the booking table with every waiting booking either checked in or cancelled."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
-    settled = settle(current_states(feeds), feeds.valid(hotel.ARRIVALS), hotel.RUN_TIME)
-    return replace_table(settled, scratch_folder(spark), hotel.BOOKING_STATES.name)
+    settled = settle(current_states(feeds), feeds.valid(hotel.ARRIVALS), at)
+    return replace_table(settled, root, hotel.BOOKING_STATES.name)
 
 
-def bill_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def bill_stays(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    at: datetime = hotel.RUN_TIME,
+    run_number: int = 1,
+) -> DataFrame:
     """Bill the arrivals of waiting bookings, and post a stay and a revenue row for each."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
     rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
     arrivals = feeds.valid(hotel.ARRIVALS)
-    bills = bill(arrivals, current_states(feeds), latest_bookings(feeds), rooms, hotel.RUN_TIME)
+    bills = bill(arrivals, current_states(feeds), latest_bookings(feeds), rooms, at)
     bills = materialize(bills)
-    post_bills(bills, TableSet(spark, scratch_folder(spark), "billing"), run_number=1)
+    post_bills(bills, TableSet(spark, root, "billing"), run_number)
     return bills
 
 

@@ -32,12 +32,13 @@ HASHED_FEATURES = 4096
 MIN_BOOKINGS_PER_TEXT = 20
 
 
-def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def cancellation_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Learn from the bookings made before July 2025, store the model, and score the later ones."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
     bookings = latest_bookings(feeds)
     earlier = F.col("created_at") < clock_time(hotel.MID_YEAR)
-    model_path = f"{scratch_folder(spark)}/cancellation_model"
+    model_path = f"{root}/cancellation_model"
     train(bookings.where(earlier), delivered_states(feeds), model_path)
     return score(bookings.where(~earlier), model_path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from innstar.functions.calendar import date_key
 from innstar.operators.keys import row_id
-from innstar.operators.point_in_time import point_in_time_join
+from innstar.operators.point_in_time import Versions
 from innstar.specs import Fact
 
 
@@ -23,7 +23,7 @@ def fact_columns(fact: Fact) -> dict[str, str]:
 
 
 def key_facts(
-    events: DataFrame, fact: Fact, histories: Mapping[str, DataFrame], last_key: int = 0
+    events: DataFrame, fact: Fact, histories: Mapping[str, Versions], last_key: int = 0
 ) -> DataFrame:
     """Add date keys, a row id and the surrogate keys of the versions valid at each event's time.
 
@@ -33,9 +33,7 @@ def key_facts(
     keyed = events
     for dimension in fact.dimensions:
         versions, taken = histories[dimension.name], [dimension.surrogate_key]
-        keyed = point_in_time_join(
-            keyed, versions, dimension.key, fact.changed_at, taken, "left", (events, versions)
-        )
+        keyed = versions.attach_to(keyed, fact.changed_at, taken, "left", probe=events)
     generated = {f"{day}_id": date_key(day) for day in fact.dates}
     if fact.row_id:
         generated[fact.row_id] = row_id(last_key)

@@ -1,14 +1,14 @@
 """Joining rows to what was true of their key at their time.
 
 A join on the key with a condition on the time would compare every row with every version of its
-key. Neither of the two methods here does.
+key, however many there are. Neither of the two methods here does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from innstar.operators.skew import lookup_join
@@ -16,115 +16,155 @@ from innstar.operators.timeline import Timeline, last_before
 from innstar.session import BROADCAST_INDEX_BYTES
 from innstar.sources.sizes import is_small
 
-# With more versions of one key starting in one week, sorting beats searching the week.
-MAX_VERSIONS_PER_WEEK = 128
+# If a row would have to try more versions than this, the history is sorted in instead.
+MAX_CANDIDATES = 128
+# What an index entry takes up besides its key and attributes.
+ENTRY_OVERHEAD_BYTES = 96
+
+
+class Versions:
+    """A dimension's history, measured once so that rows can be joined to it by time.
+
+    A version is valid from ``valid_from`` until just before ``valid_to``, or without end while it
+    ``is_active``. A key's versions must not overlap. ``probe`` may name a frame that is cheaper to
+    measure and has a row with the key, attributes and ``valid_from`` of at least every version.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, probe: DataFrame | None = None):
+        self.rows = rows
+        self.key = key
+        self._probe = rows if probe is None else probe
+        self._shape = self._measure() if is_small(self._probe) else None
+
+    def attach_to(
+        self,
+        events: DataFrame,
+        at: str,
+        columns: Sequence[str],
+        how: str = "inner",
+        probe: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add ``columns`` of the version that is valid at each event's time ``at``.
+
+        Events without a version are dropped by an inner join and get nulls from a left join.
+        A short history is broadcast, so that the events are not shuffled. Any other is sorted in
+        among them; ``probe`` may then stand in for the events in the search for hot keys.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"a point-in-time join is inner or left, not {how}")
+        fields = ", ".join(["if(is_active, NULL, valid_to) AS _end", *columns])
+        states = self.rows.selectExpr(self.key, "valid_from", f"struct({fields}) AS _version")
+        covers = f"_version IS NOT NULL AND (_version._end IS NULL OR {at} < _version._end)"
+        if weeks := self._indexed_weeks(columns):
+            joined = _search_index(events, states, self.key, at, weeks, covers, how)
+        else:
+            probes = (events if probe is None else probe, self._probe)
+            joined = as_of_join(events, states, self.key, at, "_version", probes)
+            joined = joined.where(covers) if how == "inner" else joined
+        taken = (f"if({covers}, _version.{name}, NULL) AS {name}" for name in columns)
+        return joined.selectExpr(*events.columns, *taken)
+
+    def attach_with_ends(self, events: DataFrame, at: str, columns: Sequence[str]) -> DataFrame:
+        """An inner join in which a version is still valid at its ``valid_to``.
+
+        An event that falls exactly on a change matches twice. ``at_end`` marks the match that
+        ``attach_to`` would not make.
+        """
+        within = self.attach_to(events, at, columns).selectExpr("*", "false AS at_end")
+        ends = self.rows.where("NOT is_active").selectExpr(self.key, f"valid_to AS {at}", *columns)
+        on_end = lookup_join(events, ends, [self.key, at]).selectExpr("*", "true AS at_end")
+        return within.unionByName(on_end)
+
+    def _measure(self) -> Row:
+        """The number of versions, their spread over keys and weeks, and their greatest widths."""
+        texts = [name for name, kind in self._probe.dtypes if kind in ("string", "binary")]
+        widths = [f"max(octet_length({name})) AS width_of_{name}" for name in texts]
+        widest = [f"max(width_of_{name}) AS width_of_{name}" for name in texts]
+        per_week = (
+            self._probe.where(f"{self.key} IS NOT NULL AND valid_from IS NOT NULL")
+            .groupBy(self.key, F.expr(f"{_week('valid_from')} AS _week"))
+            .agg(*map(F.expr, ["count(*) AS _starts", *widths]))
+        )
+        per_key = per_week.groupBy(self.key).agg(
+            F.expr("sum(_starts) AS _versions"),
+            F.expr("max(_starts) AS _starts"),
+            F.expr("min(_week) AS _first"),
+            F.expr("max(_week) AS _last"),
+            *map(F.expr, widest),
+        )
+        return per_key.selectExpr(
+            "count(*) AS key_count",
+            "nvl(sum(_versions), 0) AS versions",
+            "max(_versions) AS most_per_key",
+            "max(_starts) AS most_per_week",
+            "min(_first) AS first_week",
+            "max(_last) AS last_week",
+            *widest,
+        ).first()
+
+    def _indexed_weeks(self, columns: Sequence[str]) -> range | None:
+        """The weeks by which to index the history for a broadcast, or None if it must not be.
+
+        The index has an entry for each version and each of these weeks that it touches. Keys with
+        few versions need only one week.
+        """
+        shape = self._shape
+        if shape is None:
+            return None
+        if not shape.versions or shape.most_per_key <= MAX_CANDIDATES:
+            weeks = range(1)
+        elif shape.most_per_week <= MAX_CANDIDATES:
+            weeks = range(shape.first_week, shape.last_week + 1)
+        else:
+            return None
+        entries = shape.versions + shape.key_count * (len(weeks) - 1)
+        widths = (shape.asDict().get(f"width_of_{name}") or 16 for name in (self.key, *columns))
+        size = entries * (ENTRY_OVERHEAD_BYTES + sum(widths))
+        return weeks if size <= BROADCAST_INDEX_BYTES.of(self.rows.sparkSession) else None
 
 
 def as_of_join(
-    rows: DataFrame,
+    events: DataFrame,
     states: DataFrame,
     key: str,
     at: str,
     state: str,
     probes: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Add to each row the column ``state`` of its key's latest state that is not after it.
+    """Add to each event the column ``state`` of its key's latest state that is not after it.
 
     ``states`` has the columns ``key``, ``valid_from`` and ``state``, and one row per key and
-    time. Rows and states are sorted together, in one shuffle, and each state is handed down to
-    the rows that follow it. ``probes`` may name two frames with the keys and times of the rows
-    and of the states that are cheaper to sample.
+    time. Events and states are sorted together, in one shuffle, and each state is handed down to
+    the events that follow it. ``probes`` may name two frames with the keys and times of the
+    events and of the states that are cheaper to sample.
     """
 
     def interleave(asking: DataFrame, telling: DataFrame, *payload: str) -> DataFrame:
-        # States sort before rows of the same time, and such rows can be told apart by origin.
+        # States sort before events of the same time, and such events can be told apart by origin.
         return asking.selectExpr("*", "spark_partition_id() AS _turn").unionByName(
             telling.selectExpr(key, f"valid_from AS {at}", *payload, "-1 AS _turn"),
             allowMissingColumns=True,
         )
 
-    both = interleave(rows, states, state)
-    probe = interleave(*probes) if probes and not is_small(both) else both
-    scanned = Timeline(probe, [key], [at, "_turn"]).scan(both, _latest=last_before(state))
-    return scanned.where("_turn >= 0").selectExpr(*rows.columns, f"_latest AS {state}")
+    both = interleave(events, states, state)
+    timeline = Timeline(interleave(*probes) if probes else both, [key], [at, "_turn"])
+    scanned = timeline.scan(both, _latest=last_before(state))
+    return scanned.where("_turn >= 0").selectExpr(*events.columns, f"_latest AS {state}")
 
 
-def point_in_time_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    at: str,
-    columns: Sequence[str],
-    how: str = "inner",
-    probes: tuple[DataFrame, DataFrame] | None = None,
+def _search_index(
+    events: DataFrame, states: DataFrame, key: str, at: str, weeks: range, covers: str, how: str
 ) -> DataFrame:
-    """Add ``columns`` of the version of ``key`` that is valid at each row's time ``at``.
+    """Join by key and week. Times before and after ``weeks`` count as the first and the last."""
 
-    A version is valid from ``valid_from`` until just before ``valid_to``, or without end while
-    it ``is_active``; a key's versions must not overlap. Rows without a version are dropped by an
-    inner join and get nulls from a left join.
+    def slot(time: str) -> str:
+        return f"greatest(least({_week(time)}, {weeks[-1]}), {weeks[0]})"
 
-    A short history is broadcast, so that the rows are not shuffled. Any other is sorted in by
-    ``as_of_join``, which is also quicker when there are few rows.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a point-in-time join is inner or left, not {how}")
-    fields = ", ".join(["if(is_active, NULL, valid_to) AS _end", *columns])
-    states = versions.selectExpr(key, "valid_from", f"struct({fields}) AS _version")
-    covers = f"_version IS NOT NULL AND (_version._end IS NULL OR {at} < _version._end)"
-    worth_indexing = is_small(versions) and not is_small(probes[0] if probes else rows)
-    last_week = _last_week_if_indexable(states, key) if worth_indexing else None
-    if last_week is None:
-        joined = as_of_join(rows, states, key, at, "_version", probes)
-    else:
-        weeks = f"sequence({_week('valid_from')}, least({_week('_version._end')}, {last_week}))"
-        index = states.selectExpr(
-            f"{key} AS _key", f"explode({weeks}) AS _week", "valid_from AS _start", "_version"
-        )
-        begun = f"{key} = _key AND least({_week(at)}, {last_week}) = _week AND _start <= {at}"
-        joined = rows.join(F.broadcast(index), F.expr(f"{begun} AND {covers}"), how)
-    if how == "inner":
-        return joined.where(covers).selectExpr(*rows.columns, *(f"_version.{c}" for c in columns))
-    taken = (f"if({covers}, _version.{name}, NULL) AS {name}" for name in columns)
-    return joined.selectExpr(*rows.columns, *taken)
-
-
-def inclusive_end_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, columns: Sequence[str] = ()
-) -> DataFrame:
-    """A point-in-time join in which a version is still valid at its ``valid_to``.
-
-    A row that falls exactly on a change matches twice. ``at_end`` marks the match that a
-    point-in-time join would not make.
-    """
-    within = point_in_time_join(rows, versions, key, at, columns)
-    ends = versions.where("NOT is_active").selectExpr(key, f"valid_to AS {at}", *columns)
-    on_end = lookup_join(rows, ends, [key, at])
-    return within.selectExpr("*", "false AS at_end").unionByName(
-        on_end.selectExpr("*", "true AS at_end")
-    )
+    touched = f"explode(sequence({slot('valid_from')}, {slot('_version._end')})) AS _slot"
+    index = states.selectExpr(f"{key} AS _key", touched, "valid_from AS _start", "_version")
+    begun = f"{key} = _key AND {slot(at)} = _slot AND _start <= {at}"
+    return events.join(F.broadcast(index), F.expr(f"{begun} AND {covers}"), how)
 
 
 def _week(time: str) -> str:
     return f"unix_date(date({time})) div 7"
-
-
-def _last_week_if_indexable(states: DataFrame, key: str) -> int | None:
-    """The last week in which a version starts, if an index by key and week would be small.
-
-    The index has a row for each version and week that it touches, up to that last week.
-    """
-    weeks = states.groupBy(key, F.expr(f"{_week('valid_from')} AS _week")).agg(
-        F.expr("count(*) AS starts"),
-        F.expr(f"max(octet_length(to_json(struct({key}, _version)))) AS width"),
-    )
-    shape = weeks.selectExpr(
-        "max(_week) AS last_week",
-        "max(starts) AS crowding",
-        f"sum(starts) + count(DISTINCT {key}) * (max(_week) - min(_week)) AS entries",
-        "max(width) AS width",
-    ).first()
-    if shape.last_week is None or shape.crowding > MAX_VERSIONS_PER_WEEK:
-        return None
-    fits = shape.entries * shape.width <= BROADCAST_INDEX_BYTES.of(states.sparkSession)
-    return shape.last_week if fits else None

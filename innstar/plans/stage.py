@@ -47,8 +47,9 @@ class Stage:
         """Run once: stage what is newer than each table's watermark and not after ``until``.
 
         Rows are found by their change time, which misses those that reach the source after the
-        watermark has passed them. ``by_delivery`` goes by delivery time instead and misses none.
-        The new watermark is ``until``, or without one the newest time that was read.
+        watermark has passed them. ``by_delivery`` goes by delivery time instead and catches them.
+        The new watermark is ``until``, or without one the newest time that was read; so give
+        ``until`` if the newest delivery may still be incomplete.
 
         Dimensions go first and a failure stops the run, so no fact is staged ahead of its
         dimensions. The next run simply takes up each table where it was left.

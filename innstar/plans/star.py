@@ -8,11 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from innstar.functions.calendar import key_date
-from innstar.operators.point_in_time import point_in_time_join
+from innstar.operators.point_in_time import Versions
 from innstar.operators.scd1 import last_delivered
 from innstar.operators.scd2 import build_history
 from innstar.operators.skew import lookup_join
 from innstar.plans.warehouse import Warehouse
+from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
 from innstar.specs import Dimension, Fact, HistoryDimension
 
@@ -65,43 +66,34 @@ class FeedStar:
 
     def __init__(self, feeds: FeedFolder):
         self.feeds = feeds
-        self._histories: dict[HistoryDimension, DataFrame] = {}
+        self._versions: dict[HistoryDimension, Versions] = {}
 
     def dimension(self, dimension: Dimension) -> DataFrame:
+        if dimension in self._versions:
+            return self._versions[dimension].rows
+        changes = self.feeds.valid(dimension)
         if isinstance(dimension, HistoryDimension):
-            return self.history(dimension)
-        latest = last_delivered(self.feeds.valid(dimension), dimension)
-        return latest.select(dimension.key, *dimension.attributes)
+            return build_history(changes, dimension)
+        return last_delivered(changes, dimension).select(dimension.key, *dimension.attributes)
 
     def facts(self, fact: Fact, *columns: str) -> DataFrame:
-        rows = self.feeds.valid(fact)
-        for dimension, wanted in _owners(fact, columns).items():
-            rows = self.attach(rows, fact, dimension, [c for c in wanted if c != dimension.key])
+        scanned = self.scan(fact)
+        rows = scanned.where(fact.is_valid)
+        histories = side_by_side(self.feeds.spark, self.versions, fact.dimensions)
+        for versions, wanted in zip(histories, _owners(fact, columns).values()):
+            attributes = [name for name in wanted if name != versions.key]
+            rows = versions.attach_to(rows, fact.changed_at, attributes, probe=scanned)
         return rows.select(*fact.measures, *fact.dates, *columns, fact.changed_at)
 
     def scan(self, fact: Fact) -> DataFrame:
         return self.feeds.read(fact)
 
-    def history(self, dimension: HistoryDimension) -> DataFrame:
-        """The versions of a dimension."""
-        if dimension not in self._histories:
-            self._histories[dimension] = build_history(self.feeds.valid(dimension), dimension)
-        return self._histories[dimension]
-
-    def attach(
-        self,
-        rows: DataFrame,
-        fact: Fact,
-        dimension: HistoryDimension,
-        columns: Sequence[str],
-        how: str = "inner",
-    ) -> DataFrame:
-        """Join rows of a fact to their versions. Hot keys are looked for in the raw feeds."""
-        changes = self.feeds.read(dimension).withColumnRenamed(dimension.changed_at, "valid_from")
-        versions, probes = self.history(dimension), (self.scan(fact), changes)
-        return point_in_time_join(
-            rows, versions, dimension.key, fact.changed_at, columns, how, probes
-        )
+    def versions(self, dimension: HistoryDimension) -> Versions:
+        """A dimension's history, ready to be joined. It is measured by its raw feed."""
+        if dimension not in self._versions:
+            raw = self.feeds.read(dimension).withColumnRenamed(dimension.changed_at, "valid_from")
+            self._versions[dimension] = Versions(self.dimension(dimension), dimension.key, raw)
+        return self._versions[dimension]
 
 
 def _owners(fact: Fact, columns: Sequence[str]) -> dict[HistoryDimension, list[str]]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innstar.functions.calendar import Calendar
 from innstar.operators import scd2
 from innstar.operators.facts import fact_columns, key_facts
+from innstar.operators.point_in_time import Versions
 from innstar.operators.scd1 import overwrite_changes
 from innstar.plans.stage import Batches
 from innstar.session import side_by_side
@@ -149,11 +150,12 @@ class Warehouse:
             batch = batch.union(self.unmatched(fact).select(*fact.schema))
             load.retry_run = load.run_number
 
-        def versions(dimension: HistoryDimension) -> DataFrame:
+        def history(dimension: HistoryDimension) -> tuple[str, Versions]:
             stored = self.table(dimension).read_for(batch, dimension.key)
-            return self.read(dimension) if stored is None else self._shown(dimension, stored)
+            rows = self.read(dimension) if stored is None else self._shown(dimension, stored)
+            return dimension.name, Versions(rows, dimension.key)
 
-        histories = {dimension.name: versions(dimension) for dimension in fact.dimensions}
+        histories = dict(side_by_side(self.spark, history, fact.dimensions))
         keyed = key_facts(batch, fact, histories, load.last_key)
         seen = self.table(fact).write(load, keyed, top=f"max({fact.row_id or 0})")
         load.last_key = max(load.last_key, seen["top"] or 0)

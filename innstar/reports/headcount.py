@@ -18,10 +18,16 @@ from innstar.sources.tables import KeyedTable
 SKETCH_BITS = 15
 
 
-def approx_active_guests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings and estimated distinct guests per month, per year and in all."""
-    sketches = GuestSketches(spark, scratch_folder(spark))
-    sketches.add(FeedFolder(spark, source_dir).valid(hotel.BOOKINGS), run_number=1)
+def approx_active_guests(
+    spark: SparkSession, source_dir: str, root: str | None = None, run_number: int = 1
+) -> DataFrame:
+    """Bookings and estimated distinct guests per month, per year and in all.
+
+    Each further run under the same ``root`` adds a folder of new bookings to the stored sketches.
+    """
+    root = root or scratch_folder(spark)
+    sketches = GuestSketches(spark, root)
+    sketches.add(FeedFolder(spark, source_dir).valid(hotel.BOOKINGS), run_number)
     return sketches.estimates()
 
 

@@ -21,10 +21,11 @@ BILL_PERCENTS = (50, 90, 99)
 QUANTILE_ACCURACY = 2_000
 
 
-def stay_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def stay_detail_table(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store one wide table of stays with their booking, status, guest and room, for dashboards."""
+    root = root or scratch_folder(spark)
     details = stay_details(FeedStar(FeedFolder(spark, source_dir)))
-    return replace_table(details, scratch_folder(spark), "stay_details")
+    return replace_table(details, root, "stay_details")
 
 
 def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:

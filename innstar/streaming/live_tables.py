@@ -20,14 +20,20 @@ from innstar.streaming.job import StreamJob
 LAYER = "live"
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep revenue per day and room category from the stream of postings."""
-    return DailyRevenueStream(FeedFolder(spark, source_dir), scratch_folder(spark)).drain()
+    root = root or scratch_folder(spark)
+    return DailyRevenueStream(FeedFolder(spark, source_dir), root).drain()
 
 
-def stream_stay_booking_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_stay_booking_match(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Pair each stay with its booking as both arrive, dropping redelivered rows."""
-    return StayBookingStream(FeedFolder(spark, source_dir), scratch_folder(spark)).drain()
+    root = root or scratch_folder(spark)
+    return StayBookingStream(FeedFolder(spark, source_dir), root).drain()
 
 
 class DailyRevenueStream(StreamJob):

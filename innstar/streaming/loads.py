@@ -22,30 +22,38 @@ from innstar.specs import Dimension, Fact, Feed, HistoryDimension
 from innstar.streaming.job import StreamJob
 
 
-def stream_to_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_to_stage(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Check and stage maintenance expenses as they arrive; return the stage table."""
-    job = StageStream(FeedFolder(spark, source_dir), scratch_folder(spark), hotel.EXPENSES)
+    root = root or scratch_folder(spark)
+    job = StageStream(FeedFolder(spark, source_dir), root, hotel.EXPENSES)
     return job.drain().drop("run_time")
 
 
-def stream_booking_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_booking_status(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep each booking's last delivered state from the stream of booking changes."""
+    root = root or scratch_folder(spark)
     feeds = FeedFolder(spark, source_dir)
-    return LatestStateStream(feeds, scratch_folder(spark), hotel.BOOKING_STATES).drain()
+    return LatestStateStream(feeds, root, hotel.BOOKING_STATES).drain()
 
 
-def stream_guest_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_guest_history(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep the guest history from the stream of changes, putting late ones in their place."""
-    job = HistoryStream(FeedFolder(spark, source_dir), scratch_folder(spark), hotel.GUESTS)
+    root = root or scratch_folder(spark)
+    job = HistoryStream(FeedFolder(spark, source_dir), root, hotel.GUESTS)
     return show_versions(job.drain(), hotel.GUESTS)
 
 
-def stream_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_to_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Fold guest changes, room changes and bookings into a warehouse.
 
     Returns the stored bookings as seen through their surrogate keys.
     """
-    job = FactStream(FeedFolder(spark, source_dir), scratch_folder(spark), hotel.BOOKINGS)
+    root = root or scratch_folder(spark)
+    job = FactStream(FeedFolder(spark, source_dir), root, hotel.BOOKINGS)
     job.drain()
     attributes = ["guest_id", "country_of_residence", "category_name", "current_price"]
     dates = (date_key(day).alias(f"{day}_id") for day in hotel.BOOKINGS.dates)

@@ -11,6 +11,7 @@ from innstar.plans.end_to_end import headline_figures, load_and_publish
 from innstar.plans.queries import loaded_warehouse
 from innstar.plans.stage import Stage
 from innstar.plans.warehouse import Warehouse
+from innstar.sources.tables import TableSet
 from innstar.specs import Table
 from tests import mini_hotel
 from tests.support import assert_matches_sql, bag
@@ -103,3 +104,14 @@ def test_status_and_check_commands(spark, mini, capsys):
     assert "maintenance_expense_fact" in capsys.readouterr().out
     cli.main(["check", mini[1]])
     assert "booking_fact guest_sk:known: 0 violations in 5 rows" in capsys.readouterr().out
+
+
+def test_queries_can_be_listed_and_run_by_name(spark, mini, root, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "mart_total_revenue: All revenue" in capsys.readouterr().out
+    output = str(tmp_path / "result")
+    cli.main(["query", "stay_detail_table", mini[0], "--root", root, "--output", output])
+    stored = TableSet(spark, root, "stay_details").read("stay_details")
+    assert stored.count() == 4 and bag(stored) == bag(spark.read.parquet(output))
+    with pytest.raises(SystemExit, match="no query named"):
+        cli.main(["query", "mistyped", mini[0]])

@@ -1,23 +1,15 @@
 """Every query that has a plain SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import innstar
+from innstar.catalog import ready_made_queries
 from innstar.plain_sql import plain_sql
 from tests.support import assert_matches_sql, physical_plan
 
-QUERIES = {
-    name: function
-    for module in pkgutil.walk_packages(innstar.__path__, "innstar.")
-    if module.name.count(".") == 2
-    for name, function in inspect.getmembers(importlib.import_module(module.name))
-    if inspect.isfunction(function) and function.__module__ == module.name and plain_sql(function)
-}
+QUERIES = {name: query for name, query in ready_made_queries().items() if plain_sql(query)}
 
 # Between them these use every operator that works differently on very large tables.
 SIZE_DEPENDENT = [

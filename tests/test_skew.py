@@ -90,6 +90,18 @@ def test_a_lookup_spreads_identical_rows(spark, as_if_large):
     assert greatest_task_share(spark, lambda: lookup_join(rows, lookup, ["key"])) < 0.12
 
 
+def test_a_salted_join_survives_the_loss_of_some_map_outputs(spark, as_if_large):
+    rows = with_hot_third(spark, 3000)
+    joined = lookup_join(rows.repartition(16, "id"), rows.groupBy("key").count(), ["key"])
+    before = bag(joined)
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    for shuffle in map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")):
+        if tracker.getNumAvailableOutputs(shuffle):
+            tracker.unregisterMapOutput(shuffle, 0, executor)
+    assert bag(joined) == before and before.total() == 3000
+
+
 def test_a_salted_lookup_refuses_what_it_would_get_wrong(spark, as_if_large):
     rows = spark.range(3000).selectExpr("id % 2 AS key")
     with pytest.raises(ValueError, match="same types"):

@@ -9,7 +9,7 @@ from innstar import hotel
 from innstar.functions.calendar import Calendar
 from innstar.operators.bitemporal import delivered_too_early
 from innstar.operators.intervals import daily_coverage
-from innstar.operators.point_in_time import inclusive_end_join, point_in_time_join
+from innstar.operators.point_in_time import Versions
 from innstar.session import BROADCAST_INDEX_BYTES
 from tests.awkward_hotel import skewed
 from tests.row_by_row import OPEN
@@ -43,19 +43,19 @@ def random_versions(rng: random.Random, per_key: int) -> list[tuple]:
     return versions
 
 
-def of_unknown_size(rows):
-    return rows.union(rows.sparkSession.createDataFrame([], rows.schema))
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize(
-    "overrides, is_broadcast",
-    [({}, True), ({BROADCAST_INDEX_BYTES.name: "100"}, False), (AS_IF_LARGE, False)],
-    ids=["broadcast", "sorted", "sliced"],
+    "per_key, overrides, is_broadcast",
+    [
+        pytest.param(60, {}, True, id="broadcast"),
+        pytest.param(400, {}, True, id="broadcast by week"),
+        pytest.param(60, {BROADCAST_INDEX_BYTES.name: "100"}, False, id="sorted"),
+        pytest.param(60, AS_IF_LARGE, False, id="sliced"),
+    ],
 )
-def test_every_method_finds_the_valid_version(spark, how, overrides, is_broadcast):
+def test_every_method_finds_the_valid_version(spark, how, per_key, overrides, is_broadcast):
     rng = random.Random(1)
-    versions = random_versions(rng, per_key=60)
+    versions = random_versions(rng, per_key)
     times = [day(n / 4) for n in range(-8, 830)] + [datetime.min, datetime.max, None] * 9
     rows = [(skewed(rng, [*"abcdef", None]), rng.choice(times)) for _ in range(1500)]
 
@@ -64,9 +64,9 @@ def test_every_method_finds_the_valid_version(spark, how, overrides, is_broadcas
         return next((v[1] for v in own if v[2] <= at and (v[4] or at < v[3])), None)
 
     with settings(spark, overrides):
-        events = of_unknown_size(frame(spark, {"key": "string", "at": hotel.TIME}, rows))
+        events = frame(spark, {"key": "string", "at": hotel.TIME}, rows)
         history = frame(spark, VERSION_COLUMNS, versions)
-        joined = point_in_time_join(events, history, "key", "at", ["state"], how)
+        joined = Versions(history, "key").attach_to(events, "at", ["state"], how)
         assert ("Exchange hashpartitioning" not in physical_plan(joined)) == is_broadcast
         expected = [(*row, state(*row)) for row in rows]
         assert bag(joined) == bag(row for row in expected if how == "left" or row[2] is not None)
@@ -74,9 +74,9 @@ def test_every_method_finds_the_valid_version(spark, how, overrides, is_broadcas
 
 def test_a_burst_of_versions_is_sorted_rather_than_searched(spark):
     burst = [("a", n, day(n / 1000), day((n + 1) / 1000), False) for n in range(500)]
-    events = of_unknown_size(frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(0.25))]))
+    events = frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(0.25))])
     history = frame(spark, VERSION_COLUMNS, burst)
-    joined = point_in_time_join(events, history, "key", "at", ["state"])
+    joined = Versions(history, "key").attach_to(events, "at", ["state"])
     assert "Window" in physical_plan(joined)
     assert joined.first().state == 250
 
@@ -86,7 +86,7 @@ def test_identical_events_of_a_hot_key_are_spread(spark, as_if_large):
     history = frame(spark, VERSION_COLUMNS, [("hot", 7, day(1), OPEN, True)])
 
     def joined():
-        return point_in_time_join(events, history, "key", "at", ["state"], "left")
+        return Versions(history, "key").attach_to(events, "at", ["state"], "left")
 
     assert greatest_task_share(spark, joined) < 0.12
     assert joined().where("state = 7").count() == events.count() / 3
@@ -96,7 +96,7 @@ def test_with_inclusive_ends_a_change_matches_twice(spark):
     history = [("a", 1, day(1), day(3), False), ("a", 2, day(3), OPEN, True)]
     events = frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(n)) for n in (0, 2, 3)])
     versions = frame(spark, VERSION_COLUMNS, history)
-    joined = inclusive_end_join(events, versions, "key", "at", ["state"]).drop("key")
+    joined = Versions(versions, "key").attach_with_ends(events, "at", ["state"]).drop("key")
     assert bag(joined) == bag([(day(2), 1, False), (day(3), 1, True), (day(3), 2, False)])
 
 
