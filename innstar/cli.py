@@ -91,9 +91,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     function = ready_made_queries().get(args.name)
     if function is None:
         raise SystemExit(f"there is no query named {args.name}; see 'innstar queries'")
-    if args.root and "root" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.name} keeps no lasting tables, so it takes no --root")
-    result = function(spark, args.source, **({"root": args.root} if args.root else {}))
+    given = {"root": args.root, "run_number": args.run_number, "at": args.at}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = function(spark, args.source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -106,6 +108,8 @@ ARGUMENTS = {
     "root": {"help": "the folder that holds stage, warehouse, marts and logs"},
     "target": {"help": "a JDBC URL"},
     "--root": {"help": "keep the tables that the query stores in this folder"},
+    "--run-number": {"type": int, "help": "for queries that append; a used number adds nothing"},
+    "--at": {"type": datetime.fromisoformat, "help": "the time stamped on edited rows and bills"},
     "--output": {"help": "save the whole result as Parquet in this new folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp of staged rows (default: now)"},
     "--until": {"type": datetime.fromisoformat, "help": "leave later rows to the next run"},
@@ -122,7 +126,7 @@ COMMANDS = {
     status: ["root"],
     check: ["root"],
     queries: [],
-    query: ["name", "source", "--root", "--output"],
+    query: ["name", "source", "--root", "--run-number", "--at", "--output"],
 }
 
 

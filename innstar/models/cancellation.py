@@ -14,7 +14,9 @@ from innstar.functions.clock import clock_time
 from innstar.operators.frames import union_all
 from innstar.operators.skew import lookup_join
 from innstar.sources.feeds import FeedFolder
+from innstar.sources.load_log import Load
 from innstar.sources.scratch import materialize, scratch_folder
+from innstar.sources.tables import TableSet
 
 LEAD_DAYS = "datediff(checkin_date, date(created_at))"
 
@@ -38,16 +40,22 @@ def cancellation_model(spark: SparkSession, source_dir: str, root: str | None =
     feeds = FeedFolder(spark, source_dir)
     bookings = latest_bookings(feeds)
     earlier = F.col("created_at") < clock_time(hotel.MID_YEAR)
-    model_path = f"{root}/cancellation_model"
-    train(bookings.where(earlier), delivered_states(feeds), model_path)
-    return score(bookings.where(~earlier), model_path)
+    models = TableSet(spark, root, "cancellation", layer="models")
 
+    def retrain(load: Load) -> int:
+        path = models.location("model", load)
+        return train(bookings.where(earlier), delivered_states(feeds), path)
 
-def train(bookings: DataFrame, states: DataFrame, model_path: str) -> None:
+    models.release(retrain)
+    return score(bookings.where(~earlier), models.location("model"))
+
+
+def train(bookings: DataFrame, states: DataFrame, model_path: str) -> int:
     """Fit a logistic regression to the bookings that were either cancelled or checked in.
 
     Bookings with equal traits are counted first, so the iterations run over far fewer rows.
-    The model is stored at ``model_path``, which must not exist yet.
+    The model is stored at ``model_path``, which must not exist yet. Returns how many bookings
+    it was fitted to.
     """
     settled = bookings.join(states.where("status IN ('cancelled', 'checked_in')"), "booking_id")
     counted = (
@@ -67,6 +75,7 @@ def train(bookings: DataFrame, states: DataFrame, model_path: str) -> None:
         examples = examples.withColumn(trait, if_common).drop("uses")
     regression = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-5)
     regression.fit(_with_features(examples)).save(model_path)
+    return stored.selectExpr("sum(floor(weight))").first()[0]
 
 
 def score(bookings: DataFrame, model_path: str) -> DataFrame:

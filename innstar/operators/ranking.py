@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innstar.operators.skew import lookup_join
 from innstar.sources.scratch import materialize
+from innstar.sources.sizes import is_small
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,10 +27,32 @@ def top_per_group(
 ) -> DataFrame:
     """The rows on the first ``places`` of their group, ties kept, with their ``place``.
 
-    Spark applies the limit in every task before it shuffles, so only contenders meet.
+    Any number of rows may tie, so large groups are never brought together. Each input partition
+    puts up its own contenders, and places are worked out from the counts of the best values.
     """
-    place = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(measure)))
-    return rows.withColumn("place", place).where(f"place <= {places}")
+    best_first = F.desc(measure)
+    in_group = Window.partitionBy(*group).orderBy(best_first)
+    if is_small(rows):
+        return rows.withColumn("place", F.rank().over(in_group)).where(f"place <= {places}")
+    in_origin = Window.partitionBy(*group, "_origin").orderBy(best_first)
+    contenders = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .withColumn("_rank", F.rank().over(in_origin))
+        .where(f"_rank <= {places}")
+        .select(*rows.columns)
+    )
+    ahead = F.sum("_tied").over(in_group) - F.col("_tied")
+    values = (
+        contenders.groupBy(*group, measure)
+        .agg(F.expr("count(*) AS _tied"))
+        .withColumn("_rank", F.row_number().over(in_group))
+        .where(f"_rank <= {places}")
+        .select(F.struct(*group, measure).alias("_value"), (ahead + 1).alias("_place"))
+        .where(f"_place <= {places}")
+    )
+    valued = contenders.withColumn("_value", F.struct(*group, measure))
+    placed = lookup_join(valued, values, ["_value"], spread_by=rows.columns)
+    return placed.selectExpr(*rows.columns, "int(_place) AS place")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

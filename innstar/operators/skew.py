@@ -80,15 +80,19 @@ class HotKeys:
         text = json.dumps([cut.asDict() for cut in self.cuts], default=str)
         return F.from_json(F.lit(text), ArrayType(self.cut_type), {"mode": "FAILFAST"})
 
-    def salt(self, rows: DataFrame, partners: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    def salt(
+        self, rows: DataFrame, partners: DataFrame, name: str, spread_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
         """Add a join column that deals out the hot ``rows`` and copies their ``partners``.
 
-        The salt comes from the input partition: it separates identical rows, which a hash would
-        not, and a retried task gives its rows the same salt, which a random number would not.
+        The salt comes from the input partition, which separates even identical rows, and from the
+        columns ``spread_by``, which separate those of one partition. Unlike a random number it
+        is the same when a task is retried.
         """
         ways = max(Counter(cut[0] for cut in self.cuts).values()) + 1
         hot = self.contains()
-        dealt = F.when(hot, F.spark_partition_id() % ways).otherwise(0)
+        mixed = f"pmod(xxhash64({', '.join(spread_by)}), {ways})" if spread_by else "0"
+        dealt = F.when(hot, F.expr(f"int((spark_partition_id() + {mixed}) % {ways})")).otherwise(0)
         copied = F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0)))
         return rows.withColumn(name, dealt), partners.withColumn(name, copied)
 
@@ -120,11 +124,13 @@ def lookup_join(
     key: Sequence[str],
     how: str = "inner",
     probe: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join to a table with at most one row per key, however skewed the keys of ``rows`` are.
 
     A small lookup is broadcast; otherwise hot keys are salted. ``probe`` may name a frame that
-    has the same keys as ``rows`` and is cheaper to sample.
+    has the same keys as ``rows`` and is cheaper to sample. Columns in ``spread_by`` make the salt
+    finer, but are then read even if nothing else needs them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of salted lookup rows")
@@ -134,7 +140,7 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(key), how)
     _require_same_types(rows, lookup, key)
-    rows, lookup = hot.salt(rows, lookup, "_salt")
+    rows, lookup = hot.salt(rows, lookup, "_salt", spread_by)
     return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
 
 
@@ -147,12 +153,12 @@ def many_to_many_join(
     """An inner join in which a key may be hot on either side, or on both."""
     hot_left, hot_right = (find_hot_keys(side, key) for side in probes or (left, right))
     _require_same_types(left, right, key)
-    salts = []
+    left_columns, right_columns, salts = left.columns, right.columns, []
     if hot_left:
-        left, right = hot_left.salt(left, right, "_left_salt")
+        left, right = hot_left.salt(left, right, "_left_salt", left_columns)
         salts.append("_left_salt")
     if hot_right:
-        right, left = hot_right.salt(right, left, "_right_salt")
+        right, left = hot_right.salt(right, left, "_right_salt", right_columns)
         salts.append("_right_salt")
     return left.join(right, [*key, *salts]).drop(*salts)
 

@@ -224,21 +224,26 @@ class TableSet:
 
     def write(self, load: Load, tables: Members) -> int:
         """Write the attempt's tables side by side, and return their total number of rows."""
-        folder = _batch_path(self.path, load.run_number, load.attempt)
 
         def write_one(name: str) -> int:
             rows = tables[name] if isinstance(tables[name], DataFrame) else tables[name]()
             observation = Observation()
             counted = rows.observe(observation, F.expr("count(*) AS written"))
-            counted.write.parquet(f"{folder}/member={name}")
+            counted.write.parquet(self.location(name, load))
             return _observed(observation)["written"]
 
         load.counts = dict(zip(tables, side_by_side(self.log.spark, write_one, tables)))
         return sum(load.counts.values())
 
+    def location(self, member: str, load: Load | None = None) -> str:
+        """Where a member lies in the newest release, or where an attempt is to put it."""
+        if load is None:
+            return f"{self._releases()[-1]}/member={member}"
+        return f"{_batch_path(self.path, load.run_number, load.attempt)}/member={member}"
+
     def read(self, table: str) -> DataFrame:
         """A table as of the newest release."""
-        return self.log.spark.read.parquet(f"{self._releases()[-1]}/member={table}")
+        return self.log.spark.read.parquet(self.location(table))
 
     def read_together(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables from one release, even if another is published meanwhile."""

@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
     "scd2_row_actions",
     "stage_booking_fact",
     "stay_detail_table",
+    "top_guests_by_country",
 ]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 

@@ -138,6 +138,17 @@ def test_top_places_keep_ties_and_are_limited_before_the_shuffle(spark):
     assert "2, Partial" in physical_plan(top)
 
 
+def test_a_huge_tie_for_the_top_is_kept_and_spread(spark, as_if_large):
+    rows = with_hot_third(spark).selectExpr(
+        "if(key = 'hot' OR id < 9, 'one', nullif(string(id % 5), '0')) AS team",
+        "if(key = 'hot', 6, id div 7 + id % 9) AS score",
+        "id",
+    )
+    ranked = rows.selectExpr("*", "rank() OVER (PARTITION BY team ORDER BY score DESC) AS place")
+    assert bag(top_per_group(rows, ["team"], "score", 3)) == bag(ranked.where("place <= 3"))
+    assert greatest_task_share(spark, lambda: top_per_group(rows, ["team"], "score", 3)) < 0.3
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, without_coalescing):
     numbered, total = number_rows(spark.range(5000).repartition(7), ["id"], "number")
     assert total == 5000
