@@ -25,7 +25,8 @@ WITH marks AS (
     SELECT m.*, load_dttm,
         count(load_dttm) OVER (PARTITION BY m.table_name, business_key) AS versions
     FROM marks m
-    LEFT JOIN delivered d ON d.table_name = m.table_name AND load_dttm > coalesce(watermark, '-infinity')
+    LEFT JOIN delivered d
+        ON d.table_name = m.table_name AND load_dttm > coalesce(watermark, '-infinity')
 )
 SELECT table_name, watermark,
     count(load_dttm) AS pending_rows,

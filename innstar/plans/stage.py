@@ -58,20 +58,22 @@ class Stage:
         facts = [table for table in tables if isinstance(table, Fact)]
         dimensions = [table for table in tables if table not in facts]
 
-        def span_of(table: Feed) -> Span:
+        def extract(table: Feed) -> tuple[DataFrame, Span]:
             column = (by_delivery and table.delivered_at) or table.changed_at
             last = self.log.last_success(table.name)
             if last.watermark_column not in (None, column):
                 raise ValueError(f"{table.name} has been staged by {last.watermark_column} so far")
-            return Span(column, last.watermark, until)
+            span = Span(column, last.watermark, until)
+            with self.log.opening(table.name, run_number):
+                return source.read(table, span), span
 
         # Opening a table fixes its list of files. Facts are opened first, so that whatever was
         # delivered to the dimensions before them is part of this run too.
-        spans = {table: span_of(table) for table in (*facts, *dimensions)}
-        extracts = {table: source.read(table, span) for table, span in spans.items()}
+        extracts = {table: extract(table) for table in (*facts, *dimensions)}
 
         def load_one(table: Feed) -> Load:
-            return self.append(table, extracts[table], source, run_number, run_time, spans[table])
+            rows, span = extracts[table]
+            return self.append(table, rows, source, run_number, run_time, span)
 
         loads = side_by_side(self.spark, load_one, dimensions)
         return loads + side_by_side(self.spark, load_one, facts)

@@ -56,7 +56,8 @@ class Warehouse:
         consumed = {load.table_name: load.source_run for load in done}
 
         def load_one(table: Feed) -> Load:
-            rows = stage.read(table, consumed[table.name], horizon)
+            with self.log.opening(table.name, run_number):
+                rows = stage.read(table, consumed[table.name], horizon)
             return self.merge(table, rows, run_number, horizon)
 
         loads = []

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
@@ -96,33 +97,30 @@ class LoadLog:
             if done.run_number != run_number:
                 raise ValueError(f"{table_name} is already beyond run {run_number}")
             return done
-        load = replace(
-            previous,
-            run_number=run_number,
-            attempt=uuid.uuid4().hex,
-            status="started",
-            start_time=utc_now(),
-            end_time=None,
-            load_micros=None,
-            records_processed=None,
-            counts={},
-        )
-        failure = replace(load, status="failed", records_processed=0)
-        self.record(load)
+        load = self._start(previous, run_number)
+        as_started = replace(load)
         try:
             with short_lived_tables():
                 load.records_processed = work(load)
             if self.last_run([table_name]) != previous.run_number:
                 raise RuntimeError(f"another job loaded {table_name} in the meantime")
         except Exception as error:
-            message = f"{type(error).__name__}: {error}"
-            self.record(replace(failure, end_time=utc_now(), error_message=message))
+            self._fail(as_started, error)
             raise
         load.status, load.end_time = "success", utc_now()
         load.load_micros = (load.end_time - load.start_time) // timedelta(microseconds=1)
         self.record(load)
         return load
 
+    @contextmanager
+    def opening(self, table_name: str, run_number: int) -> Iterator[None]:
+        """Log an error that comes while a load's input is being opened as a failed attempt."""
+        try:
+            yield
+        except Exception as error:
+            self._fail(self._start(self.last_success(table_name), run_number), error)
+            raise
+
     def record(self, load: Load) -> None:
         """Add an entry. A success entry is what makes the attempt's files visible."""
         name = self._entry(load.table_name, load.status, load.run_number, load.attempt)
@@ -166,6 +164,26 @@ class LoadLog:
         reader = self.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
         return reader.json(self._folder.path)
 
+    def _start(self, previous: Load, run_number: int) -> Load:
+        load = replace(
+            previous,
+            run_number=run_number,
+            attempt=uuid.uuid4().hex,
+            status="started",
+            start_time=utc_now(),
+            end_time=None,
+            load_micros=None,
+            records_processed=None,
+            counts={},
+        )
+        self.record(load)
+        return load
+
+    def _fail(self, started: Load, error: Exception) -> None:
+        failed = replace(started, status="failed", end_time=utc_now(), records_processed=0)
+        failed.error_message = f"{type(error).__name__}: {error}"
+        self.record(failed)
+
     @staticmethod
     def _entry(table_name: str, status: str, run_number: int, attempt: str) -> str:
         return f"{table_name}/{status}/{run_number:010d}-{attempt}.json"

@@ -9,6 +9,7 @@ from innstar import hotel
 from innstar.audits.integrity import quarantine_summary
 from innstar.audits.quality import store_typed_lines
 from innstar.functions.clock import Span
+from innstar.operators.run_log import stalled_runs
 from innstar.operators.validation import with_reason
 from innstar.plans.stage import Stage
 from innstar.sources.load_log import LoadLog
@@ -99,6 +100,13 @@ def test_a_failure_stops_the_run_and_its_retry_stages_each_row_once(spark, feeds
     assert stage.read(hotel.ROOMS).count() == 1
 
 
+def test_a_source_that_cannot_be_opened_is_logged_as_a_failure(spark, feeds, root):
+    stage = Stage(spark, root)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stage.load(replace(feeds, path=f"{feeds.path}/unreachable"), [hotel.ROOMS], day(1))
+    assert bag(stalled_runs(stage.log.events())) == bag([("stage", hotel.ROOMS.name, None, 1, 1)])
+
+
 def test_bad_text_is_quarantined_as_it_came(spark, root):
     lines = [(1, "r1", "2024-02-29", "0", "2024-03-01 00:00:00"), (2, "r1", " n/a", "-1", None)]
     rows = frame(spark, hotel.REVENUE_TEXT, lines)
