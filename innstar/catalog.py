@@ -9,15 +9,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import innstar
+# The subpackages that hold the warehouse's queries.
+PACKAGES = ("audits", "frontdesk", "marts", "models", "plans", "reports", "streaming")
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs nothing but a session and a feed folder."""
+    packages = (importlib.import_module(f"innstar.{name}") for name in PACKAGES)
     modules = (
         importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(innstar.__path__, "innstar.")
-        if not found.name.endswith("__main__")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function
