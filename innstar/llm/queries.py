@@ -8,14 +8,29 @@ checksums in place of the texts and token ids that the operators return.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innstar.llm import byte_bpe, language_id, sharding, token_counts, url_filter
+from innstar.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    lexicon_fit,
+    neighbours,
+    packing,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from innstar.llm.url_filter import ALLOW, BLOCK, Rule
 from innstar.llm.vocabulary import tokenizer_file
 from innstar.llm.workers import utf8
 from innstar.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 4096
+END_OF_DOCUMENT = 1
 SHARDS = 8
+SHINGLE_WORDS = 3
+MAX_DIFFERING_BITS = 3
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -29,6 +44,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vector's links to those of its label at a cosine of 0.98 or more, and its group."""
+    return embedding_dedup.embedding_components(read_table(spark, source_dir, "embeddings"), 0.98)
+
+
 def document_shards(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Each document's shard among eight of nearly equal bytes, and its ``slot`` (place) in it.
 
@@ -55,6 +75,33 @@ def document_shards(spark: SparkSession, source_dir: str, root: str | None = Non
     )
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of them are held out of the training."""
+    docs = read_table(spark, source_dir, "documents")
+    lexicon = trained_lexicon(docs, read_table(spark, source_dir, "labels"))
+    return toxicity.score_toxicity(docs, lexicon).select(
+        "doc_id", _held_out_of_lexicon().alias("held_out"), "score", "predicted"
+    )
+
+
+def packed_documents(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each tokenized document lies among sequences of 4,096 tokens."""
+    pieces = token_pieces(read_table(spark, source_dir, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)
+
+
+def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near copies."""
+    components = simhash.simhash_components(
+        read_table(spark, source_dir, "documents"),
+        shingle_words=SHINGLE_WORDS,
+        max_distance=MAX_DIFFERING_BITS,
+    )
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def document_token_counts(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -74,13 +121,20 @@ def document_token_counts(
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of them are held out of the training."""
-    docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(0, of=5)
-    model = language_id.fit_language_model(docs.where(~held_out))
-    return language_id.identify_languages(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    docs = read_table(spark, source_dir, "documents")
+    return language_id.identify_languages(docs, trained_language_model(docs)).select(
+        "doc_id", _held_out_of_languages().alias("held_out"), "lang_pred", "score"
     )
 
 
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest of all vectors, for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    index = neighbours.build_index(embeddings)
+    found = neighbours.search_index(index, embeddings.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block each page: by a rule if one fits its URL, else by the models they teach."""
     judged = url_filter.filter_urls(read_table(spark, source_dir, "pages"), URL_RULES)
@@ -103,6 +157,31 @@ def byte_bpe_round_trip(
     )
 
 
+def trained_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    return lexicon_fit.fit_lexicon(docs, labels.where(~_held_out_of_lexicon()))
+
+
+def trained_language_model(docs: DataFrame) -> language_id.LanguageModel:
+    return language_id.fit_language_model(docs.where(~_held_out_of_languages()))
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = packing.cut_into_pieces(
+        docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT, by_words=True
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _held_out_of_lexicon() -> Column:
+    return _in_fold(1, of=3)
+
+
+def _held_out_of_languages() -> Column:
+    return _in_fold(0, of=5)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to a fold, by a checksum of its id. One without an id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -20,6 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innstar.llm.literals import number_list
 from innstar.operators.ranking import number_rows
 from innstar.sources.files import Folder
 from innstar.sources.scratch import materialize
@@ -118,7 +119,7 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     Every row is kept, repeated or not, and columns of these names are replaced.
     """
     slotted = records.withColumns({"size": slot_map.size(), "virtual_slot": slot_map.slot()})
-    shard = _literal(slot_map.shard_of_slot)[F.col("virtual_slot")]
+    shard = number_list(slot_map.shard_of_slot)[F.col("virtual_slot")]
     return slotted.withColumn("shard", shard.cast("int"))
 
 
@@ -139,7 +140,7 @@ def number_within_shards(assigned: DataFrame, slot_map: SlotMap) -> DataFrame:
     kept = (name for name in assigned.columns if name.lower() != "position")
     return numbered.select(
         *(F.col("record")[name].alias(name) for name in kept),
-        (F.col("number") - _literal(firsts)[F.col("shard")]).alias("position"),
+        (F.col("number") - number_list(firsts)[F.col("shard")]).alias("position"),
     )
 
 
@@ -150,10 +151,6 @@ def write_shards(records: DataFrame, slot_map: SlotMap, path: str) -> None:
     arranged.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
 
 
-def _literal(numbers: Sequence[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(numbers)), "array<long>")
-
-
 def _slot_loads(records: DataFrame, slot_map: SlotMap) -> tuple[list[int], list[int]]:
     """The bytes in each slot, and the slots that hold more than one record."""
     sums = records.groupBy(slot_map.slot()).agg(F.sum(slot_map.size()), F.count("*")).collect()
