@@ -6,12 +6,14 @@ the work and the plan grow with the capacity of a sequence, never with the corpu
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
+UNDO_STEPS = 8
+
 
 class Pattern(NamedTuple):
     """So many ``sequences``, each with these numbers of ``pieces`` by length, and ``free`` room."""
@@ -101,20 +103,45 @@ class _Stock:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold all pieces: exact fills for the longest first, then best fit for the rest."""
+    """Patterns that hold all pieces: exact fills, and then best fit for the residuals.
+
+    A fill of two pieces is never a mistake, but one of more can use up short pieces that others
+    needed. So unless the plan is as short as the tokens allow, the last of those fills are undone
+    step by step, and the shortest of these plans is taken.
+    """
     if not all(0 < length <= capacity and count > 0 for length, count in counts.items()):
         raise ValueError(f"pieces must have between 1 and {capacity} tokens")
-    stock, patterns, residuals = _Stock(counts, capacity), [], {}
+    fewest = -(-sum(length * count for length, count in counts.items()) // capacity)
+    fills = exact_fills(counts, capacity)
+    safe = [fill for fill in fills if fill.pieces.total() <= 2]
+    doubtful = [fill for fill in fills if fill.pieces.total() > 2]
+    plans = []
+    for step in range(UNDO_STEPS, -1, -1):
+        kept, residuals = safe + doubtful[: len(doubtful) * step // UNDO_STEPS], Counter(counts)
+        for pieces, sequences, _ in kept:
+            residuals.subtract({length: each * sequences for length, each in pieces.items()})
+        plans.append(kept + best_fit(+residuals, capacity))
+        if sequence_count(plans[-1]) == fewest:
+            break
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(patterns: Iterable[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
+
+
+def exact_fills(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Patterns without room to spare, for the longest pieces first. Those with none are left."""
+    stock, fills = _Stock(counts, capacity), []
     while longest := stock.longest(capacity):
         if pieces := stock.exact_fill(capacity):
             sequences = min(int(stock.counts[length]) // each for length, each in pieces.items())
-            patterns.append(Pattern(pieces, sequences))
+            fills.append(Pattern(pieces, sequences))
             for length, each in pieces.items():
                 stock.remove(length, each * sequences)
         else:
-            residuals[longest] = int(stock.counts[longest])
-            stock.remove(longest, residuals[longest])
-    return patterns + best_fit(residuals, capacity)
+            stock.remove(longest, stock.counts[longest])
+    return fills
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
