@@ -1,13 +1,13 @@
 """Learning a toxicity lexicon from labelled documents, in whatever languages they are in.
 
-The terms are the words and word beginnings that toxic documents have nearly to themselves. The
-exceptions are the phrases in which clean documents use them. The toxic density is the one that
-then makes the fewest mistakes.
+The terms are the words and word beginnings that are used mostly by toxic documents. The exceptions
+are the phrases in which clean documents use them. The length power and the toxic density are those
+that then make the fewest mistakes.
 """
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from innstar.llm.folding import TextFolder
 from innstar.llm.simhash import shingle_hashes
-from innstar.llm.toxicity import STEM_MARK, Lexicon, Matcher
+from innstar.llm.toxicity import STEM_MARK, Lexicon, Matcher, measured
 from innstar.llm.workers import PerWorker, decoded, struct_array
 from innstar.sources.scratch import materialize
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
+LENGTH_POWERS = (0.5, 0.75, 1.0)
 LONGEST_ENTRY = 64
-# A term needs this many toxic documents, and they must be this share of all that have it.
-MIN_TOXIC_DOCUMENTS = 3
-MIN_PRECISION = 0.8
-MIN_CLEAN_DOCUMENTS = 2
+# A term needs this many uses in toxic documents. A word counts once in each document.
+MIN_USES = 3
+# No term or exception is learned from fewer documents than this.
+MIN_DOCUMENTS = 2
 # A log-likelihood ratio that chance reaches for about one term in a hundred thousand.
 STRONG_EVIDENCE = 12
 # Spark's bitmaps have this many bits. The documents of a term are hashed into one.
@@ -50,13 +51,13 @@ def fit_lexicon(
     the lexicon is empty.
     """
     examples = _examples(docs.select(key, text), labels.select(key, label), max_examples)
-    kinds = dict(examples.groupBy("toxic").count().collect())
-    if len(kinds) < 2:
+    uses = dict(examples.groupBy("toxic").agg(F.sum(F.size(_distinct_words()))).collect())
+    if len(uses) < 2:
         return Lexicon({})
-    prior = kinds[True] / sum(kinds.values())
-    lexicon = Lexicon(_without_redundant(_candidates(examples, prior, max_entries)))
+    prior = uses[True] / sum(uses.values())
+    lexicon = Lexicon(_weighed_terms(_candidates(examples, prior, max_entries), prior))
     lexicon = replace(lexicon, exceptions=_exceptions(examples, lexicon, prior, max_entries))
-    return replace(lexicon, toxic_density=_toxic_density(examples, lexicon))
+    return _calibrated(examples, lexicon)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -87,27 +88,27 @@ def _fold_with_family(fold: TextFolder, texts: Sequence[bytes]) -> pa.StructArra
     return struct_array(words=words, family=[value % 2**63 for value in least])
 
 
-def _documents_with(examples: DataFrame, entries: Column) -> DataFrame:
-    """How many ``toxic`` and ``clean`` examples have each ``entry`` in their list of them."""
+def _uses(examples: DataFrame, entries: Column) -> DataFrame:
+    """How often the ``toxic`` and the ``clean`` examples list each ``entry``."""
     return (
-        examples.select("toxic", F.explode_outer(F.array_distinct(entries)).alias("entry"))
+        examples.select("toxic", F.explode_outer(entries).alias("entry"))
         .where(F.length("entry").between(1, LONGEST_ENTRY))
         .groupBy("entry")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
 
 
+def _distinct_words() -> Column:
+    return F.array_distinct(F.split("words", " "))
+
+
 def _words_and_stems() -> Column:
     def forms(word: Column) -> Column:
-        stems = (
-            F.when(F.length(word) < length, word).otherwise(
-                F.concat(word.substr(1, length), F.lit(STEM_MARK))
-            )
-            for length in STEM_LENGTHS
-        )
-        return F.array(word, *stems)
+        stems = (F.concat(word.substr(1, length), F.lit(STEM_MARK)) for length in STEM_LENGTHS)
+        long_enough = F.greatest(F.length(word) - STEM_LENGTHS.start + 1, F.lit(0))
+        return F.slice(F.array(word, *stems), 1, long_enough + 1)
 
-    return F.flatten(F.transform(F.array_distinct(F.split("words", " ")), forms))
+    return F.flatten(F.transform(_distinct_words(), forms))
 
 
 def _candidates(examples: DataFrame, prior: float, max_entries: int) -> list[Row]:
@@ -118,8 +119,8 @@ def _candidates(examples: DataFrame, prior: float, max_entries: int) -> list[Row
         clean * F.log((1 - precision) / (1 - prior)), F.lit(0)
     )
     best = materialize(
-        _documents_with(examples, _words_and_stems())
-        .where((toxic >= MIN_TOXIC_DOCUMENTS) & (precision >= max(MIN_PRECISION, (1 + prior) / 2)))
+        _uses(examples, _words_and_stems())
+        .where((toxic >= MIN_USES) & (precision >= (1 + prior) / 2))
         .withColumn("evidence", evidence)
         .orderBy(F.desc("evidence"), "entry")
         .limit(max_entries)
@@ -134,8 +135,8 @@ def _candidates(examples: DataFrame, prior: float, max_entries: int) -> list[Row
     )
 
 
-def _without_redundant(candidates: Sequence[Row]) -> dict[str, float]:
-    """Weigh by their log odds the candidates that say something that better ones do not.
+def _weighed_terms(candidates: Sequence[Row], prior: float) -> dict[str, float]:
+    """The candidates that say something that better ones do not, with their log odds ratios.
 
     One with strong evidence goes if it merely accompanies a single better term. A weak one may be
     chance, and stays only if it mostly explains documents that no term has explained yet.
@@ -148,8 +149,8 @@ def _without_redundant(candidates: Sequence[Row]) -> dict[str, float]:
             useful = all((documents & other).bit_count() <= 0.9 * count for other in accepted)
         else:
             useful = (documents & explained).bit_count() <= 0.25 * count
-        if useful:
-            terms[row.entry] = math.log((row.toxic + 1) / (row.clean + 1))
+        if useful and count >= MIN_DOCUMENTS:
+            terms[row.entry] = math.log((row.toxic / prior + 1) / (row.clean / (1 - prior) + 1))
             accepted.append(documents)
             explained |= documents
     return terms
@@ -163,12 +164,12 @@ def _best_first(row: Row) -> tuple:
 def _exceptions(
     examples: DataFrame, lexicon: Lexicon, prior: float, max_entries: int
 ) -> tuple[str, ...]:
-    """The phrases around terms that are no more often toxic than documents at large."""
+    """The phrases around terms that are no more often toxic than words at large."""
     matcher = PerWorker(examples.sparkSession, Matcher, lexicon)
     toxic, clean = F.col("toxic"), F.col("clean")
     harmless = (
-        _documents_with(examples, matcher.over_texts(_phrases_of_hits, "words", "array<string>"))
-        .where((clean >= MIN_CLEAN_DOCUMENTS) & (toxic <= prior * (toxic + clean)))
+        _uses(examples, matcher.over_texts(_phrases_of_hits, "words", "array<string>"))
+        .where((clean >= MIN_DOCUMENTS) & (toxic <= prior * (toxic + clean)))
         .orderBy(F.desc("clean"), "entry")
     )
     return tuple(row.entry for row in harmless.take(max_entries))
@@ -188,17 +189,34 @@ def _phrases_of_hits(matcher: Matcher, texts: Sequence[bytes]) -> pa.Array:
     return pa.array(lists, pa.list_(pa.string()))
 
 
-def _toxic_density(examples: DataFrame, lexicon: Lexicon) -> float:
-    """Midway, on a log scale, between the lowest density worth flagging and the next below."""
-    matcher = PerWorker(examples.sparkSession, Matcher, lexicon)
-    level = F.round(F.log(matcher.over_texts(Matcher.densities, "words", "double")), 2)
-    gains = Counter()
-    for value, toxic, count in examples.groupBy(level, "toxic").count().collect():
+def _calibrated(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
+    """Of equally good length powers the mildest is taken."""
+    found = measured(examples.sparkSession, lexicon, "words")
+    level = F.round(F.log("found.weight") - F.col("power") * F.log("found.words"), 2)
+    histogram = (
+        examples.select("toxic", found.alias("found"))
+        .withColumn("power", F.explode(F.lit(list(LENGTH_POWERS))))
+        .groupBy("power", level)
+        .agg(F.expr("sum(if(toxic, 1, -1))"))
+        .collect()
+    )
+    gains = defaultdict(dict)
+    for power, value, gain in histogram:
         if value is not None:
-            gains[value] += count if toxic else -count
+            gains[power][value] = gain
     if not gains:
-        return lexicon.toxic_density
+        return lexicon
+    cuts = {power: _best_cut(gains[power]) for power in LENGTH_POWERS}
+    power = max(cuts, key=lambda power: cuts[power][0])
+    return replace(lexicon, length_power=power, toxic_density=math.exp(cuts[power][1]))
+
+
+def _best_cut(gains: Mapping[float, int]) -> tuple[int, float]:
+    """What flagging all log densities above a cut can gain at best, and that cut.
+
+    It lies midway between the lowest one flagged and the next, but no lower than half that density.
+    """
     levels = [*sorted(gains, reverse=True), -math.inf]
     totals = list(accumulate(gains[value] for value in levels[:-1]))
     last = totals.index(max(totals))
-    return math.exp(max((levels[last] + levels[last + 1]) / 2, levels[last] - math.log(2)))
+    return totals[last], max((levels[last] + levels[last + 1]) / 2, levels[last] - math.log(2))

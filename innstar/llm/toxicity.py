@@ -2,8 +2,9 @@
 
 A text is folded (see ``folding``), and one Aho-Corasick pass finds all terms and all exception
 phrases in it, however many there are. The weights of the terms outside exceptions are summed and
-divided by the root of the number of words. That lets one stray word pass in a long text, without
-letting a long text hide a tirade. Scoring needs no shuffle. ``lexicon_fit`` learns a lexicon.
+divided by a power of the number of words. A power below 1 lets a stray word pass in a long text,
+without letting a long text hide a tirade. Scoring needs no shuffle. ``lexicon_fit`` learns a
+lexicon.
 """
 
 import math
@@ -12,11 +13,11 @@ from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innstar.llm.folding import TextFolder
-from innstar.llm.workers import PerWorker, decoded
+from innstar.llm.workers import PerWorker, decoded, struct_array
 
 TOXIC_SCORE = 0.7
 STEM_MARK = "*"
@@ -27,12 +28,14 @@ class Lexicon:
     """Words and phrases with positive weights. One that ends in '*' may go on with any letters.
 
     A term does not count inside one of the ``exceptions``, which are written in the same way. A
-    text whose density of weight is ``toxic_density`` scores ``TOXIC_SCORE``.
+    text's density is its weight over its words to the ``length_power``. At ``toxic_density`` it
+    scores ``TOXIC_SCORE``.
     """
 
     terms: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
     toxic_density: float = 0.1
+    length_power: float = 0.5
 
     def __post_init__(self):
         if not all(0 < value < math.inf for value in (*self.terms.values(), self.toxic_density)):
@@ -69,12 +72,12 @@ class Matcher:
             if last > excused_until.get(first, -1)
         }
 
-    def densities(self, texts: Sequence[bytes]) -> pa.Array:
-        return pa.array([self._density(self.fold(decoded(text))) for text in texts], pa.float64())
-
-    def _density(self, folded: str) -> float:
-        weight = sum(weight for weight, _ in self.hits(folded).values())
-        return weight / math.sqrt(folded.count(" ") - 1) if weight else 0.0
+    def measure(self, texts: Sequence[bytes]) -> pa.StructArray:
+        folded = [self.fold(decoded(text)) for text in texts]
+        return struct_array(
+            weight=[math.fsum(weight for weight, _ in self.hits(text).values()) for text in folded],
+            words=[max(text.count(" ") - 1, 1) for text in folded],
+        )
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
@@ -92,7 +95,13 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFra
     return docs.where(_score(docs, lexicon, text) < TOXIC_SCORE)
 
 
+def measured(spark: SparkSession, lexicon: Lexicon, text: str) -> Column:
+    """A struct of the ``weight`` of a text's terms and its number of ``words``, at least 1."""
+    matcher = PerWorker(spark, Matcher, lexicon)
+    return matcher.over_texts(Matcher.measure, text, "weight double, words long")
+
+
 def _score(docs: DataFrame, lexicon: Lexicon, text: str) -> Column:
-    matcher = PerWorker(docs.sparkSession, Matcher, lexicon)
-    relative = matcher.over_texts(Matcher.densities, text, "double") / lexicon.toxic_density
+    found = measured(docs.sparkSession, lexicon, text)
+    relative = found["weight"] / F.pow(found["words"], lexicon.length_power) / lexicon.toxic_density
     return TOXIC_SCORE * relative / (TOXIC_SCORE * relative + (1 - TOXIC_SCORE))
