@@ -152,7 +152,7 @@ def embedding_components(
     comparer = PerWorker(rows.sparkSession, _Comparer, principal_axes(distinct), threshold)
     tiled = _cut_into_tiles(distinct, comparer, tile_rows)
     found = materialize(
-        tiled.join(_meetings(tiled, reach=math.sqrt(2 - 2 * threshold + SLACK)), "tile")
+        tiled.join(tile_meetings(tiled, reach=math.sqrt(2 - 2 * threshold + SLACK)), "tile")
         .groupBy("left", "right")
         .applyInArrow(
             lambda tiles: comparer.get().compare(tiles),
@@ -214,7 +214,7 @@ def _cut_into_tiles(
     return numbered.withColumn("tile", F.expr(f"(position - 1) div {tile_rows}"))
 
 
-def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
+def tile_meetings(tiled: DataFrame, reach: float) -> DataFrame:
     """The meetings, from ``left`` to ``right``, in which each ``tile`` takes part.
 
     Linked unit vectors are at most ``reach`` apart in any coordinate. So a tile meets itself, and

@@ -86,7 +86,7 @@ def search_index(
     more than ``k``. Distances are exact, in double precision, and ties go to the smaller id.
     Queries take part as rows do in ``build_index``. Without queries or index rows, none are found.
     """
-    width = max(beam, k + 1)
+    width = max(beam, 2 * (k + 1))
     asked = _one_per_id(queries, key, vector)
     return _nearest(index, asked, k, block_rows, lambda graph, some: graph.search(some, width)[0])
 

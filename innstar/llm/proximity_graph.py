@@ -16,6 +16,8 @@ NO_NODE = -1
 # Every search starts from this many first nodes, which is a fair sample if the order is random.
 ENTRY_NODES = 32
 BATCH_ROWS = 256
+# Seen from this many times further away than its nearest neighbour is, a node is one of a crowd.
+CROWD_RATIO = 3
 
 
 class ProximityGraph:
@@ -27,6 +29,9 @@ class ProximityGraph:
         self._centre = points.mean(axis=0)
         self._centred = points - self._centre
         self._norms = squared_norms(self._centred)
+        self._crowd_distances = np.full(len(points) + 1, np.inf)
+        for start in range(0, len(points), BATCH_ROWS):
+            self._note_crowds(np.arange(start, min(start + BATCH_ROWS, len(points))))
 
     @classmethod
     def build(cls, points: np.ndarray, degree: int, beam: int, relaxation: float) -> ProximityGraph:
@@ -48,7 +53,8 @@ class ProximityGraph:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``beam`` nearest nodes found, and the nodes visited on the way.
 
-        A search keeps visiting the nearest node of its beam that it has not visited yet.
+        A search keeps visiting the nearest node of its beam that it has not visited yet. Crowds
+        give way to other nodes once they fill half the beam, so that near copies cannot flood it.
         """
         queries, active = queries - self._centre, np.arange(len(queries))
         nodes = np.full((len(queries), beam), NO_NODE)
@@ -62,9 +68,11 @@ class ProximityGraph:
             seen[active[:, None], offered] = True
             offered = np.where(fresh, offered, NO_NODE)
             cost = self._costs(queries[active], offered)
-            best = np.argsort(np.hstack([costs[active], cost]), axis=1, kind="stable")[:, :beam]
-            for held, new in ((nodes, offered), (costs, cost), (waiting, fresh)):
-                held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
+            pairs = ((nodes, offered), (costs, cost), (waiting, fresh))
+            merged = [np.hstack([held[active], new]) for held, new in pairs]
+            best = self._next_beam(*merged[:2], beam)
+            for (held, _), values in zip(pairs, merged, strict=True):
+                held[active] = np.take_along_axis(values, best, axis=1)
             active = active[waiting[active].any(axis=1)]
             nearest = waiting[active].argmax(axis=1)
             waiting[active, nearest] = False
@@ -79,9 +87,23 @@ class ProximityGraph:
         return np.argsort(costs, axis=1)[:, :count]
 
     def _costs(self, centred: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distances from each vector to its row of nodes, less its own squared norm."""
+        """Squared distances from each vector to its row of nodes."""
         products = (self._centred[nodes] @ centred[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, np.inf, self._norms[nodes] - 2 * products)
+        squares = self._norms[nodes] + squared_norms(centred)[:, None] - 2 * products
+        return np.where(nodes == NO_NODE, np.inf, squares)
+
+    def _note_crowds(self, nodes: np.ndarray) -> None:
+        nearest = self._costs(self._centred[nodes], self.edges[nodes]).min(axis=1)
+        self._crowd_distances[nodes] = CROWD_RATIO**2 * nearest
+
+    def _next_beam(self, nodes: np.ndarray, costs: np.ndarray, beam: int) -> np.ndarray:
+        order = np.argsort(costs, axis=1, kind="stable")
+        in_crowd = np.take_along_axis(costs > self._crowd_distances[nodes], order, axis=1)
+        surplus = in_crowd & (in_crowd.cumsum(axis=1) > beam // 2)
+        if surplus.any():
+            last = surplus | np.take_along_axis(nodes == NO_NODE, order, axis=1)
+            order = np.take_along_axis(order, np.argsort(last, axis=1, kind="stable"), axis=1)
+        return order[:, :beam]
 
     def _prune(self, nodes: np.ndarray, offers: np.ndarray, degree: int, relaxation: float) -> None:
         """Give each node edges to the offers, nearest first, that no nearer edge overshadows.
@@ -90,7 +112,7 @@ class ProximityGraph:
         strict round goes first, lest a tight cluster use up the edges that should lead out of it.
         """
         offers = np.where(offers == nodes[:, None], NO_NODE, offers)
-        distances = self._costs(self._centred[nodes], offers) + self._norms[nodes, None]
+        distances = self._costs(self._centred[nodes], offers)
         order = np.argsort(distances, axis=1)[:, : 8 * degree]
         offers, distances = (np.take_along_axis(x, order, axis=1) for x in (offers, distances))
         vectors, norms = self._centred[offers], self._norms[offers]
@@ -106,6 +128,7 @@ class ProximityGraph:
                 used[rows] += 1
                 further = to_nearest_edge[rows, place:]
                 to_nearest_edge[rows, place:] = np.minimum(further, between[rows, place, place:])
+        self._note_crowds(nodes)
 
     def _link_back(self, new: np.ndarray, degree: int, relaxation: float) -> None:
         """Offer each new node to its neighbours, each of which hears the ``degree`` keenest."""

@@ -39,6 +39,32 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# What ``embedding_duplicates`` returns, in DuckDB's SQL. The tests compare the two.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.v) = len(b.v)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.98
+),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT r.vec_id, l.other FROM reached r JOIN links l ON r.other = l.vec_id
+)
+SELECT vec_id,
+    (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_links,
+    min(other) AS component_id,
+    vec_id = min(other) AS kept
+FROM reached r
+GROUP BY vec_id
+"""
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
