@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -14,11 +16,10 @@ from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.scratch import materialize
 
-# Points are merged on a grid with this many cells per standard deviation before they are
-# clustered, so that the cost of an iteration does not grow with the number of guests.
-GRID_CELLS = 32
 # k-means finds a local optimum, so the best of several starts is taken.
 STARTS = 4
+# It has converged once no centre moves by more than this share of a typical distance to it.
+TOLERANCE = 0.01
 
 
 def guest_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,17 +62,17 @@ def with_segment(rows: DataFrame, measures: Sequence[str], segments: int) -> Dat
 
 
 def _best_model(points: DataFrame, axes: Sequence[str], segments: int) -> KMeansModel:
-    grid = [F.expr(f"floor({axis} * {GRID_CELLS}) AS _cell{axis}") for axis in axes]
-    cells = points.groupBy(*grid).agg(
-        F.expr("count(*) AS weight"), *(F.expr(f"avg({axis}) AS {axis}") for axis in axes)
-    )
+    """Fit the distinct points, each weighted by the number of rows that it stands for."""
+    distinct = points.groupBy(*axes).agg(F.expr("count(*) AS weight"))
     weighted = VectorAssembler(inputCols=list(axes), outputCol="features").transform(
-        materialize(cells.sortWithinPartitions(*axes))
+        materialize(distinct.sortWithinPartitions(*axes))
     )
 
-    def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    def fit(seed: int, **limits: float) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", initSteps=segments, **limits)
         return k_means.fit(weighted)
 
-    models = side_by_side(points.sparkSession, fit, range(STARTS))
+    typical = math.sqrt(fit(0, maxIter=2).summary.trainingCost / points.count())
+    converged = partial(fit, maxIter=100, tol=TOLERANCE * typical)
+    models = side_by_side(points.sparkSession, converged, range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -6,12 +6,16 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innstar.operators.ranking import number_rows
-from innstar.operators.skew import lookup_join
+from innstar.operators.timeline import Timeline, sum_before
+from innstar.sources.scratch import materialize
 
-# Weights are honoured to two decimal places.
-TICKETS_PER_UNIT_WEIGHT = 100
+# Weights become whole numbers with about this sum, which is as fine as a double can tell shares
+# apart. Whole numbers add up the same in any order, so their ranges leave no gap.
+TICKETS = 2**52
+MIN_BUCKETS = 4096
 
 
 def choose_exactly(
@@ -37,11 +41,22 @@ def assign_by_weight(
 ) -> DataFrame:
     """Give each row a ``category`` from ``weights``, with a chance in proportion to its ``weight``.
 
-    Categories hold numbered lottery tickets, and each key's hash draws one. The category is null
-    only if there are no tickets.
+    Each category holds a range of numbered tickets, and each key's hash draws one. The ranges are
+    looked up through buckets of equal width, so no weight makes a hot key. The category is null
+    only if no weight is positive and finite.
     """
-    held = weights.selectExpr(category, f"int(round(weight * {TICKETS_PER_UNIT_WEIGHT})) AS _held")
-    issued = held.where("_held > 0").selectExpr(category, "explode(sequence(1, _held)) AS _nth")
-    tickets, total = number_rows(issued, [category, "_nth"], "_ticket")
-    drawn = rows.selectExpr("*", f"pmod(xxhash64({seed}L, {key}), {max(total, 1)}) + 1 AS _ticket")
-    return lookup_join(drawn, tickets, ["_ticket"], "left").select(*rows.columns, category)
+    given = weights.selectExpr(category, "double(weight) AS _weight", "0 AS _all")
+    usable = materialize(given.where("_weight > 0 AND _weight < double('inf')"))
+    count, heaviest = usable.selectExpr("count(*)", "nvl(max(_weight), 1)").first()
+    held = usable.selectExpr(
+        "*", f"ceil(_weight / {heaviest!r}D * {TICKETS // max(count, 1)}) AS _held"
+    )
+    total = held.agg(F.sum("_held")).first()[0] or 1
+    width = -(-total // max(count, MIN_BUCKETS))
+    ranges = Timeline(held, ["_all"], [category, "_held"]).scan(held, _first=sum_before("_held"))
+    touched = f"explode(sequence(_first div {width}, (_first + _held - 1) div {width}))"
+    buckets = materialize(ranges.selectExpr(f"{touched} AS _bucket", "_first", "_held", category))
+    ticket = f"floor((xxhash64({seed}L, {key}) >>> 12) / {TICKETS} * {total}) AS _ticket"
+    holds = f"_ticket div {width} = _bucket AND _ticket >= _first AND _ticket < _first + _held"
+    found = rows.selectExpr("*", ticket).join(buckets, F.expr(holds), "left")
+    return found.select(*rows.columns, category)

@@ -10,7 +10,7 @@ import pytest
 from innstar import hotel
 from innstar.models.cancellation import cancellation_model
 from innstar.models.forecast import occupancy_forecast
-from innstar.models.segments import guest_segments
+from innstar.models.segments import guest_segments, with_segment
 from tests.row_by_row import read
 from tests.support import ask, bag, day, deliver
 
@@ -124,6 +124,13 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_k_means_runs(spark, lar
     assert own[np.arange(len(rows)), segments].sum() <= 1.1 * best
 
 
+def test_points_that_lie_very_close_together_still_fill_all_segments(spark):
+    guests = spark.range(1230).selectExpr("1 AS stays", "if(id < 1200, 1000 + id / 100, 0) AS paid")
+    sizes = with_segment(guests, ["stays", "paid"], segments=5).groupBy("segment").count()
+    unpaid, *others = (size for _, size in sorted(sizes.collect()))
+    assert unpaid == 30 and len(others) == 4 and min(others) > 250
+
+
 def test_segments_of_few_or_no_guests(spark, awkward_dir, feeds):
     rows = guest_segments(spark, awkward_dir).collect()
     assert bag(row[:4] for row in rows) == bag(ask(awkward_dir, GUEST_TOTALS))
