@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from innstar import hotel
 from innstar.operators.frames import union_all
+from innstar.operators.scd2 import VALIDITY
+from innstar.operators.skew import lookup_join
 from innstar.operators.timeline import Timeline, max_before
 from innstar.plans.queries import loaded_warehouse
 from innstar.plans.stage import Stage
@@ -45,22 +47,27 @@ def count_faults(tables: list[BatchTable]) -> DataFrame:
 
 
 def check_integrity(warehouse: Warehouse) -> DataFrame:
-    """One row per table and check, with the numbers of ``checked_rows`` and ``violations``."""
-    run = warehouse.last_run()
+    """One row per table and check, with the numbers of ``checked_rows`` and ``violations``.
+
+    Each table is taken in its newest state, since streams count their runs apart.
+    """
     return union_all(
         counted.selectExpr(f"'{table.name}' AS table_name", f"'{check}' AS check_name", "*")
         for table in warehouse.tables.values()
-        for check, counted in _checks(warehouse, table, run).items()
+        for check, counted in _checks(warehouse, table).items()
     )
 
 
-def _checks(warehouse: Warehouse, table: Feed, run: int) -> dict[str, DataFrame]:
-    rows = warehouse.read(table, run)
+def _checks(warehouse: Warehouse, table: Feed) -> dict[str, DataFrame]:
+    """Facts are opened before their dimensions, so a load that runs meanwhile does no harm."""
+    rows = warehouse.read(table)
     if isinstance(table, Fact):
         checks = {f"{table.row_id}:unique": _repeats(rows, table.row_id)} if table.row_id else {}
         for dimension in table.dimensions:
-            key, versions = dimension.surrogate_key, warehouse.read(dimension, run)
+            key, versions = dimension.surrogate_key, warehouse.read(dimension)
             checks[f"{key}:known"] = _dangling(rows, versions, key)
+            if warehouse.is_restated(table):
+                checks[f"{key}:valid"] = _uncovered(rows, versions, key, table.changed_at)
         return checks
     if isinstance(table, HistoryDimension):
         return {
@@ -84,6 +91,15 @@ def _dangling(facts: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _uncovered(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Counts the facts whose version was not valid when they were created."""
+    joined = lookup_join(facts.select(key, at), versions.select(key, *VALIDITY), [key])
+    return joined.selectExpr(
+        "count(*) AS checked_rows",
+        f"count_if({at} < valid_from OR (NOT is_active AND {at} >= valid_to)) AS violations",
+    )
+
+
 def _overlaps(versions: DataFrame, key: str) -> DataFrame:
     """Counts the versions that end before they begin, or begin before an earlier one ends."""
     spans = versions.select(key, "valid_from", "valid_to")

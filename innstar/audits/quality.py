@@ -55,33 +55,29 @@ def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_deliveries(FeedFolder(spark, source_dir).read(hotel.BOOKINGS), hotel.BOOKINGS)
 
 
-def validate_text_rows(
-    spark: SparkSession, source_dir: str, root: str | None = None, run_number: int = 1
-) -> DataFrame:
+def validate_text_rows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Type the revenue postings that come as text, and name the faulty fields of the others."""
     root = root or scratch_folder(spark)
     lines = FeedFolder(spark, source_dir).read(hotel.REVENUE_TEXT)
-    log = LoadLog(spark, root, "stage")
-    stored = store_typed_lines(log, lines, "line_id", hotel.REVENUE, run_number)
+    stored = store_typed_lines(LoadLog(spark, root, "reports"), lines, "line_id", hotel.REVENUE)
     return stored.batches().selectExpr(
         "line_id", "reason IS NULL AS is_valid", "nvl(reason, '') AS faults", *hotel.REVENUE.columns
     )
 
 
-def store_typed_lines(
-    log: LoadLog, lines: DataFrame, line_id: str, table: Table, run_number: int
-) -> AppendTable:
-    """Append the lines that parse as rows of ``table``; quarantine the others with their text."""
+def store_typed_lines(log: LoadLog, lines: DataFrame, line_id: str, table: Table) -> AppendTable:
+    """Append the new lines that parse as rows of ``table``; quarantine the others with their text."""
     identity = dict(lines.select(line_id).dtypes)
     original = {f"{name}_text": "string" for name in table.columns}
     stored = AppendTable(log, f"{table.name}_lines", identity | table.columns, identity | original)
-    rows = parse_text_rows(lines, table).selectExpr(
+    new = lines.join(stored.batches().select(line_id), line_id, "left_anti")
+    rows = parse_text_rows(new, table).selectExpr(
         line_id,
         *(f"if(faults = '', typed.{name}, NULL) AS {name}" for name in table.columns),
         *(f"{name} AS {name}_text" for name in table.columns),
         "nullif(faults, '') AS reason",
     )
-    log.run(stored.name, run_number, lambda load: stored.write(load, rows)["accepted"])
+    stored.store(log.last_run([stored.name]) + 1, lambda: rows)
     return stored
 
 

@@ -88,7 +88,7 @@ def maintenance_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     expenses = star.feeds.valid(hotel.EXPENSES)
     return (
         star.versions(hotel.MAINTENANCE_TYPES)
-        .attach_to(expenses, "created_at", ["type", "current_price"])
+        .attach_to(expenses, "created_at", ["type", "current_price"], probe=expenses)
         .groupBy("type", F.expr("trunc(date(created_at), 'month') AS posting_month"))
         .agg(
             F.expr("count(*) AS expenses"),

@@ -1,23 +1,8 @@
-WITH trimmed AS (
-    SELECT line_id, room_category_id AS room,
-        trim(date, ' ') AS d, trim(amount, ' ') AS a, trim(created_at, ' ') AS t
-    FROM revenue_text
-), typed AS (
-    SELECT line_id, room,
-        CASE WHEN regexp_full_match(d, '\d{4}-\d\d-\d\d') AND d >= '0001'
-            THEN try_cast(d AS DATE) END AS posted,
-        CASE WHEN regexp_full_match(a, '\+?\d+(\.\d+)?|-0+(\.0+)?')
-            THEN try_cast(round(try_cast(regexp_extract(a, '\d+(\.\d{1,3})?') AS DECIMAL(30, 3)), 2)
-                AS DECIMAL(12, 2)) END AS money,
-        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[ T]\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?')
-                AND t >= '0001' AND t[12:13] < '24'
-            THEN try_cast(t AS TIMESTAMP) END AS created
-    FROM trimmed
-), judged AS (
+WITH judged AS (
     SELECT *, concat_ws(',',
         if(room IS NULL, 'room_category_id', NULL), if(posted IS NULL, 'date', NULL),
         if(money IS NULL, 'amount', NULL), if(created IS NULL, 'created_at', NULL)) AS faults
-    FROM typed
+    FROM typed_lines
 )
 SELECT line_id, faults = '' AS is_valid, faults,
     if(is_valid, room, NULL) AS room_category_id, if(is_valid, posted, NULL) AS date,

@@ -25,7 +25,8 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and _needs(function) == ["spark", "source_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _needs(function) == ["spark", "source_dir"]
     }
 
 

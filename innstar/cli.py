@@ -6,7 +6,9 @@ import argparse
 import inspect
 import json
 import logging
+import tempfile
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,41 +17,58 @@ from pyspark.sql import DataFrame, SparkSession
 from innstar import hotel
 from innstar.audits.integrity import check_integrity, count_faults
 from innstar.catalog import ready_made_queries
+from innstar.frontdesk.desk import FrontDesk
+from innstar.functions.calendar import Calendar
 from innstar.marts.refresh import Marts
 from innstar.operators.frames import union_all
 from innstar.operators.run_log import stalled_runs
-from innstar.plans.end_to_end import headline_figures, load_and_publish
+from innstar.plans import backfill as reconciliation
+from innstar.plans.end_to_end import headline_figures, load_and_publish, stage_new_rows
 from innstar.plans.stage import Stage
 from innstar.plans.warehouse import Warehouse
 from innstar.session import build_session
-from innstar.sources.feeds import FeedFolder
+from innstar.sources.feeds import Source
 from innstar.sources.jdbc import Database
 from innstar.sources.load_log import Load, utc_now
+from innstar.sources.scratch import allow_local_scratch
+from innstar.specs import Feed, HistoryDimension
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take new deliveries through stage and warehouse to the marts."""
-    _show(load_and_publish(spark, args.source, args.root, args.run_time, args.as_of, args.until))
+    """Take the new rows of a feed folder or a JDBC URL through stage and warehouse to the marts."""
+    source, times = _source(spark, args), (args.run_time, args.as_of, args.until)
+    _show(load_and_publish(spark, source, args.root, *times, _tables(args)))
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check and stage new rows from a feed folder or a JDBC URL."""
-    target = Stage(spark, args.root)
-    if args.source.startswith("jdbc:"):
-        database = _database(spark, args.source, args)
-        _report(target.load(database, hotel.FEEDS, args.run_time, args.until or args.run_time))
-    else:
-        feeds = FeedFolder(spark, args.source)
-        _report(target.load(feeds, hotel.FEEDS, args.run_time, args.until, by_delivery=True))
+    target, source = Stage(spark, args.root), _source(spark, args)
+    _report(stage_new_rows(target, source, _tables(args), args.run_time, args.until))
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the rows that earlier runs missed, and the orphans whose parents have come."""
+    target, source = Stage(spark, args.root), _source(spark, args)
+    _report(reconciliation.backfill(target, source, _tables(args), args.run_time))
+
+
+def desk(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply change requests, bill arrivals and settle bookings, for the next stage run to take."""
+    _report([FrontDesk(spark, args.source, root=args.root).work(args.run_time)])
 
 
 def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge newly staged rows into the warehouse."""
-    target = Warehouse(spark, args.root, hotel.FEEDS)
+    target = Warehouse(spark, args.root, _tables(args))
     target.create_calendar(hotel.CALENDAR)
     _report(target.catch_up(Stage(spark, args.root)))
 
 
+def calendar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add days to the stored calendar. The next marts count the facts of those days too."""
+    Warehouse(spark, args.root, hotel.FEEDS).extend_calendar(Calendar(args.first, args.last))
+
+
 def marts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild and publish all marts."""
     target = Marts(spark, args.root)
@@ -64,7 +83,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show each table's last successful load, the failures since, and what is in quarantine."""
-    layers = [Stage(spark, args.root), Warehouse(spark, args.root, hotel.FEEDS)]
+    layers = [Stage(spark, args.root), Warehouse(spark, args.root, _tables(args))]
     logs = [*(layer.log for layer in layers), Marts(spark, args.root).tables.log]
     runs = stalled_runs(union_all(log.events() for log in logs))
     _show(runs.withColumnRenamed("watermark", "last_success"))
@@ -73,7 +92,7 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test the keys and versions of the stored warehouse; fail if any check is violated."""
-    results = check_integrity(Warehouse(spark, args.root, hotel.FEEDS)).collect()
+    results = check_integrity(Warehouse(spark, args.root, _tables(args))).collect()
     for table_name, check_name, checked_rows, violations in results:
         print(f"{table_name} {check_name}: {violations} violations in {checked_rows} rows")
     if any(result.violations for result in results):
@@ -91,7 +110,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     function = ready_made_queries().get(args.name)
     if function is None:
         raise SystemExit(f"there is no query named {args.name}; see 'innstar queries'")
-    given = {"root": args.root, "run_number": args.run_number, "at": args.at}
+    given = {"root": args.root, "at": args.at}
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
@@ -99,16 +118,20 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 ARGUMENTS = {
     "name": {"help": "the name of the query"},
     "source": {"help": "where the source tables are"},
     "root": {"help": "the folder that holds stage, warehouse, marts and logs"},
+    "first": {"type": date.fromisoformat, "help": "the first day"},
+    "last": {"type": date.fromisoformat, "help": "the last day"},
     "target": {"help": "a JDBC URL"},
     "--root": {"help": "keep the tables that the query stores in this folder"},
-    "--run-number": {"type": int, "help": "for queries that append; a used number adds nothing"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show without --output"},
+    "--with-text": {"action": "store_true", "help": "also load the revenue that comes as text"},
+    "--restated": {"action": "store_true", "help": "the histories are restated, as by streams"},
     "--at": {"type": datetime.fromisoformat, "help": "the time stamped on edited rows and bills"},
     "--output": {"help": "save the whole result as Parquet in this new folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "stamp of staged rows (default: now)"},
@@ -117,16 +140,20 @@ ARGUMENTS = {
     "--namespace": {"help": "the database schema that holds the tables"},
     "--jdbc-options": {"type": Path, "help": "a JSON file of JDBC options, such as the login"},
 }
+FROM_SOURCE = ["source", "root", "--run-time", "--with-text", "--namespace", "--jdbc-options"]
 COMMANDS = {
-    run: ["source", "root", "--run-time", "--until", "--as-of"],
-    stage: ["source", "root", "--run-time", "--until", "--namespace", "--jdbc-options"],
-    warehouse: ["root"],
+    run: [*FROM_SOURCE, "--until", "--as-of"],
+    stage: [*FROM_SOURCE, "--until"],
+    backfill: FROM_SOURCE,
+    desk: ["source", "root", "--run-time"],
+    warehouse: ["root", "--with-text"],
+    calendar: ["root", "first", "last"],
     marts: ["root", "--as-of"],
     export: ["root", "target", "--namespace", "--jdbc-options"],
-    status: ["root"],
-    check: ["root"],
+    status: ["root", "--restated"],
+    check: ["root", "--restated"],
     queries: [],
-    query: ["name", "source", "--root", "--run-number", "--at", "--output"],
+    query: ["name", "source", "--root", "--at", "--output", "--rows"],
 }
 
 
@@ -137,14 +164,29 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         for name in names:
             command.add_argument(name, **ARGUMENTS[name])
-        command.set_defaults(job=job, run_time=utc_now())
+        command.set_defaults(job=job, run_time=utc_now(), with_text=False, restated=False)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("innstar").setLevel(logging.INFO)
+    allow_local_scratch(tempfile.gettempdir())
     spark = None if args.job is queries else SparkSession.getActiveSession() or build_session()
     args.job(spark, args)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    """A database, or a feed folder with whatever the front desk has added under the root."""
+    if args.source.startswith("jdbc:"):
+        return _database(spark, args.source, args)
+    return FrontDesk(spark, args.source, root=args.root)
+
+
+def _tables(args: argparse.Namespace) -> list[Feed]:
+    return [
+        replace(table, restate=args.restated) if isinstance(table, HistoryDimension) else table
+        for table in (hotel.FEEDS_WITH_TEXT if args.with_text else hotel.FEEDS)
+    ]
+
+
 def _database(spark: SparkSession, url: str, args: argparse.Namespace) -> Database:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     return Database(spark, url, options, args.namespace)
@@ -156,4 +198,4 @@ def _report(loads: Sequence[Load]) -> None:
 
 
 def _show(summary: DataFrame) -> None:
-    summary.orderBy(*summary.columns[:2]).show(200, truncate=False)
+    summary.orderBy(*summary.columns[:2]).show(summary.count(), truncate=False)

@@ -9,10 +9,12 @@ from innstar import hotel
 from innstar.operators.frames import union_all
 from innstar.operators.scd1 import current_rows
 from innstar.operators.updates import add_deltas, patch_attributes
+from innstar.operators.validation import in_declared_types
+from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
-from innstar.sources.scratch import scratch_folder
+from innstar.sources.scratch import materialize, scratch_folder
 from innstar.sources.tables import TableSet, replace_table
-from innstar.specs import Dimension
+from innstar.specs import Dimension, HistoryDimension
 
 REQUEST_ORDER = ("requested_at", "request_id")
 GUEST_EDITS = ("last_name", "country_of_residence")
@@ -27,46 +29,56 @@ def patch_guest_attributes(
     root = root or scratch_folder(spark)
     feeds, guests = FeedFolder(spark, source_dir), hotel.GUESTS
     current = current_rows(feeds.valid(guests), guests)
-    patched = patch_attributes(
-        current, requests_for(feeds, guests), guests, GUEST_EDITS, REQUEST_ORDER, at
-    )
+    patched = patched_guests(current, feeds.read(hotel.CHANGE_REQUESTS), at)
     return replace_table(patched, root, guests.name)
 
 
 def adjust_prices(
     spark: SparkSession, source_dir: str, root: str | None = None, at: datetime = hotel.RUN_TIME
 ) -> DataFrame:
-    """Store both price tables with the requested changes; return old and new prices."""
-    root = root or scratch_folder(spark)
+    """Store both price tables with the requested changes; return old and new prices.
+
+    If a new price is too large for its table, the old row stays and the new one is quarantined.
+    """
     feeds = FeedFolder(spark, source_dir)
-    adjusted = {
-        table.name: add_deltas(
-            current_rows(feeds.valid(table), table).selectExpr("*", "current_price AS old_price"),
-            requests_for(feeds, table),
-            table,
-            column="current_price",
-            delta="price_delta",
-            order=REQUEST_ORDER,
-            at=at,
-            floor=floor,
-        )
-        for table, floor in PRICE_FLOORS.items()
-    }
-    prices = TableSet(spark, root, "prices")
-    prices.publish(adjusted)
+
+    def with_old_row(table: HistoryDimension) -> DataFrame:
+        current = current_rows(feeds.valid(table), table).selectExpr("*", "struct(*) AS old")
+        return materialize(adjusted(current, feeds.read(hotel.CHANGE_REQUESTS), table, at))
+
+    results, members = dict(zip(PRICE_FLOORS, side_by_side(spark, with_old_row, PRICE_FLOORS))), {}
+    for table, rows in results.items():
+        fitting, too_large = in_declared_types(rows, table)
+        members[table.name] = fitting.unionByName(too_large.select("old.*"))
+        members[f"{table.name}_quarantine"] = too_large.drop("old")
+    TableSet(spark, root or scratch_folder(spark), "prices").publish(members)
     return union_all(
-        prices.read(table.name).selectExpr(
+        rows.selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.key} AS business_key",
-            "old_price",
+            "old.current_price AS old_price",
             "CAST(current_price AS decimal(22,2)) AS new_price",
             "last_update",
         )
-        for table in PRICE_FLOORS
+        for table, rows in results.items()
     )
 
 
-def requests_for(feeds: FeedFolder, dimension: Dimension) -> DataFrame:
+def patched_guests(current: DataFrame, requests: DataFrame, at: datetime) -> DataFrame:
+    """The guests' current rows after the requests that concern them."""
+    own = requests_for(requests, hotel.GUESTS)
+    return patch_attributes(current, own, hotel.GUESTS, GUEST_EDITS, REQUEST_ORDER, at)
+
+
+def adjusted(
+    current: DataFrame, requests: DataFrame, table: HistoryDimension, at: datetime
+) -> DataFrame:
+    """A price table's current rows after the requests that concern it, with a wider price."""
+    own, floor = requests_for(requests, table), PRICE_FLOORS[table]
+    return add_deltas(current, own, table, "current_price", "price_delta", REQUEST_ORDER, at, floor)
+
+
+def requests_for(requests: DataFrame, dimension: Dimension) -> DataFrame:
     """The change requests that concern one dimension, with the key named as it is there."""
-    requests = feeds.read(hotel.CHANGE_REQUESTS).where(F.col("table_name") == dimension.name)
-    return requests.withColumnRenamed("business_key", dimension.key)
+    own = requests.where(F.col("table_name") == dimension.name)
+    return own.withColumnRenamed("business_key", dimension.key)

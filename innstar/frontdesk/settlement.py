@@ -13,10 +13,12 @@ from innstar.functions.clock import clock_time
 from innstar.operators.ranking import greatest_per_key
 from innstar.operators.scd1 import current_rows
 from innstar.operators.skew import lookup_join
+from innstar.operators.validation import in_declared_types
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import Load
 from innstar.sources.scratch import materialize, scratch_folder
 from innstar.sources.tables import TableSet, replace_table
+from innstar.specs import Fact
 
 # The house rule: guests pay for the nights they booked, and for an extension as well only if
 # they arrived after those nights were over.
@@ -36,21 +38,28 @@ def settle_bookings(
 
 
 def bill_stays(
-    spark: SparkSession,
-    source_dir: str,
-    root: str | None = None,
-    at: datetime = hotel.RUN_TIME,
-    run_number: int = 1,
+    spark: SparkSession, source_dir: str, root: str | None = None, at: datetime = hotel.RUN_TIME
 ) -> DataFrame:
-    """Bill the arrivals of waiting bookings, and post a stay and a revenue row for each."""
-    root = root or scratch_folder(spark)
+    """Bill the arrivals of waiting bookings, and post a stay and a revenue row for each.
+
+    A booking that the ledger under ``root`` has a bill for is not billed again. Returns all bills
+    of that ledger.
+    """
+    ledger = TableSet(spark, root or scratch_folder(spark), "billing")
     feeds = FeedFolder(spark, source_dir)
-    rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
-    arrivals = feeds.valid(hotel.ARRIVALS)
-    bills = bill(arrivals, current_states(feeds), latest_bookings(feeds), rooms, at)
-    bills = materialize(bills)
-    post_bills(bills, TableSet(spark, root, "billing"), run_number)
-    return bills
+
+    def work(load: Load) -> int:
+        billed = ledger.read_appended("bills", "booking_id string")
+        arrivals = feeds.valid(hotel.ARRIVALS).join(billed, "booking_id", "left_anti")
+        rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
+        bills = materialize(bill(arrivals, current_states(feeds), latest_bookings(feeds), rooms, at))
+        members = {"bills": bills}
+        for table, rows in postings(bills).items():
+            members[table.name], members[f"{table.name}_quarantine"] = in_declared_types(rows, table)
+        return ledger.write(load, members)
+
+    ledger.release(work)
+    return ledger.read_appended("bills")
 
 
 def no_show_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +132,6 @@ def bill(
     )
 
 
-def post_bills(bills: DataFrame, ledger: TableSet, run_number: int) -> Load:
-    """Append a stay and a revenue posting for each bill. Readers see both or neither."""
-    postings = bills.withColumnRenamed("total_paid", "amount")
-    appended = {
-        hotel.STAYS.name: bills.select(*hotel.STAYS.columns),
-        hotel.REVENUE.name: postings.select(*hotel.REVENUE.columns),
-    }
-    return ledger.publish(appended, run_number)
+def postings(bills: DataFrame) -> dict[Fact, DataFrame]:
+    """The stay and the revenue row of each bill, with numbers as wide as the bill's."""
+    return {hotel.STAYS: bills, hotel.REVENUE: bills.withColumnRenamed("total_paid", "amount")}

@@ -1,9 +1,10 @@
 """The hotel model: eight source feeds, the other inputs, and the dates that jobs default to."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from innstar.functions.calendar import Calendar
-from innstar.specs import Fact, HistoryDimension, OverwrittenDimension, Table
+from innstar.specs import Fact, HistoryDimension, OverwrittenDimension, Table, TextFeed
 
 MONEY = "decimal(12,2)"
 TIME = "timestamp_ntz"
@@ -156,10 +157,13 @@ FACTS = (BOOKINGS, STAYS, REVENUE, EXPENSES)
 FEEDS = (*DIMENSIONS, *FACTS)
 
 # Revenue postings that come as untyped text.
-REVENUE_TEXT = Table(
+REVENUE_TEXT = TextFeed(
     name="revenue_text",
     columns={"line_id": "bigint", **dict.fromkeys(REVENUE.columns, "string")},
+    line_id="line_id",
 )
+REVENUE_WITH_TEXT = replace(REVENUE, text_feed=REVENUE_TEXT)
+FEEDS_WITH_TEXT = tuple(REVENUE_WITH_TEXT if table is REVENUE else table for table in FEEDS)
 
 # Front-desk reports. A greater arrival_id overrides a smaller one for the same booking.
 ARRIVALS = Table(

@@ -27,6 +27,8 @@ class MonthlyRevenue:
 
     def refresh(self, warehouse: Warehouse) -> Load:
         """Add the facts of all revenue runs since the last refresh; nothing if there are none."""
+        if warehouse.is_restated(hotel.REVENUE):
+            raise ValueError("revenue that restated histories may correct cannot be added up")
         newest = warehouse.log.last_run([hotel.REVENUE.name])
 
         def work(load: Load) -> int:

@@ -4,13 +4,17 @@ Each ``mart_`` function gives one mart as a single load of all rows would, readi
 and columns that this mart needs and storing no warehouse.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar import hotel
+from innstar.functions.calendar import Calendar
 from innstar.marts import guests, maintenance, occupancy, revenue, stays
 from innstar.marts.monthly_revenue import MonthlyRevenue
-from innstar.marts.refresh import Marts
+from innstar.marts.refresh import CALENDAR_MARTS, Marts
 from innstar.marts.views import HotelViews
+from innstar.operators.frames import union_all
 from innstar.plans.stage import Deliveries
 from innstar.plans.warehouse import Warehouse
 from innstar.sources.feeds import FeedFolder
@@ -19,14 +23,29 @@ from innstar.sources.scratch import scratch_folder
 
 def marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a warehouse, publish all marts from it, and count the rows of each published table."""
-    root = scratch_folder(spark)
-    warehouse, marts = Warehouse(spark, root, hotel.FEEDS), Marts(spark, root)
-    warehouse.create_calendar(hotel.CALENDAR)
-    warehouse.load(Deliveries(FeedFolder(spark, source_dir)))
-    marts.refresh(warehouse, hotel.AGES_AS_OF)
+    _, marts = _published(spark, source_dir)
     return marts.tables.row_counts().withColumnRenamed("member", "mart_name")
 
 
+def extend_calendar(
+    spark: SparkSession,
+    source_dir: str,
+    first: date = date(2015, 1, 1),
+    last: date = date(2051, 12, 31),
+) -> DataFrame:
+    """Publish the marts, add days to the stored calendar, and publish them again.
+
+    Returns every number of the marts that go by the calendar, with its value before and after.
+    """
+    warehouse, marts = _published(spark, source_dir)
+    before = _calendar_figures(marts, "old_value")
+    warehouse.extend_calendar(Calendar(first, last))
+    marts.refresh(warehouse, hotel.AGES_AS_OF)
+    cell = ["mart_name", "period", "item", "column_name"]
+    compared = _calendar_figures(marts, "new_value").join(before, cell, "left")
+    return compared.select(*cell, "old_value", "new_value")
+
+
 def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load revenue in three runs, adding each run's facts to the monthly revenue mart."""
     root, feeds = scratch_folder(spark), FeedFolder(spark, source_dir)
@@ -174,3 +193,32 @@ def mart_avg_stays_and_bill_by_country(spark: SparkSession, source_dir: str) ->
 def mart_most_common_purpose_for_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays for every country of residence and visit purpose."""
     return guests.most_common_purpose_for_country(HotelViews.over_feeds(spark, source_dir))
+
+
+def _published(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Marts]:
+    root = scratch_folder(spark)
+    warehouse, marts = Warehouse(spark, root, hotel.FEEDS), Marts(spark, root)
+    warehouse.create_calendar(hotel.CALENDAR)
+    warehouse.load(Deliveries(FeedFolder(spark, source_dir)))
+    marts.refresh(warehouse, hotel.AGES_AS_OF)
+    return warehouse, marts
+
+
+def _calendar_figures(marts: Marts, value: str) -> DataFrame:
+    """A row for each number in the published calendar marts."""
+
+    def figures(name: str, mart: DataFrame) -> DataFrame:
+        def label(*choices: str) -> str:
+            return next((column for column in choices if column in mart.columns), "''")
+
+        numbers = [column for column, kind in mart.dtypes if kind != "string"]
+        cells = ", ".join(f"'{column}', CAST({column} AS decimal(23,3))" for column in numbers)
+        return mart.selectExpr(
+            f"'{name}' AS mart_name",
+            f"{label('month_name', 'season')} AS period",
+            f"{label('category_name', 'visit_purpose')} AS item",
+            f"stack({len(numbers)}, {cells}) AS (column_name, {value})",
+        )
+
+    published = marts.tables.read_together(CALENDAR_MARTS)
+    return union_all(figures(name, mart) for name, mart in published.items())

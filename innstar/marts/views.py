@@ -19,6 +19,12 @@ from innstar.sources.scratch import materialize
 
 # Ratings below this are bad.
 LOWEST_FAIR_RATING = 3
+# What a refresh sums bookings by, once for all the marts that need no single guest.
+SUMMARIES = (
+    ("nationality", "country_of_residence", "category_name", "visit_purpose"),
+    ("checkin_date", "checkout_date", "category_name", "visit_purpose"),
+)
+TOTALS = ("bookings", "stays", "paid", "bad_ratings", "stay_days")
 
 
 class HotelViews:
@@ -30,6 +36,7 @@ class HotelViews:
         self.star = star
         self.calendar = calendar
         self.as_of = as_of
+        self._summaries: list[DataFrame] = []
 
     @classmethod
     def over_feeds(cls, spark: SparkSession, source_dir: str) -> HotelViews:
@@ -68,6 +75,40 @@ class HotelViews:
         stays' expected length plus extension minus late arrival; it is null without a booking
         state, and Spark skips that join for reports that do not use it.
         """
+        return self._with_stays("inner")
+
+    def bookings_by(self, *columns: str) -> DataFrame:
+        """Rows with these columns and a number of ``bookings``, to be summed further."""
+        summary = self._summary(columns)
+        return self.bookings.selectExpr("*", "1L AS bookings") if summary is None else summary
+
+    def stays_by(self, *columns: str) -> DataFrame:
+        """Rows with these columns and the totals that ``stays`` has, to be summed further."""
+        summary = self._summary(columns)
+        return self.stays if summary is None else summary.where("stays IS NOT NULL")
+
+    def materialize(self, spark: SparkSession) -> HotelViews:
+        """Compute each view once, ahead of a refresh that reads it many times."""
+
+        def summed(by: tuple[str, ...]) -> DataFrame:
+            groups = self.bookings.groupBy(*by, F.isnull("stay_days").alias("lacks_state"))
+            return materialize(groups.agg(*(F.sum(name).alias(name) for name in TOTALS)))
+
+        def store(name: str) -> None:
+            if name != "bookings":
+                setattr(self, name, materialize(getattr(self, name)))
+                return
+            self.bookings = materialize(self._with_stays("left").selectExpr("*", "1L AS bookings"))
+            self.stays = self.bookings.where("stays IS NOT NULL")
+            self._summaries = side_by_side(spark, summed, SUMMARIES)
+
+        side_by_side(spark, store, ["bookings", "revenue", "expenses"])
+        return self
+
+    def _summary(self, columns: tuple[str, ...]) -> DataFrame | None:
+        return next((rows for rows in self._summaries if {*columns} <= {*rows.columns}), None)
+
+    def _with_stays(self, how: str) -> DataFrame:
         totals = (
             self.star.facts(hotel.STAYS)
             .groupBy("booking_id")
@@ -87,14 +128,4 @@ class HotelViews:
             )
         )
         probe = self.star.scan(hotel.BOOKINGS)
-        return lookup_join(self.bookings, totals, ["booking_id"], probe=probe)
-
-    def materialize(self, spark: SparkSession) -> HotelViews:
-        """Compute each view once, ahead of a refresh that reads it many times."""
-
-        def store(names: tuple[str, ...]) -> None:
-            for name in names:
-                setattr(self, name, materialize(getattr(self, name)))
-
-        side_by_side(spark, store, [("bookings", "stays"), ("revenue",), ("expenses",)])
-        return self
+        return lookup_join(self.bookings, totals, ["booking_id"], how, probe)

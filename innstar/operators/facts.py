@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from innstar.functions.calendar import date_key
 from innstar.operators.keys import row_id
 from innstar.operators.point_in_time import Versions
+from innstar.operators.skew import Probe
 from innstar.specs import Fact
 
 
@@ -16,6 +17,7 @@ def fact_columns(fact: Fact) -> dict[str, str]:
     """The columns of a fact table in the warehouse."""
     return {
         **({fact.row_id: "bigint"} if fact.row_id else {}),
+        **fact.lineage,
         **fact.types(*fact.measures),
         **{f"{day}_id": "int" for day in fact.dates},
         **{dimension.surrogate_key: "bigint" for dimension in fact.dimensions},
@@ -23,19 +25,23 @@ def fact_columns(fact: Fact) -> dict[str, str]:
 
 
 def key_facts(
-    events: DataFrame, fact: Fact, histories: Mapping[str, Versions], last_key: int = 0
+    events: DataFrame,
+    fact: Fact,
+    histories: Mapping[str, Versions],
+    last_key: int = 0,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """Add date keys, a row id and the surrogate keys of the versions valid at each event's time.
 
     ``histories`` holds the versions of each dimension by name. An event that lacks a version
-    gets a ``reason`` such as 'guest_id:no_version'.
+    gets a ``reason`` such as 'guest_id:no_version'. Events that have a row id keep it.
     """
-    keyed = events
+    keyed, probe = events, events if probe is None else probe
     for dimension in fact.dimensions:
         versions, taken = histories[dimension.name], [dimension.surrogate_key]
-        keyed = versions.attach_to(keyed, fact.changed_at, taken, "left", probe=events)
+        keyed = versions.attach_to(keyed, fact.changed_at, taken, "left", probe)
     generated = {f"{day}_id": date_key(day) for day in fact.dates}
-    if fact.row_id:
+    if fact.row_id and fact.row_id not in events.columns:
         generated[fact.row_id] = row_id(last_key)
     faults = "".join(
         f", if({dimension.surrogate_key} IS NULL, '{dimension.key}:no_version', NULL)"

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innstar.operators.skew import Probe, Sample
 from innstar.session import KEY_FILTER_WORDS
 from innstar.sources.scratch import materialize
 from innstar.sources.sizes import is_small
@@ -22,15 +23,25 @@ MAX_KEYS_PER_WORD = 32
 MIN_ADVANTAGE = 8
 
 
-def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def narrowed(
+    table: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    table_rows: int | None = None,
+    probe: Probe | None = None,
+) -> DataFrame:
     """At least the table's rows whose key occurs in the batch.
 
-    Where narrowing would not pay, the result is ``table`` itself.
+    Where narrowing would not pay, the result is ``table`` itself. Deciding that takes no pass over
+    the table if ``table_rows`` is known, and none over the batch if ``probe`` is a sample of it.
     """
-    if is_small(table):
+    if is_small(table) or table_rows == 0:
+        return table
+    keys = Sample.of(batch if probe is None else probe).estimated_rows()
+    most_words = KEY_FILTER_WORDS.of(table.sparkSession)
+    if keys > most_words * MAX_KEYS_PER_WORD:
         return table
-    keys, most_words = batch.count(), KEY_FILTER_WORDS.of(table.sparkSession)
-    if keys > most_words * MAX_KEYS_PER_WORD or keys * MIN_ADVANTAGE > table.count():
+    if keys * MIN_ADVANTAGE > (table_rows or table.count()):
         return table
     words = min(keys // KEYS_PER_WORD + 1024, most_words)
     return materialize(possible_matches(table, batch, key, words))

@@ -11,15 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from innstar.operators.skew import lookup_join
+from innstar.operators.skew import Probe, Sample, lookup_join
 from innstar.operators.timeline import Timeline, last_before
 from innstar.session import BROADCAST_INDEX_BYTES
-from innstar.sources.sizes import is_small
+from innstar.sources.sizes import is_small, reusable
 
 # If a row would have to try more versions than this, the history is sorted in instead.
 MAX_CANDIDATES = 128
 # What an index entry takes up besides its key and attributes.
 ENTRY_OVERHEAD_BYTES = 96
+# Events of one key and instant are dealt over so many turns. Successive partitions start a step
+# of that number over the golden ratio apart, which spreads any count of them evenly.
+TURNS = 65_536
+TURN_STEP = 40_503
 
 
 class Versions:
@@ -42,13 +46,14 @@ class Versions:
         at: str,
         columns: Sequence[str],
         how: str = "inner",
-        probe: DataFrame | None = None,
+        probe: Probe | None = None,
     ) -> DataFrame:
         """Add ``columns`` of the version that is valid at each event's time ``at``.
 
         Events without a version are dropped by an inner join and get nulls from a left join.
         A short history is broadcast, so that the events are not shuffled. Any other is sorted in
-        among them; ``probe`` may then stand in for the events in the search for hot keys.
+        among them; ``probe`` may then stand in for the events in the search for hot keys. Without
+        one, large events are stored first, so that the search does not compute them again.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"a point-in-time join is inner or left, not {how}")
@@ -58,8 +63,9 @@ class Versions:
         if weeks := self._indexed_weeks(columns):
             joined = _search_index(events, states, self.key, at, weeks, covers, how)
         else:
-            probes = (events if probe is None else probe, self._probe)
-            joined = as_of_join(events, states, self.key, at, "_version", probes)
+            if probe is None:
+                events = probe = reusable(events)
+            joined = as_of_join(events, states, self.key, at, "_version", (probe, self._probe))
             joined = joined.where(covers) if how == "inner" else joined
         taken = (f"if({covers}, _version.{name}, NULL) AS {name}" for name in columns)
         return joined.selectExpr(*events.columns, *taken)
@@ -70,10 +76,10 @@ class Versions:
         An event that falls exactly on a change matches twice. ``at_end`` marks the match that
         ``attach_to`` would not make.
         """
-        within = self.attach_to(events, at, columns).selectExpr("*", "false AS at_end")
+        within = self.attach_to(events, at, columns, probe=events)
         ends = self.rows.where("NOT is_active").selectExpr(self.key, f"valid_to AS {at}", *columns)
         on_end = lookup_join(events, ends, [self.key, at]).selectExpr("*", "true AS at_end")
-        return within.unionByName(on_end)
+        return within.selectExpr("*", "false AS at_end").unionByName(on_end)
 
     def _measure(self) -> Row:
         """The number of versions, their spread over keys and weeks, and their greatest widths."""
@@ -129,7 +135,7 @@ def as_of_join(
     key: str,
     at: str,
     state: str,
-    probes: tuple[DataFrame, DataFrame] | None = None,
+    probes: tuple[Probe, Probe] | None = None,
 ) -> DataFrame:
     """Add to each event the column ``state`` of its key's latest state that is not after it.
 
@@ -138,16 +144,20 @@ def as_of_join(
     the events that follow it. ``probes`` may name two frames with the keys and times of the
     events and of the states that are cheaper to sample.
     """
-
-    def interleave(asking: DataFrame, telling: DataFrame, *payload: str) -> DataFrame:
-        # States sort before events of the same time, and such events can be told apart by origin.
-        return asking.selectExpr("*", "spark_partition_id() AS _turn").unionByName(
-            telling.selectExpr(key, f"valid_from AS {at}", *payload, "-1 AS _turn"),
-            allowMissingColumns=True,
-        )
-
-    both = interleave(events, states, state)
-    timeline = Timeline(interleave(*probes) if probes else both, [key], [at, "_turn"])
+    # States sort before the events of their time. Turns are evenly spread however the events are
+    # partitioned, so the sample may draw its own, and they stay the same when a task is retried.
+    content = ", ".join(f"`{name}`" for name, kind in events.dtypes if "map<" not in kind)
+    turn = f"int(pmod(spark_partition_id() * {TURN_STEP}L + hash({content}), {TURNS})) AS _turn"
+    start = (key, f"valid_from AS {at}", "-1 AS _turn")
+    both = events.selectExpr("*", turn).unionByName(
+        states.selectExpr(*start, state), allowMissingColumns=True
+    )
+    asking, telling = map(Sample.of, probes or (events, states))
+    places = asking.rows.selectExpr(key, at, f"int(rand(7919) * {TURNS}) AS _turn").union(
+        telling.rows.selectExpr(*start)
+    )
+    is_tiny = asking.is_of_small_input and telling.is_of_small_input
+    timeline = Timeline(Sample(places, asking.rate, is_tiny), [key], [at, "_turn"])
     scanned = timeline.scan(both, _latest=last_before(state))
     return scanned.where("_turn >= 0").selectExpr(*events.columns, f"_latest AS {state}")
 

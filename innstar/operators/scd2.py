@@ -14,6 +14,7 @@ change time, each does one of these things:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from innstar.functions.clock import clock_text
 from innstar.operators.keys import surrogate_key
 from innstar.operators.ranking import greatest_per_key
+from innstar.operators.skew import Probe, Sample
 from innstar.operators.timeline import Fold, Timeline, first_after, last_before, sum_before
 from innstar.specs import HistoryDimension
 
@@ -52,18 +54,24 @@ def explain_changes(changes: DataFrame, dimension: HistoryDimension) -> DataFram
 
 
 def merge_changes(
-    stored: DataFrame | None, batch: DataFrame, dimension: HistoryDimension, last_key: int = 0
+    stored: DataFrame | None,
+    batch: DataFrame,
+    dimension: HistoryDimension,
+    last_key: int = 0,
+    probe: Probe | None = None,
 ) -> DataFrame:
     """What a batch writes to a stored history, and which of its rows it sets aside.
 
     New versions have the ``action`` 'added' and a surrogate key above ``last_key``. Stored
     versions that end have the action 'closed' and keep their key. Rows that would rewrite the
     past have a ``reason`` instead: 'replayed' at the time of the key's last stored change,
-    'late' before it, and 'ended' after a final delete.
+    'late' before it, and 'ended' after a final delete. ``probe`` may be a sample of the batch.
     """
     key, at, sk = dimension.key, dimension.changed_at, dimension.surrogate_key
     events = batch.selectExpr(*dimension.schema, "false AS _stored", f"bigint(NULL) AS {sk}")
-    timeline = Timeline(events, [key], [at, "_stored"])
+    sample = Sample.of(batch if probe is None else probe)
+    places = sample.rows.selectExpr(key, at, "false AS _stored")
+    timeline = Timeline(replace(sample, rows=places), [key], [at, "_stored"])
     if stored is not None:
         events = events.unionByName(_last_changes(stored, dimension), allowMissingColumns=True)
     events = timeline.without_rivals(events, dimension.tie_break)
@@ -95,6 +103,7 @@ def restate_changes(
     Such a history stores every change with its ``action``, not only those that start a version,
     because a late row can turn either kind into the other. A change keeps its surrogate key
     through that. ``stored`` needs only the batch's keys, and only rows that differ are returned.
+    Their ``differs_from`` is the time from which they alter what was valid, or null if they do not.
     """
     key, at, sk = dimension.key, dimension.changed_at, dimension.surrogate_key
     events = batch.select(*dimension.schema)
@@ -103,13 +112,19 @@ def restate_changes(
     timeline = Timeline(events, [key], [at])
     judged = _trace(timeline, timeline.without_rivals(events, dimension.tie_break), dimension)
     if stored is None:
-        judged = judged.selectExpr("*", f"bigint(NULL) AS {sk}")
+        judged = judged.selectExpr("*", f"bigint(NULL) AS {sk}", "valid_from AS differs_from")
     else:
         outcome = f"struct({', '.join(dimension.tie_break)}, action, valid_to, is_active)"
         before = stored.selectExpr(key, at, sk, f"{outcome} AS _before")
-        judged = judged.join(before, [key, at], "left").where(f"NOT (_before <=> {outcome})")
+        alike = " AND ".join(f"{n} <=> _before.{n}" for n in (*dimension.attributes, "action"))
+        new_end = "if(valid_to = _before.valid_to, NULL, least(valid_to, _before.valid_to))"
+        judged = (
+            judged.join(before, [key, at], "left")
+            .where(f"NOT (_before <=> {outcome})")
+            .selectExpr("*", f"if({alike}, {new_end}, valid_from) AS differs_from")
+        )
     keyed = judged.withColumn(sk, _kept_or_new_key(sk, dimension, last_key))
-    return keyed.select(sk, *dimension.schema, *VALIDITY, "action")
+    return keyed.select(sk, *dimension.schema, *VALIDITY, "action", "differs_from")
 
 
 def show_versions(

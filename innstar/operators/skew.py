@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from innstar.session import MIN_SLICE_ROWS
-from innstar.sources.sizes import is_small
+from innstar.sources.sizes import fits_broadcast, is_small
 
 # A slice is a fraction of an average partition, so that a few may land in the same one.
 SLICES_PER_PARTITION = 4
@@ -26,6 +27,42 @@ MAX_SLICES = 10_000
 SAMPLED_ROWS_PER_SLICE = 20
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A share of a frame's ``rows``, drawn at a ``rate`` that no hot key escapes."""
+
+    rows: DataFrame
+    rate: float
+    is_of_small_input: bool
+
+    @classmethod
+    def of(cls, probe: Probe) -> Sample:
+        if isinstance(probe, Sample):
+            return probe
+        rate = min(SAMPLED_ROWS_PER_SLICE / MIN_SLICE_ROWS.of(probe.sparkSession), 1.0)
+        return cls(probe.sample(rate, seed=1), rate, is_small(probe))
+
+    def estimated_rows(self) -> int:
+        """The size of the whole, erring on the high side if the sample is tiny."""
+        return round((self.rows.count() + 1) / self.rate)
+
+
+# Where to look for hot keys: in a frame, or in a sample that has been drawn already.
+Probe = DataFrame | Sample
+
+
+@contextmanager
+def shared_sample(rows: DataFrame) -> Iterator[Sample]:
+    """A sample that all steps within the block can use for the price of at most one pass."""
+    sample = Sample.of(rows)
+    if not sample.is_of_small_input:
+        sample.rows.persist()
+    try:
+        yield sample
+    finally:
+        sample.rows.unpersist()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hot keys, and the points at which to cut their rows into slices of about equal size.
@@ -97,22 +134,22 @@ class HotKeys:
         return rows.withColumn(name, dealt), partners.withColumn(name, copied)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
+def find_hot_keys(rows: Probe, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
     """Find the keys with more rows than one slice should hold, in one pass over ``rows``."""
     key, order = tuple(key), tuple(order)
-    if is_small(rows):
+    drawn = Sample.of(rows)
+    if drawn.is_of_small_input:
         return HotKeys(key, order)
-    spark = rows.sparkSession
+    spark = drawn.rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES // 2) * SAMPLED_ROWS_PER_SLICE
     stride = min(SAMPLED_ROWS_PER_SLICE, MIN_SLICE_ROWS.of(spark))
-    places = rows.select(F.xxhash64(*key).alias("_hash"), *order)
-    sample = places.sample(stride / MIN_SLICE_ROWS.of(spark), seed=1).persist()
+    places = drawn.rows.select(F.xxhash64(*key).alias("_hash"), *order).persist()
     try:
-        thinned = sample.sample(min(1.0, wanted / max(sample.count(), 1)), seed=1_000_003)
+        thinned = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=1_000_003)
         picked = thinned.orderBy(*places.columns).take(MAX_SLICES * stride)
     finally:
-        sample.unpersist()
+        places.unpersist()
     by_key = (list(group) for _, group in groupby(picked, lambda place: place[0]))
     cuts = [cut for group in by_key for cut in group[stride::stride]]
     return HotKeys(key, order, tuple(cuts), places.schema.toNullable())
@@ -123,18 +160,18 @@ def lookup_join(
     lookup: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probe: Probe | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join to a table with at most one row per key, however skewed the keys of ``rows`` are.
 
-    A small lookup is broadcast; otherwise hot keys are salted. ``probe`` may name a frame that
-    has the same keys as ``rows`` and is cheaper to sample. Columns in ``spread_by`` make the salt
-    finer, but are then read even if nothing else needs them.
+    A lookup from small files is broadcast, and unless the rows are as small it is measured first.
+    Otherwise hot keys are salted. ``probe`` may stand in for ``rows`` in the search for them.
+    Columns in ``spread_by`` make the salt finer, but are then read even if nothing else needs them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of salted lookup rows")
-    if is_small(lookup):
+    if is_small(lookup) and (is_small(rows) or fits_broadcast(lookup)):
         return rows.join(F.broadcast(lookup), list(key), how)
     hot = find_hot_keys(rows if probe is None else probe, key)
     if not hot:

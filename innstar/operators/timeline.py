@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innstar.operators.ranking import greatest_per_key
-from innstar.operators.skew import find_hot_keys
+from innstar.operators.skew import Probe, find_hot_keys
 
 _timeline_numbers = count()
 
@@ -74,12 +74,12 @@ def max_before(value: str) -> Fold:
 
 
 class Timeline:
-    """An order of rows within each key, with hot keys found in the frame ``probe``.
+    """An order of rows within each key, with hot keys found in ``probe``.
 
     Any frame with the same key and order columns can be scanned. Keys must not be null.
     """
 
-    def __init__(self, probe: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(self, probe: Probe, key: Sequence[str], order: Sequence[str]):
         self.key = list(key)
         self.order = list(order)
         self.hot = find_hot_keys(probe, key, order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innstar.functions.text import parse_strictly
 from innstar.operators.key_filter import narrowed
-from innstar.operators.skew import lookup_join
+from innstar.operators.skew import lookup_join, shared_sample
 from innstar.specs import Feed, Table
 
 # True for a row whose reason includes a missing parent.
@@ -17,24 +17,52 @@ IS_ORPHAN = "contains(reason, ':orphan')"
 
 
 def with_reason(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame] | None = None,
+    checks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add every fault of a row as its ``reason``, such as 'guest_id:orphan,rating:negative'.
 
     ``parents`` maps foreign key columns to the tables that must hold them. Any parent row will
-    do, even an inactive or invalid one; a null key has no parent.
+    do, even an inactive or invalid one; a null key has no parent. ``checks`` are added to the
+    table's own, or take their place.
     """
-    checked, checks = rows, {}
-    for key, parent in (parents or {}).items():
-        keys = narrowed(parent.select(key), rows, [key]).distinct()
-        known = keys.selectExpr(key, f"true AS _known_{key}")
-        checked = lookup_join(checked, known, [key], "left", probe=rows)
-        checks[f"{key}:orphan"] = f"_known_{key} IS NOT NULL"
-    checks |= table.checks
-    faults = ", ".join(f"if(NOT ({check}), '{fault}', NULL)" for fault, check in checks.items())
+    known = {f"{key}:orphan": f"_known_{key} IS NOT NULL" for key in parents or {}}
+    tests = {**known, **table.checks, **(checks or {})}
+    faults = ", ".join(f"if(NOT ({test}), '{fault}', NULL)" for fault, test in tests.items())
+    checked = _with_parents_known(rows, parents) if parents else rows
     return checked.selectExpr(*rows.columns, f"nullif(concat_ws(',', {faults}), '') AS reason")
 
 
+def _with_parents_known(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    checked = rows
+    with shared_sample(rows.select(*parents)) as sample:
+        for key, parent in parents.items():
+            keys = narrowed(parent.select(key), rows, [key], probe=sample).distinct()
+            known = keys.selectExpr(key, f"true AS _known_{key}")
+            checked = lookup_join(checked, known, [key], "left", sample)
+    return checked
+
+
+def in_declared_types(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows that fit the table's types, in those; and the others as they are, with a reason."""
+    marked = rows.selectExpr("*", f"{overflows(table)} AS reason")
+    fitting = marked.where("reason IS NULL").selectExpr(
+        *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+    )
+    return fitting, marked.where("reason IS NOT NULL")
+
+
+def overflows(table: Table) -> str:
+    """SQL for the columns whose values are too large for the table, such as 'amount:overflow'."""
+    faults = ", ".join(
+        f"if({name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL, '{name}:overflow', NULL)"
+        for name, kind in table.columns.items()
+    )
+    return f"nullif(concat_ws(',', {faults}), '')"
+
+
 def rejected_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The distinct invalid rows, with their ``reasons`` and their number of ``copies``."""
     invalid = rows.where(f"({table.is_valid}) IS NOT TRUE")

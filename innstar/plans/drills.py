@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from innstar.plans.stage import Batches, Stage
 from innstar.plans.warehouse import LAYER, Warehouse
@@ -58,14 +59,27 @@ def load_while_staging(
     The first run must leave the new batches alone, and the second must take them all.
     """
     tables = list(warehouse.tables.values())
-    complete_at_start = stage.last_run(tables)
+    reading = Event()
+
+    class Watched:
+        """The stage, telling when the warehouse has chosen its runs and begins to read them."""
+
+        last_run = stage.last_run
+
+        def read(self, table: Feed, after_run: int, until_run: int) -> DataFrame:
+            reading.set()
+            return stage.read(table, after_run, until_run)
+
+    def load_warehouse() -> None:
+        try:
+            warehouse.load(Watched())
+        finally:
+            reading.set()
 
     def stage_hourly() -> None:
+        reading.wait()
         for hour in hours:
             stage.load(replace(feeds, delivered_by=hour), tables, hour, hour, by_delivery=True)
 
-    def load_warehouse() -> None:
-        warehouse.load(stage, complete_at_start)
-
-    side_by_side(stage.spark, lambda job: job(), [stage_hourly, load_warehouse])
+    side_by_side(stage.spark, lambda job: job(), [load_warehouse, stage_hourly])
     warehouse.load(stage)

@@ -18,12 +18,14 @@ from innstar.functions.clock import Span, clock_time
 from innstar.operators.frames import union_all
 from innstar.operators.run_log import watermarks_by_table
 from innstar.operators.scd2 import build_history, explain_changes, show_versions
-from innstar.operators.skew import lookup_join
+from innstar.operators.skew import lookup_join, shared_sample
 from innstar.operators.validation import IS_ORPHAN
+from innstar.plans.backfill import backfill
 from innstar.plans.drills import load_while_staging, load_with_interruptions
 from innstar.plans.end_to_end import load_and_publish
 from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.warehouse import Warehouse
+from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.scratch import scratch_folder
 from innstar.specs import Fact, Feed, HistoryDimension
@@ -66,10 +68,7 @@ def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns, per run and table, the rows found in the stage and its quarantine beside the count
     that was logged.
     """
-    stage = Stage(spark, scratch_folder(spark))
-    for cutoff in (hotel.NEW_YEAR, hotel.MID_YEAR, None):
-        feeds = FeedFolder(spark, source_dir, delivered_by=cutoff)
-        stage.load(feeds, hotel.FEEDS, cutoff or hotel.RUN_TIME, until=cutoff)
+    stage = _staged_by_change_time(spark, source_dir)
     written = union_all(
         stage.table(t).batches().selectExpr("run_number", f"'{t.name}' AS table_name", "reason")
         for t in hotel.FEEDS
@@ -84,6 +83,28 @@ def stage_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.select(*found.columns, "records_processed").fillna(0)
 
 
+def backfill_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recover the rows that three runs by change time missed, and orphans whose parents came.
+
+    Returns per table how many rows were missed, how many of those and of the former orphans are
+    now staged, and what the stage and its quarantine hold in the end.
+    """
+    stage = _staged_by_change_time(spark, source_dir)
+    loads = backfill(stage, FeedFolder(spark, source_dir), hotel.FEEDS, hotel.RUN_TIME)
+    logged = {load.table_name: load.counts for load in loads}
+
+    def outcome(table: Feed) -> DataFrame:
+        counts = logged[table.name]
+        return stage.table(table).held().selectExpr(
+            f"'{table.name}' AS table_name",
+            *(f"{counts[name]}L AS {name}_rows" for name in ("missed", "recovered", "released")),
+            "count_if(NOT quarantined) AS staged_rows",
+            "count_if(quarantined) AS quarantined_rows",
+        )
+
+    return union_all(map(outcome, hotel.FEEDS))
+
+
 def stage_booking_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the bookings that have their guest and room category and no null."""
     stage = Stage(spark, scratch_folder(spark))
@@ -152,7 +173,7 @@ def concurrent_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged.selectExpr(
         "run_number AS stage_run",
         "table_name",
-        "watermark AS delivered_by",
+        f"TIMESTAMP_NTZ '{backlog}' + INTERVAL 1 HOUR * (run_number - 1) AS delivered_by",
         "counts['accepted'] AS staged_rows",
         "counts['quarantined'] AS quarantined_rows",
     ).join(
@@ -240,6 +261,56 @@ def load_maintenance_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded_facts(spark, source_dir, hotel.EXPENSES, ["amount", "is_unscheduled"])
 
 
+def text_feed_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the revenue that comes as text along with the typed, and load both into one table."""
+    root, tables = scratch_folder(spark), [hotel.ROOMS, hotel.REVENUE_WITH_TEXT]
+    stage, warehouse = Stage(spark, root), Warehouse(spark, root, tables)
+    stage.load(FeedFolder(spark, source_dir), tables, hotel.RUN_TIME, by_delivery=True)
+    warehouse.load(stage)
+    postings = _with_versions(warehouse, hotel.REVENUE, warehouse.read(hotel.REVENUE))
+    return postings.select(
+        "line_id", "amount", "date_id", "room_category_id", "category_name", "room_valid_from"
+    )
+
+
+def rekey_restated_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all but the late dimension rows, restate the histories with those, and repair the facts.
+
+    A row is late if it came an hour or more after its change. Returns each fact that had its
+    versions before or has them now, with what the repair did to it.
+    """
+    feeds, facts = FeedFolder(spark, source_dir), [hotel.BOOKINGS, hotel.REVENUE, hotel.EXPENSES]
+    dimensions = [replace(dimension, restate=True) for dimension in _VERSION_START]
+    warehouse = Warehouse(spark, scratch_folder(spark), [*dimensions, *facts])
+    is_late = "(load_dttm - last_update >= INTERVAL 1 HOUR) IS TRUE"
+
+    def merge(tables: Sequence[Feed], wanted: str, run: int) -> None:
+        side_by_side(spark, lambda t: warehouse.merge(t, feeds.valid(t).where(wanted), run), tables)
+
+    def outcome(fact: Fact) -> DataFrame:
+        rows = warehouse.table(fact).corrected().where("reason IS NULL OR action = 'withdrawn'")
+        keys = (dimension.surrogate_key for dimension in fact.dimensions)
+        rows = rows.withColumns({key: F.expr(f"if(reason IS NULL, {key}, NULL)") for key in keys})
+        return _with_versions(warehouse, fact, rows).withColumn("table_name", F.lit(fact.name))
+
+    merge(dimensions, f"NOT {is_late}", run=1)
+    merge(facts, "true", run=1)
+    merge(dimensions, is_late, run=2)
+    side_by_side(spark, warehouse.rekey, facts)
+    return union_all(side_by_side(spark, outcome, facts)).selectExpr(
+        "table_name",
+        "created_at",
+        "room_category_id",
+        "guest_id",
+        "maintenance_type_id",
+        "room_valid_from",
+        "guest_valid_from",
+        "type_valid_from",
+        "current_price AS room_price",
+        "action",
+    )
+
+
 def load_stay_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append stays in two runs, giving each a lasting id of its own."""
     warehouse = loaded_warehouse(spark, source_dir, [hotel.STAYS], hotel.MID_YEAR)
@@ -287,12 +358,30 @@ def _loaded_facts(
 ) -> DataFrame:
     """The stored facts, with the business key and start of each version that they point to."""
     warehouse = loaded_warehouse(spark, source_dir, [*fact.dimensions, fact])
-    rows = stored = warehouse.read(fact)
     shown = [*measures, *(f"{day}_id" for day in fact.dates)]
     for dimension in fact.dimensions:
-        versions = warehouse.read(dimension).selectExpr(
-            dimension.surrogate_key, dimension.key, f"valid_from AS {_VERSION_START[dimension]}"
-        )
-        rows = lookup_join(rows, versions, [dimension.surrogate_key], probe=stored)
-        shown += versions.columns
-    return rows.select(*shown)
+        shown += [dimension.surrogate_key, dimension.key, _VERSION_START[dimension]]
+    return _with_versions(warehouse, fact, warehouse.read(fact)).select(*shown)
+
+
+def _with_versions(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Add the business key and start of each version that is pointed to, and a room's attributes."""
+    keys = [dimension.surrogate_key for dimension in fact.dimensions]
+    with shared_sample(rows.select(*keys)) as sample:
+        for key, dimension in zip(keys, fact.dimensions):
+            versions = warehouse.read(dimension).selectExpr(
+                key,
+                *{dimension.key}.difference(rows.columns),
+                *(dimension.attributes if dimension is hotel.ROOMS else ()),
+                f"valid_from AS {_VERSION_START[dimension]}",
+            )
+            rows = lookup_join(rows, versions, [key], "left", sample)
+    return rows
+
+
+def _staged_by_change_time(spark: SparkSession, source_dir: str) -> Stage:
+    stage = Stage(spark, scratch_folder(spark))
+    for cutoff in (hotel.NEW_YEAR, hotel.MID_YEAR, None):
+        feeds = FeedFolder(spark, source_dir, delivered_by=cutoff)
+        stage.load(feeds, hotel.FEEDS, cutoff or hotel.RUN_TIME, until=cutoff)
+    return stage

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innstar.functions.clock import Span, clock_time
+from innstar.functions.text import parse_strictly
+from innstar.operators.frames import union_all
 from innstar.operators.validation import IS_ORPHAN, with_reason
+from innstar.plans import watermarks
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder, Source
-from innstar.sources.load_log import Load, LoadLog
-from innstar.sources.sizes import repeatable
+from innstar.sources.load_log import Load, LoadLog, listed_once
+from innstar.sources.scratch import materialize, short_lived_tables
+from innstar.sources.sizes import is_from_files, is_small, repeatable
 from innstar.sources.tables import AppendTable
-from innstar.specs import Fact, Feed, parents_of
+from innstar.specs import Fact, Feed, parents_of, text_feed_of
 
 
 class Batches(Protocol):
@@ -29,6 +35,84 @@ class Batches(Protocol):
         """A table's rows from a range of runs."""
 
 
+@dataclass(frozen=True)
+class Extract:
+    """What a run takes from the source for one table, and what that means for the next run."""
+
+    rows: Callable[[], DataFrame]
+    # The column that the watermark goes by.
+    column: str | None = None
+    # Given the newest time read that is not in the future, up to when the source is now final.
+    final: Callable[[datetime | None], datetime | None] = watermarks.trailing
+    # Whether the rows include all orphans of the quarantine, to be judged again.
+    retries_orphans: bool = False
+    # Further SQL aggregates to log.
+    counts: Mapping[str, str] = field(default_factory=dict)
+
+
+class StageTable(AppendTable):
+    """A feed's columns, stamped with the ``run_time``. Lines from text keep it if they fail."""
+
+    def __init__(self, log: LoadLog, feed: Feed):
+        self.feed, self.text_feed = feed, text_feed_of(feed)
+        columns, texts = feed.schema | {"run_time": "timestamp_ntz"}, {}
+        if self.text_feed:
+            columns |= feed.lineage | {"from_text": "boolean"}
+            texts = {f"{name}_text": "string" for name in feed.columns}
+        super().__init__(log, feed.name, columns, quarantined=columns | texts)
+
+    @property
+    def is_typed(self) -> str:
+        """The SQL condition for rows that did not come as text."""
+        return "from_text IS NULL" if self.text_feed else "true"
+
+    @property
+    def text_checks(self) -> dict[str, str]:
+        """The checks that tell text which does not parse from a null."""
+        checks = {}
+        for name in self.feed.columns if self.text_feed else ():
+            checks[f"{name}:null"] = f"{name} IS NOT NULL OR {name}_text IS NOT NULL"
+            checks[f"{name}:malformed"] = f"{name} IS NOT NULL OR {name}_text IS NULL"
+        return checks
+
+    def held(self, runs: Iterable[int] | None = None) -> DataFrame:
+        """The staged and the quarantined rows, by default those of all runs."""
+        attempts = self.log.successes(self.name)
+        chosen = attempts if runs is None else {run: attempts[run] for run in runs}
+        return self.batches(chosen).where(self._is_current())
+
+    def quarantine(self) -> DataFrame:
+        return super().quarantine().where(self._is_current())
+
+    def stamped(self, rows: DataFrame, run_time: datetime) -> DataFrame:
+        """Rows from a source that keeps no delivery times count as delivered at ``run_time``."""
+        undelivered = (name for name in self.feed.delivery if name not in rows.columns)
+        return rows.withColumns(dict.fromkeys(["run_time", *undelivered], clock_time(run_time)))
+
+    def new_lines(self, source: Source, run_time: datetime) -> list[DataFrame]:
+        """The lines of the text feed, if there is one, that no run has taken; parsed and stamped."""
+        if not self.text_feed:
+            return []
+        feed, line_id = self.feed, self.text_feed.line_id
+        taken = self.batches().where("from_text").select(F.col(line_id).alias("_taken"))
+        lines = source.read(self.text_feed).join(taken, F.expr(f"{line_id} <=> _taken"), "anti")
+        parsed = lines.select(
+            line_id,
+            F.lit(True).alias("from_text"),
+            *(F.col(name).alias(f"{name}_text") for name in feed.columns),
+            *(
+                parse_strictly(name, kind, name in feed.non_negative).alias(name)
+                for name, kind in feed.columns.items()
+            ),
+        )
+        return [self.stamped(parsed, run_time)]
+
+    def _is_current(self) -> str:
+        """False for the orphans that a later run has judged again."""
+        retried = self.log.last_success(self.name).retry_run
+        return f"reason IS NULL OR run_number >= {retried} OR NOT {IS_ORPHAN}"
+
+
 class Stage:
     """The stage tables under ``root``, with their quarantine and their log."""
 
@@ -44,88 +128,133 @@ class Stage:
         until: datetime | None = None,
         by_delivery: bool = False,
     ) -> list[Load]:
-        """Run once: stage what is newer than each table's watermark and not after ``until``.
+        """Run once: stage the rows beyond each table's watermark, not after ``until``, that are new.
 
         Rows are found by their change time, which misses those that reach the source after the
-        watermark has passed them. ``by_delivery`` goes by delivery time instead and catches them.
-        The new watermark is ``until``, or without one the newest time that was read; so give
-        ``until`` if the newest delivery may still be incomplete.
+        watermark has passed them; ``backfill`` recovers those. ``by_delivery`` goes by delivery
+        time instead and catches them at once.
 
-        Dimensions go first and a failure stops the run, so no fact is staged ahead of its
-        dimensions. The next run simply takes up each table where it was left.
+        The watermark never passes ``run_time``. By change time it moves to ``until``, if that is
+        given. Otherwise it trails the newest row; see ``watermarks``.
         """
-        run_number = max(self.log.last_runs(self.log.table_names()), default=0) + 1
-        facts = [table for table in tables if isinstance(table, Fact)]
-        dimensions = [table for table in tables if table not in facts]
 
-        def extract(table: Feed) -> tuple[DataFrame, Span]:
+        def open_table(table: Feed) -> Extract:
             column = (by_delivery and table.delivered_at) or table.changed_at
-            last = self.log.last_success(table.name)
+            last, target = self.log.last_success(table.name), self.table(table)
             if last.watermark_column not in (None, column):
                 raise ValueError(f"{table.name} has been staged by {last.watermark_column} so far")
             span = Span(column, last.watermark, until)
-            with self.log.opening(table.name, run_number):
-                return source.read(table, span), span
+            rows = source.read(table, span)
+            if last.open_runs:
+                staged = target.held(last.open_runs).where(target.is_typed)
+                rows = watermarks.without_staged(rows, staged, span, last)
+            rows = union_all([target.stamped(rows, run_time), *target.new_lines(source, run_time)])
+            if until and column == table.changed_at:
+                return Extract(lambda: rows, column, final=lambda _: min(until, run_time))
+            return Extract(lambda: rows, column)
+
+        return self.run(source, tables, run_time, open_table)
 
+    @listed_once()
+    @short_lived_tables()
+    def run(
+        self,
+        source: Source,
+        tables: Sequence[Feed],
+        run_time: datetime,
+        open_table: Callable[[Feed], Extract],
+    ) -> list[Load]:
+        """Check and append an extract of each table, as one new run.
+
+        Dimensions go first and a failure stops the run, so no fact is staged ahead of its
+        dimensions. The next run simply takes up each table where it was left.
+        """
+        run_number = max(self.log.last_runs(self.log.table_names()), default=0) + 1
+        facts = [table for table in tables if isinstance(table, Fact)]
+        dimensions = [table for table in tables if table not in facts]
         # Opening a table fixes its list of files. Facts are opened first, so that whatever was
         # delivered to the dimensions before them is part of this run too.
-        extracts = {table: extract(table) for table in (*facts, *dimensions)}
+        extracts, parents = {}, {}
+        for table in (*facts, *dimensions):
+            with self.log.opening(table.name, run_number):
+                extracts[table] = open_table(table)
 
         def load_one(table: Feed) -> Load:
-            rows, span = extracts[table]
-            return self.append(table, rows, source, run_number, run_time, span)
+            return self._append(table, extracts[table], parents, run_number, run_time)
 
         loads = side_by_side(self.spark, load_one, dimensions)
+        if facts:
+            with self.log.opening(facts[0].name, run_number):
+                parents |= self._parent_keys(source, facts)
         return loads + side_by_side(self.spark, load_one, facts)
 
+    @short_lived_tables()
     def append(
+        self, table: Feed, rows: DataFrame, parents: Source, run_number: int, run_time: datetime
+    ) -> Load:
+        """Check and append one batch that a stream has found. No watermark moves."""
+        extract = Extract(lambda: self.table(table).stamped(rows, run_time))
+        with self.log.opening(table.name, run_number):
+            keys = self._parent_keys(parents, [table])
+        return self._append(table, extract, keys, run_number, run_time)
+
+    def table(self, table: Feed) -> StageTable:
+        return StageTable(self.log, table)
+
+    def read(self, table: Feed, after_run: int = 0, until_run: int | None = None) -> DataFrame:
+        """The staged rows of a range of runs."""
+        return self.table(table).read(after_run, until_run)
+
+    def last_run(self, tables: Sequence[Feed]) -> int:
+        """The newest run that is complete for all of these tables."""
+        return self.log.last_run(table.name for table in tables)
+
+    def _parent_keys(self, source: Source, tables: Sequence[Feed]) -> dict[Feed, DataFrame]:
+        """A database is asked for each parent once, and a large one that facts share is read once."""
+        users = Counter(parent for table in tables for parent in parents_of(table))
+
+        def keys(parent: Feed) -> DataFrame:
+            rows = source.read(parent).select(parent.key)
+            is_cheap = is_small(rows) or (users[parent] == 1 and is_from_files(rows))
+            return rows if is_cheap else materialize(rows.distinct())
+
+        return dict(zip(users, side_by_side(self.spark, keys, users)))
+
+    def _append(
         self,
         table: Feed,
-        rows: DataFrame,
-        parents: Source,
+        extract: Extract,
+        parents: Mapping[Feed, DataFrame],
         run_number: int,
         run_time: datetime,
-        span: Span | None = None,
     ) -> Load:
-        """Check one batch and append it, quarantining orphans and invalid rows.
-
-        The logged count is the number of rows that have their parents, valid or not. If the
-        batch was extracted by a ``span``, the watermark moves to its end. Rows from a source that
-        keeps no delivery times count as delivered at ``run_time``.
-        """
-        stamps = ["run_time", *(name for name in table.delivery if name not in rows.columns)]
-        stamped = rows.withColumns(dict.fromkeys(stamps, clock_time(run_time)))
+        """Quarantines orphans and invalid rows. Logs the number of rows that have their parents."""
+        target, known = self.table(table), {p.key: parents[p] for p in parents_of(table)}
+        # A row without a time counts as the oldest there can be.
+        time = f"nvl({extract.column or table.changed_at}, TIMESTAMP_NTZ '{datetime.min}')"
+        time = f"if({target.is_typed}, {time}, NULL)"
+        counts = {"orphans": f"count_if({IS_ORPHAN})", **extract.counts}
 
         def work(load: Load) -> int:
-            # The parent check reads its inputs several times, and a database is asked only once.
-            known = {p.key: repeatable(parents.read(p).select(p.key)) for p in parents_of(table)}
-            checked = with_reason(repeatable(stamped) if known else stamped, table, known)
-            newest = f"max({span.column if span else table.changed_at})"
-            seen = self.table(table).write(
-                load, checked, orphans=f"count_if({IS_ORPHAN})", newest=newest
+            # The parent check reads its input several times, and a database is asked only once.
+            rows = repeatable(extract.rows()) if known else extract.rows()
+            seen = target.write(
+                load,
+                with_reason(rows, table, known, target.text_checks),
+                newest=f"max({time})",
+                newest_past=f"max(if({time} <= TIMESTAMP_NTZ '{run_time}', {time}, NULL))",
+                **counts,
             )
-            if span:
-                ends = (span.after, span.until or seen["newest"])
-                load.watermark = max(filter(None, ends), default=None)
-                load.watermark_column = span.column
-            load.counts["orphans"] = seen["orphans"]
+            if extract.column:
+                final = extract.final(seen["newest_past"])
+                watermarks.advance(load, extract.column, final, seen["newest"])
+            if extract.retries_orphans:
+                load.retry_run = load.run_number
+            load.counts |= {name: seen[name] for name in counts}
             return seen["accepted"] + seen["quarantined"] - seen["orphans"]
 
         return self.log.run(table.name, run_number, work)
 
-    def table(self, table: Feed) -> AppendTable:
-        """The stored table: the source's columns, stamped with the ``run_time``."""
-        columns = table.schema | {"run_time": "timestamp_ntz"}
-        return AppendTable(self.log, table.name, columns, quarantined=columns)
-
-    def read(self, table: Feed, after_run: int = 0, until_run: int | None = None) -> DataFrame:
-        """The staged rows of a range of runs."""
-        return self.table(table).read(after_run, until_run)
-
-    def last_run(self, tables: Sequence[Feed]) -> int:
-        """The newest run that is complete for all of these tables."""
-        return self.log.last_run(table.name for table in tables)
-
 
 @dataclass(frozen=True)
 class Deliveries:

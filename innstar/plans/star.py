@@ -11,7 +11,7 @@ from innstar.functions.calendar import key_date
 from innstar.operators.point_in_time import Versions
 from innstar.operators.scd1 import last_delivered
 from innstar.operators.scd2 import build_history
-from innstar.operators.skew import lookup_join
+from innstar.operators.skew import lookup_join, shared_sample
 from innstar.plans.warehouse import Warehouse
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
@@ -44,12 +44,12 @@ class StoredStar:
         return self.warehouse.read(dimension, self.until_run)
 
     def facts(self, fact: Fact, *columns: str) -> DataFrame:
-        rows = scanned = self.scan(fact)
-        for dimension, wanted in _owners(fact, columns).items():
-            if wanted:
-                key = dimension.surrogate_key
-                versions = self.warehouse.table(dimension).read(self.until_run)
-                rows = lookup_join(rows, versions.select(key, *wanted), [key], probe=scanned)
+        rows, keys = self.scan(fact), [dimension.surrogate_key for dimension in fact.dimensions]
+        with shared_sample(rows.select(*keys)) as sample:
+            for key, (dimension, wanted) in zip(keys, _owners(fact, columns).items()):
+                if wanted:
+                    versions = self.dimension(dimension).select(key, *wanted)
+                    rows = lookup_join(rows, versions, [key], probe=sample)
         dates = (key_date(f"{day}_id").alias(day) for day in fact.dates)
         return rows.select(*fact.measures, *dates, *columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from innstar.operators import scd2
 from innstar.operators.facts import fact_columns, key_facts
 from innstar.operators.point_in_time import Versions
 from innstar.operators.scd1 import overwrite_changes
+from innstar.operators.skew import shared_sample
+from innstar.plans.corrections import CorrectedFacts
 from innstar.plans.stage import Batches
 from innstar.session import side_by_side
-from innstar.sources.load_log import Load, LoadLog
+from innstar.sources.load_log import Load, LoadLog, listed_once
 from innstar.sources.tables import AppendTable, KeyedTable, TableSet
 from innstar.specs import Fact, Feed, HistoryDimension, OverwrittenDimension, parents_of
 
@@ -33,9 +36,16 @@ class Warehouse:
         self.tables = {table.name: table for table in tables}
         if missing := {p.name for t in tables for p in parents_of(t)} - self.tables.keys():
             raise ValueError(f"the facts need the dimensions {sorted(missing)}")
+        for fact in filter(self.is_restated, tables):
+            if not all(self.tables[dimension.name].restate for dimension in fact.dimensions):
+                raise ValueError(f"either all dimensions of {fact.name} are restated, or none")
+            # Corrections need an id for each fact, and themselves try the unmatched ones again.
+            row_id = fact.row_id or "fact_id"
+            self.tables[fact.name] = replace(fact, row_id=row_id, retry_unmatched=False)
         self.log = log or LoadLog(spark, root, LAYER)
         self._calendar = TableSet(spark, root, CALENDAR_TABLE, LAYER)
 
+    @listed_once()
     def load(self, stage: Batches, until_run: int | None = None) -> list[Load]:
         """Run once: load the stage runs that no successful load has consumed.
 
@@ -66,26 +76,60 @@ class Warehouse:
             loads += side_by_side(self.spark, load_one, wave)
         return loads
 
+    @listed_once()
     def catch_up(self, stage: Batches) -> list[Load]:
         """Finish an interrupted run, if there is one, and then do a new run."""
         interrupted = len(set(self.log.last_runs(self.tables))) > 1
         return (self.load(stage) if interrupted else []) + self.load(stage)
 
+    @listed_once()
     def merge(self, table: Feed, rows: DataFrame, run_number: int, source_run: int = 0) -> Load:
         """Merge one batch of valid rows into one table. Repeating a run changes nothing."""
         table = self.tables[table.name]
+        if self.is_restated(table):
+            self.rekey(table)
 
         def work(load: Load) -> int:
             load.source_run = max(load.source_run, source_run)
-            batch = rows.select(*table.schema)
             if isinstance(table, Fact):
-                return self._append_facts(table, batch, load)
+                return self._append_facts(table, rows.select(*table.schema, *table.lineage), load)
+            batch = rows.select(*table.schema)
             if isinstance(table, HistoryDimension):
                 return self._merge_history(table, batch, load)
             return self._overwrite(table, batch, load)
 
         return self.log.run(table.name, run_number, work)
 
+    @listed_once()
+    def rekey(self, fact: Fact) -> Load:
+        """Point the stored facts at the versions that their restated dimensions have now.
+
+        Facts that lose their version enter the quarantine, and those that gain one leave it. Each
+        merge of facts does this first. Without a new dimension run it does nothing.
+        """
+        fact, facts = self.tables[fact.name], self.table(fact)
+        if not self.is_restated(fact):
+            raise ValueError(f"the dimensions of {fact.name} are not restated")
+        names = [dimension.name for dimension in fact.dimensions]
+        runs = dict(zip(names, self.log.last_runs(names)))
+
+        def work(load: Load) -> int:
+            followed, load.dimension_runs = load.dimension_runs, runs
+            if not self.log.last_run([fact.name]):
+                return 0
+            restated = {}
+            for dimension in fact.dimensions:
+                stored, name = self.table(dimension), dimension.name
+                attempts = stored.attempts(followed.get(name, 0), runs[name])
+                restated[dimension.key] = stored.batches(attempts)
+            return facts.correct(load, restated, lambda rows: self._keyed(fact, rows))
+
+        return self.log.run(facts.corrections.name, sum(runs.values()), work)
+
+    def is_restated(self, table: Feed) -> bool:
+        """Whether this is a fact table whose versions late changes may alter."""
+        return any(self.tables[parent.name].restate for parent in parents_of(table))
+
     def read(self, table: Feed, until_run: int | None = None) -> DataFrame:
         """A table as it is now, or as it was after a run. A history has one row per version."""
         return self._shown(table, self.table(table).read(until_run=until_run))
@@ -101,29 +145,51 @@ class Warehouse:
 
     def create_calendar(self, days: Calendar) -> None:
         """Store the calendar dimension, unless there is one already."""
-        self._calendar.publish({CALENDAR_TABLE: lambda: days.table(self.spark)}, run_number=1)
+        if not self._calendar.is_published():
+            self.extend_calendar(days)
+
+    def extend_calendar(self, days: Calendar) -> None:
+        """Add those of these days that the calendar lacks, and any between. Stored days stay."""
+        stored = self.calendar_days()
+        if stored:
+            days = Calendar(min(days.first, stored.first), max(days.last, stored.last))
+        if days != stored:
+            rows = days.table(self.spark)
+            missing = rows.where(~stored.covers("full_date")) if stored else rows
+            self._calendar.publish({CALENDAR_TABLE: missing})
 
     def calendar(self) -> DataFrame:
         """The stored calendar dimension, to which the facts' date keys point."""
-        return self._calendar.read(CALENDAR_TABLE)
+        return self._calendar.read_appended(CALENDAR_TABLE)
+
+    def calendar_days(self) -> Calendar | None:
+        """The days of the stored calendar, which has no gaps, or None if there is none."""
+        days = self._calendar.read_appended(CALENDAR_TABLE, "full_date date")
+        first, last = days.selectExpr("min(full_date)", "max(full_date)").first()
+        return first and Calendar(first, last)
 
     def table(self, table: Feed) -> AppendTable | KeyedTable:
         """The stored form of a table. Dimension rows note the ``action`` that last wrote them."""
         table = self.tables[table.name]
+        if self.is_restated(table):
+            return CorrectedFacts(self.log, table)
         if isinstance(table, Fact):
-            return AppendTable(self.log, table.name, fact_columns(table), table.schema)
+            evidence = table.schema | table.lineage
+            return AppendTable(self.log, table.name, fact_columns(table), evidence)
         described, noted = table.types(table.key, *table.attributes), {"action": "string"}
         if isinstance(table, OverwrittenDimension):
             return KeyedTable(self.log, table.name, described | noted, [table.key])
+        if table.restate:
+            described, noted = table.schema, noted | {"differs_from": "timestamp_ntz"}
         sk = table.surrogate_key
-        columns = {sk: "bigint"} | (table.schema if table.restate else described) | scd2.VALIDITY
+        columns = {sk: "bigint"} | described | scd2.VALIDITY
         return KeyedTable(self.log, table.name, columns | noted, [sk], table.schema)
 
     def _shown(self, table: Feed, stored: DataFrame) -> DataFrame:
         """Leave out the changes of a restated history that start no version."""
         table = self.tables[table.name]
         restated = isinstance(table, HistoryDimension) and table.restate
-        return stored.where(scd2.STARTS_VERSION) if restated else stored
+        return stored.where(scd2.STARTS_VERSION).drop("differs_from") if restated else stored
 
     def _overwrite(self, dimension: OverwrittenDimension, batch: DataFrame, load: Load) -> int:
         """Counts the keys inserted or updated."""
@@ -134,13 +200,14 @@ class Warehouse:
     def _merge_history(self, dimension: HistoryDimension, batch: DataFrame, load: Load) -> int:
         """Counts versions opened plus versions closed; for a restated history, rows written."""
         target = self.table(dimension)
-        stored = target.read_for(batch, dimension.key)
-        if dimension.restate:
-            changes = scd2.restate_changes(stored, batch, dimension, load.last_key)
-            count = "count(*)"
-        else:
-            changes = scd2.merge_changes(stored, batch, dimension, load.last_key)
-            count = "count_if(action = 'added') + count_if(reason IS NULL AND NOT is_active)"
+        with shared_sample(batch.select(dimension.key, dimension.changed_at)) as sample:
+            stored = target.read_for(batch, dimension.key, sample)
+            if dimension.restate:
+                changes = scd2.restate_changes(stored, batch, dimension, load.last_key)
+                count = "count(*)"
+            else:
+                changes = scd2.merge_changes(stored, batch, dimension, load.last_key, sample)
+                count = "count_if(action = 'added') + count_if(reason IS NULL AND NOT is_active)"
         seen = target.write(load, changes, processed=count, top=f"max({dimension.surrogate_key})")
         load.last_key = max(load.last_key, seen["top"] or 0)
         return seen["processed"]
@@ -148,16 +215,22 @@ class Warehouse:
     def _append_facts(self, fact: Fact, batch: DataFrame, load: Load) -> int:
         """Counts the facts that found their versions."""
         if fact.retry_unmatched:
-            batch = batch.union(self.unmatched(fact).select(*fact.schema))
+            batch = batch.union(self.unmatched(fact).select(*batch.columns))
             load.retry_run = load.run_number
+        keyed = self._keyed(fact, batch, load.last_key)
+        seen = self.table(fact).write(load, keyed, top=f"max({fact.row_id or 0})")
+        load.last_key = max(load.last_key, seen["top"] or 0)
+        return seen["accepted"]
+
+    def _keyed(self, fact: Fact, events: DataFrame, last_key: int = 0) -> DataFrame:
+        """One sample of the events tells their number and their hot keys for all dimensions."""
 
         def history(dimension: HistoryDimension) -> tuple[str, Versions]:
-            stored = self.table(dimension).read_for(batch, dimension.key)
+            stored = self.table(dimension).read_for(events, dimension.key, sample)
             rows = self.read(dimension) if stored is None else self._shown(dimension, stored)
             return dimension.name, Versions(rows, dimension.key)
 
-        histories = dict(side_by_side(self.spark, history, fact.dimensions))
-        keyed = key_facts(batch, fact, histories, load.last_key)
-        seen = self.table(fact).write(load, keyed, top=f"max({fact.row_id or 0})")
-        load.last_key = max(load.last_key, seen["top"] or 0)
-        return seen["accepted"]
+        keys = [dimension.key for dimension in fact.dimensions]
+        with shared_sample(events.select(*keys, fact.changed_at)) as sample:
+            histories = dict(side_by_side(self.spark, history, fact.dimensions))
+            return key_facts(events, fact, histories, last_key, sample)

@@ -13,22 +13,20 @@ from innstar.sources.load_log import Load, LoadLog
 from innstar.sources.scratch import materialize, scratch_folder
 from innstar.sources.sizes import reusable
 from innstar.sources.tables import KeyedTable
+from innstar.streaming.job import StreamJob
 
 # A sketch has 2 ** 15 registers: 32 KiB, for a standard error of 0.6%.
 SKETCH_BITS = 15
 
 
 def approx_active_guests(
-    spark: SparkSession, source_dir: str, root: str | None = None, run_number: int = 1
+    spark: SparkSession, source_dir: str, root: str | None = None
 ) -> DataFrame:
     """Bookings and estimated distinct guests per month, per year and in all.
 
-    Each further run under the same ``root`` adds a folder of new bookings to the stored sketches.
+    Each further run under the same ``root`` adds the files that are new to the stored sketches.
     """
-    root = root or scratch_folder(spark)
-    sketches = GuestSketches(spark, root)
-    sketches.add(FeedFolder(spark, source_dir).valid(hotel.BOOKINGS), run_number)
-    return sketches.estimates()
+    return GuestSketchStream(FeedFolder(spark, source_dir), root or scratch_folder(spark)).drain()
 
 
 def guest_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,6 +66,23 @@ class GuestSketches:
         )
 
 
+class GuestSketchStream(StreamJob):
+    """Adds each file of bookings to the sketches, once."""
+
+    def __init__(self, feeds: FeedFolder, root: str):
+        self.sketches = GuestSketches(feeds.spark, root)
+        super().__init__(feeds, self.sketches.table)
+
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.feeds.stream(hotel.BOOKINGS, files_per_batch).where(hotel.BOOKINGS.is_valid)
+
+    def apply(self, batch: DataFrame, run_number: int) -> None:
+        self.sketches.add(batch, run_number)
+
+    def read(self) -> DataFrame:
+        return self.sketches.estimates()
+
+
 def resolve_persons(guests: DataFrame) -> DataFrame:
     """Each ``guest_id`` with the least id of its person (``person_id``) and their ``id_count``.
 

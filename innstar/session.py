@@ -26,12 +26,14 @@ class Setting(NamedTuple):
 
 # Input files up to this size fit one task: they may be broadcast and are not searched for skew.
 SMALL_INPUT_BYTES = Setting("spark.innstar.smallInputBytes", 10 * 1024 * 1024)
-# The most that a dimension history may grow to when it is indexed by week for a broadcast.
+# The most memory that a lookup table, or a history indexed by week, may take as a broadcast.
 BROADCAST_INDEX_BYTES = Setting("spark.innstar.broadcastIndexBytes", 32 * 1024 * 1024)
 # A hot key is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Setting("spark.innstar.minSliceRows", 50_000)
 # The most 64-bit words in the Bloom filter that narrows a stored table to the keys of a batch.
-KEY_FILTER_WORDS = Setting("spark.innstar.keyFilterWords", 8 * 1024 * 1024)
+KEY_FILTER_WORDS = Setting("spark.innstar.keyFilterWords", 1024 * 1024)
+# While a table's batches have fewer rows than this, they are gathered into few files.
+SMALL_BATCH_ROWS = Setting("spark.innstar.smallBatchRows", 1_000_000)
 # A keyed table is rewritten in full once this many batches of changes lie on top of it.
 MAX_CHANGE_BATCHES = Setting("spark.innstar.maxChangeBatches", 16)
 # How many independent Spark jobs are submitted at the same time.
@@ -43,6 +45,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise each batch is sorted just to part its accepted rows from its quarantined ones.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and marts repeat the same generated code, far more of it than Spark keeps by default.

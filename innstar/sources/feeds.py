@@ -16,6 +16,9 @@ from innstar.specs import Feed, Table, ddl
 class Source(Protocol):
     """Where the stage takes its rows from."""
 
+    # Whether rows stay as they were delivered and say when that was, unlike those of a database.
+    keeps_deliveries: bool
+
     def read(self, table: Table, span: Span | None = None) -> DataFrame:
         """The table's declared columns; only rows within ``span``, if one is given."""
 
@@ -31,6 +34,8 @@ class FeedFolder:
     path: str
     delivered_by: datetime | None = None
 
+    keeps_deliveries = True
+
     def read(self, table: Table, span: Span | None = None) -> DataFrame:
         """The table's declared columns; only rows within ``span``, if one is given."""
         reader = self.spark.read.schema(ddl(table.schema))

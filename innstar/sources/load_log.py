@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta, timezone
 
@@ -53,6 +54,12 @@ class Load:
     watermark: datetime | None = None
     watermark_column: str | None = None
     source_run: int = 0
+    # The stage runs that hold rows beyond the watermark, each with its newest time.
+    open_runs: dict[int, datetime] = field(default_factory=dict)
+    # For corrections of facts: how far each restated dimension has been followed.
+    dimension_runs: dict[str, int] = field(default_factory=dict)
+    # The accepted rows of all runs so far.
+    total_rows: int = 0
     # The last run that tried the quarantined rows again.
     retry_run: int = 0
     # The greatest surrogate key or row id given out.
@@ -69,9 +76,25 @@ class Load:
         values = json.loads(text)
         for name in ("start_time", "end_time", "watermark"):
             values[name] = values[name] and datetime.fromisoformat(values[name])
+        times = values.get("open_runs", {})
+        values["open_runs"] = {int(run): datetime.fromisoformat(times[run]) for run in times}
         return cls(**values)
 
 
+# The successes of each table by the folder of its entries, while ``listed_once`` is in force.
+_listings: ContextVar[dict[str, dict[int, str]]] = ContextVar("listings")
+
+
+@contextmanager
+def listed_once() -> Iterator[None]:
+    """Within the block each table's log is listed once, and only the block's own runs are added."""
+    token = _listings.set(_listings.get({}))
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
 def utc_now() -> datetime:
     """The present time in UTC, without a zone."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -86,6 +109,7 @@ class LoadLog:
         self.data_path = f"{root}/{layer}"
         self._folder = Folder(spark, f"{root}/log/{layer}")
 
+    @listed_once()
     def run(self, table_name: str, run_number: int, work: Callable[[Load], int]) -> Load:
         """Log the start, call ``work``, and log its count as a success or its error as a failure.
 
@@ -102,7 +126,7 @@ class LoadLog:
         try:
             with short_lived_tables():
                 load.records_processed = work(load)
-            if self.last_run([table_name]) != previous.run_number:
+            if max(self._list_successes(table_name), default=0) != previous.run_number:
                 raise RuntimeError(f"another job loaded {table_name} in the meantime")
         except Exception as error:
             self._fail(as_started, error)
@@ -125,24 +149,27 @@ class LoadLog:
         """Add an entry. A success entry is what makes the attempt's files visible."""
         name = self._entry(load.table_name, load.status, load.run_number, load.attempt)
         self._folder.create_text(name, load.to_json())
+        listings, place = _listings.get({}), f"{self._folder.path}/{load.table_name}"
+        if load.status == "success" and place in listings:
+            listings[place] = listings[place] | {load.run_number: load.attempt}
         logger.info("%s %s run %d: %s", self.layer, load.table_name, load.run_number, load.status)
 
-    def successes(self, table_name: str, until_run: int | None = None) -> dict[int, str]:
+    def successes(self, table_name: str, until_run: int | None = None) -> Mapping[int, str]:
         """The successful attempt of each run, oldest run first."""
-        names = self._folder.names(f"{table_name}/success")
-        entries = (name.removesuffix(".json").split("-") for name in names)
-        return {
-            int(run): attempt
-            for run, attempt in entries
-            if until_run is None or int(run) <= until_run
-        }
+        listings, place = _listings.get({}), f"{self._folder.path}/{table_name}"
+        if place not in listings:
+            listings[place] = self._list_successes(table_name)
+        attempts = listings[place]
+        if until_run is None or until_run >= next(reversed(attempts), 0):
+            return attempts
+        return {run: attempt for run, attempt in attempts.items() if run <= until_run}
 
     def last_success(self, table_name: str, until_run: int | None = None) -> Load:
         """The table's newest success, or a blank entry with run number 0 if there is none."""
         successes = self.successes(table_name, until_run)
         if not successes:
             return Load(self.layer, table_name)
-        name = self._entry(table_name, "success", *max(successes.items()))
+        name = self._entry(table_name, "success", *next(reversed(successes.items())))
         return Load.from_json(self._folder.read_text(name))
 
     def table_names(self) -> list[str]:
@@ -151,7 +178,7 @@ class LoadLog:
 
     def last_runs(self, table_names: Iterable[str]) -> list[int]:
         """Each table's newest successful run, 0 for none."""
-        return [max(self.successes(name), default=0) for name in table_names]
+        return [next(reversed(self.successes(name)), 0) for name in table_names]
 
     def last_run(self, table_names: Iterable[str]) -> int:
         """The newest run that all of these tables have reached."""
@@ -164,6 +191,11 @@ class LoadLog:
         reader = self.spark.read.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
         return reader.json(self._folder.path)
 
+    def _list_successes(self, table_name: str) -> dict[int, str]:
+        names = self._folder.names(f"{table_name}/success")
+        entries = (name.removesuffix(".json").split("-") for name in names)
+        return {int(run): attempt for run, attempt in entries}
+
     def _start(self, previous: Load, run_number: int) -> Load:
         load = replace(
             previous,

@@ -5,7 +5,6 @@ What is written there outlives any executor, and is removed by the end of the ap
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,15 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from innstar.sources.files import TemporaryFolder
 
 _made_by_job: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_by_job", default=None)
+_local_folder: str | None = None
+
+
+def allow_local_scratch(folder: Path | str) -> None:
+    """Let a session on one machine that names no shared folder work in this local one."""
+    global _local_folder
+    _local_folder = Path(folder).absolute().as_uri()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    """The folder that all executors can reach."""
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if context.master == "local" or context.master.startswith("local["):
-        return Path(tempfile.gettempdir()).as_uri()
+    if _local_folder and (context.master == "local" or context.master.startswith("local[")):
+        return _local_folder
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 

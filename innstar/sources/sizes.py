@@ -1,12 +1,16 @@
-"""What is known of a frame's input without running a job, and whether to copy it first."""
+"""How large a frame and its input are, and whether to copy it before use."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from innstar.session import SMALL_INPUT_BYTES
+from innstar.session import BROADCAST_INDEX_BYTES, SMALL_INPUT_BYTES
 from innstar.sources.scratch import materialize
 
 # The size that Spark assumes for a database table or any other input that it cannot measure.
 UNKNOWN_SIZE = 2**63 - 1
+# What a broadcast row, and each of its values, takes up besides its content.
+ROW_OVERHEAD_BYTES = 48
+VALUE_OVERHEAD_BYTES = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,9 +24,21 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows themselves, which may be far larger than their files, are few enough."""
+    content = F.octet_length(F.concat_ws("", *(rows[name].cast("string") for name in rows.columns)))
+    overhead = ROW_OVERHEAD_BYTES + VALUE_OVERHEAD_BYTES * len(rows.columns)
+    size = rows.agg(F.sum(content + overhead)).first()[0] or 0
+    return size <= BROADCAST_INDEX_BYTES.of(rows.sparkSession)
+
+
+def is_from_files(rows: DataFrame) -> bool:
+    return input_bytes(rows) < UNKNOWN_SIZE
+
+
 def repeatable(rows: DataFrame) -> DataFrame:
     """Rows that stay the same when read again: a copy, unless they come from files."""
-    return rows if input_bytes(rows) < UNKNOWN_SIZE else materialize(rows)
+    return rows if is_from_files(rows) else materialize(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

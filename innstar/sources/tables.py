@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from innstar.operators.frames import labels, union_all
 from innstar.operators.key_filter import narrowed
 from innstar.operators.ranking import greatest_per_key
-from innstar.session import MAX_CHANGE_BATCHES, side_by_side
+from innstar.operators.skew import Probe
+from innstar.session import MAX_CHANGE_BATCHES, SMALL_BATCH_ROWS, side_by_side
 from innstar.sources.load_log import Load, LoadLog
+from innstar.sources.sizes import is_small
 from innstar.specs import ddl
 
 # Tables by name, each given as rows or as a function that returns them.
@@ -75,6 +77,8 @@ class BatchTable:
         """
         if "reason" not in rows.columns:
             rows = rows.selectExpr("*", "string(NULL) AS reason")
+        if self._expects_small_batch(load) and not is_small(rows):
+            rows = rows.hint("rebalance")
         counts |= {"accepted": "count_if(reason IS NULL)", "quarantined": "count(reason)"}
         observation = Observation()
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in counts.items()))
@@ -88,6 +92,7 @@ class BatchTable:
         batch.write.partitionBy("quarantined").parquet(path)
         observed = _observed(observation)
         load.counts = {name: observed[name] for name in ("accepted", "quarantined")}
+        load.total_rows += observed["accepted"]
         return observed
 
     def batches(self, attempts: Mapping[int, str] | None = None) -> DataFrame:
@@ -104,6 +109,17 @@ class BatchTable:
         """The rows that were turned away, with their ``reason`` and ``run_number``."""
         return self.batches().where("quarantined").select(*self._quarantined, "run_number")
 
+    def attempts(self, after_run: int = 0, until_run: int | None = None) -> dict[int, str]:
+        """The successful attempts of a range of runs."""
+        attempts = self.log.successes(self.name, until_run)
+        return {run: attempts[run] for run in attempts if run > after_run}
+
+    def _expects_small_batch(self, load: Load) -> bool:
+        """Whether the last increment was small. The many tasks of a scan would each write a file."""
+        last = self.log.last_success(self.name, load.run_number - 1)
+        most = SMALL_BATCH_ROWS.of(self.log.spark)
+        return last.run_number > 1 and last.counts.get("accepted", 0) < most
+
     def _accepted(self, attempts: Mapping[int, str]) -> DataFrame:
         rows = self.batches(attempts).where("NOT quarantined")
         return rows.select(*self.columns, "run_number")
@@ -114,8 +130,7 @@ class AppendTable(BatchTable):
 
     def read(self, after_run: int = 0, until_run: int | None = None) -> DataFrame:
         """The rows of a range of runs, each with its ``run_number``."""
-        attempts = self.log.successes(self.name, until_run)
-        return self._accepted({run: attempts[run] for run in attempts if run > after_run})
+        return self._accepted(self.attempts(after_run, until_run))
 
 
 class KeyedTable(BatchTable):
@@ -150,7 +165,9 @@ class KeyedTable(BatchTable):
         """One row per key, with the ``run_number`` that last changed it."""
         return self._overlaid(*self._layers(self.log.last_success(self.name, until_run)))
 
-    def read_for(self, batch: DataFrame, column: str) -> DataFrame | None:
+    def read_for(
+        self, batch: DataFrame, column: str, probe: Probe | None = None
+    ) -> DataFrame | None:
         """At least the rows that share a value of ``column`` with the batch.
 
         The column must be one that never changes in a row. A table that dwarfs the batch is
@@ -161,7 +178,7 @@ class KeyedTable(BatchTable):
             return None
         base, later = self._layers(last)
         written = base.union(self._accepted(later)) if later else base
-        matches = narrowed(written, batch, [column])
+        matches = narrowed(written, batch, [column], last.total_rows, probe)
         if matches is written:
             return self._overlaid(base, later)
         return greatest_per_key(matches, self.key, ["run_number"]) if later else matches
@@ -251,9 +268,14 @@ class TableSet:
         paths = [f"{release}/member={table}" for table in tables]
         return dict(zip(tables, side_by_side(spark, lambda path: spark.read.parquet(path), paths)))
 
-    def read_appended(self, table: str) -> DataFrame:
-        """A table's rows from all releases."""
-        return self.log.spark.read.parquet(*(f"{at}/member={table}" for at in self._releases()))
+    def read_appended(self, table: str, schema: str | None = None) -> DataFrame:
+        """A table's rows from all releases. Given its ``schema``, there need not be any yet."""
+        reader = self.log.spark.read.schema(schema) if schema else self.log.spark.read
+        releases = self._releases() if self.is_published() or not schema else []
+        return reader.parquet(*(f"{release}/member={table}" for release in releases))
+
+    def is_published(self) -> bool:
+        return bool(self.log.successes(self.name))
 
     def row_counts(self) -> DataFrame:
         """Each ``member`` of the newest release with the ``row_count`` found in its files."""

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 
 # Columns that the loads add to stored tables, and that a source table therefore cannot have.
 RESERVED_COLUMNS = frozenset(
-    "action attempt is_active quarantined reason run_number run_time valid_from valid_to".split()
+    """action attempt differs_from fault from_text is_active loaded_in quarantined reason
+    run_number run_time valid_from valid_to""".split()
 )
 
 
@@ -67,6 +68,17 @@ class Table:
         return " AND ".join(self.checks.values())
 
 
+@dataclass(frozen=True, kw_only=True, eq=False)
+class TextFeed(Table):
+    """Further rows of a fact table that come as text, each with a unique ``line_id``."""
+
+    line_id: str
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._require([self.line_id])
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Feed(Table):
     """A source table whose rows say when they changed and, optionally, when they were delivered."""
@@ -147,18 +159,25 @@ class Fact(Feed):
     In the warehouse each of ``dates`` becomes a ``<name>_id`` number, the key of each of
     ``dimensions`` becomes the surrogate key of the version that was valid at ``changed_at``,
     and ``row_id``, if named, gives every row a number of its own. An event without a version is
-    quarantined for good, unless ``retry_unmatched`` has each later run try it again.
+    quarantined for good, unless ``retry_unmatched`` has each later run try it again. The lines of
+    a ``text_feed`` are parsed by the stage, and from there on are events like the others.
     """
 
     dimensions: tuple[HistoryDimension, ...] = ()
     dates: tuple[str, ...] = ()
     row_id: str | None = None
     retry_unmatched: bool = False
+    text_feed: TextFeed | None = None
 
     def __post_init__(self) -> None:
         super().__post_init__()
         self._require([*self.dates, *(dimension.key for dimension in self.dimensions)])
 
+    @property
+    def lineage(self) -> dict[str, str]:
+        """The column that names an event's line in the text feed, if there is one."""
+        return self.text_feed.types(self.text_feed.line_id) if self.text_feed else {}
+
     @property
     def measures(self) -> tuple[str, ...]:
         """The columns that go into the warehouse as they are."""
@@ -169,3 +188,7 @@ class Fact(Feed):
 def parents_of(table: Table) -> tuple[HistoryDimension, ...]:
     """The dimensions that a table's foreign keys point to."""
     return table.dimensions if isinstance(table, Fact) else ()
+
+
+def text_feed_of(table: Table) -> TextFeed | None:
+    return table.text_feed if isinstance(table, Fact) else None

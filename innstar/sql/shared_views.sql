@@ -157,6 +157,25 @@ latest_bookings AS (
         PARTITION BY booking_id ORDER BY created_at DESC, load_dttm DESC, b DESC) = 1
 ),
 
+-- The text feed's fields as typed values; null for any that is not one.
+trimmed_lines AS (
+    SELECT line_id, room_category_id AS room,
+        trim(date, ' ') AS d, trim(amount, ' ') AS a, trim(created_at, ' ') AS t
+    FROM revenue_text
+),
+typed_lines AS (
+    SELECT line_id, room,
+        CASE WHEN regexp_full_match(d, '\d{4}-\d\d-\d\d') AND d >= '0001'
+            THEN try_cast(d AS DATE) END AS posted,
+        CASE WHEN regexp_full_match(a, '\+?\d+(\.\d+)?|-0+(\.0+)?')
+            THEN try_cast(round(try_cast(regexp_extract(a, '\d+(\.\d{1,3})?') AS DECIMAL(30, 3)), 2)
+                AS DECIMAL(12, 2)) END AS money,
+        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[ T]\d\d:[0-5]\d:[0-5]\d(\.\d{1,6})?')
+                AND t >= '0001' AND t[12:13] < '24'
+            THEN try_cast(t AS TIMESTAMP) END AS created
+    FROM trimmed_lines
+),
+
 calendar AS (
     SELECT d::DATE AS full_date,
         rpad(monthname(d), 9, ' ') AS month_name,

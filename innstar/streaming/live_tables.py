@@ -11,8 +11,8 @@ from innstar.operators.key_filter import narrowed
 from innstar.operators.skew import many_to_many_join
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
-from innstar.sources.load_log import Load, LoadLog
-from innstar.sources.scratch import scratch_folder
+from innstar.sources.load_log import LoadLog, listed_once
+from innstar.sources.scratch import scratch_folder, short_lived_tables
 from innstar.sources.tables import AppendTable, KeyedTable
 from innstar.specs import Fact
 from innstar.streaming.job import StreamJob
@@ -93,31 +93,36 @@ class StayBookingStream(StreamJob):
             for side in self.SIDES
         )
 
+    @listed_once()
+    @short_lived_tables()
     def apply(self, batch: DataFrame, run_number: int) -> None:
-        def remember(side: Fact) -> Load:
-            arrived = batch.where(f"side = '{side.name}'").select(*side.columns)
-            return self.seen[side].store(run_number, lambda: self._unseen(side, arrived))
-
-        side_by_side(self.feeds.spark, remember, self.SIDES)
-        self.table.store(run_number, lambda: self._new_pairs(run_number))
-
-    def _unseen(self, side: Fact, arrived: DataFrame) -> DataFrame:
-        known = narrowed(self.seen[side].read(), arrived, ["booking_id"])
-        return arrived.distinct().join(known, list(side.columns), "left_anti")
-
-    def _new_pairs(self, run_number: int) -> DataFrame:
-        """New stays with all bookings, and earlier stays with new bookings."""
-        bookings, stays, key = self.seen[hotel.BOOKINGS], self.seen[hotel.STAYS], ["booking_id"]
-        new_bookings, new_stays = bookings.read(run_number - 1), stays.read(run_number - 1)
-        earlier_stays = stays.read(until_run=run_number - 1)
-        return union_all(
-            many_to_many_join(
-                booked.drop("run_number").withColumnRenamed("created_at", "booked_at"),
-                billed.drop("run_number").withColumnRenamed("created_at", "billed_at"),
-                key,
-            )
-            for booked, billed in (
-                (narrowed(bookings.read(), new_stays, key), new_stays),
-                (new_bookings, narrowed(earlier_stays, new_bookings, key)),
-            )
+        """Pair new stays with all bookings, and earlier stays with new bookings."""
+        (old_bookings, new_bookings), (old_stays, new_stays) = side_by_side(
+            self.feeds.spark, lambda side: self._remember(side, batch, run_number), self.SIDES
         )
+
+        def pairs(booked: DataFrame, billed: DataFrame) -> DataFrame:
+            return many_to_many_join(
+                booked.withColumnRenamed("created_at", "booked_at"),
+                billed.withColumnRenamed("created_at", "billed_at"),
+                ["booking_id"],
+            )
+
+        def new_pairs() -> DataFrame:
+            found = pairs(old_bookings.union(new_bookings), new_stays)
+            return found.union(pairs(new_bookings, old_stays)) if run_number > 1 else found
+
+        self.table.store(run_number, new_pairs)
+
+    def _remember(self, side: Fact, batch: DataFrame, run_number: int) -> tuple[DataFrame, ...]:
+        """Store a side's unseen rows. Returns its earlier rows with the batch's ids, and the new.
+
+        One scan of the earlier rows serves both to drop redelivered rows and to find partners.
+        """
+        seen, columns = self.seen[side], list(side.columns)
+        size = seen.log.last_success(seen.name, run_number - 1).total_rows
+        earlier = seen.read(until_run=run_number - 1).select(*columns)
+        earlier = narrowed(earlier, batch, ["booking_id"], size)
+        arrived = batch.where(f"side = '{side.name}'").select(*columns)
+        seen.store(run_number, lambda: arrived.distinct().join(earlier, columns, "left_anti"))
+        return earlier, seen.read(run_number - 1).select(*columns)

@@ -116,7 +116,8 @@ class FactStream(StreamJob):
     """Appends facts to the warehouse and keeps the histories of their dimensions.
 
     The dimension streams are drained within each batch of facts. By then the batch's files are
-    fixed, so every dimension row that was delivered before one of them is merged first.
+    fixed, so every dimension row that was delivered before one of them is merged first. Facts
+    that a late change concerns are then pointed at their right versions.
     """
 
     def __init__(self, feeds: FeedFolder, root: str, fact: Fact):
@@ -136,10 +137,12 @@ class FactStream(StreamJob):
     def drain(self, files_per_batch: int | None = None) -> DataFrame:
         """Take in all waiting files, those of the dimensions even if no fact is waiting."""
         before = self.table.log.last_run([self.fact.name])
-        stored = super().drain(files_per_batch)
+        self.start(files_per_batch=files_per_batch).awaitTermination()
         if self.table.log.last_run([self.fact.name]) == before:
             self._drain_histories()
-        return stored
+            if self.histories:
+                self.warehouse.rekey(self.fact)
+        return self.read()
 
     def star(self) -> StoredStar:
         """The stored tables as they are now. Each stream counts its runs by itself."""

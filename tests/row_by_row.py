@@ -84,19 +84,26 @@ class History:
 
 
 class ModelWarehouse:
-    """The state after one run for each cutoff and a last one for the remaining rows."""
+    """The state after one run for each cutoff and a last one for the folder's remaining rows."""
 
-    def __init__(self, folder: Path | str, tables: Sequence[Feed], *cutoffs: datetime):
+    def __init__(self, folder: Path | str | None, tables: Sequence[Feed], *cutoffs: datetime):
         self.histories = {t: History(t) for t in tables if isinstance(t, HistoryDimension)}
         self.overwritten: dict[object, tuple] = {}
         self.facts: dict[Fact, list[tuple[dict, list[Version]]]] = defaultdict(list)
         self.counts: list[tuple[int, str, int]] = []
-        bounds = [datetime.min, *cutoffs, datetime.max]
-        for run, (after, until) in enumerate(zip(bounds, bounds[1:]), start=1):
-            for table in sorted(tables, key=lambda table: isinstance(table, Fact)):
-                rows = valid(table, read(folder, table))
-                batch = [row for row in rows if after < row["load_dttm"] <= until]
-                self.counts.append((run, table.name, self._load(table, batch)))
+        self.runs = 0
+        bounds = [datetime.min, *cutoffs, datetime.max] if folder else []
+        for after, until in zip(bounds, bounds[1:]):
+            self.run(
+                {t: [r for r in read(folder, t) if after < r["load_dttm"] <= until] for t in tables}
+            )
+
+    def run(self, batches: dict[Feed, list[dict]]) -> None:
+        """Load the valid rows of each batch, dimensions first."""
+        self.runs += 1
+        for table in sorted(batches, key=lambda table: isinstance(table, Fact)):
+            count = self._load(table, valid(table, batches[table]))
+            self.counts.append((self.runs, table.name, count))
 
     def _load(self, table: Feed, batch: list[dict]) -> int:
         if isinstance(table, HistoryDimension):

@@ -109,6 +109,12 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) ->
         assert bag(result) == bag(expected.fetchall())
 
 
+def assert_has_its_columns(result: DataFrame, query: Callable) -> None:
+    """Dashboards rely on the names and types that ``result_columns.txt`` lists for each query."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert f"{query.__name__}: {', '.join(map(' '.join, result.dtypes))}" in lines
+
+
 def with_hot_third(spark: SparkSession, rows: int = 30_000) -> DataFrame:
     """Rows with an ``id``, a time ``at`` and a ``key`` that is 'hot' in every third of them."""
     return spark.range(rows, numPartitions=32).selectExpr(

@@ -2,19 +2,24 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import cycle
 
 import pytest
 
-from innstar import hotel
+from innstar import cli, hotel
 from innstar.bookings import current_states
 from innstar.frontdesk import opening
+from innstar.frontdesk.desk import FrontDesk
 from innstar.frontdesk.draws import assign_weighted_category, sample_exact_share
-from innstar.frontdesk.settlement import bill_stays, post_bills, settle
+from innstar.frontdesk.edits import adjust_prices
+from innstar.frontdesk.settlement import bill_stays, settle
 from innstar.operators.sampling import assign_by_weight, choose_exactly
+from innstar.plans.stage import Stage
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.tables import TableSet
-from tests.support import ask, bag, day, frame
+from tests.postings import amounts, room
+from tests.support import ask, bag, day, deliver, frame
 
 
 def test_settling_twice_changes_nothing(spark, awkward_dir):
@@ -24,14 +29,52 @@ def test_settling_twice_changes_nothing(spark, awkward_dir):
     assert bag(settle(settled, arrivals, day(901))) == bag(settled)
 
 
-def test_each_bill_posts_one_stay_and_one_revenue_row(spark, sample_dir, root):
-    bills, ledger = bill_stays(spark, sample_dir), TableSet(spark, root, "billing")
-    for run, half in [(1, "rating < 4"), (2, "rating >= 4"), (2, "rating >= 4")]:
-        post_bills(bills.where(half), ledger, run)
-    assert bag(ledger.read_appended("stay_fact")) == bag(bills.select(*hotel.STAYS.columns))
-    assert bag(ledger.read_appended("revenue_fact")) == bag(
-        bills.select("room_category_id", "date", "total_paid", "created_at")
-    )
+def arrive(feeds, number, nights):
+    booking, stamps = f"b{number}", (day(1), day(1))
+    deliver(feeds.path, hotel.BOOKING_STATES, [(booking, "waiting", nights, *stamps)])
+    deliver(feeds.path, hotel.BOOKINGS, [("g", "r1", *[day(2).date()] * 2, "", booking, *stamps)])
+    deliver(feeds.path, hotel.ARRIVALS, [(number, booking, 0, 0, 5)])
+
+
+def test_each_bill_is_posted_once_in_the_declared_types(spark, feeds, root):
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    for number, nights in enumerate([1, 2, 10**9], start=1):
+        arrive(feeds, number, nights)
+        assert bill_stays(spark, feeds.path, root).count() == number
+    ledger = TableSet(spark, root, "billing")
+    stays, revenue = (ledger.read_appended(table.name) for table in (hotel.STAYS, hotel.REVENUE))
+    assert dict(stays.dtypes) == hotel.STAYS.columns and dict(revenue.dtypes) == hotel.REVENUE.columns
+    assert bag(stays.select("booking_id", "total_paid")) == bag([("b1", 100), ("b2", 200)])
+    assert amounts(revenue) == [100, 200]
+    too_large = ledger.read_appended("revenue_fact_quarantine").select("amount", "reason")
+    assert bag(too_large) == bag([(10**11, "amount:overflow")])
+
+
+def test_a_price_that_outgrows_its_type_is_quarantined_and_the_old_one_stays(spark, feeds, root):
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1), room("r2", 1)])
+    deltas = {"r1": Decimal(5), "r2": Decimal(10**10 - 1)}
+    requests = [(n, hotel.ROOMS.name, k, None, None, deltas[k], day(2)) for n, k in enumerate(deltas)]
+    deliver(feeds.path, hotel.CHANGE_REQUESTS, requests)
+    adjust_prices(spark, feeds.path, root)
+    prices = TableSet(spark, root, "prices")
+    stored = prices.read(hotel.ROOMS.name)
+    assert stored.dtypes == list(hotel.ROOMS.columns.items())
+    assert bag(stored.select("room_category_id", "current_price")) == bag([("r1", 105), ("r2", 100)])
+    assert prices.read("room_category_dim_quarantine").first().current_price == 10**10 + 99
+
+
+def test_repeating_the_desks_work_applies_and_bills_nothing_twice(spark, feeds, root):
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    request = (1, hotel.ROOMS.name, "r1", None, None, Decimal(10), day(2))
+    deliver(feeds.path, hotel.CHANGE_REQUESTS, [request])
+    desk, stage = FrontDesk(spark, feeds.path, root=root), Stage(spark, root)
+    for number in (1, 2):
+        arrive(feeds, number, nights=number)
+        cli.main(["desk", feeds.path, root, f"--run-time={day(3)}"])
+        stage.load(desk, [hotel.REVENUE], day(3), by_delivery=True)
+    assert amounts(stage.read(hotel.REVENUE)) == [110, 220]
+    assert bag(desk.read(hotel.ROOMS).select("current_price")) == bag([(100,), (110,)])
+    assert desk.read(hotel.BOOKING_STATES).where("status = 'checked_in'").count() == 2
 
 
 def test_the_standard_lists_open_a_new_hotel(spark, root):
@@ -86,6 +129,17 @@ def test_categories_are_assigned_in_proportion_to_their_weights(spark, data_dir)
         assert abs(counts[key] - expected) <= 5 * math.sqrt(expected) + 3
 
 
+@pytest.mark.parametrize("shares", [[0.996, 0.004], [1 / 300] * 300, [1e9, 3e9, 1e-9], [1e308] * 2])
+def test_weights_of_any_size_are_honoured(spark, shares):
+    weights = frame(spark, {"name": "int", "weight": "double"}, enumerate(shares))
+    assigned = assign_by_weight(spark.range(100_000), "id", weights, "name", seed=1)
+    counts = Counter(dict(assigned.groupBy("name").count().collect()))
+    assert counts.total() == 100_000 and None not in counts
+    for name, share in enumerate(shares):
+        expected = 100_000 / sum(other / share for other in shares)
+        assert abs(counts[name] - expected) <= 5 * math.sqrt(expected) + 3
+
+
 def test_a_rows_category_depends_on_its_key_alone(spark):
     columns = {"name": "string", "weight": "double"}
     weights = frame(spark, columns, [("a", 1.0), ("b", 0.25), ("never", 0.0)])

@@ -14,7 +14,7 @@ from innstar.plans.warehouse import Warehouse
 from innstar.sources.tables import TableSet
 from innstar.specs import Table
 from tests import mini_hotel
-from tests.support import assert_matches_sql, bag
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, settings
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +30,15 @@ def mini(spark, tmp_path_factory) -> tuple[str, str]:
 
 
 @pytest.fixture(scope="module")
-def awkward_marts(spark, awkward_dir, tmp_path_factory) -> Marts:
+def awkward_warehouse(spark, awkward_dir) -> Warehouse:
+    return loaded_warehouse(spark, awkward_dir, hotel.FEEDS)
+
+
+@pytest.fixture(scope="module", params=["small", "large"])
+def awkward_marts(request, spark, awkward_warehouse, tmp_path_factory) -> Marts:
     marts = Marts(spark, str(tmp_path_factory.mktemp("marts")))
-    marts.refresh(loaded_warehouse(spark, awkward_dir, hotel.FEEDS), hotel.AGES_AS_OF)
+    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+        marts.refresh(awkward_warehouse, hotel.AGES_AS_OF)
     return marts
 
 

@@ -7,7 +7,7 @@ import pytest
 import innstar
 from innstar.catalog import ready_made_queries
 from innstar.plain_sql import plain_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_has_its_columns, assert_matches_sql, physical_plan
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if plain_sql(query)}
 
@@ -22,6 +22,8 @@ SIZE_DEPENDENT = [
     "scd2_row_actions",
     "stage_booking_fact",
     "stay_detail_table",
+    "stream_to_warehouse",
+    "text_feed_to_warehouse",
     "top_guests_by_country",
 ]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -35,6 +37,7 @@ def test_every_statement_belongs_to_a_query():
 def test_on_the_sample_tables(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
     assert_matches_sql(result, sample_dir, plain_sql(QUERIES[name]))
+    assert_has_its_columns(result, QUERIES[name])
     assert not [node for node in UNSCALABLE_NODES if node in physical_plan(result)]
 
 
@@ -51,6 +54,7 @@ def test_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "backfill_missed_rows",
         "column_quality_profile",
         "departure_list",
         "fact_load_balance",

@@ -11,7 +11,7 @@ from innstar.reports.headcount import GuestSketches, approx_active_guests, guest
 from innstar.reports.rooms import approx_bill_quantiles
 from innstar.sources.feeds import FeedFolder
 from tests.row_by_row import components, read, valid
-from tests.support import ask, bag, frame
+from tests.support import ask, bag, day, deliver, frame
 
 EXACT_GUESTS = """
     SELECT period, count(*), count(DISTINCT guest_id)
@@ -47,6 +47,14 @@ def test_sketches_can_be_added_to(spark, sample_dir, root):
     assert_close_to_exact_counts(sketches.estimates(), sample_dir)
 
 
+def test_a_kept_root_takes_each_file_of_bookings_once(spark, feeds, root):
+    for guests, expected in ((["a"], 1), (["b"], 2), ([], 2)):
+        rows = [(guest, "r", day(1).date(), day(2).date(), "", "b", day(1), day(1)) for guest in guests]
+        deliver(feeds.path, hotel.BOOKINGS, rows)
+        estimates = approx_active_guests(spark, feeds.path, root)
+        assert bag(estimates.where("period = 'all'")) == bag([("all", expected, expected)])
+
+
 def test_bill_quantiles_have_the_right_rank(spark, folder):
     bills = defaultdict(list)
     paid = """

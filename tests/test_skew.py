@@ -12,10 +12,12 @@ from innstar.operators.key_filter import possible_matches
 from innstar.operators.ranking import greatest_per_key, number_rows, top_per_group
 from innstar.operators.skew import MAX_SLICES, find_hot_keys, lookup_join, many_to_many_join
 from innstar.operators.timeline import Timeline, first_after, last_before, max_before, sum_before
+from innstar.session import BROADCAST_INDEX_BYTES
 from innstar.sources.feeds import FeedFolder
+from innstar.sources.scratch import materialize
 from innstar.sources.sizes import is_small
 from tests.awkward_hotel import skewed
-from tests.support import bag, frame, greatest_task_share, physical_plan, with_hot_third
+from tests.support import bag, frame, greatest_task_share, physical_plan, settings, with_hot_third
 
 
 def test_size_is_judged_by_input_files(spark, sample_dir):
@@ -83,6 +85,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
+def test_a_lookup_that_is_small_only_in_its_files_is_not_broadcast(spark):
+    rows = spark.range(10**7)
+    limits = {BROADCAST_INDEX_BYTES.name: "1000000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for width, is_broadcast in ((10, True), (10_000, False)):
+        lookup = materialize(spark.range(1000).selectExpr("id", f"repeat('x', {width}) AS note"))
+        with settings(spark, limits):
+            assert ("Broadcast" in physical_plan(lookup_join(rows, lookup, ["id"]))) == is_broadcast
+
+
 def test_a_lookup_spreads_identical_rows(spark, as_if_large):
     rows = with_hot_third(spark).select("key")
     lookup = rows.groupBy("key").count()

@@ -11,7 +11,9 @@ from innstar.audits.quality import store_typed_lines
 from innstar.functions.clock import Span
 from innstar.operators.run_log import stalled_runs
 from innstar.operators.validation import with_reason
+from innstar.plans.backfill import backfill
 from innstar.plans.stage import Stage
+from innstar.plans.warehouse import Warehouse
 from innstar.sources.load_log import LoadLog
 from innstar.specs import parents_of
 from tests import row_by_row
@@ -81,6 +83,65 @@ def test_only_going_by_delivery_catches_late_rows(spark, feeds, root, by_deliver
         stage.load(feeds, [hotel.REVENUE], day(9), by_delivery=not by_delivery)
 
 
+@pytest.mark.parametrize("until", [None, day(2)])
+def test_a_further_file_of_a_delivery_hour_is_staged_exactly_once(spark, feeds, root, until):
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    stage = Stage(spark, root)
+    for file in ([posting(1, 2), posting(-1, 2)], [posting(1, 2), posting(2, 2 - 1 / 24)], []):
+        deliver(feeds.path, hotel.REVENUE, file)
+        stage.load(feeds, [hotel.REVENUE], day(2.01), until, by_delivery=True)
+    assert amounts(stage.read(hotel.REVENUE)) == [1, 1, 2]
+    assert amounts(stage.table(hotel.REVENUE).quarantine()) == [-1]
+    deliver(feeds.path, hotel.REVENUE, [posting(3, 3)])
+    (load,) = stage.load(feeds, [hotel.REVENUE], day(3), by_delivery=True)
+    assert load.records_processed == 1 and list(load.open_runs) == [4]
+
+
+def test_rows_dated_far_ahead_or_not_at_all_stall_and_double_nothing(spark, feeds, root):
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    odd = [posting(-1, 27_000, 1), posting(9, 27_000, 1), posting(-2, None, 1)]
+    stage = Stage(spark, root)
+    for now, file, until in ((1, odd, None), (3, [posting(2, 2)], None), (5, [posting(4, 4)], day(5))):
+        deliver(feeds.path, hotel.REVENUE, file)
+        (load,) = stage.load(feeds, [hotel.REVENUE], day(now), until)
+        assert (load.watermark or day(0)) <= day(now)
+    stage.load(feeds, [hotel.REVENUE], day(6))
+    assert amounts(stage.read(hotel.REVENUE)) == [2, 4, 9]
+    assert amounts(stage.table(hotel.REVENUE).quarantine()) == [-2, -1]
+
+
+def test_a_backfill_recovers_each_row_once_for_the_next_warehouse_load(spark, feeds, root):
+    stage, warehouse = Stage(spark, root), Warehouse(spark, root, TABLES)
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    orphans = [posting(2, 2, key="r2"), posting(7, 2, key="never")]
+    deliver(feeds.path, hotel.REVENUE, [posting(1, 2), *orphans])
+    stage.load(feeds, TABLES, day(3), day(3))
+    warehouse.load(stage)
+    deliver(feeds.path, hotel.ROOMS, [room("r2", 1)])
+    deliver(feeds.path, hotel.REVENUE, [posting(1, 2), posting(-3, 2), posting(4, 4)])
+    first, second = (backfill(stage, feeds, TABLES, day(5))[-1] for _ in range(2))
+    assert [first.counts[name] for name in ("missed", "recovered", "released")] == [3, 2, 1]
+    assert (second.counts["accepted"], second.watermark) == (0, day(3))
+    stage.load(feeds, TABLES, day(6), day(6))
+    warehouse.load(stage)
+    assert amounts(warehouse.read(hotel.REVENUE)) == [1, 1, 2, 4]
+    assert amounts(stage.table(hotel.REVENUE).quarantine()) == [-3, 7]
+
+
+def test_lines_of_text_are_staged_once_or_quarantined_with_their_text(spark, feeds, root):
+    stage, revenue = Stage(spark, root), hotel.REVENUE_WITH_TEXT
+    good = ("2024-02-29", " 5 ", "2024-03-01T00:00:00")
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
+    deliver(feeds.path, hotel.REVENUE, [posting(1, 2)])
+    for lines in ([(1, "r1", *good), (2, "r9", *good)], [(3, "r1", " n/a", None, good[2])], []):
+        deliver(feeds.path, hotel.REVENUE_TEXT, lines)
+        stage.load(feeds, [revenue], day(90), by_delivery=True)
+    assert bag(stage.read(revenue).select("line_id", "amount")) == bag([(None, 1), (1, 5)])
+    assert bag(stage.table(revenue).quarantine().select("line_id", "date_text", "reason")) == bag(
+        [(2, good[0], "room_category_id:orphan"), (3, " n/a", "amount:null,date:malformed")]
+    )
+
+
 @pytest.mark.parametrize("broken", TABLES, ids=lambda table: table.name)
 def test_a_failure_stops_the_run_and_its_retry_stages_each_row_once(spark, feeds, root, broken):
     deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
@@ -110,7 +171,8 @@ def test_a_source_that_cannot_be_opened_is_logged_as_a_failure(spark, feeds, roo
 def test_bad_text_is_quarantined_as_it_came(spark, root):
     lines = [(1, "r1", "2024-02-29", "0", "2024-03-01 00:00:00"), (2, "r1", " n/a", "-1", None)]
     rows = frame(spark, hotel.REVENUE_TEXT, lines)
-    stored = store_typed_lines(LoadLog(spark, root, "stage"), rows, "line_id", hotel.REVENUE, 1)
+    for given in (rows.where("line_id = 2"), rows, rows):
+        stored = store_typed_lines(LoadLog(spark, root, "reports"), given, "line_id", hotel.REVENUE)
     assert [row.line_id for row in stored.read().collect()] == [1]
     assert bag(stored.quarantine()) == bag([(*lines[1], "date,amount,created_at", 1)])
 

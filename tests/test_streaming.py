@@ -13,7 +13,7 @@ from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import LoadLog
 from innstar.streaming import live_tables, loads
 from tests.postings import amounts, posting, room
-from tests.support import ask, assert_matches_sql, bag, deliver
+from tests.support import ask, assert_matches_sql, bag, day, deliver
 
 # For each query: how to make its job, and how the query shows the job's table.
 JOBS = {
@@ -90,6 +90,30 @@ def test_a_running_fact_stream_merges_waiting_dimension_rows_first(feeds, root):
     assert amounts(job.read()) == [1, 2]
 
 
+def test_a_small_batch_of_pairs_scans_each_stored_side_once(spark, feeds, root, as_if_large):
+    def booking(number):
+        return "g", "r", day(1).date(), day(2).date(), "", f"b{number}", day(1), day(1)
+
+    def stay(number):
+        return f"b{number}", 0, 0, 5, 0, 1, day(3), day(3)
+
+    def rows_read():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+        return metrics.metricRegistry().counter("recordsRead").getCount()
+
+    job, history = live_tables.StayBookingStream(feeds, root), 5000
+    deliver(feeds.path, hotel.BOOKINGS, map(booking, range(history)))
+    deliver(feeds.path, hotel.STAYS, map(stay, range(1, history + 1)))
+    job.drain()
+    deliver(feeds.path, hotel.BOOKINGS, [booking(7), booking(history)])
+    deliver(feeds.path, hotel.STAYS, [stay(0), stay(7)])
+    before = rows_read()
+    pairs = job.drain()
+    assert 2 * history <= rows_read() - before < 2.1 * history
+    assert bag(pairs.select("booking_id")) == bag((f"b{n}",) for n in range(history + 1))
+
+
 def test_a_checkpoint_that_does_not_fit_the_table_is_an_error(feeds, root):
     job = loads.LatestStateStream(feeds, root, hotel.BOOKING_STATES)
     job.apply(feeds.read(hotel.BOOKING_STATES), run_number=5)

@@ -92,6 +92,21 @@ def test_identical_events_of_a_hot_key_are_spread(spark, as_if_large):
     assert joined().where("state = 7").count() == events.count() / 3
 
 
+@pytest.mark.parametrize("content", ["id", "0"])
+def test_tied_events_are_spread_although_they_come_out_of_a_shuffle(spark, as_if_large, content):
+    scanned = spark.range(30_000, numPartitions=200).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS key",
+        "TIMESTAMP_NTZ '2024-06-01 00:00:00' AS at",
+        f"{content} AS content",
+    )
+    history = Versions(frame(spark, VERSION_COLUMNS, [("hot", 7, day(1), OPEN, True)]), "key")
+
+    def joined():
+        return history.attach_to(scanned.repartition(16), "at", ["state"], "left", probe=scanned)
+
+    assert greatest_task_share(spark, joined) < 0.1
+
+
 def test_with_inclusive_ends_a_change_matches_twice(spark):
     history = [("a", 1, day(1), day(3), False), ("a", 2, day(3), OPEN, True)]
     events = frame(spark, {"key": "string", "at": hotel.TIME}, [("a", day(n)) for n in (0, 2, 3)])

@@ -1,6 +1,6 @@
 """Whole warehouse loads against the row-by-row model, also when they are disturbed."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -11,6 +11,7 @@ from innstar.plans.drills import Interrupted, InterruptingLog, load_with_interru
 from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.star import StoredStar
 from innstar.plans.warehouse import Warehouse
+from innstar.sources.files import Folder
 from tests.postings import TABLES, amounts, posting, room
 from tests.row_by_row import OPEN, History, ModelWarehouse, pick, read, valid
 from tests.support import bag, day, deliver
@@ -21,6 +22,17 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def awkward_as_if_large(awkward_dir, as_if_large) -> str:
+    return awkward_dir
+
+
+on_large_plans_too = pytest.mark.parametrize(
+    "folder", ["sample_dir", "awkward_dir", "awkward_as_if_large"], indirect=True
+)
+
+
+@on_large_plans_too
 def test_logged_counts_of_two_runs(spark, folder):
     model = ModelWarehouse(folder, hotel.FEEDS, hotel.NEW_YEAR)
     assert bag(queries.warehouse_load(spark, folder)) == bag(model.counts)
@@ -51,6 +63,7 @@ def test_loaded_histories(spark, folder, query, table):
         (queries.load_maintenance_fact, hotel.EXPENSES),
     ],
 )
+@on_large_plans_too
 def test_loaded_facts_point_to_their_versions(spark, folder, query, fact):
     loaded = query(spark, folder)
     rows = [row.asDict() for row in loaded.collect()]
@@ -169,6 +182,28 @@ def test_concurrent_loads_consume_every_batch_once(spark, awkward_dir):
     assert logged == set(model.counts)
 
 
+def test_a_load_lists_each_log_once_besides_the_check_before_its_commit(
+    spark, feeds, root, monkeypatch
+):
+    def counting(folder, subfolder=""):
+        if subfolder:
+            listings[folder.path.rpartition("/")[2], subfolder.partition("/")[0]] += 1
+        return names(folder, subfolder)
+
+    stage, warehouse, names = Stage(spark, root), Warehouse(spark, root, TABLES), Folder.names
+    monkeypatch.setattr(Folder, "names", counting)
+    for number in (1, 2):
+        deliver(feeds.path, hotel.ROOMS, [room(f"r{number}", number)])
+        deliver(feeds.path, hotel.REVENUE, [posting(number, number)])
+        listings = Counter()
+        stage.load(feeds, TABLES, day(number), by_delivery=True)
+        assert listings == {("stage", table.name): 2 for table in TABLES}
+        listings = Counter()
+        warehouse.catch_up(stage)
+        times = {"stage": 1, "dwh": 2}
+        assert listings == {(layer, t.name): times[layer] for layer in times for t in TABLES}
+
+
 def test_a_table_can_join_a_running_warehouse(spark, feeds, root):
     deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
     deliver(feeds.path, hotel.REVENUE, [posting(1, 2), posting(2, 0.5)])
