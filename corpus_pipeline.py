@@ -4,10 +4,15 @@ Each stage takes all that the one before has kept. The first three return docume
 columns unchanged, extra ones included. No documents give no rows.
 """
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.llm import language_id, packing, queries, simhash, toxicity
-from innstar.sources.scratch import materialize
+from innstar.sources.scratch import allow_local_scratch, materialize
+
+# A cluster must name its shared folder in spark.checkpoint.dir. A trial on one machine need not.
+allow_local_scratch(tempfile.gettempdir())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
