@@ -24,13 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innstar.llm.vocabulary import merge_pairs
-from innstar.llm.workers import Memo, PerWorker, decoded, list_array, row_slices, struct_array
+from innstar.llm.workers import (
+    Memo,
+    PerWorker,
+    decoded,
+    list_array,
+    row_slices,
+    struct_array,
+    word_blocks,
+)
 
 # The split pattern of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode's white space. No match of that pattern runs from other text on into white space, so a
 # text can first be cut into words there, and the slow pattern is needed only for new words.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 LEAF_BYTES = 4
@@ -58,8 +66,8 @@ class BytePairCodec:
         self._windows = Memo(self._encode_window, REMEMBERED_PARTS)
 
     def encode(self, text: str) -> np.ndarray:
-        words = _WORD.findall(text) if self._by_words else [text]
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+        words = map(_WORD.findall, word_blocks(text, _WORD)) if self._by_words else [[text]]
+        return np.frombuffer(self._words.joined(words), np.int32)
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of two encoded byte strings put together."""

@@ -173,7 +173,7 @@ def embedding_components(
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The axes of all usable ``vector`` values of the most common length, as columns by variance."""
+    """The axes of the usable ``vector`` values of the commonest length, as columns by variance."""
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     common = lengths.orderBy(F.desc("count"), "length").first()
     if common is None or common.length > MAX_TURNED_DIMENSIONS:

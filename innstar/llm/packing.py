@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from innstar.llm.literals import number_list
 from innstar.llm.packing_plan import Pattern, plan_sequences
-from innstar.llm.workers import Memo, PerWorker, decoded
+from innstar.llm.workers import Memo, PerWorker, decoded, word_blocks
 from innstar.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -51,7 +51,7 @@ class _PieceCutter:
     def _encode(self, text: bytes) -> bytes:
         if self._words is None:
             return self._encode_whole(text)
-        return b"".join(map(self._words.__getitem__, text.split()))
+        return self._words.joined(map(bytes.split, word_blocks(text)))
 
     def _encode_whole(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(decoded(text), add_special_tokens=False).ids
@@ -125,7 +125,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """A row for each ``sequence_id``: its ``ids``, and the ``keys`` and ``lengths`` of its pieces."""
+    """Each ``sequence_id`` with its ``ids``, and the ``keys`` and ``lengths`` of its pieces."""
     piece = F.struct("offset", F.col(key).alias("key"), "length", "ids")
     gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("parts"))
     return gathered.selectExpr(

@@ -145,7 +145,7 @@ def exact_fills(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Put each piece, longest first, where it leaves the least room, treating like ones together."""
+    """Put each piece, longest first, where it leaves the least room. Like ones go together."""
     patterns: list[Pattern] = []
     by_room = attrgetter("free")
     for length, left in sorted(counts.items(), reverse=True):

@@ -31,7 +31,7 @@ MAX_SLOTS = 1 << 18
 
 @dataclass(frozen=True)
 class SlotMap:
-    """How records are hashed into ``slots``, and which shard holds each. Version 0 has no shards."""
+    """How records are hashed into ``slots``, and which shard holds each. Version 0 is blank."""
 
     slots: int = 4096
     key: str = "doc_id"

@@ -23,14 +23,13 @@ from xxhash import xxh64_intdigest
 
 from innstar.llm.golay import INDEX_BITS, WORD_BITS, GolayHasher
 from innstar.llm.linking import Pairs, least_linked
-from innstar.llm.workers import PerWorker, run_starts
+from innstar.llm.workers import PerWorker, word_blocks
 from innstar.operators.components import component_roots
 from innstar.operators.skew import lookup_join
 from innstar.sources.scratch import materialize
 
 HASH_SEED = 42
 GREATEST_DISTANCE = 3
-VOTES_AT_ONCE = 65_535
 
 
 class Part(NamedTuple):
@@ -70,7 +69,9 @@ def shingle_hashes(words: Sequence[bytes], length: int) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
 
 
-class _Fingerprinter(NamedTuple):
+class Fingerprinter(NamedTuple):
+    """Takes the bitwise majority of the shingle hashes of each text."""
+
     shingle_words: int
 
     def of_all(self, texts: Sequence[bytes]) -> pa.Array:
@@ -78,12 +79,23 @@ class _Fingerprinter(NamedTuple):
         return pa.array(np.packbits(bits, bitorder="little").view("<i8"))
 
     def _majority(self, text: bytes) -> np.ndarray:
-        hashes = shingle_hashes(text.lower().split(), self.shingle_words)
-        votes = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), VOTES_AT_ONCE):
-            some = hashes[start : start + VOTES_AT_ONCE].view(np.uint8)
-            votes += np.unpackbits(some, bitorder="little").reshape(-1, 64).sum(0, np.uint16)
-        return 2 * votes > len(hashes)
+        votes, shingles = np.zeros(64, np.int64), 0
+        for hashes in self._hashes(text):
+            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+            votes += bits.sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+            shingles += len(hashes)
+        return 2 * votes > shingles
+
+    def _hashes(self, text: bytes) -> Iterator[np.ndarray]:
+        """The shingle hashes block by block. A block's last words start shingles in the next."""
+        words, is_short = [], True
+        for block in word_blocks(text):
+            words += block.lower().split()
+            if len(words) >= self.shingle_words:
+                yield shingle_hashes(words, self.shingle_words)
+                words, is_short = words[len(words) - self.shingle_words + 1 :], False
+        if is_short:
+            yield shingle_hashes(words, self.shingle_words)
 
 
 def simhash_components(
@@ -102,8 +114,8 @@ def simhash_components(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    hasher = PerWorker(docs.sparkSession, _Fingerprinter, shingle_words)
-    fingerprint = hasher.over_texts(_Fingerprinter.of_all, text, "long")
+    hasher = PerWorker(docs.sparkSession, Fingerprinter, shingle_words)
+    fingerprint = hasher.over_texts(Fingerprinter.of_all, text, "long")
     fingerprints = docs.select(key, fingerprint).toDF("id", "fingerprint")
     return fingerprint_components(fingerprints, max_distance).withColumnRenamed("id", key)
 

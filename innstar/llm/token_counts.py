@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from innstar.llm.vocabulary import merge_pairs
-from innstar.llm.workers import Memo, PerWorker, decoded, list_array
+from innstar.llm.workers import Memo, PerWorker, decoded, list_array, word_blocks
 
 # SentencePiece writes a space as this character, and does not tell the two apart.
 SPACE_MARK = "▁"
 # No token runs from a word on into a space, so each word is swept once and then remembered.
 _WORD = re.compile(" *[^ ]+| +")
 # A model that rewrites text, lacks byte fallback or is no BPE miscounts some prefix of this.
-_TRIAL_TEXT = "  Unbelievably,\tthe ﬁrst Ａ café\n\U0001fae0\U0001fae1  costs 1234.  "
+_TRIAL_TEXT = "  Unbelievably,\tthe ﬁrst Ａ cafe\u0301\n\U0001fae0\U0001fae1  costs 1234.  "
 
 REMEMBERED_WORDS = 600_000
 REMEMBERED_PAIRS = 600_000
@@ -61,8 +61,8 @@ class PrefixCounter:
 
     def counts(self, text: str) -> np.ndarray:
         """How many tokens the first 0, 1, 2 and so on up to all characters have."""
-        words = _WORD.findall(" " + text.replace(SPACE_MARK, " "))
-        steps = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+        blocks = word_blocks(" " + text.replace(SPACE_MARK, " "), _WORD)
+        steps = np.frombuffer(self._words.joined(map(_WORD.findall, blocks)), np.int32)
         counts = steps.cumsum(dtype=np.int32)
         # The model puts a space before every text but the empty one.
         counts[0] = 0

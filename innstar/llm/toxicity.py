@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``TOXIC_SCORE`` up.
 
     A null or empty text scores 0, like any without a term. Where several terms start at one word,
-    the heaviest counts. Every row is kept, repeated or not, and columns of these names are replaced.
+    the heaviest counts. Every row is kept, repeated or not; columns of these names are replaced.
     """
     scored = docs.withColumn("score", _score(docs, lexicon, text))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))

@@ -1,8 +1,9 @@
 """Running Python over texts inside Spark's tasks, in bounded memory."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence, Sized
-from typing import Generic, TypeVar
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from typing import AnyStr, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Texts are turned into Python objects about this many bytes, and at most this many rows, at a time.
 SLICE_BYTES = 1024 * 1024
 SLICE_ROWS = 4096
+# A long text is split into words about this many bytes or characters at a time.
+BLOCK_LENGTH = 65_536
+_REST_OF_WORD = re.compile(rb"\S*")
 # Longer words rarely come again, and would let a memo of few entries grow large.
 LONGEST_MEMO_KEY = 64
 
@@ -70,6 +74,10 @@ class Memo(dict):
             self[key] = value
         return value
 
+    def joined(self, word_lists: Iterable[list]) -> bytes:
+        """The results, which must be bytes, for all the words one after another."""
+        return b"".join([b"".join(map(self.__getitem__, words)) for words in word_lists])
+
 
 class CharacterMap:
     """Replaces each character by the code point that ``rule`` gives it, asking once for each."""
@@ -100,6 +108,16 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def word_blocks(text: AnyStr, word: re.Pattern = _REST_OF_WORD) -> Iterator[AnyStr]:
+    """A whole text in parts of moderate length, each ending where a match of ``word`` does."""
+    start = 0
+    while len(text) - start > BLOCK_LENGTH:
+        end = word.match(text, start + BLOCK_LENGTH).end()
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def row_slices(sizes: np.ndarray) -> Iterator[slice]:
     """Cut rows of the given sizes into runs of moderate size. A row is never cut."""
     weights = np.maximum(sizes, SLICE_BYTES // SLICE_ROWS)

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "the same again",
     "the same again",
     "12 345 !?",
-    "It's  they'LL\n\n\n  say é é ﬁ Ａ ΟΔΟΣ İ 中文　🫠 \x00\x1c ▁ ",
+    "It's  they'LL\n\n\n  say é é ﬁ Ａ ΟΔΟΣ İ 中文\u3000🫠 \x00\x1c ▁ ",
     "<s> </s> <unk> <0x41> <|endoftext|>x<|startoftext|>",
     "a" * 5000 + " " * 300 + "=" * 999,
     LONG_TEXT,
@@ -38,7 +38,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in [*CLASHING, "a.b"]})
 
 
-def table(spark: SparkSession, types: dict[str, pa.DataType], rows: Iterable[Sequence]) -> DataFrame:
+def table(spark: SparkSession, types: dict[str, pa.DataType], rows: Iterable) -> DataFrame:
     named = [dict(zip(types, row, strict=False)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)))
 

@@ -29,7 +29,7 @@ LIBRARY = library()
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(st.text("aeths'l .1é中🫠\n\t\r\x1c\x85\xa0 ​　", max_size=80))
+@given(st.text("aeths'l .1é中🫠\n\t\r\x1c\x85\xa0 \u200b\u3000", max_size=80))
 def test_ids_equal_the_librarys(text):
     assert CODEC.encode(text).tolist() == LIBRARY.encode_ordinary(text)
 
@@ -70,7 +70,8 @@ def test_odd_rows_come_back_as_they_were(spark):
 def test_lists_that_stand_for_no_text_decode_to_null(spark):
     lists = [[], [RANKS[b"\xe4"]], None, [1, None], [-1], [10**6]]
     encoded = table(spark, {"ids": pa.list_(pa.int32())}, [(ids,) for ids in lists])
-    assert [row.decoded for row in decode_ids(encoded, FILE).collect()] == [b"", b"\xe4", *[None] * 4]
+    texts = [row.decoded for row in decode_ids(encoded, FILE).collect()]
+    assert texts == [b"", b"\xe4", *[None] * 4]
 
 
 def test_the_report_has_the_librarys_checksums(spark, sample_dir):

@@ -40,7 +40,8 @@ def test_links_and_groups_equal_brute_force(spark, threshold, label):
 def test_odd_rows_link_with_nothing_and_repeated_ones_with_each_other(spark, as_if_large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, start=20)]
-    alone += [(5, [1, 1], None), (6, [1, 1], None), (7, [1, 1], 2), (8, [1, 1, 0], 1), (9, [-1, -1], 1)]
+    alone += [(5, [1, 1], None), (6, [1, 1], None), (7, [1, 1], 2)]
+    alone += [(8, [1, 1, 0], 1), (9, [-1, -1], 1)]
     linked = [(1, [1, 1], 1), (1, [1, 1], 1), (2, [3e38, 3e38], 1), (3, [1e-44, 1e-44], 1)]
     long = [(10, [1.0] * 5000, 1), (11, [2.0] * 5000, 1)]
     rows = with_clashing_columns(embeddings(spark, [*alone, *linked, *long, (None, [1, 1], 1)]))
@@ -52,7 +53,8 @@ def test_odd_rows_link_with_nothing_and_repeated_ones_with_each_other(spark, as_
 
 
 def test_a_cosine_exactly_at_the_threshold_links(spark):
-    rows = embeddings(spark, [(1, [1, 0, 0, 0], 1), (2, [1, 1, 1, 1], 1), (3, [1, -1, -1, -1.001], 1)])
+    vectors = [[1, 0, 0, 0], [1, 1, 1, 1], [1, -1, -1, -1.001]]
+    rows = embeddings(spark, [(key, vector, 1) for key, vector in enumerate(vectors)])
     assert bag(embedding_components(rows, 0.5).select("n_links")) == bag([(1,), (1,), (0,)])
 
 
@@ -67,7 +69,9 @@ def test_the_first_axis_is_the_direction_of_most_variance(spark):
 
 
 def test_tiles_meet_only_within_reach_and_label(spark):
-    tiled = spark.range(60).selectExpr("id div 10 AS tile", "id div 40 AS label", "id / 100 AS lead")
+    tiled = spark.range(60).selectExpr(
+        "id div 10 AS tile", "id div 40 AS label", "id / 100 AS lead"
+    )
     met = tile_meetings(tiled, reach=0.05).where("tile = left").select("left", "right")
     assert bag(met) == bag([(n, n) for n in range(6)] + [(0, 1), (1, 2), (2, 3), (4, 5)])
 

@@ -30,7 +30,7 @@ def model(spark):
 
 def grams(text):
     padded = [f" {word} " for word in text.lower().split()]
-    found = (word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    found = (w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
     return Counter(gram for gram in found if gram != " ")
 
 
@@ -68,14 +68,16 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     docs = documents(spark, [(1, "same", name) for name in ("cc", "bb", "aa")])
     tied = fit_language_model(docs)
-    assert bag(identify_languages(docs, tied).select("lang_pred", "score")) == bag([("aa", 1 / 3)] * 3)
+    guesses = identify_languages(docs, tied).select("lang_pred", "score")
+    assert bag(guesses) == bag([("aa", 1 / 3)] * 3)
     assert keep_identified(docs, tied).isEmpty()
 
 
 def test_without_training_rows_nothing_is_determined(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "words"), (2, "12")])
     blank = fit_language_model(nothing)
-    assert bag(identify_languages(docs, blank).select("lang_pred", "score")) == bag([("und", 0.0)] * 2)
+    guesses = identify_languages(docs, blank).select("lang_pred", "score")
+    assert bag(guesses) == bag([("und", 0.0)] * 2)
     assert bag(keep_identified(docs, blank).select("doc_id")) == bag([(1,)])
     assert identify_languages(nothing, blank).collect() == []
 

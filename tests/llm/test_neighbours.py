@@ -15,7 +15,7 @@ from tests.support import bag
 def true_neighbours(vectors, asked, k):
     """Rows of query, rank, neighbour and distance."""
     for query in asked:
-        others = (key for key in vectors if key != query and len(vectors[key]) == len(vectors[query]))
+        others = {key for key in vectors if len(vectors[key]) == len(vectors[query])} - {query}
         nearest = sorted((math.dist(vectors[query], vectors[key]), key) for key in others)[:k]
         yield from ((query, rank, key, far) for rank, (far, key) in enumerate(nearest, start=1))
 
@@ -45,7 +45,8 @@ def test_pruning_keeps_one_edge_in_each_direction_and_more_when_relaxed():
 
 
 def test_recall_over_several_shards_and_blocks_is_measured_truly(spark):
-    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(1500, 24)).astype("f4").tolist()))
+    points = np.random.default_rng(1).normal(size=(1500, 24)).astype(np.float32)
+    vectors = dict(enumerate(points.tolist()))
     rows = embeddings(spark, vectors.items())
     index, asked = build_index(rows, shard_rows=500, degree=6), rows.where("vec_id % 25 = 0")
     found = search_index(index, asked, beam=12, block_rows=20)

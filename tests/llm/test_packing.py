@@ -122,5 +122,6 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark):
 def test_the_report_needs_no_more_sequences_than_its_tokens_do(spark, sample_dir):
     rows = queries.packed_documents(spark, sample_dir).collect()
     docs = [(doc["doc_id"], doc["text"]) for doc in stored(sample_dir, "documents")]
-    assert bag(row[:5] for row in rows) == bag((*p[:4], crc32(p[4])) for p in plain_pieces(docs, 4096))
+    expected = ((*piece[:4], crc32(piece[4])) for piece in plain_pieces(docs, 4096))
+    assert bag(row[:5] for row in rows) == bag(expected)
     assert len(checked_sequences(rows, 4096)) == math.ceil(sum(row.length for row in rows) / 4096)

@@ -37,7 +37,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == original.dtypes
         assert bag(docs.select("doc_id", "text", "lang")) == bag(expected)
     rows = pack(spark, docs, str(tmp_path)).collect()
-    assert bag((*row[:4], row.ids) for row in rows) == bag(plain_pieces([r[:2] for r in clean], 4096))
+    pieces = plain_pieces([row[:2] for row in clean], 4096)
+    assert bag((*row[:4], row.ids) for row in rows) == bag(pieces)
     assert checked_sequences(rows, 4096)
 
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from innstar.llm import queries
+from innstar.llm import queries, workers
 from innstar.llm.golay import GolayHasher
 from innstar.llm.simhash import (
+    Fingerprinter,
     bucket_keys,
     drop_near_duplicates,
     fingerprint_components,
@@ -67,7 +68,7 @@ def test_odd_rows_get_their_fingerprints_and_one_of_each_group_stays(spark):
     docs = odd_documents(spark)
     prints = [(key, fingerprint(text)) for key, text in odd_rows()]
     groups = fingerprint_groups({key: value for key, value in prints if key is not None})
-    found = [(key, value % 2**64, group) for key, value, group in simhash_components(docs).collect()]
+    found = [(key, bits % 2**64, group) for key, bits, group in simhash_components(docs).collect()]
     assert bag(found) == bag((key, value, groups.get(key)) for key, value in prints)
     assert [groups[key] for key in (0, 1, 2, 3, 6, 7)] == [0, 0, 0, 0, 6, 6]
     kept = drop_near_duplicates(docs)
@@ -75,6 +76,15 @@ def test_odd_rows_get_their_fingerprints_and_one_of_each_group_stays(spark):
     assert bag(kept) == bag(row for row in bag(docs) if groups.get(row[0]) == row[0])
 
 
+@pytest.mark.parametrize("length", [1, 5])
+def test_shingles_of_any_length_run_across_the_blocks_of_a_long_text(length):
+    gap = " " * workers.BLOCK_LENGTH
+    texts = [gap.join(f"w{n}" for n in range(words)) for words in (2, 5, 8)]
+    hasher = Fingerprinter(length)
+    found = hasher.of_all([text.encode() for text in texts]).to_pylist()
+    assert [bits % 2**64 for bits in found] == [fingerprint(text, length) for text in texts]
+
+
 def test_no_documents_give_no_rows_and_too_wide_a_distance_is_refused(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="up to 3 bits"):

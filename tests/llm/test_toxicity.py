@@ -1,6 +1,5 @@
 """Folding, matching and learning a lexicon. The insults are made up for the tests."""
 
-import math
 import random
 import re
 from zlib import crc32
@@ -20,6 +19,7 @@ from tests.support import bag
 FOLD = TextFolder()
 LEXICON = Lexicon({"snork": 2, "grub*": 1, "grubby snork": 4}, ("snork tube", "grubs*"), 0.5)
 MATCHER = Matcher(LEXICON)
+WORDS = "snork snorkel unsnork tube grub grubby grubs grubstake x".split()
 HARMLESS = "ka mo ti ne ru pa ve do"
 
 
@@ -29,7 +29,7 @@ def labels(spark, rows):
 
 @pytest.mark.parametrize(
     "disguise",
-    ["SLOBEAT", "5l0b347", "$1obe@t", "ѕlοbеаt", "slóbéat", "ｓｌｏｂｅａｔ", "𝐬𝐥𝐨𝐛𝐞𝐚𝐭", "slo​beat"],
+    ["SLOBEAT", "5l0b347", "$1obe@t", "ѕlοbеаt", "slóbéat", "ｓｌｏｂｅａｔ", "𝐬𝐥𝐨𝐛𝐞𝐚𝐭", "slo\u200bbeat"],
 )
 def test_disguises_fold_to_the_word(disguise):
     assert FOLD(f"a\n{disguise}!!! b") == FOLD("a slobeat b")
@@ -40,7 +40,7 @@ def test_numbers_and_ornaments_spell_nothing():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("snork snorkel unsnork tube grub grubby grubs grubstake x".split())))
+@given(st.lists(st.sampled_from(WORDS)))
 def test_weights_equal_those_of_a_plain_search(words):
     text = " ".join(words)
     phrases = len(re.findall(r"\bgrubby snork\b", text))

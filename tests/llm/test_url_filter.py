@@ -66,8 +66,10 @@ def test_the_ratio_is_that_of_two_plain_witten_bell_models(spark):
             total += math.log(chance)
         return total / len(steps(url))
 
-    good, bad = ["http://a.org/news", "http://b.org/né", "http://b.org/né", ""], ["ftp://win.biz/$$"]
-    model = fit_url_model(examples(spark, [(url, url in bad) for url in good + bad] + [("x", None)]))
+    good = ["http://a.org/news", "http://b.org/né", "http://b.org/né", ""]
+    bad = ["ftp://win.biz/$$"]
+    marked = [(url, url in bad) for url in good + bad]
+    model = fit_url_model(examples(spark, [*marked, ("x", None)]))
     asked = ["http://a.org/new", "ftp://b.biz/", "", "ü"]
     assert model.ratio.per_symbol([url.encode() for url in asked]).to_pylist() == pytest.approx(
         [log_likelihood(url, bad) - log_likelihood(url, good) for url in asked]
@@ -77,8 +79,8 @@ def test_the_ratio_is_that_of_two_plain_witten_bell_models(spark):
 def test_unruled_hosts_are_judged_by_what_they_resemble(spark):
     rng = random.Random(1)
     styles = {ALLOW: "wiki news doc ref", BLOCK: "win cash bet xxx"}
-    taught = [f"http://{kind}.test/{prose(rng, styles[kind], 3)}" for kind in list(styles) * 200]
-    held_out = {f"http://new.test/{prose(rng, styles[kind], 3)}": kind for kind in list(styles) * 50}
+    taught = [f"http://{kind}.test/{prose(rng, styles[kind], 3)}" for kind in [*styles] * 200]
+    held_out = {f"http://new.test/{prose(rng, styles[kind], 3)}": kind for kind in [*styles] * 50}
     rules = [Rule(kind, f"{kind}.test") for kind in styles]
     judged = filter_urls(pages(spark, [*taught, *held_out]), rules).where("rule IS NULL")
     assert bag(judged.select("url", "verdict")) == bag(held_out.items())
