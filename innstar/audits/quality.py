@@ -66,7 +66,7 @@ def validate_text_rows(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def store_typed_lines(log: LoadLog, lines: DataFrame, line_id: str, table: Table) -> AppendTable:
-    """Append the new lines that parse as rows of ``table``; quarantine the others with their text."""
+    """Append the new lines that parse as rows of ``table``; quarantine the others as text."""
     identity = dict(lines.select(line_id).dtypes)
     original = {f"{name}_text": "string" for name in table.columns}
     stored = AppendTable(log, f"{table.name}_lines", identity | table.columns, identity | original)

@@ -21,7 +21,7 @@ from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import Load
 from innstar.sources.scratch import materialize, scratch_folder
 from innstar.sources.tables import TableSet
-from innstar.specs import Dimension, Table, ddl
+from innstar.specs import Table, ddl
 
 APPLIED_REQUESTS = Table(name="applied_requests", columns={"request_id": "bigint"})
 BILLED_BOOKINGS = Table(name="billed_bookings", columns={"booking_id": "string"})
@@ -38,8 +38,9 @@ def front_desk_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def load_and_describe() -> DataFrame:
         figures = load_and_publish(spark, desk, root, hotel.RUN_TIME, hotel.AGES_AS_OF)
+        states = warehouse.read(hotel.BOOKING_STATES)
         counted = {
-            "cancelled_bookings": warehouse.read(hotel.BOOKING_STATES).where("status = 'cancelled'"),
+            "cancelled_bookings": states.where("status = 'cancelled'"),
             "guest_versions": warehouse.read(hotel.GUESTS),
             "room_versions": warehouse.read(hotel.ROOMS),
             "maintenance_type_versions": warehouse.read(hotel.MAINTENANCE_TYPES),
@@ -81,8 +82,8 @@ class FrontDesk(FeedFolder):
         """
 
         def work(load: Load) -> int:
-            requests = materialize(self._unless_in(APPLIED_REQUESTS, self.read(hotel.CHANGE_REQUESTS)))
-            arrivals = self.valid(hotel.ARRIVALS)
+            requests = self._unless_in(APPLIED_REQUESTS, self.read(hotel.CHANGE_REQUESTS))
+            requests, arrivals = materialize(requests), self.valid(hotel.ARRIVALS)
             # Without their old stamps, the rows that an edit stamps anew stand out.
             current = {
                 table: current_rows(self.valid(table), table).withColumn(

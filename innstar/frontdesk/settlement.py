@@ -52,10 +52,11 @@ def bill_stays(
         billed = ledger.read_appended("bills", "booking_id string")
         arrivals = feeds.valid(hotel.ARRIVALS).join(billed, "booking_id", "left_anti")
         rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
-        bills = materialize(bill(arrivals, current_states(feeds), latest_bookings(feeds), rooms, at))
-        members = {"bills": bills}
-        for table, rows in postings(bills).items():
-            members[table.name], members[f"{table.name}_quarantine"] = in_declared_types(rows, table)
+        states, bookings = current_states(feeds), latest_bookings(feeds)
+        members = {"bills": materialize(bill(arrivals, states, bookings, rooms, at))}
+        for table, rows in postings(members["bills"]).items():
+            fitting, too_large = in_declared_types(rows, table)
+            members |= {table.name: fitting, f"{table.name}_quarantine": too_large}
         return ledger.write(load, members)
 
     ledger.release(work)

@@ -20,7 +20,9 @@ COUNTS = {
 }
 
 
-def backfill(stage: Stage, source: Source, tables: Sequence[Feed], run_time: datetime) -> list[Load]:
+def backfill(
+    stage: Stage, source: Source, tables: Sequence[Feed], run_time: datetime
+) -> list[Load]:
     """Stage, as a new run, the source rows that no run took and the orphans that now have parents.
 
     Whole tables are compared on all columns, copy for copy, so a row is found whatever made the

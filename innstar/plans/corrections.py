@@ -63,7 +63,8 @@ class CorrectedFacts(AppendTable):
         )
         untouched = appended.join(changed.select(self.fact.row_id), self.fact.row_id, "left_anti")
         last = "run_number" if until_run is None else until_run
-        return changed.where(f"run_number BETWEEN {after_run + 1} AND {last}").unionByName(untouched)
+        in_range = changed.where(f"run_number BETWEEN {after_run + 1} AND {last}")
+        return in_range.unionByName(untouched)
 
     def correct(
         self, load: Load, restated: Mapping[str, DataFrame], rekey: Callable[[DataFrame], DataFrame]
@@ -85,7 +86,8 @@ class CorrectedFacts(AppendTable):
                 marked = lookup_join(marked, since, [key], "left", sample)
         surrogates = [dimension.surrogate_key for dimension in fact.dimensions]
         versions = f"if(reason IS NULL, array({', '.join(surrogates)}), NULL)"
-        suspects = marked.where(" OR ".join(f"{at} >= _since_{key}" for key in restated)).selectExpr(
+        is_concerned = " OR ".join(f"{at} >= _since_{key}" for key in restated)
+        suspects = marked.where(is_concerned).selectExpr(
             *(name for name in self.columns if name not in surrogates),
             "run_number AS loaded_in",
             f"{versions} AS _before",

@@ -365,7 +365,7 @@ def _loaded_facts(
 
 
 def _with_versions(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
-    """Add the business key and start of each version that is pointed to, and a room's attributes."""
+    """Add the business key and start of each version pointed to, and a room's attributes."""
     keys = [dimension.surrogate_key for dimension in fact.dimensions]
     with shared_sample(rows.select(*keys)) as sample:
         for key, dimension in zip(keys, fact.dimensions):

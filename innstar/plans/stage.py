@@ -90,7 +90,7 @@ class StageTable(AppendTable):
         return rows.withColumns(dict.fromkeys(["run_time", *undelivered], clock_time(run_time)))
 
     def new_lines(self, source: Source, run_time: datetime) -> list[DataFrame]:
-        """The lines of the text feed, if there is one, that no run has taken; parsed and stamped."""
+        """The lines of the text feed, if any, that no run has taken; parsed and stamped."""
         if not self.text_feed:
             return []
         feed, line_id = self.feed, self.text_feed.line_id
@@ -128,7 +128,7 @@ class Stage:
         until: datetime | None = None,
         by_delivery: bool = False,
     ) -> list[Load]:
-        """Run once: stage the rows beyond each table's watermark, not after ``until``, that are new.
+        """Run once: stage the new rows that are beyond each watermark and not after ``until``.
 
         Rows are found by their change time, which misses those that reach the source after the
         watermark has passed them; ``backfill`` recovers those. ``by_delivery`` goes by delivery
@@ -210,7 +210,7 @@ class Stage:
         return self.log.last_run(table.name for table in tables)
 
     def _parent_keys(self, source: Source, tables: Sequence[Feed]) -> dict[Feed, DataFrame]:
-        """A database is asked for each parent once, and a large one that facts share is read once."""
+        """Parents in a database, and large ones that several facts share, are read only once."""
         users = Counter(parent for table in tables for parent in parents_of(table))
 
         def keys(parent: Feed) -> DataFrame:

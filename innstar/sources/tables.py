@@ -115,7 +115,7 @@ class BatchTable:
         return {run: attempts[run] for run in attempts if run > after_run}
 
     def _expects_small_batch(self, load: Load) -> bool:
-        """Whether the last increment was small. The many tasks of a scan would each write a file."""
+        """Whether the last increment was small. Each task of a large scan would write a file."""
         last = self.log.last_success(self.name, load.run_number - 1)
         most = SMALL_BATCH_ROWS.of(self.log.spark)
         return last.run_number > 1 and last.counts.get("accepted", 0) < most

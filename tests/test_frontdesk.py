@@ -43,7 +43,8 @@ def test_each_bill_is_posted_once_in_the_declared_types(spark, feeds, root):
         assert bill_stays(spark, feeds.path, root).count() == number
     ledger = TableSet(spark, root, "billing")
     stays, revenue = (ledger.read_appended(table.name) for table in (hotel.STAYS, hotel.REVENUE))
-    assert dict(stays.dtypes) == hotel.STAYS.columns and dict(revenue.dtypes) == hotel.REVENUE.columns
+    assert dict(stays.dtypes) == hotel.STAYS.columns
+    assert dict(revenue.dtypes) == hotel.REVENUE.columns
     assert bag(stays.select("booking_id", "total_paid")) == bag([("b1", 100), ("b2", 200)])
     assert amounts(revenue) == [100, 200]
     too_large = ledger.read_appended("revenue_fact_quarantine").select("amount", "reason")
@@ -52,14 +53,14 @@ def test_each_bill_is_posted_once_in_the_declared_types(spark, feeds, root):
 
 def test_a_price_that_outgrows_its_type_is_quarantined_and_the_old_one_stays(spark, feeds, root):
     deliver(feeds.path, hotel.ROOMS, [room("r1", 1), room("r2", 1)])
-    deltas = {"r1": Decimal(5), "r2": Decimal(10**10 - 1)}
-    requests = [(n, hotel.ROOMS.name, k, None, None, deltas[k], day(2)) for n, k in enumerate(deltas)]
+    deltas = {1: Decimal(5), 2: Decimal(10**10 - 1)}
+    requests = [(n, hotel.ROOMS.name, f"r{n}", None, None, deltas[n], day(2)) for n in deltas]
     deliver(feeds.path, hotel.CHANGE_REQUESTS, requests)
     adjust_prices(spark, feeds.path, root)
     prices = TableSet(spark, root, "prices")
     stored = prices.read(hotel.ROOMS.name)
     assert stored.dtypes == list(hotel.ROOMS.columns.items())
-    assert bag(stored.select("room_category_id", "current_price")) == bag([("r1", 105), ("r2", 100)])
+    assert {row[0]: row.current_price for row in stored.collect()} == {"r1": 105, "r2": 100}
     assert prices.read("room_category_dim_quarantine").first().current_price == 10**10 + 99
 
 

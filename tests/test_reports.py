@@ -49,7 +49,7 @@ def test_sketches_can_be_added_to(spark, sample_dir, root):
 
 def test_a_kept_root_takes_each_file_of_bookings_once(spark, feeds, root):
     for guests, expected in ((["a"], 1), (["b"], 2), ([], 2)):
-        rows = [(guest, "r", day(1).date(), day(2).date(), "", "b", day(1), day(1)) for guest in guests]
+        rows = [(guest, "r", *[day(2).date()] * 2, "", "b", day(1), day(1)) for guest in guests]
         deliver(feeds.path, hotel.BOOKINGS, rows)
         estimates = approx_active_guests(spark, feeds.path, root)
         assert bag(estimates.where("period = 'all'")) == bag([("all", expected, expected)])

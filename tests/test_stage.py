@@ -101,7 +101,8 @@ def test_rows_dated_far_ahead_or_not_at_all_stall_and_double_nothing(spark, feed
     deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
     odd = [posting(-1, 27_000, 1), posting(9, 27_000, 1), posting(-2, None, 1)]
     stage = Stage(spark, root)
-    for now, file, until in ((1, odd, None), (3, [posting(2, 2)], None), (5, [posting(4, 4)], day(5))):
+    runs = [(1, odd, None), (3, [posting(2, 2)], None), (5, [posting(4, 4)], day(5))]
+    for now, file, until in runs:
         deliver(feeds.path, hotel.REVENUE, file)
         (load,) = stage.load(feeds, [hotel.REVENUE], day(now), until)
         assert (load.watermark or day(0)) <= day(now)

@@ -46,16 +46,17 @@ def desk_rows(folder: str) -> dict:
             rows = connection.sql(sql).to_arrow_table().to_pylist()
             return [row for row in rows if mark in row.values()]
 
-        connection.execute(f"CREATE TABLE new_prices AS {statement(edits.adjust_prices)}")
-        rooms = "SELECT business_key AS room_category_id, new_price AS current_price FROM new_prices"
-        bills = stamped(statement(settlement.bill_stays).replace("JOIN current_rooms", f"JOIN ({rooms})"))
+        connection.execute(f"CREATE TABLE prices AS {statement(edits.adjust_prices)}")
+        rooms = "(SELECT business_key, new_price FROM prices) r(room_category_id, current_price)"
+        billing = statement(settlement.bill_stays)
+        bills = stamped(billing.replace("JOIN current_rooms", f"JOIN {rooms}"))
         rows = {
             hotel.GUESTS: stamped(statement(edits.patch_guest_attributes)),
             hotel.BOOKING_STATES: stamped(statement(settlement.settle_bookings)),
             hotel.STAYS: bills,
             hotel.REVENUE: [bill | {"amount": bill["total_paid"]} for bill in bills],
         }
-        prices = {row["business_key"]: row["new_price"] for row in stamped("FROM new_prices")}
+        prices = {row["business_key"]: row["new_price"] for row in stamped("FROM prices")}
     for table in edits.PRICE_FLOORS:
         states = valid(table, read(folder, table))
         states.sort(key=lambda row: (row["last_update"], row["load_dttm"], *row.values()))
@@ -63,7 +64,7 @@ def desk_rows(folder: str) -> dict:
         rows[table] = [row | {"current_price": prices[key]} for key, row in current.items()]
     return {
         table: [
-            {n: hotel.RUN_TIME if kind == hotel.TIME else row[n] for n, kind in table.schema.items()}
+            {n: hotel.RUN_TIME if k == hotel.TIME else row[n] for n, k in table.schema.items()}
             for row in found
             if all(row[n] < LIMITS[kind] for n, kind in table.columns.items() if kind in LIMITS)
         ]
