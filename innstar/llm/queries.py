@@ -25,10 +25,13 @@ from innstar.llm.url_filter import ALLOW, BLOCK, Rule
 from innstar.llm.vocabulary import tokenizer_file
 from innstar.llm.workers import utf8
 from innstar.sources.scratch import scratch_folder
+from innstar.sources.sizes import input_bytes
 
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARDS = 8
+# Spark does not split files finer than this, so a smaller corpus would leave cores idle.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 URL_RULES = (
@@ -70,6 +73,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def documents_for_all_cores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents, dealt out anew if they are too few for the scan to keep all cores busy."""
+    docs, cores = read_table(spark, source_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if 1 < input_bytes(docs) / MIN_SPLIT_BYTES < cores else docs
+
+
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each vector's links to those of its label at a cosine of 0.98 or more, and its group."""
     return embedding_dedup.embedding_components(read_table(spark, source_dir, "embeddings"), 0.98)
@@ -114,7 +123,7 @@ def packed_documents(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each tokenized document lies among sequences of 4,096 tokens."""
-    pieces = token_pieces(read_table(spark, source_dir, "documents"), tokenizer_dir)
+    pieces = token_pieces(documents_for_all_cores(spark, source_dir), tokenizer_dir)
     return packing.pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)
 
 
@@ -133,7 +142,7 @@ def document_token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context of a model."""
     counted = token_counts.with_prefix_counts(
-        read_table(spark, source_dir, "documents"),
+        documents_for_all_cores(spark, source_dir),
         tokenizer_file("piece_bpe_32k.model", tokenizer_dir),
     )
     tokens = token_counts.token_count().cast("long")
@@ -172,7 +181,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give checksums of its ids and of the decoded bytes."""
     coded = byte_bpe.encode_and_decode(
-        read_table(spark, source_dir, "documents"),
+        documents_for_all_cores(spark, source_dir),
         tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir),
     )
     return coded.selectExpr(
