@@ -22,6 +22,14 @@ from innstar.sources.scratch import materialize
 
 Proposer = Callable[[ProximityGraph, np.ndarray], np.ndarray]
 
+# Each query is sent to each shard. So shards grow with the input, as long as there stay enough of
+# them to share out and one is built in minutes.
+MIN_SHARD_ROWS = 8192
+MAX_SHARD_ROWS = 65_536
+MAX_SHARD_VALUES = 8 * 1024 * 1024
+MIN_SHARDS = 256
+MIN_SEARCH_BEAM = 96
+
 _ANSWERS = pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -29,7 +37,7 @@ def build_index(
     embeddings: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     degree: int = 32,
     beam: int = 48,
     relaxation: float = 1.2,
@@ -45,7 +53,11 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         points, firsts, node_of, copies = np.unique(
-            as_matrix(shard["vector"]) + 0.0, True, True, True, axis=0
+            as_matrix(shard["vector"]),
+            return_index=True,
+            return_inverse=True,
+            return_counts=True,
+            axis=0,
         )
         by_node = shard["id"].take(np.argsort(node_of.ravel(), kind="stable")).combine_chunks()
         ids = pa.ListArray.from_arrays(np.append(0, copies.cumsum()), by_node)
@@ -60,7 +72,7 @@ def build_index(
         )
 
     nodes = (
-        rows.withColumn("shard", _dealt(math.ceil(rows.count() / shard_rows)))
+        rows.withColumn("shard", _dealt(_parts(rows, shard_rows)))
         .groupBy("shard", "length")
         .applyInArrow(
             build,
@@ -77,18 +89,23 @@ def search_index(
     k: int = 10,
     key: str = "vec_id",
     vector: str = "embedding",
-    beam: int = 96,
-    block_rows: int = 8192,
+    beam: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank, neighbour_id and distance.
 
     A query never finds the row with its own id, and finds all others of its length if there are no
     more than ``k``. Distances are exact, in double precision, and ties go to the smaller id.
     Queries take part as rows do in ``build_index``. Without queries or index rows, none are found.
+
+    By default the ``beam`` grows with the root of a shard's size, which keeps the recall level.
     """
-    width = max(beam, 2 * (k + 1))
-    asked = _one_per_id(queries, key, vector)
-    return _nearest(index, asked, k, block_rows, lambda graph, some: graph.search(some, width)[0])
+
+    def search(graph: ProximityGraph, vectors: np.ndarray) -> np.ndarray:
+        width = beam or max(math.isqrt(len(graph.points)), MIN_SEARCH_BEAM)
+        return graph.search(vectors, max(width, 2 * (k + 1)))[0]
+
+    return _nearest(index, _one_per_id(queries, key, vector), k, block_rows, search)
 
 
 def measure_recall(
@@ -98,7 +115,7 @@ def measure_recall(
     k: int = 10,
     key: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 8192,
+    block_rows: int | None = None,
 ) -> float:
     """The share of the queries' true ``k`` nearest, by brute force, that a search has ``found``."""
     asked = _one_per_id(queries, key, vector)
@@ -117,19 +134,27 @@ def _one_per_id(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def _parts(rows: DataFrame, part_rows: int | None) -> int:
+    """Into how many shards or blocks to deal the rows."""
+    count, longest = rows.selectExpr("count(*)", "nvl(max(length), 1)").first()
+    most = min(MAX_SHARD_ROWS, math.ceil(MAX_SHARD_VALUES / longest))
+    fitting = min(max(count // MIN_SHARDS, MIN_SHARD_ROWS), most)
+    return max(math.ceil(count / (part_rows or fitting)), 1)
+
+
 def _dealt(ways: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(max(ways, 1)))
+    return F.pmod(F.xxhash64("id"), F.lit(ways))
 
 
 def _to_each(ways: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {max(ways, 1) - 1}L))")
+    return F.expr(f"explode(sequence(0L, {ways - 1}L))")
 
 
 def _nearest(
-    index: DataFrame, queries: DataFrame, k: int, block_rows: int, propose: Proposer
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int | None, propose: Proposer
 ) -> DataFrame:
     queries = materialize(queries)
-    blocks = math.ceil(queries.count() / block_rows)
+    blocks = _parts(queries, block_rows)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     meeting = ["shard", "length", "block"]
 

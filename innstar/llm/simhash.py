@@ -121,7 +121,7 @@ def simhash_components(
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, max_distance: int = GREATEST_DISTANCE, block_rows: int = 1024
+    fingerprints: DataFrame, max_distance: int = GREATEST_DISTANCE, block_rows: int = 4096
 ) -> DataFrame:
     """Each row's ``id`` and ``fingerprint``, and as ``component_id`` the least id that it reaches.
 
