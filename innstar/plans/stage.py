@@ -16,7 +16,7 @@ from innstar.functions.text import parse_strictly
 from innstar.operators.frames import union_all
 from innstar.operators.validation import IS_ORPHAN, with_reason
 from innstar.plans import watermarks
-from innstar.session import side_by_side
+from innstar.session import SMALL_BATCH_ROWS, side_by_side
 from innstar.sources.feeds import FeedFolder, Source
 from innstar.sources.load_log import Load, LoadLog, listed_once
 from innstar.sources.scratch import materialize, short_lived_tables
@@ -84,6 +84,11 @@ class StageTable(AppendTable):
     def quarantine(self) -> DataFrame:
         return super().quarantine().where(self._is_current())
 
+    def has_small_batches(self) -> bool:
+        """Whether the last run was an increment, and a small one."""
+        last = self.log.last_success(self.name)
+        return last.run_number > 1 and last.records_processed < SMALL_BATCH_ROWS.of(self.log.spark)
+
     def stamped(self, rows: DataFrame, run_time: datetime) -> DataFrame:
         """Rows from a source that keeps no delivery times count as delivered at ``run_time``."""
         undelivered = (name for name in self.feed.delivery if name not in rows.columns)
@@ -238,9 +243,12 @@ class Stage:
         def work(load: Load) -> int:
             # The parent check reads its input several times, and a database is asked only once.
             rows = repeatable(extract.rows()) if known else extract.rows()
+            checked = with_reason(rows, table, known, target.text_checks)
+            # Each task of a large scan would write files of its own, however few rows it found.
+            is_sparse = target.has_small_batches() and not is_small(rows)
             seen = target.write(
                 load,
-                with_reason(rows, table, known, target.text_checks),
+                checked.hint("rebalance") if is_sparse else checked,
                 newest=f"max({time})",
                 newest_past=f"max(if({time} <= TIMESTAMP_NTZ '{run_time}', {time}, NULL))",
                 **counts,

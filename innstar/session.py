@@ -32,7 +32,7 @@ BROADCAST_INDEX_BYTES = Setting("spark.innstar.broadcastIndexBytes", 32 * 1024 *
 MIN_SLICE_ROWS = Setting("spark.innstar.minSliceRows", 50_000)
 # The most 64-bit words in the Bloom filter that narrows a stored table to the keys of a batch.
 KEY_FILTER_WORDS = Setting("spark.innstar.keyFilterWords", 1024 * 1024)
-# While a table's batches have fewer rows than this, they are gathered into few files.
+# While a table's staged batches have fewer rows than this, they are gathered into few files.
 SMALL_BATCH_ROWS = Setting("spark.innstar.smallBatchRows", 1_000_000)
 # A keyed table is rewritten in full once this many batches of changes lie on top of it.
 MAX_CHANGE_BATCHES = Setting("spark.innstar.maxChangeBatches", 16)

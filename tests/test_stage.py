@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -143,6 +144,18 @@ def test_lines_of_text_are_staged_once_or_quarantined_with_their_text(spark, fee
     )
 
 
+def test_small_increments_of_a_large_source_are_gathered(spark, feeds, root, as_if_large):
+    stage = Stage(spark, root)
+    for run in (1, 2, 3):
+        for key in "abcd":
+            deliver(feeds.path, hotel.ROOMS, [room(key, run)])
+        stage.load(feeds, [hotel.ROOMS], day(run), day(run))
+    written = Path(stage.table(hotel.ROOMS).path)
+    assert len(list(written.glob("run_number=3/**/*.parquet"))) == 1
+    (idle,) = stage.load(feeds, [hotel.ROOMS], day(4), day(4))
+    assert idle.records_processed == 0 and stage.read(hotel.ROOMS).count() == 12
+
+
 @pytest.mark.parametrize("broken", TABLES, ids=lambda table: table.name)
 def test_a_failure_stops_the_run_and_its_retry_stages_each_row_once(spark, feeds, root, broken):
     deliver(feeds.path, hotel.ROOMS, [room("r1", 1)])
