@@ -49,7 +49,7 @@ class StoredStar:
             for key, (dimension, wanted) in zip(keys, _owners(fact, columns).items()):
                 if wanted:
                     versions = self.dimension(dimension).select(key, *wanted)
-                    rows = lookup_join(rows, versions, [key], probe=sample)
+                    rows = lookup_join(rows.drop(*wanted), versions, [key], probe=sample)
         dates = (key_date(f"{day}_id").alias(day) for day in fact.dates)
         return rows.select(*fact.measures, *dates, *columns)
 

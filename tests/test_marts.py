@@ -1,5 +1,8 @@
 """Publishing marts from a stored warehouse, and the whole chain from the command line."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from innstar import cli, hotel
@@ -89,6 +92,19 @@ def test_marts_are_not_published_from_a_warehouse_without_a_finished_run(spark,
         Marts(spark, root).refresh(Warehouse(spark, root, hotel.FEEDS), hotel.AGES_AS_OF)
 
 
+def test_extending_the_calendar_adds_only_the_missing_days(spark, root):
+    warehouse = Warehouse(spark, root, hotel.FEEDS)
+    warehouse.create_calendar(hotel.CALENDAR)
+    stored = set(warehouse.calendar().inputFiles())
+    for _ in range(2):
+        cli.main(["calendar", root, "2029-01-01", "2029-12-31"])
+    warehouse.create_calendar(hotel.CALENDAR)
+    extended = replace(hotel.CALENDAR, last=date(2029, 12, 31))
+    assert warehouse.calendar_days() == extended
+    assert bag(warehouse.calendar()) == bag(extended.table(spark))
+    assert len(set(warehouse.calendar().inputFiles()) - stored) == 1
+
+
 def test_the_monthly_mart_catches_up_and_adds_no_run_twice(spark, mini, root):
     mart, warehouse = MonthlyRevenue(spark, root), Warehouse(spark, mini[1], hotel.FEEDS)
     mart.refresh(warehouse)
