@@ -5,6 +5,7 @@ shuffled. The model is a matrix of log probabilities with a column for each hash
 size does not depend on the corpus. It is broadcast, and texts are scored in sparse batches.
 """
 
+import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -30,6 +31,8 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 3
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
+# A gram is familiar to a language if its log probability there is above that of a random bucket.
+CHANCE = -math.log(BUCKETS)
 # With four bytes for each bucket, this bounds the model at 128 MiB.
 MAX_LANGUAGES = 256
 # A task hands its sums on once it holds those of this many languages.
@@ -155,22 +158,32 @@ class _Scorer:
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         best, score = np.full(len(texts), len(self._model.languages)), np.zeros(len(texts))
         if self._model.languages:
-            joint = self._log_joint(texts)[:, has_letter]
-            best[has_letter] = joint.argmax(axis=0)
-            score[has_letter] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            joint, familiar = self._evidence(texts)[:, :, has_letter]
+            best[has_letter] = likeliest = joint.argmax(axis=0)
+            posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            score[has_letter] = posterior * familiar[likeliest, np.arange(len(likeliest))]
         return struct_array(language=self._names.take(best), score=score, has_letter=has_letter)
 
-    def _log_joint(self, texts: Sequence[str]) -> np.ndarray:
+    def _evidence(self, texts: Sequence[str]) -> np.ndarray:
+        """By language and text: the log joint probability, and the share of familiar grams."""
         joint = np.zeros(len(texts)) + self._model.log_priors[:, None]
+        familiar, grams = np.zeros_like(joint), np.zeros(len(texts))
         for rows, buckets, counts in _gram_counts(texts, self._letters):
             firsts = run_starts(rows)
-            for sums, weights in zip(joint, self._model.log_probabilities, strict=True):
-                sums[rows[firsts]] += np.add.reduceat(weights.take(buckets) * counts, firsts)
-        return joint
+            found = rows[firsts]
+            grams[found] += np.add.reduceat(counts, firsts)
+            for language, all_weights in enumerate(self._model.log_probabilities):
+                weights = all_weights.take(buckets)
+                joint[language, found] += np.add.reduceat(weights * counts, firsts)
+                familiar[language, found] += np.add.reduceat((weights > CHANCE) * counts, firsts)
+        return np.stack([joint, familiar / np.maximum(grams, 1)])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's likeliest language as ``lang_pred``, and its posterior as ``score``.
+    """Add each whole text's likeliest language as ``lang_pred``, with a ``score`` from 0 to 1.
+
+    The score is the language's posterior times the share of the text's grams that are familiar to
+    it. The posterior alone would be sure of a long text even in a language that was never learned.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model has
     learned nothing. A tie goes to the first language by name. Every row is kept, repeated or not,
@@ -184,7 +197,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     text: str = "text",
-    min_score: float = 0.5,
+    min_score: float = 0.35,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.

@@ -34,18 +34,28 @@ def grams(text):
     return Counter(gram for gram in found if gram != " ")
 
 
-def test_scores_are_the_posteriors_of_a_plain_naive_bayes(spark, model):
+def test_scores_follow_the_posteriors_of_a_plain_naive_bayes(spark, model):
+    texts = {name: [row[1] for row in TRAINING if row[2] == name] for name in SYLLABLES}
+    learned = {name: grams(" ".join(texts[name])) for name in SYLLABLES}
+
     def joint(text, name):
-        texts = [row[1] for row in TRAINING if row[2] == name]
-        known = grams(" ".join(texts))
+        known = learned[name]
         chances = (0.99 * known[g] / known.total() + 0.01 / BUCKETS for g in grams(text).elements())
-        return len(texts) * math.prod(chances)
+        return len(texts[name]) * math.prod(chances)
 
     asked = documents(spark, enumerate(["ta", "Ta tata", "t", "e", "taei"]))
     for row in identify_languages(asked, model).collect():
         joints = {name: joint(row.text, name) for name in SYLLABLES}
         assert row.lang_pred == max(joints, key=joints.get)
-        assert row.score == pytest.approx(max(joints.values()) / sum(joints.values()), abs=1e-4)
+        posterior = max(joints.values()) / sum(joints.values())
+        familiar = [gram in learned[row.lang_pred] for gram in grams(row.text).elements()]
+        assert row.score == pytest.approx(posterior * sum(familiar) / len(familiar), abs=1e-4)
+
+
+def test_a_language_that_was_never_learned_is_rejected(spark, model):
+    texts = [prose(RNG, syllables, 500) for syllables in (SYLLABLES["bb"], "да не ли жу", "中 文 字")]
+    kept = keep_identified(documents(spark, enumerate(texts)), model)
+    assert bag(kept.select("doc_id")) == bag([(0,)])
 
 
 def test_a_long_text_is_judged_as_a_whole(spark, model):
@@ -59,8 +69,8 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert model.languages == ("aa", "bb") and bag(row[:2] for row in rows) == bag(odd_rows())
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred != "und") == has_letter == (0 < row.score <= 1)
-    kept = keep_identified(docs, model, languages=["aa"])
+        assert (row.lang_pred != "und") == has_letter and 0 <= row.score <= has_letter
+    kept = keep_identified(docs, model, min_score=0, languages=["aa"])
     assert kept.schema == docs.schema
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in rows if row.lang_pred == "aa")
 
