@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from innstar.llm import language_id, packing, queries, simhash, toxicity
-from innstar.sources.scratch import allow_local_scratch, materialize
+from innstar.sources.scratch import allow_local_scratch, scratch_folder, short_lived_tables
 
 # A cluster must name its shared folder in spark.checkpoint.dir. A trial on one machine need not.
 allow_local_scratch(tempfile.gettempdir())
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no language more likely than not."""
+    """Drop the texts that are null, have no letter, or are not clearly in a learned language."""
     return language_id.keep_identified(docs, queries.trained_language_model(docs))
 
 
@@ -55,7 +55,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each hands on a Parquet table in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
