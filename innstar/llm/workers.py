@@ -16,6 +16,9 @@ Tool = TypeVar("Tool")
 
 # No model or vocabulary larger than this is sent to the executors.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Spark would hand a worker up to 64 MiB of text at once, and both sides would hold copies of it.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 # Texts are turned into Python objects about this many bytes, and at most this many rows, at a time.
 SLICE_BYTES = 1024 * 1024
 SLICE_ROWS = 4096
@@ -27,12 +30,17 @@ LONGEST_MEMO_KEY = 64
 
 
 class PerWorker(Generic[Tool]):
-    """An object that each Python worker builds once, as ``build(*arguments)``, and then keeps."""
+    """An object that each Python worker builds once, as ``build(*arguments)``, and then keeps.
+
+    Making one limits the size of the session's Arrow batches, unless the session has set that.
+    """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Tool], *arguments):
         recipe = cloudpickle.dumps((build, arguments))
         if len(recipe) > MAX_BROADCAST_BYTES:
             raise ValueError(f"a model of {len(recipe)} bytes is too large to broadcast")
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
         self._sent = spark.sparkContext.broadcast({"recipe": recipe})
 
     def get(self) -> Tool:

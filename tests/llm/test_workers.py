@@ -4,8 +4,10 @@ import subprocess
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from innstar.llm import workers
 from innstar.llm.toxicity import Lexicon, Matcher, score_toxicity
@@ -26,6 +28,16 @@ def test_slices_cover_all_rows_and_are_of_moderate_size():
     assert list(row_slices(sizes[:0])) == []
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    PerWorker(spark, dict)
+    texts = spark.range(300, numPartitions=1).selectExpr("lpad(string(id), 50000) AS text")
+    assert texts.select(F.max(batch_bytes("text"))).first()[0] < 1.1 * workers.BATCH_BYTES
+
+
 def test_a_model_beyond_the_broadcast_limit_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workers, "MAX_BROADCAST_BYTES", 100)
     with pytest.raises(ValueError, match="too large"):
