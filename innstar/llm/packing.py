@@ -28,9 +28,11 @@ MAX_CAPACITY = 131_072
 EXTRA_LANES = 65_536
 MIN_LANE_ROWS = 64
 MAX_BROADCAST_ROWS = 1_000_000
-REMEMBERED_WORDS = 1_000_000
-# A tokenizer that heeds white space encodes this differently when it is given word by word.
-_TRIAL_TEXT = b" It's a  trial,\n\tof 12 words. "
+REMEMBERED_SPELLINGS = 300_000
+REMEMBERED_WORDS = 600_000
+_PUNCTUATION = b".,;:!?"
+# A tokenizer that cannot go word by word encodes this differently when it is made to.
+_TRIAL_TEXT = b" It's a  Trial,\n\tof 12 WORDS?! And no more. "
 
 
 class _PieceCutter:
@@ -38,10 +40,12 @@ class _PieceCutter:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._piece_bytes, self._end = capacity * ID_BYTES, pack("<I", end_id)
-        self._words = Memo(self._encode_whole, REMEMBERED_WORDS) if by_words else None
+        self._model = self._tokenizer.model
+        self._piece_bytes, self._end = capacity * ID_BYTES, _as_bytes([end_id])
+        self._spellings = Memo(self._encode_spelling, REMEMBERED_SPELLINGS) if by_words else None
+        self._words = Memo(self._encode_word, REMEMBERED_WORDS)
         if self._encode(_TRIAL_TEXT) != self._encode_whole(_TRIAL_TEXT):
-            raise ValueError("this tokenizer heeds white space, so it cannot go word by word")
+            raise ValueError("this tokenizer heeds white space or case, and needs whole texts")
 
     def cut_all(self, texts: Sequence[bytes]) -> pa.Array:
         step, encoded = self._piece_bytes, (self._encode(text) + self._end for text in texts)
@@ -49,13 +53,29 @@ class _PieceCutter:
         return pa.array(pieces, pa.list_(pa.binary()))
 
     def _encode(self, text: bytes) -> bytes:
-        if self._words is None:
+        if self._spellings is None:
             return self._encode_whole(text)
-        return self._words.joined(map(bytes.split, word_blocks(text)))
+        return self._spellings.joined(map(bytes.split, word_blocks(text)))
+
+    def _encode_spelling(self, spelling: bytes) -> bytes:
+        """A word of nothing but letters is encoded once for all its cases and punctuation."""
+        word = spelling.rstrip(_PUNCTUATION)
+        if not decoded(word).isalpha():
+            return self._encode_whole(spelling)
+        return self._words[word.lower()] + self._words[spelling[len(word) :]]
+
+    def _encode_word(self, word: bytes) -> bytes:
+        """The letters a to z need no normalising and no splitting, which take half the time."""
+        if not word.isalpha():
+            return self._encode_whole(word)
+        return _as_bytes([token.id for token in self._model.tokenize(word.decode())])
 
     def _encode_whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(decoded(text), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
+        return _as_bytes(self._tokenizer.encode(decoded(text), add_special_tokens=False).ids)
+
+
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def cut_into_pieces(
@@ -74,7 +94,7 @@ def cut_into_pieces(
     row is a document, also if its id is null or repeated. Other columns are not read.
 
     ``by_words`` encodes each distinct word once, which is several times faster. It gives the same
-    ids if the tokenizer splits at white space and drops it.
+    ids if the tokenizer ignores case, drops white space, and splits there and before punctuation.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
     cutter = PerWorker(docs.sparkSession, _PieceCutter, definition, capacity, end_id, by_words)

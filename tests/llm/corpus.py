@@ -29,6 +29,7 @@ ODD_TEXTS = [
     "12 345 !?",
     "It's  they'LL\n\n\n  say é é ﬁ Ａ ΟΔΟΣ İ 中文\u3000🫠 \x00\x1c ▁ ",
     "<s> </s> <unk> <0x41> <|endoftext|>x<|startoftext|>",
+    "W\u030a, J\u030c. <|ENDOFTEXT|>. Word?! Étude... wORD's. end.'s ?!",
     "a" * 5000 + " " * 300 + "=" * 999,
     LONG_TEXT,
 ]

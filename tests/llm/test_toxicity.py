@@ -81,7 +81,7 @@ def test_terms_stems_and_exceptions_are_learned_and_copies_count_once(spark):
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0]
 
 
-@pytest.mark.parametrize("known", [[], [(4, 1), (5, 1)], [(0, 1), (1, 0), (12, 0)]])
+@pytest.mark.parametrize("known", [[], [(4, 1), (5, 1)], [(0, 1), (1, 0), (13, 0)]])
 def test_too_few_labels_give_a_lexicon_that_flags_nothing(spark, known):
     docs = odd_documents(spark)
     lexicon = fit_lexicon(docs, labels(spark, known))
