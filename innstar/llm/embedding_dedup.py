@@ -34,8 +34,15 @@ from innstar.sources.scratch import materialize
 
 # Longer vectors are compared in their given order. This bounds the axes at 128 MiB.
 MAX_TURNED_DIMENSIONS = 4096
+# A vector is shuffled once for each meeting of its tile. So tiles grow with the input, as long as
+# there stay enough of them to share out and two of them fit a task with ease.
+MIN_TILE_ROWS = 2048
+MIN_TILES = 256
+MAX_TILE_VALUES = 2 * 1024 * 1024
 FIRST_DIMENSIONS = 16
+# Within a meeting, so many vectors are compared with so many others at a time.
 STRIP_ROWS = 128
+STRIP_COLUMNS = 2048
 # Bounds are relaxed by this much, which is far more than rounding can move them.
 SLACK = 1e-9
 
@@ -52,6 +59,11 @@ class _Comparer(NamedTuple):
     axes: np.ndarray
     threshold: float
 
+    @property
+    def reach(self) -> float:
+        """How far apart linked unit vectors can be, in all and so in any one coordinate."""
+        return math.sqrt(2 - 2 * self.threshold + SLACK)
+
     def first_coordinates(self, vectors: pa.Array) -> pa.Array:
         first = np.empty(len(vectors))
         for rows, turned in self._by_length(vectors):
@@ -78,13 +90,17 @@ class _Comparer(NamedTuple):
         all_labels = tiles["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         tile = tiles["tile"].to_numpy()
         for rows, turned in self._by_length(tiles["vector"]):
-            labels = all_labels[rows]
+            labels, leads = all_labels[rows], turned.coordinates[:, 0]
             lefts, rights = (np.flatnonzero(tile[rows] == tile[end]) for end in (0, -1))
-            for start in range(0, len(lefts), STRIP_ROWS):
-                strip = lefts[start : start + STRIP_ROWS]
-                alive = (labels[strip, None] == labels[rights]) & (strip[:, None] < rights)
-                left, right = self._survivors(turned, strip, rights, alive)
-                yield rows[left], rows[right]
+            for strip in _runs(lefts, STRIP_ROWS):
+                in_reach = (labels[rights] < labels[strip[-1]]) | (
+                    (labels[rights] == labels[strip[-1]])
+                    & (leads[rights] <= leads[strip[-1]] + self.reach)
+                )
+                for others in _runs(rights[in_reach & (rights > strip[0])], STRIP_COLUMNS):
+                    alive = (labels[strip, None] == labels[others]) & (strip[:, None] < others)
+                    left, right = self._survivors(turned, strip, others, alive)
+                    yield rows[left], rows[right]
 
     def _survivors(
         self, turned: _Turned, left: np.ndarray, right: np.ndarray, alive: np.ndarray
@@ -125,7 +141,7 @@ def embedding_components(
     key: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",
-    tile_rows: int = 2048,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Each row's integer ``key``, its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
@@ -149,10 +165,11 @@ def embedding_components(
         .groupBy("label", "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    comparer = PerWorker(rows.sparkSession, _Comparer, principal_axes(distinct), threshold)
-    tiled = _cut_into_tiles(distinct, comparer, tile_rows)
+    settings = _Comparer(principal_axes(distinct), threshold)
+    comparer = PerWorker(rows.sparkSession, _Comparer, *settings)
+    tiled = _cut_into_tiles(distinct, comparer, tile_rows or _fitting_tile_rows(distinct))
     found = materialize(
-        tiled.join(tile_meetings(tiled, reach=math.sqrt(2 - 2 * threshold + SLACK)), "tile")
+        tiled.join(tile_meetings(tiled, settings.reach), "tile")
         .groupBy("left", "right")
         .applyInArrow(
             lambda tiles: comparer.get().compare(tiles),
@@ -203,6 +220,11 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(covariance).eigenvectors[:, ::-1].copy()
 
 
+def _fitting_tile_rows(distinct: DataFrame) -> int:
+    count, longest = distinct.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
+    return min(max(count // MIN_TILES, MIN_TILE_ROWS), math.ceil(MAX_TILE_VALUES / longest))
+
+
 def _cut_into_tiles(
     distinct: DataFrame, comparer: PerWorker[_Comparer], tile_rows: int
 ) -> DataFrame:
@@ -217,8 +239,8 @@ def _cut_into_tiles(
 def tile_meetings(tiled: DataFrame, reach: float) -> DataFrame:
     """The meetings, from ``left`` to ``right``, in which each ``tile`` takes part.
 
-    Linked unit vectors are at most ``reach`` apart in any coordinate. So a tile meets itself, and
-    the following tiles that begin in its last label and within that reach of its end.
+    A tile meets itself, and the following tiles that begin in its last label and within ``reach``
+    of its last ``lead``.
     """
     place = F.struct("label", "lead")
     marks = (
@@ -239,6 +261,10 @@ def tile_meetings(tiled: DataFrame, reach: float) -> DataFrame:
     )
 
 
+def _runs(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + length] for start in range(0, len(rows), length))
+
+
 def _moderate(vectors: np.ndarray) -> np.ndarray:
     """Scale each row by a power of two, which rounds nothing, so that its squares stay in range."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
