@@ -45,6 +45,8 @@ STRIP_ROWS = 128
 STRIP_COLUMNS = 2048
 # Bounds are relaxed by this much, which is far more than rounding can move them.
 SLACK = 1e-9
+# First coordinates are rounded, so that a task that is retried on another processor sorts alike.
+LEAD_DIGITS = 7
 
 
 class _Turned(NamedTuple):
@@ -62,13 +64,13 @@ class _Comparer(NamedTuple):
     @property
     def reach(self) -> float:
         """How far apart linked unit vectors can be, in all and so in any one coordinate."""
-        return math.sqrt(2 - 2 * self.threshold + SLACK)
+        return math.sqrt(2 - 2 * self.threshold + SLACK) + 2 * 10**-LEAD_DIGITS
 
     def first_coordinates(self, vectors: pa.Array) -> pa.Array:
         first = np.empty(len(vectors))
         for rows, turned in self._by_length(vectors):
             first[rows] = turned.coordinates[:, 0]
-        return pa.array(first)
+        return pa.array(first.round(LEAD_DIGITS))
 
     def compare(self, tiles: pa.Table) -> pa.Table:
         """For each linked vector of one or two tiles: its links, and the least id it reaches."""
