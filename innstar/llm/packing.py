@@ -28,22 +28,21 @@ MAX_CAPACITY = 131_072
 EXTRA_LANES = 65_536
 MIN_LANE_ROWS = 64
 MAX_BROADCAST_ROWS = 1_000_000
-REMEMBERED_SPELLINGS = 300_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
 _PUNCTUATION = b".,;:!?"
 # A tokenizer that cannot go word by word encodes this differently when it is made to.
 _TRIAL_TEXT = b" It's a  Trial,\n\tof 12 WORDS?! And no more. "
 
 
 class _PieceCutter:
-    def __init__(self, definition: str, capacity: int, end_id: int, by_words: bool):
+    def __init__(self, definition: str, capacity: int, end_id: int, by_words: bool, memory: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._piece_bytes, self._end = capacity * ID_BYTES, _as_bytes([end_id])
-        self._spellings = Memo(self._encode_spelling, REMEMBERED_SPELLINGS) if by_words else None
-        self._words = Memo(self._encode_word, REMEMBERED_WORDS)
+        self._spellings = Memo(self._encode_spelling, memory // 3) if by_words else None
+        self._words = Memo(self._encode_word, memory - memory // 3)
         if self._encode(_TRIAL_TEXT) != self._encode_whole(_TRIAL_TEXT):
             raise ValueError("this tokenizer heeds white space or case, and needs whole texts")
 
@@ -86,6 +85,7 @@ def cut_into_pieces(
     key: str = "doc_id",
     text: str = "text",
     by_words: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Each document's tokens and then ``end_id``, as rows of key, piece, start, length and ids.
 
@@ -95,9 +95,12 @@ def cut_into_pieces(
 
     ``by_words`` encodes each distinct word once, which is several times faster. It gives the same
     ids if the tokenizer ignores case, drops white space, and splits there and before punctuation.
+    A worker holds up to ``remembered_words``, at about 200 bytes each; that affects only speed.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    cutter = PerWorker(docs.sparkSession, _PieceCutter, definition, capacity, end_id, by_words)
+    cutter = PerWorker(
+        docs.sparkSession, _PieceCutter, definition, capacity, end_id, by_words, remembered_words
+    )
     pieces = cutter.over_texts(_PieceCutter.cut_all, text, "array<binary>")
     return docs.select(key, F.posexplode_outer(pieces).alias("piece", "ids")).select(
         key,

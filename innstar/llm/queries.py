@@ -200,11 +200,16 @@ def trained_language_model(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.fit_language_model(docs.where(~_held_out_of_languages()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token ids in pieces that fit a sequence, each with a checksum."""
+def token_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, words: int = packing.REMEMBERED_WORDS
+) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence, each with a checksum.
+
+    Each worker remembers the ids of so many ``words``.
+    """
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = packing.cut_into_pieces(
-        docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT, by_words=True
+        docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT, by_words=True, remembered_words=words
     )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
