@@ -41,7 +41,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text counts as empty. ``packing.assemble_sequences`` joins the pieces of a sequence.
     """
-    packed = packing.pack_pieces(queries.token_pieces(docs), queries.CONTEXT_TOKENS)
+    # The ids travel through the executors' heaps here, which leaves less memory for the workers.
+    pieces = queries.token_pieces(docs, words=250_000)
+    packed = packing.pack_pieces(pieces, queries.CONTEXT_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
