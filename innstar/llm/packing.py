@@ -13,13 +13,14 @@ from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from innstar.llm.literals import number_list
 from innstar.llm.packing_plan import Pattern, plan_sequences
-from innstar.llm.workers import Memo, PerWorker, decoded, word_blocks
+from innstar.llm.workers import Memo, PerWorker, decoded
 from innstar.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -29,7 +30,7 @@ EXTRA_LANES = 65_536
 MIN_LANE_ROWS = 64
 MAX_BROADCAST_ROWS = 1_000_000
 REMEMBERED_WORDS = 900_000
-_PUNCTUATION = b".,;:!?"
+_PUNCTUATION = ".,;:!?"
 # A tokenizer that cannot go word by word encodes this differently when it is made to.
 _TRIAL_TEXT = b" It's a  Trial,\n\tof 12 WORDS?! And no more. "
 
@@ -41,27 +42,40 @@ class _PieceCutter:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._piece_bytes, self._end = capacity * ID_BYTES, _as_bytes([end_id])
-        self._spellings = Memo(self._encode_spelling, memory // 3) if by_words else None
-        self._words = Memo(self._encode_word, memory - memory // 3)
-        if self._encode(_TRIAL_TEXT) != self._encode_whole(_TRIAL_TEXT):
+        self._by_words, self._words = by_words, Memo(self._encode_word, memory)
+        if self._encode([_TRIAL_TEXT]) != [self._encode_whole(_TRIAL_TEXT)]:
             raise ValueError("this tokenizer heeds white space or case, and needs whole texts")
 
     def cut_all(self, texts: Sequence[bytes]) -> pa.Array:
-        step, encoded = self._piece_bytes, (self._encode(text) + self._end for text in texts)
+        step, encoded = self._piece_bytes, (ids + self._end for ids in self._encode(texts))
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
         return pa.array(pieces, pa.list_(pa.binary()))
 
-    def _encode(self, text: bytes) -> bytes:
-        if self._spellings is None:
-            return self._encode_whole(text)
-        return self._spellings.joined(map(bytes.split, word_blocks(text)))
-
-    def _encode_spelling(self, spelling: bytes) -> bytes:
-        """A word of nothing but letters is encoded once for all its cases and punctuation."""
-        word = spelling.rstrip(_PUNCTUATION)
-        if not decoded(word).isalpha():
-            return self._encode_whole(spelling)
-        return self._words[word.lower()] + self._words[spelling[len(word) :]]
+    def _encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        if not self._by_words:
+            return list(map(self._encode_whole, texts))
+        split = pc.ascii_split_whitespace(pa.array(map(decoded, texts), pa.string()))
+        spellings = split.values.dictionary_encode()
+        ids = self._encode_spellings(spellings.dictionary).take(spellings.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _encode_spellings(self, spellings: pa.Array) -> pa.Array:
+        """A word of nothing but letters is encoded once, whatever its case and closing mark."""
+        bare = pc.ascii_rtrim(spellings, _PUNCTUATION)
+        marks = pc.subtract(pc.binary_length(spellings), pc.binary_length(bare))
+        # Normalising can turn a letter beyond Latin-1 into one with an accent that joins the mark.
+        ends_simply = pc.less_equal(pc.utf8_slice_codeunits(bare, -1), "ÿ")
+        is_plain = pc.and_(pc.and_(pc.utf8_is_alpha(bare), ends_simply), pc.less_equal(marks, 1))
+        words = pc.if_else(is_plain, pc.ascii_lower(bare), spellings)
+        last = pc.utf8_slice_codeunits(spellings, -1)
+        closing = pc.if_else(pc.and_(is_plain, pc.equal(marks, 1)), last, "")
+        return pc.binary_join_element_wise(self._recall(words), self._recall(closing), b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        distinct = words.cast(pa.binary()).dictionary_encode()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._words.__getitem__, keys)), pa.binary())
+        return ids.take(distinct.indices)
 
     def _encode_word(self, word: bytes) -> bytes:
         """The letters a to z need no normalising and no splitting, which take half the time."""

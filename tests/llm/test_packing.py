@@ -97,6 +97,13 @@ def test_odd_rows_are_packed_and_assembled_with_all_their_tokens(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), FILE, 8, 1), 8).collect() == []
 
 
+def test_going_word_by_word_gives_the_librarys_ids_for_any_spelling(spark):
+    rng, symbols = random.Random(1), "aWSst'.,?! \n\x1c\x00É\u030a1中İ\u0958<|"
+    rows = [(key, "".join(rng.choices(symbols, k=rng.randrange(25)))) for key in range(5000)]
+    pieces = cut_into_pieces(documents(spark, rows), FILE, 16, end_id=1, by_words=True)
+    assert bag(pieces) == bag(plain_pieces(rows, 16))
+
+
 def test_a_tokenizer_that_heeds_white_space_is_given_whole_texts(spark):
     file, docs = tokenizer_file("byte_bpe_50k.json"), documents(spark, [(1, "a  b\n")])
     ids = [*Tokenizer.from_file(str(file)).encode("a  b\n").ids, 7]
