@@ -45,6 +45,7 @@ STRIP_ROWS = 128
 STRIP_COLUMNS = 2048
 # Bounds are relaxed by this much, which is far more than rounding can move them.
 SLACK = 1e-9
+SINGLE_PRECISION_SLACK = 1e-4
 # First coordinates are rounded, so that a task that is retried on another processor sorts alike.
 LEAD_DIGITS = 7
 
@@ -56,6 +57,11 @@ class _Turned(NamedTuple):
     coordinates: np.ndarray
     suffix_norms: np.ndarray
 
+    def heads(self) -> np.ndarray:
+        """Leading coordinates with their suffix norm. The product of two bounds their cosine."""
+        leading = self.coordinates[:, :FIRST_DIMENSIONS]
+        return np.column_stack([leading, self.suffix_norms[:, leading.shape[1]]]).astype(np.float32)
+
 
 class _Comparer(NamedTuple):
     axes: np.ndarray
@@ -92,7 +98,7 @@ class _Comparer(NamedTuple):
         all_labels = tiles["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         tile = tiles["tile"].to_numpy()
         for rows, turned in self._by_length(tiles["vector"]):
-            labels, leads = all_labels[rows], turned.coordinates[:, 0]
+            labels, leads, heads = all_labels[rows], turned.coordinates[:, 0], turned.heads()
             lefts, rights = (np.flatnonzero(tile[rows] == tile[end]) for end in (0, -1))
             for strip in _runs(lefts, STRIP_ROWS):
                 in_reach = (labels[rights] < labels[strip[-1]]) | (
@@ -100,7 +106,12 @@ class _Comparer(NamedTuple):
                     & (leads[rights] <= leads[strip[-1]] + self.reach)
                 )
                 for others in _runs(rights[in_reach & (rights > strip[0])], STRIP_COLUMNS):
-                    alive = (labels[strip, None] == labels[others]) & (strip[:, None] < others)
+                    # Nearly all pairs end at this first bound, so it is a single cheap product.
+                    bounds = heads[strip] @ heads[others].T
+                    alive = bounds >= self.threshold - SINGLE_PRECISION_SLACK
+                    hopeful = alive.any(axis=0)
+                    others, alive = others[hopeful], alive[:, hopeful]
+                    alive &= (labels[strip, None] == labels[others]) & (strip[:, None] < others)
                     left, right = self._survivors(turned, strip, others, alive)
                     yield rows[left], rows[right]
 
@@ -118,7 +129,7 @@ class _Comparer(NamedTuple):
                 norms = np.sqrt(np.outer(squared_norms(given[left]), squared_norms(given[right])))
                 alive &= given[left] @ given[right].T / norms >= self.threshold
                 break
-            stop = min(max(2 * done, FIRST_DIMENSIONS), coordinates.shape[1])
+            stop = min(2 * max(done, FIRST_DIMENSIONS), coordinates.shape[1])
             sums += coordinates[left, done:stop] @ coordinates[right, done:stop].T
             rest = np.outer(suffix_norms[left, stop], suffix_norms[right, stop])
             alive &= sums + rest >= self.threshold - SLACK
