@@ -8,6 +8,8 @@ array operation for many of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from innstar.llm.vectors import squared_norms
@@ -16,6 +18,9 @@ NO_NODE = -1
 # Every search starts from this many first nodes, which is a fair sample if the order is random.
 ENTRY_NODES = 32
 BATCH_ROWS = 256
+VISITS_PER_STEP = 4
+# Vectors are gathered about this many values at a time, so that they stay in the processor's cache.
+GATHERED_VALUES = 32_768
 # Seen from this many times further away than its nearest neighbour is, a node is one of a crowd.
 CROWD_RATIO = 3
 
@@ -53,43 +58,54 @@ class ProximityGraph:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``beam`` nearest nodes found, and the nodes visited on the way.
 
-        A search keeps visiting the nearest node of its beam that it has not visited yet. Crowds
+        A search keeps visiting the nearest few of its beam that it has not visited yet. Crowds
         give way to other nodes once they fill half the beam, so that near copies cannot flood it.
         """
         queries, active = queries - self._centre, np.arange(len(queries))
         nodes = np.full((len(queries), beam), NO_NODE)
         costs, waiting = np.full(nodes.shape, np.inf), np.zeros(nodes.shape, bool)
         seen = np.zeros((len(queries), len(self.points) + 1), bool)
-        seen[:, NO_NODE] = True
         offered = np.tile(np.arange(min(len(self.points), ENTRY_NODES)), (len(queries), 1))
         trail = []
         while len(active):
-            fresh = ~seen[active[:, None], offered]
-            seen[active[:, None], offered] = True
-            offered = np.where(fresh, offered, NO_NODE)
+            offered = _first_seen(offered, seen, active)
             cost = self._costs(queries[active], offered)
-            pairs = ((nodes, offered), (costs, cost), (waiting, fresh))
+            pairs = ((nodes, offered), (costs, cost), (waiting, offered != NO_NODE))
             merged = [np.hstack([held[active], new]) for held, new in pairs]
             best = self._next_beam(*merged[:2], beam)
             for (held, _), values in zip(pairs, merged, strict=True):
-                held[active] = np.take_along_axis(values, best, axis=1)
+                held[active] = values.take(best)
             active = active[waiting[active].any(axis=1)]
-            nearest = waiting[active].argmax(axis=1)
-            waiting[active, nearest] = False
-            trail.append(np.full(len(queries), NO_NODE))
-            trail[-1][active] = nodes[active, nearest]
-            offered = self.edges[nodes[active, nearest]]
-        return nodes, np.column_stack(trail)
+            visited = np.full((len(queries), VISITS_PER_STEP), NO_NODE)
+            for turn in range(VISITS_PER_STEP):
+                nearest = active, waiting[active].argmax(axis=1)
+                visited[active, turn] = np.where(waiting[nearest], nodes[nearest], NO_NODE)
+                waiting[nearest] = False
+            trail.append(visited)
+            offered = np.hstack([self._edges_of(column) for column in visited[active].T])
+        return nodes, _without_padding(np.hstack(trail))
 
     def scan(self, queries: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest nodes of each query, by comparing it with all."""
         costs = self._norms - 2 * (queries - self._centre) @ self._centred.T
         return np.argsort(costs, axis=1)[:, :count]
 
+    def _edges_of(self, nodes: np.ndarray) -> np.ndarray:
+        return np.where(nodes[:, None] == NO_NODE, NO_NODE, self.edges[nodes])
+
+    def _gathered(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few rows of nodes at a time, with their centred vectors."""
+        step = max(GATHERED_VALUES // (nodes.shape[1] * self.points.shape[1]), 1)
+        for start in range(0, len(nodes), step):
+            rows = slice(start, start + step)
+            yield rows, self._centred.take(nodes[rows], axis=0)
+
     def _costs(self, centred: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each vector to its row of nodes."""
-        products = (self._centred[nodes] @ centred[:, :, None])[:, :, 0]
-        squares = self._norms[nodes] + squared_norms(centred)[:, None] - 2 * products
+        products = np.empty(nodes.shape)
+        for rows, vectors in self._gathered(nodes):
+            np.matmul(vectors, centred[rows, :, None], out=products[rows, :, None])
+        squares = self._norms.take(nodes) + squared_norms(centred)[:, None] - 2 * products
         return np.where(nodes == NO_NODE, np.inf, squares)
 
     def _note_crowds(self, nodes: np.ndarray) -> None:
@@ -97,11 +113,13 @@ class ProximityGraph:
         self._crowd_distances[nodes] = CROWD_RATIO**2 * nearest
 
     def _next_beam(self, nodes: np.ndarray, costs: np.ndarray, beam: int) -> np.ndarray:
-        order = np.argsort(costs, axis=1, kind="stable")
-        in_crowd = np.take_along_axis(costs > self._crowd_distances[nodes], order, axis=1)
-        surplus = in_crowd & (in_crowd.cumsum(axis=1) > beam // 2)
-        if surplus.any():
-            last = surplus | np.take_along_axis(nodes == NO_NODE, order, axis=1)
+        """The flat positions of the nodes that each row keeps, best first."""
+        order = np.argsort(costs, axis=1) + np.arange(0, costs.size, costs.shape[1])[:, None]
+        in_crowd = costs > self._crowd_distances.take(nodes)
+        if np.count_nonzero(in_crowd, axis=1).max() > beam // 2:
+            in_crowd = in_crowd.take(order)
+            surplus = in_crowd & (in_crowd.cumsum(axis=1) > beam // 2)
+            last = surplus | (nodes == NO_NODE).take(order)
             order = np.take_along_axis(order, np.argsort(last, axis=1, kind="stable"), axis=1)
         return order[:, :beam]
 
@@ -115,8 +133,9 @@ class ProximityGraph:
         distances = self._costs(self._centred[nodes], offers)
         order = np.argsort(distances, axis=1)[:, : 8 * degree]
         offers, distances = (np.take_along_axis(x, order, axis=1) for x in (offers, distances))
-        vectors, norms = self._centred[offers], self._norms[offers]
-        between = norms[:, :, None] + norms[:, None, :] - 2 * (vectors @ vectors.mT)
+        norms, between = self._norms[offers], np.empty((*offers.shape, offers.shape[1]))
+        for rows, vectors in self._gathered(offers):
+            between[rows] = -2 * vectors @ vectors.mT + norms[rows, :, None] + norms[rows, None, :]
         to_nearest_edge, kept = np.full(offers.shape, np.inf), np.zeros(offers.shape, bool)
         self.edges[nodes], used = NO_NODE, np.zeros(len(nodes), int)
         for factor in (1, relaxation**2):
@@ -150,5 +169,22 @@ class ProximityGraph:
             self._prune(nodes[some], offers[some, :width], degree, relaxation)
 
 
+def _first_seen(offered: np.ndarray, seen: np.ndarray, searches: np.ndarray) -> np.ndarray:
+    """Once each, the nodes offered to a search that it has not seen before. They are marked."""
+    offered = np.sort(offered, axis=1)
+    # NO_NODE falls on the spare last column.
+    marks = offered + (searches * seen.shape[1])[:, None]
+    known = seen.take(marks)
+    known[:, 1:] |= offered[:, 1:] == offered[:, :-1]
+    seen.put(marks, True)
+    return _without_padding(np.where(known, NO_NODE, offered))
+
+
+def _without_padding(nodes: np.ndarray) -> np.ndarray:
+    """The same nodes in each row, in as few columns as they need but at least one."""
+    nodes = np.sort(nodes, axis=1)
+    return nodes[:, -max(np.count_nonzero(nodes.max(axis=0) != NO_NODE), 1) :]
+
+
 def _unless_among(nodes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.where((edges == nodes[:, None]).any(axis=1), NO_NODE, nodes)
