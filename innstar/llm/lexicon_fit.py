@@ -93,23 +93,26 @@ def _uses(examples: DataFrame, entries: Column) -> DataFrame:
     """How often the ``toxic`` and the ``clean`` examples list each ``entry``."""
     return (
         examples.select("toxic", F.explode_outer(entries).alias("entry"))
-        .where(F.length("entry").between(1, LONGEST_ENTRY))
         .groupBy("entry")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
 
 
+def _has_entry_length() -> Column:
+    return F.length("entry").between(1, LONGEST_ENTRY)
+
+
 def _distinct_words() -> Column:
     return F.array_distinct(F.split("words", " "))
 
 
-def _words_and_stems() -> Column:
-    def forms(word: Column) -> Column:
-        stems = (F.concat(word.substr(1, length), F.lit(STEM_MARK)) for length in STEM_LENGTHS)
-        long_enough = F.greatest(F.length(word) - STEM_LENGTHS.start + 1, F.lit(0))
-        return F.slice(F.array(word, *stems), 1, long_enough + 1)
-
-    return F.flatten(F.transform(_distinct_words(), forms))
+def _with_stems(words: DataFrame) -> DataFrame:
+    """Each row, and a copy of it for each stem of the word in ``entry``."""
+    word = F.col("entry")
+    stems = (F.concat(word.substr(1, length), F.lit(STEM_MARK)) for length in STEM_LENGTHS)
+    long_enough = F.greatest(F.length(word) - STEM_LENGTHS.start + 1, F.lit(0))
+    forms = F.slice(F.array(word, *stems), 1, long_enough + 1)
+    return words.withColumn("entry", F.explode(forms)).where(_has_entry_length())
 
 
 def _candidates(examples: DataFrame, prior: float, max_entries: int) -> list[Row]:
@@ -119,16 +122,19 @@ def _candidates(examples: DataFrame, prior: float, max_entries: int) -> list[Row
     evidence = toxic * F.log(precision / prior) + F.coalesce(
         clean * F.log((1 - precision) / (1 - prior)), F.lit(0)
     )
+    # Words are counted first, so that each is stemmed once rather than at every use.
     best = materialize(
-        _uses(examples, _words_and_stems())
+        _with_stems(_uses(examples, _distinct_words()))
+        .groupBy("entry")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= MIN_USES) & (precision >= (1 + prior) / 2))
         .withColumn("evidence", evidence)
         .orderBy(F.desc("evidence"), "entry")
         .limit(max_entries)
     )
+    words = examples.where("toxic").select("family", F.explode(_distinct_words()).alias("entry"))
     return (
-        examples.where("toxic")
-        .select("family", F.explode(_words_and_stems()).alias("entry"))
+        _with_stems(words)
         .join(F.broadcast(best), "entry")
         .groupBy(*best.columns)
         .agg(F.bitmap_construct_agg(F.col("family") % BITMAP_BITS).alias("documents"))
@@ -170,7 +176,7 @@ def _exceptions(
     toxic, clean = F.col("toxic"), F.col("clean")
     harmless = (
         _uses(examples, matcher.over_texts(_phrases_of_hits, "words", "array<string>"))
-        .where((clean >= MIN_DOCUMENTS) & (toxic <= prior * (toxic + clean)))
+        .where(_has_entry_length() & (clean >= MIN_DOCUMENTS) & (toxic <= prior * (toxic + clean)))
         .orderBy(F.desc("clean"), "entry")
     )
     return tuple(row.entry for row in harmless.take(max_entries))
