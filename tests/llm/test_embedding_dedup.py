@@ -58,6 +58,18 @@ def test_a_cosine_exactly_at_the_threshold_links(spark):
     assert bag(embedding_components(rows, 0.5).select("n_links")) == bag([(1,), (1,), (0,)])
 
 
+def test_cosines_too_close_for_single_precision_are_told_apart(spark):
+    rng, rows = np.random.default_rng(1), []
+    for pair in range(200):
+        along, across = np.linalg.qr(rng.normal(size=(12, 2))).Q.T
+        cosine = 0.98 + (1e-11 if pair % 2 else -1e-11)
+        partner = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, along.tolist(), pair), (2 * pair + 1, partner.tolist(), pair)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_components(vectors).select("vec_id", "n_links")
+    assert bag(found) == bag((key, pair % 2) for key, _, pair in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert embedding_components(embeddings(spark, [])).collect() == []
 

@@ -38,6 +38,15 @@ def test_a_search_visits_few_nodes_and_escapes_a_tight_cluster():
     assert set(graph.search(asked[:1], 3000)[0][0]) == set(range(3000))
 
 
+@pytest.mark.parametrize("size", [1, 2, 33, 500])
+def test_a_node_that_several_visits_offer_at_once_counts_once(size):
+    points = np.random.default_rng(1).normal(size=(size, 3))
+    for lists in ProximityGraph.build(points, 8, 16, 1.2).search(points[:20], 24):
+        for nodes in lists:
+            real = nodes[nodes != NO_NODE]
+            assert len(set(real)) == len(real) >= min(size, 24)
+
+
 def test_pruning_keeps_one_edge_in_each_direction_and_more_when_relaxed():
     line = np.arange(20.0)[:, None]
     strict, relaxed = (ProximityGraph.build(line, 8, 8, factor).edges[10] for factor in (1, 1.3))
