@@ -1,34 +1,25 @@
 """Judging URLs by rules and, where no rule fits, by the ratio of two character language models.
 
-One Markov model is counted over the accepted URLs and one over the rejected. Each predicts a byte
-from up to five before it, and blends in the shorter contexts by Witten-Bell smoothing, so the
-order in effect varies with what has been seen. The difference of a URL's two log likelihoods,
-divided by its length, becomes a probability through a logistic curve fitted on held-out URLs.
+One Markov model is counted over the accepted URLs and one over the rejected (see ``markov``). The
+difference of a URL's two log likelihoods, divided by its length, becomes a probability through a
+logistic curve fitted on held-out URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innstar.llm.workers import PerWorker, run_starts, text_slices, utf8
-from innstar.session import side_by_side
+from innstar.llm.markov import BROADCAST_GRAMS, Ratio, count_grams, ratio_of
+from innstar.llm.workers import utf8
 from innstar.sources.scratch import materialize, short_lived_tables
 
 ALLOW, BLOCK = "allow", "block"
-LONGEST_CONTEXT = 5
-# A symbol is a byte plus one, or the mark that lies before and after a URL. A gram is its symbols
-# side by side in one integer, the predicted one last.
-SYMBOL_BITS = 9
-BOUNDARY = 257
 CALIBRATION_FOLDS = 5
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -46,47 +37,19 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-class _MarkovModel:
-    """The probability of a symbol is its share after a context, plus what the context leaves
-    over times the probability after the next shorter one."""
-
-    def __init__(self, grams: np.ndarray, shares: np.ndarray):
-        order = np.argsort(grams)
-        self._grams, self._shares = grams[order], shares[order]
-        firsts = run_starts(self._grams >> SYMBOL_BITS)
-        self._contexts = self._grams[firsts] >> SYMBOL_BITS
-        self._left_over = 1 - np.add.reduceat(self._shares, firsts)
-
-    def log_probabilities(self, longest: np.ndarray) -> np.ndarray:
-        probability = np.full(len(longest), 1 / BOUNDARY)
-        for grams in _all_orders(longest):
-            probability *= _look_up(self._contexts, self._left_over, grams >> SYMBOL_BITS, 1.0)
-            probability += _look_up(self._grams, self._shares, grams, 0.0)
-        return np.log(probability)
-
-
-class _Ratio(NamedTuple):
-    accepted: _MarkovModel
-    rejected: _MarkovModel
-
-    def per_symbol(self, urls: Sequence[bytes]) -> pa.Array:
-        """How much likelier each URL is among the rejected, in nats for each of its symbols."""
-        grams, places = np.unique(_longest_grams(urls), return_inverse=True)
-        gain = self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams)
-        symbols = np.array([len(url) + 1 for url in urls])
-        return pa.array(np.add.reduceat(gain[places], symbols.cumsum() - symbols) / symbols)
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Both language models, and the logistic curve that turns their ratio into a probability."""
 
-    ratio: _Ratio
+    ratio: Ratio
     slope: float
     intercept: float
 
-    def block_probability(self, spark: SparkSession, url: Column | str) -> Column:
-        return 1 / (1 + F.exp(-self.intercept - self.slope * _log_ratio(spark, self.ratio, url)))
+    def with_block_probability(self, pages: DataFrame, url: str = "url") -> DataFrame:
+        """Add each page's ``block_probability``. A null URL is scored as an empty one."""
+        name = "block_probability"
+        probability = 1 / (1 + F.exp(-self.intercept - self.slope * F.col(name)))
+        return self.ratio.added_to(pages, url, name).withColumn(name, probability)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -114,108 +77,65 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Da
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-@short_lived_tables()
 def fit_url_model(
-    examples: DataFrame, url: str = "url", rejected: str = "rejected", max_grams: int = 500_000
+    examples: DataFrame,
+    url: str = "url",
+    rejected: str = "rejected",
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> UrlModel:
     """Count both models over all rows whose boolean ``rejected`` is not null, and calibrate them.
 
-    The curve is fitted on a fifth of the URLs, scored by models counted without them. A model
-    holds its ``max_grams`` most frequent grams, which bounds the broadcast; the probability of
-    any other passes to the shorter context. Without examples, every probability is one half.
+    The curve is fitted on a fifth of the URLs, scored by models counted without them. The models
+    keep every gram; ``broadcast_grams`` decides only how they are applied. Without examples, every
+    probability is one half.
     """
-    spark = examples.sparkSession
     urls = examples.where(F.col(rejected).isNotNull()).select(
-        utf8(url).alias("url"),
-        F.col(rejected).alias("rejected"),
+        utf8(url).alias("text"),
+        F.col(rejected).alias("is_rejected"),
         (F.pmod(F.xxhash64(url), F.lit(CALIBRATION_FOLDS)) == 0).alias("held_out"),
     )
     counts = materialize(
-        urls.mapInArrow(_count_grams, "rejected boolean, held_out boolean, gram long, n long")
-        .groupBy("rejected", "gram")
-        .agg(F.sum("n").alias("in_all"), F.expr("sum(if(held_out, 0, n)) AS in_training"))
+        count_grams(urls, ["is_rejected", "held_out"])
+        .groupBy("gram")
+        .agg(
+            F.expr("sum(if(is_rejected, 0, n)) AS accepted"),
+            F.expr("sum(if(is_rejected, n, 0)) AS rejected"),
+            F.expr("sum(if(is_rejected OR held_out, 0, n)) AS trial_accepted"),
+            F.expr("sum(if(is_rejected AND NOT held_out, n, 0)) AS trial_rejected"),
+        )
     )
-    trial = _log_ratio(spark, _both_models(counts, "in_training", max_grams), "url")
-    histogram = urls.where("held_out").groupBy(F.round(trial, 2), "rejected").count().collect()
-    return UrlModel(_both_models(counts, "in_all", max_grams), *_logistic_curve(histogram))
+    trial = counts.selectExpr("gram", "trial_accepted AS accepted", "trial_rejected AS rejected")
+    held_out = urls.where("held_out").selectExpr("string(text) AS url", "is_rejected")
+    with short_lived_tables():
+        scored = ratio_of(trial, broadcast_grams).added_to(held_out, "url", "ratio")
+        histogram = scored.groupBy(F.round("ratio", 2), "is_rejected").count().collect()
+    return UrlModel(ratio_of(counts, broadcast_grams), *_logistic_curve(histogram))
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], url: str = "url", threshold: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    url: str = "url",
+    threshold: float = 0.5,
+    broadcast_grams: int = BROADCAST_GRAMS,
 ) -> DataFrame:
     """Add the columns of ``apply_rules`` and a ``block_probability``, and give all a ``verdict``.
 
     The URLs that a rule fits keep its verdict and teach the models. The others, null and empty
     ones too, are blocked if their probability is above ``threshold``; a tie is allowed. URLs are
     scored whole. Every row is kept, repeated or not, and columns of these names are replaced.
+
+    Models of more than ``broadcast_grams`` are applied by joins. The pages are then shuffled once,
+    with whichever of their columns are selected afterwards.
     """
     ruled = apply_rules(pages, rules, url)
-    model = fit_url_model(ruled.select(url, F.col("verdict") == BLOCK).toDF("url", "rejected"))
-    scored = ruled.withColumn("block_probability", model.block_probability(pages.sparkSession, url))
+    examples = ruled.select(url, F.col("verdict") == BLOCK).toDF("url", "rejected")
+    model = fit_url_model(examples, broadcast_grams=broadcast_grams)
+    scored = apply_rules(model.with_block_probability(pages, url), rules, url)
     learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
 
 
-def _longest_grams(urls: Sequence[bytes]) -> np.ndarray:
-    """A gram of full length for each byte of each URL, and for its end."""
-    ends = np.cumsum([len(url) for url in urls])
-    content = np.frombuffer(b"".join(urls), np.uint8).astype(np.int64) + 1
-    symbols = np.insert(content, ends, BOUNDARY)
-    lengths = np.diff(ends, prepend=0) + 1
-    place = np.arange(len(symbols)) - np.repeat(lengths.cumsum() - lengths, lengths)
-    grams = symbols.copy()
-    for back in range(1, LONGEST_CONTEXT + 1):
-        grams |= np.where(place >= back, np.roll(symbols, back), BOUNDARY) << (SYMBOL_BITS * back)
-    return grams
-
-
-def _all_orders(longest: np.ndarray) -> Iterator[np.ndarray]:
-    for symbols in range(1, LONGEST_CONTEXT + 2):
-        yield longest & ((1 << (SYMBOL_BITS * symbols)) - 1)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float):
-    if not len(keys):
-        return otherwise
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], otherwise)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rejected, held_out in product((False, True), repeat=2):
-            chosen = (pc.field("rejected") == rejected) & (pc.field("held_out") == held_out)
-            for urls in text_slices(pa.table(batch).filter(chosen)["url"].combine_chunks()):
-                longest, times = np.unique(_longest_grams(urls), return_counts=True)
-                grams, places = np.unique(list(_all_orders(longest)), return_inverse=True)
-                counts = np.bincount(places.ravel(), np.tile(times, LONGEST_CONTEXT + 1))
-                yield pa.record_batch(
-                    {
-                        "rejected": np.full(len(grams), rejected),
-                        "held_out": np.full(len(grams), held_out),
-                        "gram": grams,
-                        "n": counts.astype(np.int64),
-                    }
-                )
-
-
-def _both_models(counts: DataFrame, count: str, max_grams: int) -> _Ratio:
-    after_context = Window.partitionBy(F.shiftright("gram", SYMBOL_BITS))
-    share = F.col(count) / F.sum(F.col(count) + 1).over(after_context)
-
-    def model(rejected: bool) -> _MarkovModel:
-        seen = counts.where((F.col("rejected") == rejected) & (F.col(count) > 0))
-        ranked = seen.withColumn("share", share).orderBy(F.desc(count), "gram")
-        kept = ranked.limit(max_grams).select("gram", "share").toArrow()
-        return _MarkovModel(kept["gram"].to_numpy(), kept["share"].to_numpy())
-
-    return _Ratio(*side_by_side(counts.sparkSession, model, (False, True)))
-
-
-def _log_ratio(spark: SparkSession, ratio: _Ratio, url: Column | str) -> Column:
-    return PerWorker(spark, _Ratio, *ratio).over_texts(_Ratio.per_symbol, url, "double")
-
-
 def _logistic_curve(histogram: Sequence[tuple[float, bool, int]]) -> tuple[float, float]:
     """Slope and intercept by Newton's method, drawn slightly towards 1 and 0.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from innstar.llm import queries
+from innstar.llm.markov import BROADCAST_GRAMS, BroadcastRatio, JoinedRatio
 from innstar.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
 from tests.llm.corpus import prose, stored, table, with_clashing_columns
 from tests.support import bag
@@ -41,15 +42,20 @@ def examples(spark, rows):
     return table(spark, {"url": pa.string(), "rejected": pa.bool_()}, rows)
 
 
-def test_the_longest_rule_wins_and_every_url_gets_a_verdict(spark):
+@pytest.mark.parametrize("broadcast_grams", [BROADCAST_GRAMS, 20])
+def test_the_longest_rule_wins_and_every_url_gets_a_verdict(spark, broadcast_grams):
     odd = with_clashing_columns(pages(spark, [row[0] for row in RULED + UNRULED]))
-    rows = filter_urls(odd, queries.URL_RULES).collect()
+    rows = filter_urls(odd, queries.URL_RULES, broadcast_grams=broadcast_grams).collect()
     assert bag((r.url, r.host, r.path, r.rule, r.verdict) for r in rows if r.rule) == bag(RULED)
     assert bag((r.url, r.host, r.path) for r in rows if not r.rule) == bag(UNRULED)
     assert all(r.rule or r.verdict == (BLOCK if r.block_probability > 0.5 else ALLOW) for r in rows)
 
 
-def test_the_ratio_is_that_of_two_plain_witten_bell_models(spark):
+@pytest.mark.parametrize(
+    ("broadcast_grams", "kind"),
+    [(BROADCAST_GRAMS, BroadcastRatio), (10, JoinedRatio), (0, JoinedRatio)],
+)
+def test_the_ratio_is_that_of_two_plain_witten_bell_models(spark, broadcast_grams, kind):
     def steps(url):
         symbols = [None] * 5 + [*url.encode(), None]
         return [(tuple(symbols[at - 5 : at]), symbols[at]) for at in range(5, len(symbols))]
@@ -69,10 +75,24 @@ def test_the_ratio_is_that_of_two_plain_witten_bell_models(spark):
     good = ["http://a.org/news", "http://b.org/né", "http://b.org/né", ""]
     bad = ["ftp://win.biz/$$"]
     marked = [(url, url in bad) for url in good + bad]
-    model = fit_url_model(examples(spark, [*marked, ("x", None)]))
-    asked = ["http://a.org/new", "ftp://b.biz/", "", "ü"]
-    assert model.ratio.per_symbol([url.encode() for url in asked]).to_pylist() == pytest.approx(
-        [log_likelihood(url, bad) - log_likelihood(url, good) for url in asked]
+    model = fit_url_model(examples(spark, [*marked, ("x", None)]), broadcast_grams=broadcast_grams)
+    asked = ["http://a.org/new", "ftp://b.biz/", "", "ü", "newsnewsnewsnews"]
+    assert isinstance(model.ratio, kind)
+    assert dict(model.ratio.added_to(pages(spark, asked), "url", "row").collect()) == pytest.approx(
+        {url: log_likelihood(url, bad) - log_likelihood(url, good) for url in asked}
+    )
+
+
+def test_joined_models_give_the_same_probabilities_with_a_hot_url(spark, sample_dir, as_if_large):
+    urls = [page["url"] for page in stored(sample_dir, "pages")]
+    rows = pages(spark, urls + urls[:1] * len(urls))
+    whole, joined = (
+        filter_urls(rows, queries.URL_RULES, broadcast_grams=grams).orderBy("url").collect()
+        for grams in (BROADCAST_GRAMS, 200)
+    )
+    assert [(row.url, row.verdict) for row in joined] == [(row.url, row.verdict) for row in whole]
+    assert [row.block_probability for row in joined] == pytest.approx(
+        [row.block_probability for row in whole], abs=1e-12
     )
 
 
@@ -86,12 +106,12 @@ def test_unruled_hosts_are_judged_by_what_they_resemble(spark):
     assert bag(judged.select("url", "verdict")) == bag(held_out.items())
 
 
-def test_urls_that_tell_nothing_get_the_base_rate_even_from_a_pruned_model(spark):
+def test_urls_that_tell_nothing_get_the_base_rate(spark):
     rng = random.Random(1)
     rows = [(f"http://a.test/{rng.getrandbits(40)}", n % 4 == 0) for n in range(4000)]
-    model = fit_url_model(examples(spark, rows), max_grams=2000)
+    model = fit_url_model(examples(spark, rows))
     new = pages(spark, [f"http://a.test/{rng.getrandbits(40)}" for _ in range(100)])
-    chances = [row[0] for row in new.select(model.block_probability(spark, "url")).collect()]
+    chances = [row.block_probability for row in model.with_block_probability(new).collect()]
     assert sum(chances) / 100 == pytest.approx(0.25, abs=0.05) and max(chances) < 0.5
 
 
