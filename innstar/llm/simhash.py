@@ -150,18 +150,26 @@ def drop_near_duplicates(
     """The document with the least id of each group of near copies, with its columns unchanged.
 
     Of rows that share this id, the one with the greatest text stays. Rows without an id all stay.
+
+    Only the ids that lose a row are looked up. While those are measured to fit a broadcast, no
+    text is shuffled; beyond that each is shuffled once, and a hot id is salted.
     """
     components = simhash_components(docs, key, text, shingle_words, max_distance)
-    winners = components.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("doc")[text].desc()))
-    named = (
-        docs.where(F.col(key).isNotNull())
-        .select(F.col(key).cast("long").alias("id"), F.struct("*").alias("doc"))
-        .withColumn("place", place)
-        .where("place = 1")
-        .join(winners.toDF("id"), "id", "left_semi")
+    contested = materialize(
+        components.toDF("id", "fingerprint", "component_id")
+        .where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.expr("any(id = component_id) AS wins"), F.expr("count(*) > 1 AS repeats"))
+        .where("repeats OR NOT wins")
     )
-    return named.select("doc.*").union(docs.where(F.col(key).isNull()))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.struct("*").alias("doc"))
+    kept = lookup_join(rows, contested.select("id"), ["id"], "left_anti").select("doc.*")
+    repeated_winners = contested.where("wins").select("id")
+    if repeated_winners.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("doc")[text].desc()))
+    rivals = lookup_join(rows, repeated_winners, ["id"], "left_semi").withColumn("place", place)
+    return kept.union(rivals.where("place = 1").select("doc.*"))
 
 
 def bucket_keys(hasher: GolayHasher, fingerprints: np.ndarray) -> Iterator[Pairs]:

@@ -16,6 +16,7 @@ from innstar.llm.simhash import (
     fingerprint_components,
     simhash_components,
 )
+from innstar.sources.scratch import materialize
 from tests.llm.brute_force import fingerprint, fingerprint_groups
 from tests.llm.corpus import documents, odd_documents, odd_rows, stored, table
 from tests.support import bag
@@ -76,6 +77,20 @@ def test_odd_rows_get_their_fingerprints_and_one_of_each_group_stays(spark):
     assert bag(kept) == bag(row for row in bag(docs) if groups.get(row[0]) == row[0])
 
 
+def test_a_hot_id_keeps_one_row_if_it_wins_and_none_if_it_loses(spark, at_either_size):
+    staying = [(1, "the first text"), (3, "rival b"), (4, "on its own"), *[(None, "no id")] * 60]
+    going = [(1, "the first text"), (2, "The first text"), (3, "rival a")] * 60
+    docs = materialize(documents(spark, staying + going))
+    assert bag(drop_near_duplicates(docs).drop("lang")) == bag(staying)
+
+
+def test_no_text_is_shuffled_while_the_dropped_ids_are_few(spark):
+    docs = materialize(documents(spark, enumerate(["one text", "One text", "another"])))
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("length", [1, 5])
 def test_shingles_of_any_length_run_across_the_blocks_of_a_long_text(length):
     gap = " " * workers.BLOCK_LENGTH
