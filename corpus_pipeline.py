@@ -7,6 +7,7 @@ columns unchanged, extra ones included. No documents give no rows.
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innstar.llm import language_id, packing, queries, simhash, toxicity
 from innstar.sources.scratch import allow_local_scratch, scratch_folder, short_lived_tables
@@ -42,9 +43,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text counts as empty. ``packing.assemble_sequences`` joins the pieces of a sequence.
     """
     # The ids travel through the executors' heaps here, which leaves less memory for the workers.
-    pieces = queries.token_pieces(docs, words=250_000)
+    pieces = queries.token_pieces(docs, words=250_000, id_bytes=packing.SHORT_ID_BYTES)
     packed = packing.pack_pieces(pieces, queries.CONTEXT_TOKENS)
-    return packed.select(*packed.drop("ids").columns, "ids")
+    return (
+        packed.withColumn("ids", packing.widened("ids"))
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    )
 
 
 STAGES = [

@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,6 +25,8 @@ from innstar.llm.workers import Memo, PerWorker, decoded
 from innstar.sources.scratch import materialize
 
 ID_BYTES = 4
+SHORT_ID_BYTES = 2
+_ID_FORMATS = {ID_BYTES: "I", SHORT_ID_BYTES: "H"}
 # The submitting machine sees a row for each length and for each lane, so these bound its work.
 MAX_CAPACITY = 131_072
 EXTRA_LANES = 65_536
@@ -36,12 +39,21 @@ _TRIAL_TEXT = b" It's a  Trial,\n\tof 12 WORDS?! And no more. "
 
 
 class _PieceCutter:
-    def __init__(self, definition: str, capacity: int, end_id: int, by_words: bool, memory: int):
+    def __init__(
+        self,
+        definition: str,
+        capacity: int,
+        end_id: int,
+        by_words: bool,
+        memory: int,
+        id_bytes: int,
+    ):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._piece_bytes, self._end = capacity * ID_BYTES, _as_bytes([end_id])
+        self._id_format = _ID_FORMATS[id_bytes]
+        self._piece_bytes, self._end = capacity * id_bytes, self._as_bytes([end_id])
         self._by_words, self._words = by_words, Memo(self._encode_word, memory)
         if self._encode([_TRIAL_TEXT]) != [self._encode_whole(_TRIAL_TEXT)]:
             raise ValueError("this tokenizer heeds white space or case, and needs whole texts")
@@ -81,14 +93,13 @@ class _PieceCutter:
         """The letters a to z need no normalising and no splitting, which take half the time."""
         if not word.isalpha():
             return self._encode_whole(word)
-        return _as_bytes([token.id for token in self._model.tokenize(word.decode())])
+        return self._as_bytes([token.id for token in self._model.tokenize(word.decode())])
 
     def _encode_whole(self, text: bytes) -> bytes:
-        return _as_bytes(self._tokenizer.encode(decoded(text), add_special_tokens=False).ids)
+        return self._as_bytes(self._tokenizer.encode(decoded(text), add_special_tokens=False).ids)
 
-
-def _as_bytes(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    def _as_bytes(self, ids: Sequence[int]) -> bytes:
+        return pack(f"<{len(ids)}{self._id_format}", *ids)
 
 
 def cut_into_pieces(
@@ -100,31 +111,45 @@ def cut_into_pieces(
     text: str = "text",
     by_words: bool = False,
     remembered_words: int = REMEMBERED_WORDS,
+    id_bytes: int = ID_BYTES,
 ) -> DataFrame:
     """Each document's tokens and then ``end_id``, as rows of key, piece, start, length and ids.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. All pieces of a document but the last
-    have ``capacity`` tokens, and a null or empty text is one piece with the end id alone. Every
-    row is a document, also if its id is null or repeated. Other columns are not read.
+    ``ids`` holds little-endian unsigned integers of ``id_bytes``. All pieces of a document but the
+    last have ``capacity`` tokens, and a null or empty text is one piece with the end id alone.
+    Every row is a document, also if its id is null or repeated. Other columns are not read.
 
     ``by_words`` encodes each distinct word once, which is several times faster. It gives the same
     ids if the tokenizer ignores case, drops white space, and splits there and before punctuation.
     A worker holds up to ``remembered_words``, at about 200 bytes each; that affects only speed.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    cutter = PerWorker(
-        docs.sparkSession, _PieceCutter, definition, capacity, end_id, by_words, remembered_words
-    )
+    greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    if id_bytes not in _ID_FORMATS or greatest_id >= 256**id_bytes:
+        raise ValueError(f"ids up to {greatest_id} cannot be stored in {id_bytes} bytes")
+    settings = (definition, capacity, end_id, by_words, remembered_words, id_bytes)
+    cutter = PerWorker(docs.sparkSession, _PieceCutter, *settings)
     pieces = cutter.over_texts(_PieceCutter.cut_all, text, "array<binary>")
     return docs.select(key, F.posexplode_outer(pieces).alias("piece", "ids")).select(
         key,
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        F.expr(f"octet_length(ids) div {ID_BYTES}").alias("length"),
+        F.expr(f"octet_length(ids) div {id_bytes}").alias("length"),
         "ids",
     )
 
 
+def widened(ids: Column | str = "ids") -> Column:
+    """Ids of ``SHORT_ID_BYTES``, which halve what packing moves, at full width. Null stays null."""
+
+    def widen(pieces: pa.Array) -> pa.Array:
+        short = pieces.to_pylist()
+        wide = [piece and np.frombuffer(piece, "<u2").astype("<u4").tobytes() for piece in short]
+        return pa.array(wide, pa.binary())
+
+    return F.arrow_udf(widen, "binary")(ids)
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece")
 ) -> DataFrame:

@@ -124,7 +124,8 @@ def packed_documents(
 ) -> DataFrame:
     """Where each piece of each tokenized document lies among sequences of 4,096 tokens."""
     pieces = token_pieces(documents_for_all_cores(spark, source_dir), tokenizer_dir)
-    return packing.pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(digests, CONTEXT_TOKENS)
 
 
 def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,17 +202,18 @@ def trained_language_model(docs: DataFrame) -> language_id.LanguageModel:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_dir: str | None = None, words: int = packing.REMEMBERED_WORDS
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    words: int = packing.REMEMBERED_WORDS,
+    id_bytes: int = packing.ID_BYTES,
 ) -> DataFrame:
-    """The documents' token ids in pieces that fit a sequence, each with a checksum.
+    """The documents' token ids in pieces that fit a sequence.
 
     Each worker remembers the ids of so many ``words``.
     """
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = packing.cut_into_pieces(
-        docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT, by_words=True, remembered_words=words
-    )
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    tuning = {"by_words": True, "remembered_words": words, "id_bytes": id_bytes}
+    return packing.cut_into_pieces(docs, vocabulary, CONTEXT_TOKENS, END_OF_DOCUMENT, **tuning)
 
 
 def _held_out_of_lexicon() -> Column:

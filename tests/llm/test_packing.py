@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from innstar.llm import queries
-from innstar.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from innstar.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, widened
 from innstar.llm.packing_plan import best_fit, exact_fills, plan_sequences, sequence_count
 from innstar.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import documents, odd_documents, odd_rows, stored
@@ -97,6 +97,15 @@ def test_odd_rows_are_packed_and_assembled_with_all_their_tokens(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), FILE, 8, 1), 8).collect() == []
 
 
+def test_short_ids_widen_to_the_full_ones_and_are_refused_if_an_id_would_not_fit(spark):
+    short = cut_into_pieces(odd_documents(spark), FILE, 1000, 1, by_words=True, id_bytes=2)
+    assert bag(short.withColumn("ids", widened())) == bag(plain_pieces(odd_rows(), 1000))
+    blank = spark.sql("SELECT explode(array(X'', NULL)) AS ids")
+    assert [row[0] for row in blank.select(widened()).collect()] == [b"", None]
+    with pytest.raises(ValueError, match="cannot be stored in 2 bytes"):
+        cut_into_pieces(documents(spark, []), FILE, 8, end_id=65_536, id_bytes=2)
+
+
 def test_going_word_by_word_gives_the_librarys_ids_for_any_spelling(spark):
     rng, symbols = random.Random(1), "aWSst'.,?! \n\x1c\x00É\u030a1中İ\u0958<|"
     rows = [(key, "".join(rng.choices(symbols, k=rng.randrange(25)))) for key in range(5000)]

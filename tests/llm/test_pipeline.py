@@ -1,6 +1,7 @@
 """The pipeline drops what was planted in a made-up corpus, and packs all the rest."""
 
 import random
+from zlib import crc32
 
 import pyarrow as pa
 
@@ -39,7 +40,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     rows = pack(spark, docs, str(tmp_path)).collect()
     pieces = plain_pieces([row[:2] for row in clean], 4096)
     assert bag((*row[:4], row.ids) for row in rows) == bag(pieces)
-    assert checked_sequences(rows, 4096)
+    assert checked_sequences(rows, 4096) and all(row.ids_crc32 == crc32(row.ids) for row in rows)
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
