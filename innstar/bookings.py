@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 
 from innstar import hotel
+from innstar.operators.key_filter import sifted
 from innstar.operators.ranking import greatest_per_key
 from innstar.operators.scd1 import current_rows, last_delivered
 from innstar.operators.skew import lookup_join
 from innstar.sources.feeds import FeedFolder
 
 
-def latest_bookings(feeds: FeedFolder) -> DataFrame:
-    """The last valid entry of each booking."""
+def latest_bookings(feeds: FeedFolder, wanted: DataFrame | None = None) -> DataFrame:
+    """The last valid entry of each booking, or at least of those whose id is in ``wanted``."""
+    entries = feeds.valid(hotel.BOOKINGS)
+    if wanted is not None:
+        entries = sifted(entries, wanted, ["booking_id"])
     order = [hotel.BOOKINGS.changed_at, *hotel.BOOKINGS.delivery]
-    return greatest_per_key(feeds.valid(hotel.BOOKINGS), ["booking_id"], order)
+    return greatest_per_key(entries, ["booking_id"], order)
 
 
 def delivered_states(feeds: FeedFolder) -> DataFrame:

@@ -12,6 +12,7 @@ from innstar import hotel
 from innstar.bookings import latest_bookings
 from innstar.frontdesk import edits, settlement
 from innstar.functions.clock import Span, clock_time
+from innstar.operators.key_filter import sifted
 from innstar.operators.scd1 import current_rows
 from innstar.operators.validation import in_declared_types
 from innstar.plans.end_to_end import load_and_publish
@@ -20,8 +21,9 @@ from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
 from innstar.sources.load_log import Load
 from innstar.sources.scratch import materialize, scratch_folder
+from innstar.sources.sizes import reusable
 from innstar.sources.tables import TableSet
-from innstar.specs import Table, ddl
+from innstar.specs import Dimension, Table, ddl
 
 APPLIED_REQUESTS = Table(name="applied_requests", columns={"request_id": "bigint"})
 BILLED_BOOKINGS = Table(name="billed_bookings", columns={"booking_id": "string"})
@@ -84,21 +86,18 @@ class FrontDesk(FeedFolder):
         def work(load: Load) -> int:
             requests = self._unless_in(APPLIED_REQUESTS, self.read(hotel.CHANGE_REQUESTS))
             requests, arrivals = materialize(requests), self.valid(hotel.ARRIVALS)
-            # Without their old stamps, the rows that an edit stamps anew stand out.
-            current = {
-                table: current_rows(self.valid(table), table).withColumn(
-                    table.changed_at, clock_time(None)
-                )
-                for table in hotel.DIMENSIONS
-            }
-            states = current[hotel.BOOKING_STATES]
+            # Settling and billing both need the waiting bookings and the new prices.
+            due = [self._current(hotel.BOOKING_STATES).where("status = 'waiting'")]
+            due += [edits.adjusted(self._current(t), requests, t, at) for t in edits.PRICE_FLOORS]
+            waiting, *prices = side_by_side(self.spark, reusable, due)
+            guests = self._current(hotel.GUESTS, edits.requests_for(requests, hotel.GUESTS))
             edited = {
-                hotel.GUESTS: edits.patched_guests(current[hotel.GUESTS], requests, at),
-                **{t: edits.adjusted(current[t], requests, t, at) for t in edits.PRICE_FLOORS},
-                hotel.BOOKING_STATES: settlement.settle(states, arrivals, at),
+                hotel.GUESTS: edits.patched_guests(guests, requests, at),
+                **dict(zip(edits.PRICE_FLOORS, prices)),
+                hotel.BOOKING_STATES: settlement.settle(waiting, arrivals, at),
             }
             unbilled, rooms = self._unless_in(BILLED_BOOKINGS, arrivals), edited[hotel.ROOMS]
-            bills = settlement.bill(unbilled, states, latest_bookings(self), rooms, at)
+            bills = settlement.bill(unbilled, waiting, latest_bookings(self, unbilled), rooms, at)
             stamped = (rows.dropna(subset=table.changed_at) for table, rows in edited.items())
             bills, *changed = side_by_side(self.spark, materialize, [bills, *stamped])
             members = {
@@ -112,6 +111,16 @@ class FrontDesk(FeedFolder):
 
         return self.ledger.release(work)
 
+    def _current(self, table: Dimension, wanted: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or at least of the keys in ``wanted``, without its stamp.
+
+        That way the rows that an edit stamps anew stand out.
+        """
+        rows = self.valid(table)
+        if wanted is not None:
+            rows = sifted(rows, wanted, [table.key])
+        return current_rows(rows, table).withColumn(table.changed_at, clock_time(None))
+
     def _written(self, table: Table) -> DataFrame:
         return self.ledger.read_appended(table.name, ddl(table.schema))
 

@@ -52,7 +52,7 @@ def bill_stays(
         billed = ledger.read_appended("bills", "booking_id string")
         arrivals = feeds.valid(hotel.ARRIVALS).join(billed, "booking_id", "left_anti")
         rooms = current_rows(feeds.valid(hotel.ROOMS), hotel.ROOMS)
-        states, bookings = current_states(feeds), latest_bookings(feeds)
+        states, bookings = current_states(feeds), latest_bookings(feeds, arrivals)
         members = {"bills": materialize(bill(arrivals, states, bookings, rooms, at))}
         for table, rows in postings(members["bills"]).items():
             fitting, too_large = in_declared_types(rows, table)
