@@ -1,10 +1,21 @@
 """Loads and refreshes read a table no more often than they need. All rows are made up."""
 
+import pytest
+
 from innstar import hotel
+from innstar.marts import occupancy, stays
+from innstar.marts.views import DATES, HotelViews
 from innstar.operators.validation import with_reason
+from innstar.plans.queries import loaded_warehouse
 from innstar.plans.stage import Stage
+from innstar.plans.star import StoredStar
 from tests.postings import TABLES, amounts, posting, room
-from tests.support import bag, day, deliver
+from tests.support import bag, day, deliver, physical_plan
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, awkward_dir):
+    return loaded_warehouse(spark, awkward_dir, hotel.FEEDS)
 
 
 def test_an_increment_is_checked_without_going_back_to_the_source(
@@ -28,3 +39,19 @@ def test_an_increment_is_checked_without_going_back_to_the_source(
     quarantined = stage.table(hotel.REVENUE).quarantine().select("room_category_id", "run_number")
     assert bag(quarantined) == bag([(None, 1), ("", 1), (None, 2)])
     assert checked_files and not any(feeds.path in file for file in checked_files)
+
+
+def test_marts_share_the_occupied_days_and_the_totals_of_stays(spark, warehouse):
+    star = StoredStar(warehouse)
+    views = HotelViews(star).materialize(spark)
+    large = {*views.stays_by(*DATES).inputFiles(), *star.scan(hotel.STAYS).inputFiles()}
+    for mart in (
+        occupancy.avg_stays_by_season,
+        occupancy.avg_stays_by_month,
+        occupancy.most_popular_room_by_month,
+        stays.total_stays,
+        stays.avg_rating,
+    ):
+        rows = mart(views)
+        assert large.isdisjoint(rows.inputFiles()) and "Window" not in physical_plan(rows)
+        assert bag(rows) == bag(mart(HotelViews(star)))
