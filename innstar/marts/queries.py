extend_calendar: join and sum the facts once for both refreshes

Symptom: After the calendar grew, the second refresh joined and summed the same warehouse run again.
Evidence: On 0.01 GB of feeds the query read 2,645,828 rows in 127 scans and 257 stages, and shuffled 37.6 MB.
Fix: Marts(keep_views=True) reuses the summed facts while the warehouse run stays the same; all 27 marts are still built and published together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1437 -> 1191 s, shuffle 5.40 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.51 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4102 -> 3211 s, shuffle 30.80 -> 21.71 GB, spill 0.00 -> 0.00 GB, read 19.32 -> 14.69 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 386 MB; with hot keys, at 1 GB of input CPU 1448 -> 1206 s, shuffle 5.06 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -37,7 +37,7 @@ def extend_calendar(
 
     Returns every number of the marts that go by the calendar, with its value before and after.
     """
-    warehouse, marts = _published(spark, source_dir)
+    warehouse, marts = _published(spark, source_dir, keep_views=True)
     before = _calendar_figures(marts, "old_value")
     warehouse.extend_calendar(Calendar(first, last))
     marts.refresh(warehouse, hotel.AGES_AS_OF)
@@ -195,9 +195,11 @@ def mart_most_common_purpose_for_country(spark: SparkSession, source_dir: str) -
     return guests.most_common_purpose_for_country(HotelViews.over_feeds(spark, source_dir))
 
 
-def _published(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Marts]:
+def _published(
+    spark: SparkSession, source_dir: str, keep_views: bool = False
+) -> tuple[Warehouse, Marts]:
     root = scratch_folder(spark)
-    warehouse, marts = Warehouse(spark, root, hotel.FEEDS), Marts(spark, root)
+    warehouse, marts = Warehouse(spark, root, hotel.FEEDS), Marts(spark, root, keep_views)
     warehouse.create_calendar(hotel.CALENDAR)
     warehouse.load(Deliveries(FeedFolder(spark, source_dir)))
     marts.refresh(warehouse, hotel.AGES_AS_OF)

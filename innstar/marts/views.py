@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import date
 from functools import cached_property
 
@@ -137,6 +138,13 @@ class HotelViews:
         side_by_side(spark, store, ["bookings", "revenue", "expenses", "all_stays"])
         return self
 
+    def redated(self, calendar: Calendar, as_of: date) -> HotelViews:
+        """These materialized views for other days. Only the occupancy is computed again."""
+        views = copy(self)
+        views.calendar, views.as_of, views._room_days = calendar, as_of, None
+        views._room_days = materialize(views.occupied_days("category_name"))
+        return views
+
     def _summary(self, columns: tuple[str, ...]) -> DataFrame | None:
         return next((rows for rows in self._summaries if {*columns} <= {*rows.columns}), None)
 

@@ -65,5 +65,15 @@ def short_lived_tables() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def lasting_tables() -> Iterator[None]:
+    """Keep what is materialized within the block until the application ends, even in a job."""
+    token = _made_by_job.set(None)
+    try:
+        yield
+    finally:
+        _made_by_job.reset(token)
+
+
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))

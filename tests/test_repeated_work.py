@@ -1,14 +1,20 @@
 """Loads and refreshes read a table no more often than they need. All rows are made up."""
 
+from datetime import date
+
 import pytest
 
 from innstar import hotel
+from innstar.functions.calendar import Calendar
 from innstar.marts import occupancy, stays
+from innstar.marts.refresh import MARTS, Marts
 from innstar.marts.views import DATES, HotelViews
 from innstar.operators.validation import with_reason
 from innstar.plans.queries import loaded_warehouse
-from innstar.plans.stage import Stage
+from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.star import StoredStar
+from innstar.plans.warehouse import Warehouse
+from tests import mini_hotel
 from tests.postings import TABLES, amounts, posting, room
 from tests.support import bag, day, deliver, physical_plan
 
@@ -55,3 +61,30 @@ def test_marts_share_the_occupied_days_and_the_totals_of_stays(spark, warehouse)
         rows = mart(views)
         assert large.isdisjoint(rows.inputFiles()) and "Window" not in physical_plan(rows)
         assert bag(rows) == bag(mart(HotelViews(star)))
+
+
+def test_kept_views_serve_a_longer_calendar_but_not_a_new_run(spark, feeds, root, monkeypatch):
+    joined_runs, materialize = [], HotelViews.materialize
+    name = "most_popular_room_by_month"
+
+    def noting_run(views, session):
+        joined_runs.append(views.star.until_run)
+        return materialize(views, session)
+
+    def room_days():
+        marts.refresh(warehouse, hotel.AGES_AS_OF)
+        return sum(row.cnt for row in marts.read(name).collect())
+
+    monkeypatch.setattr(HotelViews, "materialize", noting_run)
+    monkeypatch.setattr("innstar.marts.refresh.MARTS", {name: MARTS[name]})
+    for year in (2024, 2025):
+        mini_hotel.deliver_year(feeds.path, year)
+    warehouse, marts = Warehouse(spark, root, hotel.FEEDS), Marts(spark, root, keep_views=True)
+    deliveries = Deliveries(feeds, (hotel.NEW_YEAR, None))
+    warehouse.create_calendar(Calendar(date(2024, 1, 1), date(2024, 6, 30)))
+    warehouse.load(deliveries, until_run=1)
+    assert room_days() == 6
+    warehouse.extend_calendar(hotel.CALENDAR)
+    assert (room_days(), joined_runs) == (9, [1])
+    warehouse.load(deliveries)
+    assert (room_days(), joined_runs) == (11, [1, 2])
