@@ -27,6 +27,7 @@ from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.warehouse import Warehouse
 from innstar.session import side_by_side
 from innstar.sources.feeds import FeedFolder
+from innstar.sources.load_log import Load
 from innstar.sources.scratch import scratch_folder
 from innstar.specs import Fact, Feed, HistoryDimension
 
@@ -91,18 +92,22 @@ def backfill_missed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     stage = _staged_by_change_time(spark, source_dir)
     loads = backfill(stage, FeedFolder(spark, source_dir), hotel.FEEDS, hotel.RUN_TIME)
-    logged = {load.table_name: load.counts for load in loads}
-
-    def outcome(table: Feed) -> DataFrame:
-        counts = logged[table.name]
-        return stage.table(table).held().selectExpr(
-            f"'{table.name}' AS table_name",
-            *(f"{counts[name]}L AS {name}_rows" for name in ("missed", "recovered", "released")),
-            "count_if(NOT quarantined) AS staged_rows",
-            "count_if(quarantined) AS quarantined_rows",
+
+    def logged(load: Load) -> DataFrame:
+        return spark.range(1, numPartitions=1).selectExpr(
+            f"'{load.table_name}' AS table_name",
+            *(f"{load.counts[n]}L AS {n}_rows" for n in ("missed", "recovered", "released")),
+            f"{load.total_rows}L AS staged_rows",
+            "0L AS quarantined_rows",
         )
 
-    return union_all(map(outcome, hotel.FEEDS))
+    # Staged rows were counted as they were written, and never leave. Quarantined ones can.
+    def quarantined(table: Feed) -> DataFrame:
+        held = stage.table(table).held().where("quarantined")
+        return held.selectExpr(f"'{table.name}' AS table_name", "1L AS quarantined_rows")
+
+    rows = union_all([*map(logged, loads), *map(quarantined, hotel.FEEDS)])
+    return rows.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
 
 
 def stage_booking_fact(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loads and refreshes read a table no more often than they need. All rows are made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from innstar.marts import occupancy, stays
 from innstar.marts.refresh import MARTS, Marts
 from innstar.marts.views import DATES, HotelViews
 from innstar.operators.validation import with_reason
-from innstar.plans.queries import loaded_warehouse
+from innstar.plans.queries import backfill_missed_rows, loaded_warehouse
 from innstar.plans.stage import Deliveries, Stage
 from innstar.plans.star import StoredStar
 from innstar.plans.warehouse import Warehouse
@@ -88,3 +89,17 @@ def test_kept_views_serve_a_longer_calendar_but_not_a_new_run(spark, feeds, root
     assert (room_days(), joined_runs) == (9, [1])
     warehouse.load(deliveries)
     assert (room_days(), joined_runs) == (11, [1, 2])
+
+
+def test_the_totals_after_a_backfill_read_only_the_quarantine(spark, feeds):
+    late_room = (*room("r2", 1)[:-1], day(600))
+    on_time = [posting(1, 2), posting(2, 2, key="r2"), posting(3, 2, key=None)]
+    late = [posting(4, 2, 600), posting(4, 2, 600), posting(-5, 2, 600), posting(6, None, 600)]
+    deliver(feeds.path, hotel.ROOMS, [room("r1", 1), late_room])
+    deliver(feeds.path, hotel.REVENUE, [*on_time, *late])
+    result = backfill_missed_rows(spark, feeds.path)
+    counts = {hotel.ROOMS: (1, 1, 0, 2, 0), hotel.REVENUE: (4, 2, 1, 4, 3)}
+    plan = physical_plan(result)
+    assert plan.count("Exchange") == 1
+    assert len(re.findall(r"PartitionFilters: \[[^]]*quarantined", plan)) == len(counts)
+    assert bag(result) == bag((t.name, *counts.get(t, [0] * 5)) for t in hotel.FEEDS)
